@@ -1,0 +1,133 @@
+"""Streams that keep monthly series current.
+
+None uses a watermark: claims arrive up to years after their admission, and must still count.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from claimtide.functions.attributes import UNKNOWN, coverage_region
+from claimtide.functions.measures import sum_or_zero
+from claimtide.operators.claims import prepare_claims
+from claimtide.operators.joins import Lookup
+from claimtide.operators.series import (
+    ADDITIVE_MEASURES,
+    as_series,
+    monthly_totals,
+    policy_month_totals,
+)
+from claimtide.plans.portfolio import Portfolio
+from claimtide.schema import CLAIMS, TARGETS
+from claimtide.sources.deliveries import CLAIM_FILES, Delivery, classify_lines, with_origin
+from claimtide.sources.keyed_table import KeyedTable
+from claimtide.sources.tables import publish_table
+from claimtide.streaming.runner import (
+    CATCH_UP,
+    LARGE_STATE,
+    Pace,
+    RunningStream,
+    add_to_series,
+    start,
+)
+
+
+def stream_monthly_series(
+    spark: SparkSession, claim_folder: str, *, output: str, pace: Pace = CATCH_UP
+) -> RunningStream:
+    """Keep the portfolio's ``monthly_series`` current as Parquet files of claims arrive.
+
+    The state has each month's running totals, and an entry per month and policy so that distinct
+    policies are counted exactly. Unlike ``dropDuplicates``, an aggregation collapses a busy
+    policy's rows before the shuffle.
+    """
+    table = KeyedTable(spark, f"{output}/monthly_series", ["month"])
+    claims = prepare_claims(pace.reader(spark).schema(CLAIMS).parquet(claim_folder))
+    running = (
+        claims.where("month IS NOT NULL")
+        # In a stream this is the start of the micro-batch, also when that is replayed.
+        .withColumn("batch_time", F.current_timestamp())
+        .groupingSets([["month"], ["month", "policy_id"]], "month", "policy_id")
+        .agg(
+            F.expr("grouping(policy_id) = 1 AS is_month_total"),
+            F.expr("min(batch_time) = max(batch_time) AS is_new"),
+            F.expr("count(claim_id) AS frequency"),
+            sum_or_zero("approved_amount").alias("total_amount"),
+            sum_or_zero("hospital_cost").alias("total_hospital_cost"),
+            F.expr("max(received_at) AS last_received_at"),
+        )
+    )
+
+    def commit(changed: DataFrame, batch_id: int) -> None:
+        series = _changed_months(changed)
+        if batch_id > 0:
+            series = _carry_over(series, table.read(as_of=batch_id - 1))
+        table.replace(series, batch_id)
+
+    return RunningStream(start(running, commit, table, pace, LARGE_STATE), table.read)
+
+
+def stream_coverage_series(
+    spark: SparkSession, claim_folder: str, data_dir: str, *, output: str, pace: Pace = CATCH_UP
+) -> RunningStream:
+    """Keep ``coverage_series``, a monthly series per coverage region, current as claims arrive.
+
+    The register is read once, when the stream starts.
+    """
+    table = KeyedTable(spark, f"{output}/coverage_series", ["coverage", "month"])
+    current = Portfolio(spark, data_dir).current_policies
+    regions = Lookup.of(
+        current.select("policy_id", coverage_region().alias("coverage")).dropna(), ["policy_id"]
+    )
+
+    def commit(claims: DataFrame, batch_id: int) -> None:
+        totals = regions.attach(policy_month_totals(claims))
+        add_to_series(table, totals.fillna({"coverage": UNKNOWN}), batch_id)
+
+    claims = prepare_claims(pace.reader(spark).schema(CLAIMS).parquet(claim_folder))
+    needed = claims.select("claim_id", "policy_id", "month", "approved_amount", "hospital_cost")
+    return RunningStream(
+        start(needed, commit, table, pace),
+        lambda: as_series(table.read()).select(*table.keys, *TARGETS),
+    )
+
+
+def stream_claim_files(
+    spark: SparkSession, claim_files: str, *, output: str, pace: Pace = CATCH_UP
+) -> RunningStream:
+    """Load each claim CSV file once as it lands, and keep ``delivered_series`` current.
+
+    Records are appended to the table ``delivered_claims``, partitioned by ``batch`` and ``status``;
+    rejected ones carry their reason. Files must appear whole, by a move or an atomic upload.
+    """
+    table = KeyedTable(spark, f"{output}/delivered_series", ["month"])
+
+    def commit(text: DataFrame, batch_id: int) -> None:
+        lines = classify_lines(text, CLAIM_FILES)
+        stored = publish_table(lines, f"{output}/delivered_claims", f"batch={batch_id}", ["status"])
+        accepted = prepare_claims(Delivery(CLAIM_FILES, stored).accepted)
+        add_to_series(table, monthly_totals(accepted), batch_id)
+
+    text = with_origin(pace.reader(spark).text(claim_files))
+    return RunningStream(start(text, commit, table, pace), lambda: as_series(table.read()))
+
+
+def _changed_months(changed: DataFrame) -> DataFrame:
+    """The new totals of the months in a batch; ``unique_policies`` counts only the newcomers."""
+    months = changed.groupBy("month").agg(
+        *(
+            F.expr(f"max({name}) FILTER (WHERE is_month_total) AS {name}")
+            for name in (*ADDITIVE_MEASURES, "last_received_at")
+        ),
+        F.expr("count(policy_id) FILTER (WHERE is_new) AS unique_policies"),
+    )
+    return as_series(months).selectExpr(
+        "month", *ADDITIVE_MEASURES, "unique_policies", "severity", "last_received_at"
+    )
+
+
+def _carry_over(changed: DataFrame, before: DataFrame) -> DataFrame:
+    """Complete the changed months with the policies known before, and with all other months."""
+    merged = {name: f"coalesce(new.{name}, old.{name})" for name in changed.columns}
+    merged["unique_policies"] = "coalesce(new.unique_policies, 0) + coalesce(old.unique_policies, 0)"
+    both = changed.alias("new").join(before.alias("old"), F.expr("new.month = old.month"), "full")
+    return both.selectExpr(*(f"{value} AS {name}" for name, value in merged.items()))
