@@ -1,3 +1,10 @@
 """Claims analytics and forecasting for a health insurance portfolio, on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run inside tasks travel with them, so executors need not install this.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -48,7 +48,7 @@ def forecast_with(
     if models is None:
         targets = (f"0D AS {target}" for target in TARGETS)
         return series.limit(0).selectExpr(*keys, "0L AS step", "month", *targets)
-    return recursive_forecast(series, keys, models.score, start, horizon, causal)
+    return recursive_forecast(series, keys, models.predictor(), start, horizon, causal)
 
 
 def candidate_forecasts(

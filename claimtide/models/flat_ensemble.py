@@ -1,0 +1,52 @@
+"""A fitted MLlib tree ensemble as plain arrays, so that a task can apply it to an Arrow batch."""
+
+import re
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
+
+# The lines of a model's description, which lists every tree depth first and in full precision.
+NODE_LINE = r"Tree \d+|Else|If \(feature (\d+) <= (\S+)\)|Predict: (\S+)"
+
+
+class FlatEnsemble(NamedTuple):
+    """The nodes of all trees. A split's left child is the next node; a leaf has ``feature`` -1."""
+
+    roots: list[int]
+    weights: list[float]
+    feature: np.ndarray
+    value: np.ndarray
+    right: np.ndarray
+
+    @classmethod
+    def of(cls, model: GBTRegressionModel | RandomForestRegressionModel) -> "FlatEnsemble":
+        """Flatten a model. A node's ``value`` is its threshold, or a leaf's prediction."""
+        roots, feature, value, right, awaiting_right = [], [], [], [], []
+        for line in re.finditer(NODE_LINE, model.toDebugString):
+            column, threshold, prediction = line.groups()
+            if line[0].startswith("Tree"):
+                roots.append(len(feature))
+            elif line[0] == "Else":
+                right[awaiting_right.pop()] = len(feature)
+            else:
+                if column:
+                    awaiting_right.append(len(feature))
+                feature.append(int(column or -1))
+                value.append(float(threshold or prediction))
+                right.append(0)
+        is_average = isinstance(model, RandomForestRegressionModel)
+        weights = [1 / len(roots)] * len(roots) if is_average else model.treeWeights
+        return cls(roots, weights, np.array(feature), np.array(value), np.array(right))
+
+    def predict(self, inputs: np.ndarray) -> np.ndarray:
+        """Send all rows down each tree together, and add up the weighted leaves."""
+        total = np.zeros(len(inputs))
+        for root, weight in zip(self.roots, self.weights, strict=True):
+            node = np.full(len(inputs), root)
+            while (moving := np.flatnonzero(self.feature[node] >= 0)).size:
+                split = node[moving]
+                goes_left = inputs[moving, self.feature[split]] <= self.value[split]
+                node[moving] = np.where(goes_left, split + 1, self.right[split])
+            total += weight * self.value[node]
+        return total

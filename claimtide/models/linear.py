@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide.operators.moments import Moments, column_moments
+from claimtide.operators.recursion import Predictor
 from claimtide.schema import FEATURES, TARGETS
 from claimtide.sources.tables import small_table
 
@@ -43,6 +44,14 @@ class LinearModels:
             {f"predicted_{target}": self.prediction(target) for target in self.weights}
         )
 
+    def predictor(self) -> Predictor:
+        """The models as a function of feature matrices, for the recursive forecast."""
+        terms = (INTERCEPT, *FEATURES)
+        weights = np.array([[self.weights[t].get(term, 0.0) for t in TARGETS] for term in terms])
+        centre, spread = np.array([self.scaling.get(name, (0.0, 1.0)) for name in FEATURES]).T
+        spread[spread == 0] = 1
+        return lambda features: weights[0] + (features - centre) / spread @ weights[1:]
+
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The models as one row per target and term, with the term's scaling."""
         rows = [
@@ -90,7 +99,7 @@ class RidgeProblem:
     ) -> "RidgeProblem | None":
         """Read the training rows once. Without any there is no problem to solve."""
         moments = column_moments(rows, [*features, *targets])
-        return cls(features, targets, moments) if moments.count else None
+        return cls(features, targets, moments) if moments else None
 
     def solve(self, alpha: float, scaling: Scaling | None = None) -> LinearModels:
         """Minimise the sum of squared errors plus ``alpha`` times that of squared weights.
@@ -99,8 +108,9 @@ class RidgeProblem:
         """
         size = len(self.features)
         mean, scatter = self.moments.mean, self.moments.scatter
+        deviation = np.sqrt(np.diag(scatter) / self.moments.rows)
         scaling = scaling or {
-            feature: (float(mean[index]), float(self.moments.deviation[index]))
+            feature: (float(mean[index]), float(deviation[index]))
             for index, feature in enumerate(self.features)
         }
         centre, spread = np.array([scaling[feature] for feature in self.features]).T

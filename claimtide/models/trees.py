@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (
     GBTRegressionModel,
@@ -14,6 +15,8 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimtide.models.flat_ensemble import FlatEnsemble
+from claimtide.operators.recursion import Predictor
 from claimtide.schema import FEATURES, TARGETS
 from claimtide.sources import files
 from claimtide.sources.tables import small_table
@@ -99,6 +102,18 @@ class TreeModels:
         }
         return rows.withColumns(shifted).drop(VECTOR)
 
+    def predictor(self) -> Predictor:
+        """The models as a function of feature matrices, for the recursive forecast."""
+        columns = [FEATURES.index(feature) for feature in self.features]
+        ensembles = [FlatEnsemble.of(self.models[target]) for target in TARGETS]
+        offsets = [self.offsets[target] for target in TARGETS]
+
+        def predict(features: np.ndarray) -> np.ndarray:
+            inputs = features[:, columns]
+            return np.column_stack([ensemble.predict(inputs) for ensemble in ensembles]) + offsets
+
+        return predict
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the models as a new version. The manifest comes last and marks it complete."""
         version = f"{folder}/{max(map(int, _versions(spark, folder)), default=0) + 1:06d}"

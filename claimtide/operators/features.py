@@ -1,27 +1,29 @@
 """The forty training features of a monthly series.
 
 "Earlier" always counts points, not calendar months; use `fill_gaps` first where the two must
-agree. All windows share one partitioning and order, so a feature table costs one shuffle and sort.
+agree. All windows share one partitioning and order, so a feature table costs one shuffle, one sort
+and two sweeps.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimtide.functions.dates import calendar_parts, cyclical_month
-from claimtide.operators.series import by_month
 from claimtide.schema import (
     FEATURES,
     GROWTH_FEATURES,
     GROWTH_TARGETS,
-    HISTORY_FEATURES,
     LAGS,
     MONTHS_PER_YEAR,
     TARGETS,
     WINDOWS,
 )
 
+# The directions of a fill: from later points, and from earlier ones.
+BACKWARD, FORWARD = "lead", "lag"
+
 
 def lag_features(
     series: DataFrame,
@@ -30,14 +32,7 @@ def lag_features(
     lags: Sequence[int] = LAGS,
 ) -> DataFrame:
     """Add ``<column>_lag_<k>``, the value k points earlier, or null."""
-    window = by_month(keys)
-    return series.withColumns(
-        {
-            f"{column}_lag_{lag}": F.expr(f"lag(double({column}), {lag})").over(window)
-            for column in columns
-            for lag in lags
-        }
-    )
+    return _add(series, _lags(keys, columns, lags))
 
 
 def rolling_features(
@@ -47,20 +42,12 @@ def rolling_features(
     widths: Sequence[int] = WINDOWS,
 ) -> DataFrame:
     """Add ``<column>_mean_<w>`` and ``<column>_std_<w>`` over up to w points before each point."""
-    frames = {width: by_month(keys).rowsBetween(-width, -1) for width in widths}
-    return series.withColumns(
-        {
-            f"{column}_{name}_{width}": F.expr(f"{function}({column})").over(frame)
-            for column in columns
-            for width, frame in frames.items()
-            for name, function in (("mean", "avg"), ("std", "stddev_samp"))
-        }
-    )
+    return _add(series, _rolling(keys, columns, widths))
 
 
 def trend_index(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``trend``, the point's zero-based position in its series."""
-    return series.withColumn("trend", F.row_number().over(by_month(keys)).cast("bigint") - 1)
+    return _add(series, _trend(keys))
 
 
 def yoy_growth(
@@ -70,34 +57,14 @@ def yoy_growth(
 
     It is null without a base point, or where the base value is 0.
     """
-    window = by_month(keys)
-    growth = {}
-    for column in columns:
-        value = F.lag(column, delay).over(window)
-        base = F.lag(column, delay + MONTHS_PER_YEAR).over(window)
-        growth[f"{column}_yoy"] = F.try_divide(value, base) - 1
-    return series.withColumns(growth)
-
-
-def backward_fill(series: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Replace nulls by the next present value of the same series.
-
-    ``lead`` finds it in one sweep; ``first`` over the remaining rows would take quadratic time.
-    """
-    return _fill(series, keys, columns, "lead")
+    return _add(series, _growth(keys, columns, delay))
 
 
-def forward_fill(series: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Replace nulls by the previous present value of the same series."""
-    return _fill(series, keys, columns, "lag")
-
-
-def raw_features(series: DataFrame, keys: Sequence[str], causal: bool = False) -> DataFrame:
-    """The targets and forty features of every point, null where its history is too short."""
-    rows = rolling_features(lag_features(series, keys), keys)
-    rows = yoy_growth(trend_index(rows, keys), keys, delay=1 if causal else 0)
-    rows = rows.withColumns({**calendar_parts(), **cyclical_month()})
-    return rows.selectExpr(*keys, "month", *TARGETS, *FEATURES)
+def fill_missing(
+    series: DataFrame, keys: Sequence[str], columns: Sequence[str], directions: Sequence[str]
+) -> DataFrame:
+    """Replace nulls by the nearest present value of the series, trying ``directions`` in turn."""
+    return _add(series, _filled(keys, columns, directions))
 
 
 def feature_table(series: DataFrame, keys: Sequence[str] = (), causal: bool = False) -> DataFrame:
@@ -105,25 +72,114 @@ def feature_table(series: DataFrame, keys: Sequence[str] = (), causal: bool = Fa
 
     By default growth includes the point itself and warm-up rows borrow later values, which gives
     a short series the most to learn from. A ``causal`` table only looks backwards; use it whenever
-    a model's errors are to be measured.
+    a model's errors are to be measured. What is still missing then becomes 0.
     """
-    rows = raw_features(series, keys, causal)
-    if not causal:
-        rows = backward_fill(rows, keys, (*HISTORY_FEATURES, *GROWTH_FEATURES))
-    # Only growth can go missing again after the warm-up.
-    return forward_fill(rows, keys, GROWTH_FEATURES).fillna(0, list(FEATURES))
+    if causal:
+        first_sweep, directions, fallbacks = _growth(keys, delay=1), [FORWARD], {}
+    else:
+        first_sweep, directions = _growth(keys) | _opening_values(keys), [BACKWARD, FORWARD]
+        fallbacks = _first_present_values()
+    features = _lags(keys) | _rolling(keys) | _filled(keys, GROWTH_FEATURES, directions)
+    complete = {name: f"coalesce({sql}, {fallbacks.get(name, 0)})" for name, sql in features.items()}
+    return _select_features(_add(_add(series, first_sweep), complete | _trend(keys)), keys)
 
 
 def complete_rows(series: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The feature rows that need no filling."""
-    return raw_features(series, keys).dropna(subset=list(FEATURES))
+    """The rows of the default feature table that need no filling.
 
+    Growth reaches furthest back, so a point that has it has every other feature too.
+    """
+    rows = _add(series, _lags(keys) | _rolling(keys) | _trend(keys) | _growth(keys))
+    return _select_features(rows.dropna(subset=GROWTH_FEATURES), keys)
 
-def _fill(
-    series: DataFrame, keys: Sequence[str], columns: Sequence[str], neighbour: str
-) -> DataFrame:
+
+def _add(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+
+
+def _select_features(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    dated = rows.withColumns(calendar_parts() | cyclical_month())
+    return dated.selectExpr(*keys, "month", *TARGETS, *FEATURES)
+
+
+def _over(keys: Sequence[str], rows_between: str = "") -> str:
     partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    window = f"IGNORE NULLS OVER ({partition} ORDER BY month)"
-    return series.withColumns(
-        {name: F.expr(f"coalesce({name}, {neighbour}({name}) {window})") for name in columns}
-    )
+    frame = f"ROWS BETWEEN {rows_between}" if rows_between else ""
+    return f"OVER ({partition} ORDER BY month {frame})"
+
+
+def _lags(
+    keys: Sequence[str], columns: Sequence[str] = TARGETS, lags: Sequence[int] = LAGS
+) -> dict[str, str]:
+    return {
+        f"{column}_lag_{lag}": f"lag(double({column}), {lag}) {_over(keys)}"
+        for column in columns
+        for lag in lags
+    }
+
+
+def _rolling(
+    keys: Sequence[str], columns: Sequence[str] = TARGETS, widths: Sequence[int] = WINDOWS
+) -> dict[str, str]:
+    frames = {width: _over(keys, f"{width} PRECEDING AND 1 PRECEDING") for width in widths}
+    return {
+        f"{column}_{name}_{width}": f"{function}(double({column})) {frame}"
+        for column in columns
+        for width, frame in frames.items()
+        for name, function in (("mean", "avg"), ("std", "stddev_samp"))
+    }
+
+
+def _trend(keys: Sequence[str]) -> dict[str, str]:
+    return {"trend": f"row_number() {_over(keys)} - 1L"}
+
+
+def _growth(
+    keys: Sequence[str], columns: Sequence[str] = GROWTH_TARGETS, delay: int = 0
+) -> dict[str, str]:
+    def earlier(column: str, points: int) -> str:
+        return f"lag({column}, {delay + points}) {_over(keys)}"
+
+    return {
+        f"{column}_yoy": f"try_divide({earlier(column, 0)}, {earlier(column, MONTHS_PER_YEAR)}) - 1"
+        for column in columns
+    }
+
+
+def _filled(
+    keys: Sequence[str], columns: Sequence[str], directions: Sequence[str]
+) -> dict[str, str]:
+    """``lead`` finds the next value in one sweep; ``first`` over later rows would be quadratic."""
+
+    def neighbours(column: str) -> str:
+        return ", ".join(f"{look}({column}) IGNORE NULLS {_over(keys)}" for look in directions)
+
+    return {column: f"coalesce({column}, {neighbours(column)})" for column in columns}
+
+
+def _opening_values(keys: Sequence[str]) -> dict[str, str]:
+    """The series' ``points``, and each target's first rolling mean and first deviation, or 0."""
+    whole = _over(keys, "UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+    points = f"count(*) {whole}"
+    opening = {"points": points}
+    for target in TARGETS:
+        first, second = (f"nth_value({target}, {position}) {whole}" for position in (1, 2))
+        opening[f"{target}_first_mean"] = f"if({points} > 1, {first}, 0D)"
+        opening[f"{target}_first_std"] = f"if({points} > 2, abs({second} - {first}) / sqrt(2), 0D)"
+    return opening
+
+
+def _first_present_values() -> dict[str, str]:
+    """What a backward fill would put into each lag and rolling feature.
+
+    These are missing only at the start of a series, so the opening values give the answer without
+    a window frame per feature, which would double the cost of the table.
+    """
+    values = {}
+    for target in TARGETS:
+        for lag in LAGS:
+            values[f"{target}_lag_{lag}"] = f"if(points > {lag}, {target}_first_mean, 0D)"
+        for width in WINDOWS:
+            values[f"{target}_mean_{width}"] = f"{target}_first_mean"
+            values[f"{target}_std_{width}"] = f"{target}_first_std"
+    return values

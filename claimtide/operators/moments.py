@@ -1,100 +1,101 @@
 """Means and covariances of many columns in one pass: the basis of ridge fits and correlations."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from claimtide.sources.tables import small_table
+from claimtide.workspace import materialize
 
-PARTIAL_SCHEMA = (
-    "count bigint, mean array<double>, scatter array<double>, low array<double>, high array<double>"
+PARTIALS = (
+    "rows bigint, mean array<double>, scatter array<double>, low array<double>, high array<double>"
 )
 
+# The most partial results that are merged in one place.
+FAN_IN = 256
 
-@dataclass(frozen=True)
-class Moments:
-    """The row count, the column means and the sums of products of deviations from them.
 
-    A constant column has exactly its value as mean, and exactly zeros in ``scatter``.
-    """
+class Moments(NamedTuple):
+    """Row count, column means, sums of products of deviations from them, and column ranges."""
 
-    columns: tuple[str, ...]
-    count: int
+    rows: int
     mean: np.ndarray
     scatter: np.ndarray
-
-    @property
-    def deviation(self) -> np.ndarray:
-        """The population standard deviation of each column."""
-        return np.sqrt(np.diag(self.scatter) / self.count)
+    low: np.ndarray
+    high: np.ndarray
 
 
-def column_moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
-    """Summarise numeric columns without nulls.
+def column_moments(rows: DataFrame, columns: Sequence[str], fan_in: int = FAN_IN) -> Moments | None:
+    """Summarise numeric columns that have no nulls, or give None for an empty table.
 
-    Every task reduces its rows to one small matrix. These are merged in two stages, so
-    none receives more than a few thousand of them, and a single one is fetched at the end.
+    Every task reduces its rows to one small matrix, and these are merged in a tree. A constant
+    column gets exactly its value as mean, and exactly zeros in ``scatter``.
     """
-    summarise, merge = _task_functions(len(columns))
-    mergers = max(1, rows.sparkSession.sparkContext.defaultParallelism // 8)
-    partials = rows.selectExpr(*(f"double({column})" for column in columns)).mapInArrow(
-        summarise, PARTIAL_SCHEMA
+    numbers = rows.selectExpr(*(f"double({column})" for column in columns))
+    partials = materialize(numbers.mapInArrow(_summarise, PARTIALS))
+    while (count := partials.rdd.getNumPartitions()) > fan_in:
+        groups = partials.repartition(math.ceil(count / fan_in))
+        partials = materialize(groups.mapInArrow(_merge_partials, PARTIALS))
+    parts = [_decode(row.asDict()) for row in partials.collect()]
+    if not parts:
+        return None
+    total = reduce(_combine, parts)
+    varies = total.low < total.high
+    return total._replace(
+        mean=np.where(varies, total.mean, total.low),
+        scatter=total.scatter * np.outer(varies, varies),
     )
-    for tasks in sorted({mergers, 1}, reverse=True):
-        partials = partials.repartition(tasks).mapInArrow(merge, PARTIAL_SCHEMA)
-    total = partials.first()
-    width = len(columns)
-    if total is None:
-        return Moments(tuple(columns), 0, np.zeros(width), np.zeros((width, width)))
-    varies = np.array(total.low) != np.array(total.high)
-    scatter = np.reshape(total.scatter, (width, width)) * np.outer(varies, varies)
-    return Moments(tuple(columns), total["count"], np.where(varies, total.mean, total.low), scatter)
 
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The Pearson correlation of each pair of columns, null where one of them is constant."""
-    moments = column_moments(rows, sorted(columns))
-    norms = np.sqrt(np.diag(moments.scatter))
+    names = sorted(columns)
+    moments = column_moments(rows, names)
+    norms = np.sqrt(np.diag(moments.scatter)) if moments else np.zeros(len(names))
     pairs = []
-    for (i, first), (j, second) in combinations(enumerate(moments.columns), 2):
+    for (i, first), (j, second) in combinations(enumerate(names), 2):
         norm = norms[i] * norms[j]
-        pairs.append((first, second, np.clip(moments.scatter[i, j] / norm, -1, 1) if norm else None))
+        correlation = np.clip(moments.scatter[i, j] / norm, -1, 1) if norm else None
+        pairs.append((first, second, correlation))
     schema = "column_a string, column_b string, correlation double"
     return small_table(rows.sparkSession, pairs, schema)
 
 
-def _task_functions(width: int):
-    """Build the executors' functions as closures, so that they need not import this package."""
-
-    def combined(partials):
-        """The pairwise update of Chan, Golub and LeVeque, which is accurate for large values."""
-        count, mean, scatter = 0, np.zeros(width), np.zeros((width, width))
-        low, high = np.full(width, np.inf), np.full(width, -np.inf)
-        for part_count, part_mean, part_scatter, part_low, part_high in partials:
-            shift, share = part_mean - mean, part_count / (count + part_count)
-            scatter += np.reshape(part_scatter, scatter.shape)
-            scatter += np.outer(shift, shift) * count * share
-            mean += shift * share
-            count += part_count
-            low, high = np.minimum(low, part_low), np.maximum(high, part_high)
-        if count:
-            fields = [[count], [mean], [scatter.ravel()], [low], [high]]
-            yield pa.record_batch(fields, names=["count", "mean", "scatter", "low", "high"])
-
-    def of_batch(batch):
-        values = np.array([column.to_numpy() for column in batch.columns])
-        mean = values.mean(axis=1)
-        centred = values - mean[:, None]
-        return batch.num_rows, mean, centred @ centred.T, values.min(axis=1), values.max(axis=1)
-
-    def summarise(batches):
-        return combined(of_batch(batch) for batch in batches if batch.num_rows)
-
-    def merge(batches):
-        return combined(row.values() for batch in batches for row in batch.to_pylist())
-
-    return summarise, merge
+def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _encode_total(_of_batch(batch) for batch in filter(len, batches))
+
+
+def _merge_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _encode_total(_decode(row) for batch in batches for row in batch.to_pylist())
+
+
+def _of_batch(batch: pa.RecordBatch) -> Moments:
+    values = np.array([column.to_numpy() for column in batch.columns])
+    mean = values.mean(axis=1)
+    centred = values - mean[:, None]
+    return Moments(len(batch), mean, centred @ centred.T, values.min(axis=1), values.max(axis=1))
+
+
+def _combine(a: Moments, b: Moments) -> Moments:
+    """The pairwise update of Chan, Golub and LeVeque, which stays accurate for large values."""
+    rows, shift = a.rows + b.rows, b.mean - a.mean
+    scatter = a.scatter + b.scatter + np.outer(shift, shift) * (a.rows * b.rows / rows)
+    mean = a.mean + shift * (b.rows / rows)
+    return Moments(rows, mean, scatter, np.minimum(a.low, b.low), np.maximum(a.high, b.high))
+
+
+def _encode_total(parts: Iterator[Moments]) -> Iterator[pa.RecordBatch]:
+    if first := next(parts, None):
+        rows, *arrays = reduce(_combine, parts, first)
+        yield pa.record_batch([[rows], *([array.ravel()] for array in arrays)], Moments._fields)
+
+
+def _decode(row: Mapping) -> Moments:
+    mean, scatter, low, high = (np.array(row[name]) for name in Moments._fields[1:])
+    return Moments(row["rows"], mean, scatter.reshape(len(mean), -1), low, high)

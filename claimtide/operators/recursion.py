@@ -1,149 +1,76 @@
 """Recursive forecasting: predict a month, append it to the history, and predict the next.
 
-A window cannot read its own output, so each series is carried as one *state* row instead:
-
-* ``step`` and ``month``: the forecast month that comes next, counted from 1;
-* ``points``: the length of the observed history;
-* ``<target>_recent``: the predictions so far and the end of the history, newest first;
-* ``<target>_growth``: the latest known growth over twelve points.
-
-Every step is a projection of that row. After the one shuffle that builds the state, any number of
-series are forecast in a single stage.
+A window cannot read its own output. So Spark shuffles each series into one row, and every task
+then steps its Arrow batches of series through the horizon, thousands of series at a time. That is
+a single stage for any horizon; unrolling the steps as column expressions is several times slower.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimtide.functions.dates import calendar_parts, cyclical_month
-from claimtide.functions.measures import clamp_non_negative
+from claimtide.operators.forecast_state import ForecastState
+from claimtide.operators.forecasts import floor_forecasts
 from claimtide.operators.series import histories
-from claimtide.periods import HORIZON
-from claimtide.schema import GROWTH_TARGETS, LAGS, MONTHS_PER_YEAR, TARGETS, WINDOWS
+from claimtide.periods import HORIZON, MIN_POINTS
+from claimtide.schema import FEATURES, TARGETS
 
-# Takes rows with the forty features, and adds ``predicted_<target>`` for each target.
-Scorer = Callable[[DataFrame], DataFrame]
+# Maps a matrix with a column per feature to a matrix with a column per target.
+Predictor = Callable[[np.ndarray], np.ndarray]
 
-MIN_POINTS = 3
+WHOLE_NUMBER_FEATURES = ("year", "month_num", "trend")
 
 
 def future_calendar(series: DataFrame, keys: Sequence[str], horizon: int = HORIZON) -> DataFrame:
-    """The months after each forecastable series' own end, with their calendar and trend features."""
+    """The months after each forecastable series' own end, with calendar and trend features."""
     ends = series.groupBy(*keys).agg(F.expr("count(*) AS points"), F.expr("max(month) AS month"))
-    steps = ends.where(f"points >= {MIN_POINTS}").selectExpr("*", f"{_steps(1, horizon)} AS step")
     return (
-        steps.selectExpr(*keys, "step", "add_months(month, step) AS month", "points")
+        ends.where(f"points >= {MIN_POINTS}")
+        .withColumn("step", F.expr(f"explode(sequence(1L, {horizon}L, 1L))"))
+        .selectExpr(*keys, "step", "add_months(month, step) AS month", "points")
         .withColumns({**calendar_parts(), **cyclical_month(), "trend": F.expr("points + step - 1")})
         .drop("points")
     )
 
 
-def seed_state(series: DataFrame, keys: Sequence[str], start: date | None = None) -> DataFrame:
-    """The state before the first step, for each series with at least three points.
-
-    The first forecast month is ``start``, or else the month after each series' last point.
-    """
-    newest_first = (
-        histories(series, keys, TARGETS)
-        .where(f"points >= {MIN_POINTS}")
-        .withColumns({target: F.expr(f"reverse({target})") for target in TARGETS})
-    )
-    month = f"DATE '{start}'" if start else "add_months(last_month, 1)"
-    return newest_first.selectExpr(
-        *keys,
-        "1L AS step",
-        f"{month} AS month",
-        "points",
-        *(f"slice({target}, 1, {MONTHS_PER_YEAR}) AS {target}_recent" for target in TARGETS),
-        *(f"{_latest_growth(target, '0D')} AS {target}_growth" for target in GROWTH_TARGETS),
-    )
-
-
-def step_features(state: DataFrame, causal: bool = False) -> DataFrame:
-    """Add the forty features of each state row's next month.
-
-    ``causal`` features are exactly those that a causal feature table would give to one more row.
-    The default ones suit models trained on the default table, and differ in four ways:
-
-    * lags up to 3 stay on the observed history until there are enough predictions to fill them;
-    * a lag or window that reaches past a short history is shortened instead of becoming 0;
-    * deviations divide by n, not n - 1, once they include predictions;
-    * growth is 0.
-    """
-    lag, width = (_causal_lag, str) if causal else (_anchored_lag, _shortened_width)
-    lost_degrees = "1" if causal else "if(step = 1, 1, 0)"
-    windows = [(target, size, f"_{target}_last_{size}") for target in TARGETS for size in WINDOWS]
-
-    rows = state.selectExpr(
-        "*",
-        *(f"slice({target}_recent, 1, {width(size)}) AS {name}" for target, size, name in windows),
-    )
-    rows = rows.selectExpr(
-        "*", *(f"{_mean(name)} AS {target}_mean_{size}" for target, size, name in windows)
-    )
-    rows = rows.selectExpr(
-        "*",
-        *(
-            f"{_deviation(name, f'{target}_mean_{size}', lost_degrees)} AS {target}_std_{size}"
-            for target, size, name in windows
-        ),
-        *(f"{lag(f'{target}_recent', k)} AS {target}_lag_{k}" for target in TARGETS for k in LAGS),
-        *(f"{f'{target}_growth' if causal else '0D'} AS {target}_yoy" for target in GROWTH_TARGETS),
-        "points + step - 1 AS trend",
-    )
-    rows = rows.withColumns({**calendar_parts(), **cyclical_month()})
-    return rows.drop(*(name for _, _, name in windows))
-
-
-def append_predictions(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Advance the state by a month: each ``predicted_<target>``, floored at 0, joins its history."""
-    extended = scored.selectExpr(
-        *keys,
-        "step + 1 AS step",
-        "add_months(month, 1) AS month",
-        "points",
-        *(
-            f"concat(array(greatest(predicted_{target}, 0D)), {target}_recent) AS {target}_recent"
-            for target in TARGETS
-        ),
-        *(f"{target}_growth" for target in GROWTH_TARGETS),
-    )
-    return extended.withColumns(
-        {
-            f"{target}_growth": F.expr(
-                f"coalesce({_growth(f'{target}_recent', '0')}, {target}_growth)"
-            )
-            for target in GROWTH_TARGETS
-        }
-    )
-
-
 def recursive_forecast(
     series: DataFrame,
     keys: Sequence[str],
-    scorer: Scorer,
+    predictor: Predictor,
     start: date | None = None,
     horizon: int = HORIZON,
     causal: bool = False,
 ) -> DataFrame:
     """Forecast every series of at least three points: a row per ``step`` with the three targets.
 
-    All targets of a month are predicted from the same features before any of them is fed back.
+    The first month is ``start``, or else the one after each series' last point. All targets of a
+    month are predicted from the same features and floored at 0 before any of them is fed back.
     """
-    state = seed_state(series, keys, start)
-    for _ in range(horizon):
-        state = append_predictions(scorer(step_features(state, causal)), keys)
-    return state.withColumn("step", F.expr(_steps(1, horizon))).selectExpr(
-        *keys,
-        "step",
-        f"add_months(month, step - {horizon + 1}) AS month",
-        *(f"{target}_recent[{horizon} - step] AS {target}" for target in TARGETS),
-    )
+
+    def steps(state: ForecastState, _: pa.RecordBatch) -> Iterator[np.ndarray]:
+        while state.step <= horizon:
+            predictions = np.maximum(predictor(state.features(causal)), 0)
+            yield predictions
+            state.append_predictions(predictions)
+
+    return _run_steps(_seeds(series, keys, start), keys, steps, TARGETS)
 
 
-def states_after_predictions(
+def seed_features(series: DataFrame, keys: Sequence[str], start: date | None = None) -> DataFrame:
+    """The default features of the first forecast month, for each series of three points or more."""
+
+    def steps(state: ForecastState, _: pa.RecordBatch) -> Iterator[np.ndarray]:
+        yield state.features()
+
+    return _run_steps(_seeds(series, keys, start), keys, steps, FEATURES).drop("step", "month")
+
+
+def recursive_features(
     series: DataFrame,
     keys: Sequence[str],
     predictions: DataFrame,
@@ -151,71 +78,55 @@ def states_after_predictions(
     start: date,
     horizon: int = HORIZON,
 ) -> DataFrame:
-    """The states of steps 2 and later when the predictions were made elsewhere.
+    """The default features of steps 2 and later, when the predictions were made elsewhere.
 
     ``predictions`` has a row per ``source``, series and month. Values that are absent, missing or
-    negative count as 0. The states serve the default features, which do not use growth.
+    negative count as 0.
     """
-    months = [F.expr(f"month = add_months(DATE '{start}', {ahead})") for ahead in range(horizon - 1)]
-    paths = []
-    for target in TARGETS:
-        value = clamp_non_negative(target)
-        monthly = [F.coalesce(F.max(F.when(is_month, value)), F.lit(0.0)) for is_month in months]
-        paths.append(F.array(*monthly).alias(f"{target}_path"))
-    predicted = predictions.groupBy(source, *keys).agg(*paths)
-    steps = predicted.join(seed_state(series, keys, start), list(keys)).withColumn(
-        "step", F.expr(_steps(2, horizon))
-    )
-    return steps.selectExpr(
-        source,
-        *keys,
-        "step",
-        "add_months(month, step - 1) AS month",
-        "points",
-        *(
-            f"concat(reverse(slice({target}_path, 1, step - 1)), {target}_recent) AS {target}_recent"
-            for target in TARGETS
-        ),
+    given = [
+        F.expr(
+            f"coalesce(max({target}) FILTER (WHERE month = add_months(DATE '{start}', {step - 1})),"
+            f" 0D) AS {target}_{step}"
+        )
+        for step in range(1, horizon)
+        for target in TARGETS
+    ]
+    paths = floor_forecasts(predictions).groupBy(source, *keys).agg(*given)
+
+    def steps(state: ForecastState, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        while state.step < horizon:
+            state.append_predictions(np.column_stack([batch[f"{t}_{state.step}"] for t in TARGETS]))
+            yield state.features()
+
+    seeds = paths.join(_seeds(series, keys, start), list(keys))
+    return _run_steps(seeds, [source, *keys], steps, FEATURES)
+
+
+def _seeds(series: DataFrame, keys: Sequence[str], start: date | None) -> DataFrame:
+    first_month = F.lit(start) if start else F.add_months("last_month", 1)
+    forecastable = histories(series, keys, TARGETS).where(f"points >= {MIN_POINTS}")
+    return forecastable.withColumn("month", first_month)
+
+
+def _run_steps(
+    seeds: DataFrame,
+    ids: Sequence[str],
+    steps: Callable[[ForecastState, pa.RecordBatch], Iterator[np.ndarray]],
+    columns: Sequence[str],
+) -> DataFrame:
+    """Turn each matrix that ``steps`` yields into rows of the state's current step and month."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            state = ForecastState(batch)
+            for values in steps(state, batch):
+                labels = [np.full(len(batch), state.step), state.month.astype("datetime64[D]")]
+                arrays = [*(batch[name] for name in ids), *labels, *values.T]
+                yield pa.record_batch(arrays, names=[*ids, "step", "month", *columns])
+
+    types = dict(seeds.dtypes)
+    fields = [*(f"{name} {types[name]}" for name in ids), "step bigint", "month date"]
+    rows = seeds.mapInArrow(run, ", ".join([*fields, *(f"{name} double" for name in columns)]))
+    return rows.withColumns(
+        {name: F.expr(f"bigint({name})") for name in WHOLE_NUMBER_FEATURES if name in columns}
     )
-
-
-def _steps(first: int, last: int) -> str:
-    if last < first:
-        raise ValueError(f"The horizon must be at least {first}, not {last}.")
-    return f"explode(sequence({first}L, {last}L))"
-
-
-def _causal_lag(recent: str, lag: int) -> str:
-    return f"coalesce(get({recent}, {lag - 1}), 0D)"
-
-
-def _anchored_lag(recent: str, lag: int) -> str:
-    if lag <= MIN_POINTS:
-        return f"{recent}[{lag - 1} + if(step > {lag}, 0, step - 1)]"
-    newest_or_oldest = f"element_at({recent}, if(step = 1, 1, -1))"
-    return f"coalesce(get({recent}, {lag - 1}), {newest_or_oldest})"
-
-
-def _shortened_width(width: int) -> str:
-    """In the first step, a window longer than the history gives way to the next shorter one."""
-    shorter = max((other for other in WINDOWS if other < width), default=width)
-    return f"if(step = 1 AND points < {width}, {shorter}, {width})"
-
-
-def _mean(values: str) -> str:
-    return f"aggregate({values}, 0D, (total, x) -> total + x) / size({values})"
-
-
-def _deviation(values: str, mean: str, lost_degrees: str) -> str:
-    squares = f"aggregate({values}, 0D, (total, x) -> total + (x - {mean}) * (x - {mean}))"
-    deviation = f"sqrt({squares} / (size({values}) - {lost_degrees}))"
-    return f"if(array_min({values}) = array_max({values}), 0D, {deviation})"
-
-
-def _growth(recent: str, index: str) -> str:
-    return f"try_divide({recent}[{index}], get({recent}, {index} + {MONTHS_PER_YEAR})) - 1"
-
-
-def _latest_growth(recent: str, default: str) -> str:
-    growths = f"transform({recent}, (x, i) -> {_growth(recent, 'i')})"
-    return f"coalesce(get(array_compact({growths}), 0), {default})"

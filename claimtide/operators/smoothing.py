@@ -6,9 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimtide.operators.recursion import MIN_POINTS
 from claimtide.operators.series import histories
-from claimtide.periods import HORIZON
+from claimtide.periods import HORIZON, MIN_POINTS
 from claimtide.schema import TARGETS
 
 DEFAULT_FACTOR = 0.3

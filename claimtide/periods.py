@@ -2,7 +2,10 @@
 
 from datetime import date
 
+# The months forecast, and the observed months that a series needs to be forecast at all.
 HORIZON = 5
+MIN_POINTS = 3
+
 FORECAST_START = date(2025, 8, 1)
 HOLDOUT_START = date(2025, 3, 1)
 CURRENT_YEAR_START = date(2025, 1, 1)

@@ -12,10 +12,9 @@ from claimtide.operators.features import feature_table
 from claimtide.operators.forecasts import timeline
 from claimtide.operators.policies import prepare_policies
 from claimtide.operators.profiles import policy_profile
-from claimtide.operators.recursion import MIN_POINTS
 from claimtide.operators.reports import dataset_summary, forecast_long
 from claimtide.operators.series import monthly_series, recent_history
-from claimtide.periods import FORECAST_START, HORIZON
+from claimtide.periods import FORECAST_START, HORIZON, MIN_POINTS
 from claimtide.schema import TARGETS
 from claimtide.sources.deliveries import CLAIM_FILES, POLICY_FILES, load_files
 from claimtide.sources.exports import write_forecast_file

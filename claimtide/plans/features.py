@@ -9,7 +9,7 @@ from claimtide.operators import features, recursion
 from claimtide.operators.series import by_month
 from claimtide.periods import FORECAST_START, HORIZON
 from claimtide.plans.portfolio import BY_DOMICILE, BY_POLICY, Portfolio
-from claimtide.schema import FEATURES, MONTHS_PER_YEAR, TARGETS
+from claimtide.schema import MONTHS_PER_YEAR, TARGETS
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +59,7 @@ def future_calendar(spark: SparkSession, data_dir: str, *, horizon: int = HORIZO
 
 def seed_features(spark: SparkSession, data_dir: str, *, start: date = FORECAST_START) -> DataFrame:
     """Build the features of each policy's first forecast month from its history alone."""
-    state = recursion.seed_state(Portfolio(spark, data_dir).policy_series, BY_POLICY, start)
-    return recursion.step_features(state).selectExpr(*BY_POLICY, *FEATURES)
+    return recursion.seed_features(Portfolio(spark, data_dir).policy_series, BY_POLICY, start)
 
 
 def recursive_features(
@@ -69,9 +68,6 @@ def recursive_features(
     """Build the features of later forecast months from history and each forecaster's predictions."""
     portfolio = Portfolio(spark, data_dir)
     predictions = portfolio.table("outside_forecasts")
-    states = recursion.states_after_predictions(
+    return recursion.recursive_features(
         portfolio.policy_series, BY_POLICY, predictions, "forecaster", start, horizon
     )
-    return recursion.step_features(states).selectExpr(
-        "forecaster", *BY_POLICY, "step", "month", *FEATURES
-    )

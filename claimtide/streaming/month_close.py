@@ -8,16 +8,21 @@ from claimtide.models.candidates import forecast_with
 from claimtide.models.trees import Boosting, fit_trees
 from claimtide.operators.claims import prepare_claims
 from claimtide.operators.features import feature_table
-from claimtide.operators.recursion import MIN_POINTS
-from claimtide.periods import HORIZON
+from claimtide.periods import HORIZON, MIN_POINTS
 from claimtide.schema import CLAIMS, TARGETS
 from claimtide.sources.keyed_table import KeyedTable
+from claimtide.sources.tables import small_table
 from claimtide.streaming.runner import CATCH_UP, Pace, RunningStream, start
 from claimtide.workspace import materialize
 
 # The stream waits while it retrains, so it takes fewer and larger steps than the batch job.
 RETRAINING = Boosting(trees=20, learning_rate=0.3)
 
+VERSIONS = (
+    "closed_month date, training_months bigint, step bigint, month date, "
+    "frequency double, severity double, total_amount double"
+)
+
 
 def stream_month_close_forecast(
     spark: SparkSession,
@@ -38,6 +43,8 @@ def stream_month_close_forecast(
     """
     months = KeyedTable(spark, f"{output}/running_months", ["month"])
     versions = KeyedTable(spark, f"{output}/forecast_versions", ["closed_month", "step"])
+    if versions.last_commit() is None:
+        versions.upsert(small_table(spark, [], VERSIONS))
     claims = prepare_claims(pace.reader(spark).schema(CLAIMS).parquet(claim_folder))
     running = claims.groupBy("month").agg(
         F.count("claim_id").alias("frequency"),
@@ -52,7 +59,7 @@ def stream_month_close_forecast(
         if points < MIN_POINTS:
             return
         version = int(f"{closed_month:%Y%m}")
-        if version <= (versions.last_commit() or 0):
+        if version <= versions.last_commit():
             return
         models = fit_trees(feature_table(history), settings)
         forecast = forecast_with(models, history, (), None, horizon)
