@@ -50,6 +50,12 @@ def write_rows(path: Path, table: str, rows: list[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(rows, schema), path)
 
 
+def write_lines(path: Path, *lines: str) -> None:
+    """Write a UTF-8 text file."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(f"{line}\n" for line in lines).encode())
+
+
 def write_tables(folder: Path, **rows: list[dict]) -> str:
     """Write a data folder. The tables not named are empty."""
     for table in TABLES:
