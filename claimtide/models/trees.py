@@ -5,14 +5,14 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     GBTRegressionModel,
     GBTRegressor,
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimtide.models.flat_ensemble import FlatEnsemble
@@ -23,7 +23,7 @@ from claimtide.sources.tables import small_table
 from claimtide.workspace import in_parallel, materialize
 
 VECTOR = "_feature_vector"
-MANIFEST = "target string, kind string, offset double, features array<string>"
+MANIFEST = "target string, kind string, offset double, baseline string, features array<string>"
 IMPORTANCES = "target string, feature string, importance double"
 MODEL_KINDS = {kind.__name__: kind for kind in (GBTRegressionModel, RandomForestRegressionModel)}
 
@@ -33,7 +33,10 @@ MIN_ROWS_PER_TASK = 20_000
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of squared-error gradient boosting. The defaults suit the portfolio's own series."""
+    """Settings of squared-error gradient boosting. The defaults suit the portfolio's own series.
+
+    With ``from_recent_mean`` the trees only correct the mean of the series' last twelve points.
+    """
 
     trees: int = 200
     learning_rate: float = 0.05
@@ -41,6 +44,7 @@ class Boosting:
     min_rows_per_leaf: int = 3
     max_bins: int = 128
     seed: int = 42
+    from_recent_mean: bool = False
 
     def estimator(self) -> GBTRegressor:
         """MLlib fits each tree to twice the residual, so its step is half the learning rate."""
@@ -56,13 +60,14 @@ class Boosting:
 
 @dataclass(frozen=True)
 class Forest:
-    """Settings of a random forest of regression trees."""
+    """Settings of a random forest. Fine bins keep the few large series apart from the rest."""
 
     trees: int = 20
-    max_depth: int = 6
+    max_depth: int = 5
     min_rows_per_leaf: int = 5
     max_bins: int = 256
     seed: int = 42
+    from_recent_mean: bool = False
 
     def estimator(self) -> RandomForestRegressor:
         """All trees grow together, so a forest costs one pass per level."""
@@ -77,52 +82,62 @@ class Forest:
 
 PORTFOLIO_BOOSTING = Boosting()
 
-# Over many series each tree level is a pass over a large table, so there are fewer, larger steps.
-# The finer bins keep the few large series apart from the many small ones.
-POOLED_BOOSTING = Boosting(trees=10, learning_rate=0.3, min_rows_per_leaf=10, max_bins=256)
+# Over many series each tree level is a pass over a large table. Starting from each series' own
+# level makes a few small trees enough, and keeps a giant series from sharing a leaf's average.
+POOLED_BOOSTING = Boosting(
+    trees=6, learning_rate=0.3, max_depth=4, min_rows_per_leaf=20, max_bins=64, from_recent_mean=True
+)
 POOLED_FOREST = Forest()
 
 
+@dataclass(frozen=True)
+class TargetModel:
+    """An ensemble that predicts its target less an ``offset`` and any ``baseline`` feature."""
+
+    ensemble: GBTRegressionModel | RandomForestRegressionModel
+    offset: float
+    baseline: str | None
+
+
 @dataclass(frozen=True)
 class TreeModels:
-    """A fitted ensemble per target, each predicting the target less its offset."""
+    """A fitted model per target, and the order in which they expect their features."""
 
     features: Sequence[str]
-    models: Mapping[str, GBTRegressionModel | RandomForestRegressionModel]
-    offsets: Mapping[str, float]
+    models: Mapping[str, TargetModel]
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_<target>`` for every target. Features are matched by name."""
         rows = _assemble(rows, self.features)
-        for model in self.models.values():
-            rows = model.transform(rows)
-        shifted = {
-            f"predicted_{target}": F.expr(f"predicted_{target} + {offset!r}D")
-            for target, offset in self.offsets.items()
-        }
-        return rows.withColumns(shifted).drop(VECTOR)
+        for target, model in self.models.items():
+            value = F.expr(f"prediction + {model.offset!r}D + {model.baseline or 0}")
+            scored = model.ensemble.transform(rows).withColumn(f"predicted_{target}", value)
+            rows = scored.drop("prediction")
+        return rows.drop(VECTOR)
 
     def predictor(self) -> Predictor:
         """The models as a function of feature matrices, for the recursive forecast."""
         columns = [FEATURES.index(feature) for feature in self.features]
-        ensembles = [FlatEnsemble.of(self.models[target]) for target in TARGETS]
-        offsets = [self.offsets[target] for target in TARGETS]
+        models = [self.models[target] for target in TARGETS]
+        ensembles = [FlatEnsemble.of(model.ensemble) for model in models]
+        offsets = [model.offset for model in models]
+        is_baseline = np.array([[name == model.baseline for model in models] for name in FEATURES])
 
         def predict(features: np.ndarray) -> np.ndarray:
-            inputs = features[:, columns]
-            return np.column_stack([ensemble.predict(inputs) for ensemble in ensembles]) + offsets
+            learnt = [ensemble.predict(features[:, columns]) for ensemble in ensembles]
+            return np.column_stack(learnt) + offsets + features @ is_baseline
 
         return predict
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the models as a new version. The manifest comes last and marks it complete."""
         version = f"{folder}/{max(map(int, _versions(spark, folder)), default=0) + 1:06d}"
-        writes = [partial(model.save, f"{version}/{name}") for name, model in self.models.items()]
+        writes, entries = [], []
+        for target, model in self.models.items():
+            writes.append(partial(model.ensemble.save, f"{version}/{target}"))
+            kind = type(model.ensemble).__name__
+            entries.append((target, kind, model.offset, model.baseline, list(self.features)))
         in_parallel(spark, *writes)
-        entries = [
-            (target, type(model).__name__, self.offsets[target], list(self.features))
-            for target, model in self.models.items()
-        ]
         small_table(spark, entries, MANIFEST).coalesce(1).write.json(f"{version}/manifest")
 
     @classmethod
@@ -131,11 +146,14 @@ class TreeModels:
         version = saved_version(spark, folder)
         if version is None:
             return None
+
+        def read(entry: Row) -> tuple[str, TargetModel]:
+            ensemble = MODEL_KINDS[entry.kind].load(f"{version}/{entry.target}")
+            return entry.target, TargetModel(ensemble, entry.offset, entry.baseline)
+
         entries = spark.read.schema(MANIFEST).json(f"{version}/manifest").collect()
-        reads = [partial(MODEL_KINDS[row.kind].load, f"{version}/{row.target}") for row in entries]
-        offsets = {row.target: row.offset for row in entries}
-        models = dict(zip(offsets, in_parallel(spark, *reads), strict=True))
-        return cls(entries[0].features, models, offsets)
+        models = in_parallel(spark, *(partial(read, entry) for entry in entries))
+        return cls(entries[0].features, dict(models))
 
 
 def saved_version(spark: SparkSession, folder: str) -> str | None:
@@ -152,25 +170,24 @@ def fit_trees(
 ) -> TreeModels | None:
     """Fit one ensemble per target on all rows of a feature table, or give None if it is empty.
 
-    Each target is measured from its smallest value. That keeps the variances of large amounts
+    Each label is measured from its smallest value. That keeps the variances of large amounts
     accurate, and a constant target is fitted exactly.
     """
-    training = materialize(_assemble(rows, features).select(VECTOR, *targets))
-    count, *lowest = training.selectExpr(
-        "count(*)", *(f"double(min({target}))" for target in targets)
-    ).first()
-    if count == 0:
+    baselines = {name: f"{name}_mean_12" if settings.from_recent_mean else None for name in targets}
+    labels = (f"double({name} - {baseline or 0}) AS {name}" for name, baseline in baselines.items())
+    training = materialize(_assemble(rows, features).selectExpr(VECTOR, *labels))
+    summary = training.selectExpr("count(*) AS rows", *(f"min({t}) AS {t}" for t in targets)).first()
+    if summary.rows == 0:
         return None
-    offsets = dict(zip(targets, lowest, strict=True))
-    training = training.coalesce(max(1, count // MIN_ROWS_PER_TASK))
+    training = training.coalesce(max(1, summary.rows // MIN_ROWS_PER_TASK))
 
-    def fit(target: str) -> GBTRegressionModel | RandomForestRegressionModel:
-        labelled = training.select(VECTOR, (F.col(target) - offsets[target]).alias("label"))
-        estimator = settings.estimator().setFeaturesCol(VECTOR)
-        return estimator.setPredictionCol(f"predicted_{target}").fit(labelled)
+    def fit(target: str) -> tuple[str, TargetModel]:
+        labelled = training.select(VECTOR, (F.col(target) - summary[target]).alias("label"))
+        ensemble = settings.estimator().setFeaturesCol(VECTOR).fit(labelled)
+        return target, TargetModel(ensemble, summary[target], baselines[target])
 
     fitted = in_parallel(rows.sparkSession, *(partial(fit, target) for target in targets))
-    return TreeModels(features, dict(zip(targets, fitted, strict=True)), offsets)
+    return TreeModels(features, dict(fitted))
 
 
 def feature_importance(spark: SparkSession, trees: TreeModels | None, top: int = 5) -> DataFrame:
@@ -178,7 +195,7 @@ def feature_importance(spark: SparkSession, trees: TreeModels | None, top: int =
     shares = [
         (target, feature, float(share))
         for target, model in (trees.models.items() if trees else ())
-        for feature, share in zip(trees.features, model.featureImportances.toArray(), strict=True)
+        for feature, share in zip(trees.features, model.ensemble.featureImportances.toArray())
     ]
     order = Window.partitionBy("target").orderBy(F.desc("importance"), "feature")
     return (
@@ -189,7 +206,8 @@ def feature_importance(spark: SparkSession, trees: TreeModels | None, top: int =
 
 
 def _assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol=VECTOR).transform(rows)
+    values = ", ".join(f"double({feature})" for feature in features)
+    return rows.withColumn(VECTOR, array_to_vector(F.expr(f"array({values})")))
 
 
 def _versions(spark: SparkSession, folder: str) -> list[str]:

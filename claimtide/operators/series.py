@@ -7,7 +7,7 @@ behind it. That bound is what makes windows and arrays over one series safe.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from claimtide.functions.measures import claim_severity, sum_or_zero
@@ -75,16 +75,25 @@ def segment_series(claims: DataFrame, current: DataFrame, keys: Sequence[str]) -
     return as_series(roll_up(policy_month_totals(claims).join(segments, "policy_id"), keys))
 
 
-def fill_gaps(series: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each series a row for every month from its first point to the latest of any series.
+def spread_series(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle whole series over all tasks, which later windows and groupings then reuse.
+
+    Left to itself, Spark would size the tasks by these narrow rows, although gap filling and
+    features make them some forty times larger.
+    """
+    spark = series.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
+    return series.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+
+
+def fill_gaps(series: DataFrame, keys: Sequence[str], through: Column) -> DataFrame:
+    """Give each series a row for every month from its first point to the month ``through``.
 
     Added rows have ``observed`` false and zero targets. Each point generates the empty months
     that follow it, so no calendar has to be joined in.
     """
-    latest = series.agg(F.max("month")).scalar()
     before_next = F.add_months(F.lead("month").over(by_month(keys)), -1)
-    spans = series.withColumn("through", before_next).fillna(0, list(TARGETS))
-    spans = spans.withColumn("through", F.coalesce("through", latest))
+    spans = series.withColumn("through", F.coalesce(before_next, F.greatest(through, "month")))
     return spans.selectExpr(
         *keys,
         "month",

@@ -9,7 +9,6 @@ from claimtide.models import candidates
 from claimtide.models.trees import POOLED_FOREST, Forest, fit_trees
 from claimtide.operators.evaluation import by_target, error_metrics, naive_forecast_errors
 from claimtide.operators.features import feature_table
-from claimtide.operators.series import fill_gaps
 from claimtide.periods import FORECAST_START, HOLDOUT_START, HORIZON
 from claimtide.plans.portfolio import BY_DOMICILE, BY_POLICY, Portfolio
 from claimtide.schema import TARGETS
@@ -79,5 +78,5 @@ def rolling_origin_backtest(
     spark: SparkSession, data_dir: str, *, horizon: int = HORIZON
 ) -> DataFrame:
     """Measure three naive forecasts from every past month of every policy: the errors to beat."""
-    filled = fill_gaps(Portfolio(spark, data_dir).policy_series, BY_POLICY)
+    filled = Portfolio(spark, data_dir).filled_policy_series
     return naive_forecast_errors(filled, BY_POLICY, "total_amount", horizon)

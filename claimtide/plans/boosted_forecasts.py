@@ -10,7 +10,6 @@ from claimtide.models.candidates import forecast_with, score_with
 from claimtide.models.trees import POOLED_BOOSTING, PORTFOLIO_BOOSTING, Boosting, TreeModels
 from claimtide.operators.evaluation import by_target
 from claimtide.operators.features import feature_table
-from claimtide.operators.series import fill_gaps
 from claimtide.periods import CURRENT_YEAR_START, FORECAST_START, HORIZON
 from claimtide.plans.portfolio import BY_DOMICILE, BY_POLICY, Portfolio
 from claimtide.sources.tables import publish_table
@@ -81,7 +80,7 @@ def train_policy_models(
     settings: Boosting = POOLED_BOOSTING,
 ) -> DataFrame:
     """Fit and save ``policy_models`` on all policies' earlier months, and rank their features."""
-    filled = fill_gaps(Portfolio(spark, data_dir).policy_series, BY_POLICY)
+    filled = Portfolio(spark, data_dir).filled_policy_series
     rows = feature_table(filled.where(F.col("month") < before), BY_POLICY, causal=True)
     models = trees.fit_trees(rows, settings)
     if models:
@@ -125,6 +124,6 @@ def policy_forecast_from_saved_models(
 def _publish_policy_forecast(
     portfolio: Portfolio, models: TreeModels | None, folder: str, start: date, horizon: int
 ) -> DataFrame:
-    filled = fill_gaps(portfolio.policy_series, BY_POLICY)
+    filled = portfolio.filled_policy_series
     forecast = forecast_with(models, filled, BY_POLICY, start, horizon, causal=True)
     return publish_table(forecast, folder, "policy_forecast")

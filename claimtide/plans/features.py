@@ -54,7 +54,7 @@ def complete_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def future_calendar(spark: SparkSession, data_dir: str, *, horizon: int = HORIZON) -> DataFrame:
     """Lay out the months that follow each policy's series, with calendar and trend features."""
-    return recursion.future_calendar(Portfolio(spark, data_dir).policy_series, BY_POLICY, horizon)
+    return recursion.future_calendar(Portfolio(spark, data_dir).policy_months, BY_POLICY, horizon)
 
 
 def seed_features(spark: SparkSession, data_dir: str, *, start: date = FORECAST_START) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimtide.operators.claims import prepare_claims
 from claimtide.operators.policies import current_policies, prepare_policies
-from claimtide.operators.series import monthly_series, segment_series
+from claimtide.operators.series import fill_gaps, monthly_series, segment_series, spread_series
 from claimtide.schema import TARGETS
 from claimtide.sources.tables import read_table
 
@@ -47,10 +47,21 @@ class Portfolio:
         return monthly_series(self.claims).selectExpr("month", *TARGETS)
 
     @cached_property
-    def policy_series(self) -> DataFrame:
-        """The monthly targets of each policy id in the claims."""
+    def policy_months(self) -> DataFrame:
+        """The monthly targets of each policy id in the claims, for joins on policy and month."""
         return monthly_series(self.claims, BY_POLICY).selectExpr(*BY_POLICY, "month", *TARGETS)
 
+    @cached_property
+    def policy_series(self) -> DataFrame:
+        """The same rows with each policy in one task, for work along its series."""
+        return spread_series(self.policy_months, BY_POLICY)
+
+    @cached_property
+    def filled_policy_series(self) -> DataFrame:
+        """The policy series with every calendar month up to the latest of any policy."""
+        latest = self.claims.where("policy_id IS NOT NULL").selectExpr("max(month)").scalar()
+        return fill_gaps(self.policy_series, BY_POLICY, latest)
+
     @cached_property
     def domicile_series(self) -> DataFrame:
         """The monthly targets of each domicile."""

@@ -33,7 +33,7 @@ def segment_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_filled_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each policy's series a row for every calendar month, so that lags count real months."""
-    return series.fill_gaps(Portfolio(spark, data_dir).policy_series, BY_POLICY)
+    return Portfolio(spark, data_dir).filled_policy_series
 
 
 def recent_history(spark: SparkSession, data_dir: str, *, points: int = 6) -> DataFrame:

@@ -27,7 +27,7 @@ def test_portfolio_models_fit_closely_and_survive_saving(spark, sample_data, tmp
 
     loaded = TreeModels.load(spark, f"{tmp_path}/portfolio_models")
     assert tuple(loaded.features) == FEATURES
-    assert [model.getNumTrees for model in loaded.models.values()] == [200, 200, 200]
+    assert [model.ensemble.getNumTrees for model in loaded.models.values()] == [200, 200, 200]
     scored = loaded.score(features.monthly_feature_table(spark, sample_data))
     assert_same_rows(by_target(scored, ["month"]).withColumnRenamed("predicted", "fitted"), fitted)
 
