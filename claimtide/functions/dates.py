@@ -27,6 +27,16 @@ def parse_timestamp(column: str) -> Column:
     )
 
 
+def parse_formatted(column: str, date_format: str) -> Column:
+    """Read a time of 1900-2099 by a Spark datetime pattern, such as ``d/M/yyyy[ HH:mm]``.
+
+    The text is read as UTC, where no clock time is skipped, and then loses its zone.
+    """
+    instant = F.try_to_timestamp(F.concat(column, F.lit(" +0000")), F.lit(f"{date_format} Z"))
+    moment = F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.make_dt_interval(secs=F.unix_seconds(instant))
+    return F.when(F.year(moment).between(1900, 2099), moment)
+
+
 def month_bucket(column: str) -> Column:
     """The first day of the month of a date or timestamp."""
     return F.expr(f"trunc(CAST({column} AS date), 'month')")

@@ -4,9 +4,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimtide.operators.evaluation import error_metrics
 from claimtide.operators.moments import Moments, column_moments
 from claimtide.operators.recursion import Predictor
 from claimtide.schema import FEATURES, TARGETS
@@ -14,6 +15,9 @@ from claimtide.sources.tables import small_table
 
 INTERCEPT = "intercept"
 COEFFICIENTS = "target string, term string, coefficient double, centre double, spread double"
+PENALTY_SCORES = (
+    "target string, alpha bigint, pairs bigint, rmse double, mae double, is_best boolean"
+)
 
 # The centre and spread of each feature, by name.
 Scaling = Mapping[str, tuple[float, float]]
@@ -26,23 +30,22 @@ class LinearModels:
     weights: Mapping[str, Mapping[str, float]]
     scaling: Scaling = field(default_factory=dict)
 
-    def prediction(self, target: str) -> Column:
-        """The target's raw prediction, as one arithmetic expression over the feature columns."""
-        weights = self.weights[target]
-        terms = [f"{weights.get(INTERCEPT, 0.0)!r}D"]
-        for feature in sorted(weights.keys() - {INTERCEPT}):
-            value = feature
-            if feature in self.scaling:
-                centre, spread = self.scaling[feature]
-                value = f"(({feature} - {centre!r}D) / {spread or 1.0!r}D)"
-            terms.append(f"{weights[feature]!r}D * {value}")
-        return F.expr(" + ".join(terms))
+    def scaled(self, feature: str) -> str:
+        """The SQL for a feature as the weights expect it."""
+        if feature not in self.scaling:
+            return feature
+        centre, spread = self.scaling[feature]
+        return f"(({feature} - {centre!r}D) / {spread or 1.0!r}D)"
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted_<target>`` for every target."""
-        return rows.withColumns(
-            {f"predicted_{target}": self.prediction(target) for target in self.weights}
-        )
+        """Add ``predicted_<target>`` for every target, each as one arithmetic expression."""
+        predictions = {}
+        for target, weights in self.weights.items():
+            features = sorted(weights.keys() - {INTERCEPT})
+            terms = [f"{weights[feature]!r}D * {self.scaled(feature)}" for feature in features]
+            total = " + ".join([f"{weights.get(INTERCEPT, 0.0)!r}D", *terms])
+            predictions[f"predicted_{target}"] = F.expr(total)
+        return rows.withColumns(predictions)
 
     def predictor(self) -> Predictor:
         """The models as a function of feature matrices, for the recursive forecast."""
@@ -135,6 +138,34 @@ def fit_ridge(
     return problem and problem.solve(alpha, scaling)
 
 
+def compare_penalties(training: DataFrame, validation: DataFrame, alphas: Sequence[int]) -> DataFrame:
+    """The errors of floored ridge predictions per target and ``alpha``, with the best one marked.
+
+    All penalties are solved from one pass over the training rows and scored in one over the rest.
+    """
+    problem = RidgeProblem.of(training)
+    if problem is None:
+        return small_table(training.sparkSession, [], PENALTY_SCORES)
+    trials = []
+    for alpha in alphas:
+        models = problem.solve(alpha)
+        for target, weights in models.weights.items():
+            numbers = ", ".join(f"{weights[term]!r}D" for term in (INTERCEPT, *FEATURES))
+            trials.append(f"struct('{target}' AS target, {alpha}L AS alpha, array({numbers}) AS w)")
+    inputs = ", ".join(["1D", *map(models.scaled, FEATURES)])
+    actuals = ", ".join(f"'{target}', double({target})" for target in TARGETS)
+    dot_product = "aggregate(zip_with(w, inputs, (a, b) -> a * b), 0D, (total, x) -> total + x)"
+    compared = (
+        validation.selectExpr(f"array({inputs}) AS inputs", f"map({actuals}) AS actuals")
+        .selectExpr("*", f"inline(array({', '.join(trials)}))")
+        .withColumn("actual", F.expr("actuals[target]"))
+        .withColumn("predicted", F.expr(f"greatest({dot_product}, 0D)"))
+    )
+    is_best = F.row_number().over(Window.partitionBy("target").orderBy("rmse", "alpha")) == 1
+    metrics = error_metrics(compared, ["target", "alpha"]).drop("zero_actuals", "mape")
+    return metrics.withColumn("is_best", is_best)
+
+
 def robust_scaling(one_series: DataFrame, features: Sequence[str] = FEATURES) -> Scaling:
     """The median and interquartile range of each feature over the points of a single series."""
     quartiles = one_series.selectExpr(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtide.operators.joins import Lookup, fits_broadcast
+from claimtide.operators.joins import Lookup, broadcast_limit, total_bytes
 from claimtide.operators.ranking import with_position
 
 POLICY_CATEGORIES = ("gender", "plan_code", "domicile")
@@ -28,13 +28,14 @@ def label_encode(
 
     Null and unseen values share the code after the last; ``has_unseen`` marks rows with the latter.
     """
-    sizes = dict(code_book.groupBy("attribute").count().collect())
-    is_small = fits_broadcast(code_book)
+    measured = code_book.groupBy("attribute").agg(F.count("*"), total_bytes(code_book)).collect()
+    sizes = {attribute: (count, size) for attribute, count, size in measured}
+    fallbacks = {}
     for attribute in attributes:
+        fallbacks[f"{attribute}_code"], size = sizes.get(attribute, (0, 0))
         codes = code_book.where(F.col("attribute") == attribute).selectExpr(
             f"value AS {attribute}", f"code AS {attribute}_code"
         )
-        rows = Lookup(codes, [attribute], is_small).attach(rows)
+        rows = Lookup(codes, [attribute], size <= broadcast_limit(rows.sparkSession)).attach(rows)
     unseen = " OR ".join(f"({name} IS NOT NULL AND {name}_code IS NULL)" for name in attributes)
-    fallbacks = {f"{name}_code": sizes.get(name, 0) for name in attributes}
     return rows.withColumn("has_unseen", F.expr(unseen)).fillna(fallbacks)

@@ -80,8 +80,8 @@ def feature_table(series: DataFrame, keys: Sequence[str] = (), causal: bool = Fa
         first_sweep, directions = _growth(keys) | _opening_values(keys), [BACKWARD, FORWARD]
         fallbacks = _first_present_values()
     features = _lags(keys) | _rolling(keys) | _filled(keys, GROWTH_FEATURES, directions)
-    complete = {name: f"coalesce({sql}, {fallbacks.get(name, 0)})" for name, sql in features.items()}
-    return _select_features(_add(_add(series, first_sweep), complete | _trend(keys)), keys)
+    features |= {name: f"coalesce({features[name]}, {sql})" for name, sql in fallbacks.items()}
+    return _select_features(_add(_add(series, first_sweep), features | _trend(keys)), keys)
 
 
 def complete_rows(series: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -99,7 +99,8 @@ def _add(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 def _select_features(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     dated = rows.withColumns(calendar_parts() | cyclical_month())
-    return dated.selectExpr(*keys, "month", *TARGETS, *FEATURES)
+    zero_filled = (f"coalesce({name}, 0) AS {name}" for name in FEATURES)
+    return dated.selectExpr(*keys, "month", *TARGETS, *zero_filled)
 
 
 def _over(keys: Sequence[str], rows_between: str = "") -> str:

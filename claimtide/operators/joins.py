@@ -9,17 +9,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from claimtide.operators.sketches import approx_frequent_values
 from claimtide.workspace import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.claimtide.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
-# So many of the most frequent keys are considered for salting. All others are joined unsalted.
-HOT_KEY_CANDIDATES = 1000
+# Keys with at least this share of the rows are salted. Lesser skew is left to adaptive execution.
+HOT_KEY_SHARE = 0.001
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,8 @@ class Lookup:
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Lookup":
         """Compute ``rows`` and check their size."""
         stored = materialize(rows)
-        return cls(stored, keys, fits_broadcast(stored))
+        (size,) = stored.select(total_bytes(stored)).first()
+        return cls(stored, keys, size <= broadcast_limit(rows.sparkSession))
 
     def attach(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """Join ``facts`` to the lookup; ``how`` is left, inner, semi or anti."""
@@ -47,16 +49,20 @@ class Lookup:
         return salted_join(facts, self.rows, self.keys, how)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure stored rows, text and arrays included, against the session's broadcast limit."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which a lookup is sent to every executor."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def total_bytes(rows: DataFrame) -> Column:
+    """An aggregate for the size of ``rows`` in a hash table, texts and arrays included."""
     row_bytes = [f"{32 + 8 * len(rows.columns)}L"]
     for field in rows.schema:
         if isinstance(field.dataType, StringType):
             row_bytes.append(f"coalesce(octet_length({field.name}), 0)")
         elif isinstance(field.dataType, ArrayType):
             row_bytes.append(f"coalesce(8L * octet_length(string({field.name})), 0)")
-    return rows.selectExpr(f"coalesce(sum({' + '.join(row_bytes)}), 0)").first()[0] <= limit
+    return F.expr(f"coalesce(sum({' + '.join(row_bytes)}), 0)")
 
 
 def join_groups(
@@ -87,12 +93,8 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
 
 def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sketch the frequent keys, and give each a salt per quarter of an average partition."""
+    """The at most 2,000 frequent keys, each with a salt per quarter of an average partition."""
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sketch = f"approx_top_k(xxhash64({', '.join(keys)}), {HOT_KEY_CANDIDATES})"
-    return (
-        facts.selectExpr(f"{sketch} AS frequent", "count(*) AS total")
-        .selectExpr("inline(frequent)", "total")
-        .selectExpr("item AS _key_hash", f"int(ceil(count / total * {4 * partitions})) AS _salts")
-        .where("_salts > 1")
-    )
+    hashes = facts.select(F.xxhash64(*keys).alias("_key_hash"))
+    salts = f"int(ceil(estimated_rows / total_rows * {4 * partitions})) AS _salts"
+    return approx_frequent_values(hashes, "_key_hash", HOT_KEY_SHARE).selectExpr("_key_hash", salts)

@@ -8,7 +8,7 @@ from claimtide.functions.measures import ratio, sample_deviation, sum_or_zero
 from claimtide.operators.encoding import label_encode, learn_codes
 from claimtide.operators.joins import Lookup
 from claimtide.operators.ranking import top_per_group
-from claimtide.workspace import materialize
+from claimtide.workspace import in_parallel, materialize
 
 
 def policy_claim_stats(claims: DataFrame) -> DataFrame:
@@ -36,9 +36,12 @@ def policy_profile(policies: DataFrame, claims: DataFrame) -> DataFrame:
 
     Undefined numbers are 0, so a policy without claims gets zeros.
     """
-    coded = label_encode(policies, materialize(learn_codes(policies))).drop("has_unseen")
-    described = coded.withColumn("coverage", coverage_region())
-    return Lookup.of(policy_claim_stats(claims), ["policy_id"]).attach(described).fillna(0)
+    coded, stats = in_parallel(
+        policies.sparkSession,
+        lambda: label_encode(policies, materialize(learn_codes(policies))).drop("has_unseen"),
+        lambda: Lookup.of(policy_claim_stats(claims), ["policy_id"]),
+    )
+    return stats.attach(coded.withColumn("coverage", coverage_region())).fillna(0)
 
 
 def policy_totals(claims: DataFrame) -> DataFrame:

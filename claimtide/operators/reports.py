@@ -22,11 +22,9 @@ def forecast_long(forecasts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     Values are floored at 0 and have two decimals. Ids sort by month and then by target.
     """
     labelled = [F.col(target).alias(label) for target, label in EXPORT_LABELS.items()]
-    long = floor_forecasts(forecasts).unpivot([*keys, "month"], labelled, "label", "value")
-    return long.select(
-        *keys,
-        F.expr("concat(date_format(month, 'yyyy_MM_'), label) AS id"),
-        two_decimals(F.col("value")).alias("value"),
+    dated = floor_forecasts(forecasts).withColumn("prefix", F.date_format("month", "yyyy_MM_"))
+    return dated.unpivot([*keys, "prefix"], labelled, "label", "value").select(
+        *keys, F.concat("prefix", "label").alias("id"), two_decimals(F.col("value")).alias("value")
     )
 
 

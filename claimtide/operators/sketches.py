@@ -10,6 +10,9 @@ from claimtide.schema import MONTHS_PER_YEAR
 # 2^14 registers give a standard error of 0.8 percent.
 HLL_REGISTER_BITS = 14
 
+# The tasks' sketches are merged in this many groups first, so that no task receives all of them.
+SKETCH_MERGERS = 512
+
 
 def approx_claimants(claims: DataFrame) -> DataFrame:
     """Estimated distinct policies of each month, and of the twelve calendar months up to it.
@@ -63,10 +66,20 @@ def approx_frequent_values(rows: DataFrame, column: str, min_share: float) -> Da
     misses no such value, and reports none with less than 0.65 * ``min_share``.
     """
     candidates, tracked = round(2 / min_share), round(10 / min_share)
-    return (
+    sketches = (
         rows.where(f"{column} IS NOT NULL")
-        .selectExpr(f"approx_top_k({column}, {candidates}, {tracked}) AS top", "count(*) AS total")
-        .selectExpr("inline(top)", "total")
+        .groupBy(F.spark_partition_id() % SKETCH_MERGERS)
+        .agg(
+            F.expr(f"approx_top_k_accumulate({column}, {tracked}) AS sketch"),
+            F.expr("count(*) AS total"),
+        )
+    )
+    # Grouped by a constant, because Spark 4.1 fails to combine the sketches of an empty partition.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(total) AS total")
+    )
+    return (
+        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {candidates}))", "total")
         .where(f"count >= {min_share}BD * total")
         .selectExpr(f"item AS {column}", "count AS estimated_rows", "total AS total_rows")
     )

@@ -16,7 +16,7 @@ from claimtide.operators.reports import dataset_summary, forecast_long
 from claimtide.operators.series import monthly_series, recent_history
 from claimtide.periods import FORECAST_START, HORIZON, MIN_POINTS
 from claimtide.schema import TARGETS
-from claimtide.sources.deliveries import CLAIM_FILES, POLICY_FILES, load_files
+from claimtide.sources.deliveries import claim_layout, load_files, policy_layout
 from claimtide.sources.exports import write_forecast_file
 from claimtide.sources.tables import publish_table
 from claimtide.workspace import in_parallel, materialize, output_folder
@@ -34,19 +34,24 @@ def load_policy_files(
     Rejected records are kept in it with their reason, or stop a ``strict`` run.
     """
     folder = output_folder(spark, output)
-    return load_files(spark, policy_files, POLICY_FILES, folder, strict).accepted
+    return load_files(spark, policy_files, policy_layout(), folder, strict).accepted
 
 
 def load_claim_files(
-    spark: SparkSession, claim_files: str, *, output: str | None = None, strict: bool = False
+    spark: SparkSession,
+    claim_files: str,
+    *,
+    output: str | None = None,
+    strict: bool = False,
+    date_format: str | None = None,
 ) -> DataFrame:
     """Load claim CSV files into the table ``claims``, and return the accepted records.
 
     Rejected records are kept in it with their reason, or stop a ``strict`` run. An unreadable
-    payment date rejects nothing and becomes null.
+    payment date rejects nothing and becomes null. Dates are ISO, or follow ``date_format``.
     """
     folder = output_folder(spark, output)
-    return load_files(spark, claim_files, CLAIM_FILES, folder, strict).accepted
+    return load_files(spark, claim_files, claim_layout(date_format), folder, strict).accepted
 
 
 def forecast_from_files(
@@ -56,6 +61,7 @@ def forecast_from_files(
     *,
     output: str | None = None,
     strict: bool = False,
+    date_format: str | None = None,
     start: date = FORECAST_START,
     horizon: int = HORIZON,
     settings: Boosting = PORTFOLIO_BOOSTING,
@@ -69,7 +75,9 @@ def forecast_from_files(
     policies, claims = in_parallel(
         spark,
         lambda: load_policy_files(spark, policy_files, output=folder, strict=strict),
-        lambda: load_claim_files(spark, claim_files, output=folder, strict=strict),
+        lambda: load_claim_files(
+            spark, claim_files, output=folder, strict=strict, date_format=date_format
+        ),
     )
     policies, claims = prepare_policies(policies), prepare_claims(claims)
     *_, forecast = in_parallel(

@@ -3,27 +3,24 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimtide.functions.measures import clamp_non_negative, log_scale
+from claimtide.functions.measures import log_scale
+from claimtide.models import linear
 from claimtide.models.candidates import forecast_with
-from claimtide.models.linear import LinearModels, RidgeProblem, fit_ridge, robust_scaling
+from claimtide.models.linear import LinearModels, RidgeProblem, fit_ridge
 from claimtide.operators import smoothing
-from claimtide.operators.evaluation import error_metrics
 from claimtide.operators.features import feature_table
 from claimtide.operators.reports import forecast_long
 from claimtide.periods import FORECAST_START, HOLDOUT_START, HORIZON
 from claimtide.plans.portfolio import BY_DOMICILE, BY_POLICY, Portfolio
 from claimtide.schema import TARGETS
 from claimtide.sources.exports import write_forecast_file
-from claimtide.sources.tables import publish_table, small_table
+from claimtide.sources.tables import publish_table
 from claimtide.workspace import in_parallel, materialize, output_folder
 
 PENALTIES = (1, 10, 100, 1000, 10000)
-PENALTY_SCORES = (
-    "target string, alpha bigint, pairs bigint, rmse double, mae double, is_best boolean"
-)
 
 
 def score_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +85,7 @@ def log_ridge_forecast(
     series = materialize(Portfolio(spark, data_dir).total_series.withColumns(logs))
     features = feature_table(series, causal=True)
     problem, scaling = in_parallel(
-        spark, lambda: RidgeProblem.of(features), lambda: robust_scaling(features)
+        spark, lambda: RidgeProblem.of(features), lambda: linear.robust_scaling(features)
     )
     models = problem and problem.solve(alpha, scaling)
     forecast = forecast_with(models, series, (), start, horizon, causal=True)
@@ -103,31 +100,11 @@ def ridge_penalty_search(
     holdout_start: date = HOLDOUT_START,
     alphas: Sequence[int] = PENALTIES,
 ) -> DataFrame:
-    """Choose each target's ridge penalty by its one-step error on later, held-out months.
-
-    All penalties are solved from one pass over the training rows and scored in one over the rest.
-    """
+    """Choose each target's ridge penalty by its one-step error on later, held-out months."""
     series = Portfolio(spark, data_dir).domicile_series
     rows = materialize(feature_table(series, BY_DOMICILE, causal=True))
     is_training = F.col("month") < holdout_start
-    problem = RidgeProblem.of(rows.where(is_training))
-    if problem is None:
-        return small_table(spark, [], PENALTY_SCORES)
-
-    trials = []
-    for alpha in alphas:
-        models = problem.solve(alpha)
-        for target in TARGETS:
-            trials += [F.lit(target), F.lit(alpha), F.col(target) * 1.0, models.prediction(target)]
-    stacked = F.stack(F.lit(len(alphas) * len(TARGETS)), *trials)
-    compared = rows.where(~is_training).select(stacked.alias("target", "alpha", "actual", "raw"))
-    metrics = error_metrics(
-        compared.withColumn("predicted", clamp_non_negative("raw")), ["target", "alpha"]
-    )
-    is_best = F.row_number().over(Window.partitionBy("target").orderBy("rmse", "alpha")) == 1
-    return metrics.select(
-        "target", F.col("alpha").cast("bigint"), "pairs", "rmse", "mae", is_best.alias("is_best")
-    )
+    return linear.compare_penalties(rows.where(is_training), rows.where(~is_training), alphas)
 
 
 def exponential_smoothing(

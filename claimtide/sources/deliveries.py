@@ -7,12 +7,13 @@ is joined to the header of its file. One write then sorts all lines into accepte
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide.errors import DataQualityError
-from claimtide.functions.dates import parse_compact_date, parse_timestamp
+from claimtide.functions.dates import parse_compact_date, parse_formatted, parse_timestamp
 from claimtide.operators.joins import Lookup
 from claimtide.schema import CLAIM_DATES, MONEY, POLICY_DATES
 from claimtide.sources.tables import publish_table
@@ -63,16 +64,16 @@ class Layout:
     lenient: Sequence[str] = ()
 
 
-POLICY_FILES = Layout("policies", POLICY_HEADERS, dict.fromkeys(POLICY_DATES, parse_compact_date))
-CLAIM_FILES = Layout(
-    "claims",
-    CLAIM_HEADERS,
-    {
-        **dict.fromkeys(CLAIM_DATES, parse_timestamp),
-        **dict.fromkeys(("approved_amount", "hospital_cost"), parse_amount),
-    },
-    lenient=("paid_date",),
-)
+def policy_layout() -> Layout:
+    """Policy files, whose two dates must be readable."""
+    return Layout("policies", POLICY_HEADERS, dict.fromkeys(POLICY_DATES, parse_compact_date))
+
+
+def claim_layout(date_format: str | None = None) -> Layout:
+    """Claim files, with ISO dates or those of ``date_format``. Only payment dates are lenient."""
+    parse = partial(parse_formatted, date_format=date_format) if date_format else parse_timestamp
+    amounts = dict.fromkeys(("approved_amount", "hospital_cost"), parse_amount)
+    return Layout("claims", CLAIM_HEADERS, dict.fromkeys(CLAIM_DATES, parse) | amounts, ["paid_date"])
 
 
 @dataclass(frozen=True)
@@ -132,13 +133,8 @@ def classify_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """
     headers = Lookup.of(_file_headers(lines, layout), ["file"])
     records = headers.attach(lines.where("line != ''")).withColumn("fields", _split("line"))
-    texts = records.selectExpr(
-        "*",
-        *(
-            f"get(fields, positions[{index}]) AS {column}"
-            for index, column in enumerate(layout.headers)
-        ),
-    ).replace(list(MISSING_TOKENS), None, list(layout.headers))
+    fields = {name: f"get(fields, positions[{index}])" for index, name in enumerate(layout.headers)}
+    texts = records.withColumns({name: _unless_missing(field) for name, field in fields.items()})
     typed = texts.withColumns(
         {f"typed_{column}": parse(column) for column, parse in layout.parsers.items()}
     )
@@ -183,6 +179,11 @@ def _file_headers(lines: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def _unless_missing(text: str) -> Column:
+    tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
+    return F.expr(f"if({text} IN ({tokens}), NULL, {text})")
+
+
 def _split(line: str) -> Column:
     """The unquoted fields of a line. Most lines hold no quote and take the plain split."""
     fields = f"regexp_extract_all(concat(',', {line}), r',((?:{QUOTED})?[^,]*)', 1)"

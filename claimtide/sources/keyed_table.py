@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from claimtide.operators.joins import Lookup
 from claimtide.operators.ranking import latest_per_key
 from claimtide.sources import files
+from claimtide.sources.tables import small_table
 
 DELETED = "_deleted"
 
@@ -21,11 +22,14 @@ class KeyedTable:
     its key. An upsert therefore writes only what changed, and every ``compact_every`` upserts are
     folded into a new snapshot. A commit counts once Spark has finished writing it and is never
     touched again, so a job can stop anywhere and repeat its last commit. One writer at a time.
+
+    With a declared ``schema`` the table can be read, as empty, before its first commit.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
+    schema: str | None = None
     compact_every: int = 16
 
     def last_commit(self) -> int | None:
@@ -50,9 +54,11 @@ class KeyedTable:
         """The rows after the commit ``as_of``, by default the newest."""
         snapshot, changes = self._live_commits(as_of)
         if snapshot is None and not changes:
-            raise FileNotFoundError(f"Nothing has been committed to {self.path}")
+            if self.schema is None:
+                raise FileNotFoundError(f"Nothing has been committed to {self.path}")
+            return small_table(self.spark, [], self.schema)
         if not changes:
-            return self.spark.read.parquet(self._folder("snapshots", snapshot))
+            return self.spark.read.load(self._folder("snapshots", snapshot), "parquet", self.schema)
         log = self.spark.read.option("basePath", f"{self.path}/changes").parquet(
             *(self._folder("changes", commit) for commit in changes)
         )
@@ -64,7 +70,7 @@ class KeyedTable:
         return changed_keys.attach(self.read(snapshot), "anti").unionByName(upserted)
 
     def superseded(self) -> list[str]:
-        """The folders that the current table no longer needs, for a retention job to expire."""
+        """The folders that neither a reader nor a repeated commit needs, for retention to expire."""
         snapshot, _ = self._live_commits()
         return [
             self._folder(kind, commit)

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide.functions.measures import clamp_non_negative, sum_or_zero
-from claimtide.operators.claims import prepare_claims
 from claimtide.operators.joins import Lookup
 from claimtide.operators.profiles import policy_claim_stats
 from claimtide.operators.ranking import latest_per_key
-from claimtide.schema import CLAIM_UPDATES, CLAIMS
+from claimtide.schema import CLAIM_UPDATES
 from claimtide.sources.keyed_table import DELETED, KeyedTable
 from claimtide.sources.tables import read_table
 from claimtide.streaming.runner import CATCH_UP, LARGE_STATE, Pace, RunningStream, start
@@ -23,7 +22,7 @@ def stream_policy_stats(
 ) -> RunningStream:
     """Keep ``policy_stats``, the twelve claim measures of every policy, current as claims arrive."""
     table = KeyedTable(spark, f"{output}/policy_stats", ["policy_id"])
-    claims = prepare_claims(pace.reader(spark).schema(CLAIMS).parquet(claim_folder))
+    claims = pace.claims(spark, claim_folder)
     query = start(policy_claim_stats(claims), table.upsert, table, pace, LARGE_STATE)
     return RunningStream(query, table.read)
 
@@ -64,7 +63,7 @@ def stream_forecast_overruns(
     ceilings = Lookup.of(forecasts.groupBy(*table.keys).agg(highest).dropna(), table.keys)
     watched_months = ceilings.rows.agg(F.collect_set("month")).first()[0]
 
-    claims = prepare_claims(pace.reader(spark).schema(CLAIMS).parquet(claim_folder))
+    claims = pace.claims(spark, claim_folder)
     running = (
         claims.where(F.col("month").isin(watched_months) & F.col("policy_id").isNotNull())
         .groupBy(*table.keys)

@@ -6,12 +6,10 @@ from pyspark.sql import functions as F
 from claimtide.functions.measures import claim_severity, sum_or_zero
 from claimtide.models.candidates import forecast_with
 from claimtide.models.trees import Boosting, fit_trees
-from claimtide.operators.claims import prepare_claims
 from claimtide.operators.features import feature_table
 from claimtide.periods import HORIZON, MIN_POINTS
-from claimtide.schema import CLAIMS, TARGETS
+from claimtide.schema import TARGETS
 from claimtide.sources.keyed_table import KeyedTable
-from claimtide.sources.tables import small_table
 from claimtide.streaming.runner import CATCH_UP, Pace, RunningStream, start
 from claimtide.workspace import materialize
 
@@ -42,10 +40,8 @@ def stream_month_close_forecast(
     into the next one. If a batch closes several months, only the newest gets a version.
     """
     months = KeyedTable(spark, f"{output}/running_months", ["month"])
-    versions = KeyedTable(spark, f"{output}/forecast_versions", ["closed_month", "step"])
-    if versions.last_commit() is None:
-        versions.upsert(small_table(spark, [], VERSIONS))
-    claims = prepare_claims(pace.reader(spark).schema(CLAIMS).parquet(claim_folder))
+    versions = KeyedTable(spark, f"{output}/forecast_versions", ["closed_month", "step"], VERSIONS)
+    claims = pace.claims(spark, claim_folder)
     running = claims.groupBy("month").agg(
         F.count("claim_id").alias("frequency"),
         sum_or_zero("approved_amount").cast("double").alias("total_amount"),
@@ -59,7 +55,7 @@ def stream_month_close_forecast(
         if points < MIN_POINTS:
             return
         version = int(f"{closed_month:%Y%m}")
-        if version <= versions.last_commit():
+        if version <= (versions.last_commit() or 0):
             return
         models = fit_trees(feature_table(history), settings)
         forecast = forecast_with(models, history, (), None, horizon)

@@ -9,11 +9,10 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from claimtide.functions.measures import claim_severity
-from claimtide.operators.series import ADDITIVE_MEASURES
+from claimtide.operators.claims import prepare_claims
+from claimtide.schema import CLAIMS
 from claimtide.sources.keyed_table import KeyedTable
 
 # State with an entry per policy or claim outgrows the heap, so it is kept in RocksDB.
@@ -47,6 +46,10 @@ class Pace:
             maxFileAge="36500d",
         )
 
+    def claims(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The prepared claims of the Parquet files that land under a folder."""
+        return prepare_claims(self.reader(spark).schema(CLAIMS).parquet(folder))
+
 
 CATCH_UP = Pace()
 
@@ -69,30 +72,22 @@ def start(
     commit: Callable[[DataFrame, int], None],
     table: KeyedTable,
     pace: Pace,
-    settings: Mapping[str, str] | None = None,
+    defaults: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Pass each batch of ``updates`` to ``commit``. Progress is kept inside the table's folder."""
-    settings = dict(settings or {})
+    """Pass each batch of ``updates`` to ``commit``. Progress is kept inside the table's folder.
+
+    ``defaults`` are Spark settings for this stream, where the session has none of its own.
+    """
+    spark = updates.sparkSession
+    settings = {name: spark.conf.get(name, value) for name, value in (defaults or {}).items()}
     if pace.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(pace.state_partitions)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = updates.writeStream.outputMode("update").foreachBatch(commit).trigger(**trigger)
-    with _session_settings(updates.sparkSession, settings):
+    with _session_settings(spark, settings):
         return writer.option("checkpointLocation", f"{table.path}/progress").start()
 
 
-def add_to_series(table: KeyedTable, totals: DataFrame, batch_id: int) -> None:
-    """Add one batch's monthly totals to a short stored series. Its money stays exact."""
-    columns = [*table.keys, *ADDITIVE_MEASURES]
-    totals = totals.selectExpr(*columns)
-    if batch_id > 0:
-        totals = totals.unionByName(table.read(as_of=batch_id - 1).selectExpr(*columns))
-    sums = totals.groupBy(*table.keys).agg(
-        *(F.expr(f"sum({name}) AS {name}") for name in ADDITIVE_MEASURES)
-    )
-    table.replace(sums.withColumn("severity", claim_severity()), batch_id)
-
-
 @contextmanager
 def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they can be restored at once."""

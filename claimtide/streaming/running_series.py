@@ -7,27 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide.functions.attributes import UNKNOWN, coverage_region
-from claimtide.functions.measures import sum_or_zero
+from claimtide.functions.measures import claim_severity, sum_or_zero
 from claimtide.operators.claims import prepare_claims
 from claimtide.operators.joins import Lookup
+from claimtide.operators.policies import current_policies, prepare_policies
 from claimtide.operators.series import (
     ADDITIVE_MEASURES,
     as_series,
     monthly_totals,
     policy_month_totals,
 )
-from claimtide.plans.portfolio import Portfolio
-from claimtide.schema import CLAIMS, TARGETS
-from claimtide.sources.deliveries import CLAIM_FILES, Delivery, classify_lines, with_origin
+from claimtide.schema import TARGETS
+from claimtide.sources.deliveries import Delivery, claim_layout, classify_lines, with_origin
 from claimtide.sources.keyed_table import KeyedTable
-from claimtide.sources.tables import publish_table
-from claimtide.streaming.runner import (
-    CATCH_UP,
-    LARGE_STATE,
-    Pace,
-    RunningStream,
-    add_to_series,
-    start,
+from claimtide.sources.tables import publish_table, read_table
+from claimtide.streaming.runner import CATCH_UP, LARGE_STATE, Pace, RunningStream, start
+
+# A series that grows batch by batch keeps its money exact, so batch boundaries leave no trace.
+RUNNING_TOTALS = (
+    "month date, frequency bigint, total_amount decimal(38,4), total_hospital_cost decimal(38,4), "
+    "severity double"
 )
 
 
@@ -41,7 +40,7 @@ def stream_monthly_series(
     policy's rows before the shuffle.
     """
     table = KeyedTable(spark, f"{output}/monthly_series", ["month"])
-    claims = prepare_claims(pace.reader(spark).schema(CLAIMS).parquet(claim_folder))
+    claims = pace.claims(spark, claim_folder)
     running = (
         claims.where("month IS NOT NULL")
         # In a stream this is the start of the micro-batch, also when that is replayed.
@@ -73,17 +72,18 @@ def stream_coverage_series(
 
     The register is read once, when the stream starts.
     """
-    table = KeyedTable(spark, f"{output}/coverage_series", ["coverage", "month"])
-    current = Portfolio(spark, data_dir).current_policies
+    schema = f"coverage string, {RUNNING_TOTALS}"
+    table = KeyedTable(spark, f"{output}/coverage_series", ["coverage", "month"], schema)
+    current = current_policies(prepare_policies(read_table(spark, data_dir, "policies")))
     regions = Lookup.of(
         current.select("policy_id", coverage_region().alias("coverage")).dropna(), ["policy_id"]
     )
 
     def commit(claims: DataFrame, batch_id: int) -> None:
         totals = regions.attach(policy_month_totals(claims))
-        add_to_series(table, totals.fillna({"coverage": UNKNOWN}), batch_id)
+        _add_to_series(table, totals.fillna({"coverage": UNKNOWN}), batch_id)
 
-    claims = prepare_claims(pace.reader(spark).schema(CLAIMS).parquet(claim_folder))
+    claims = pace.claims(spark, claim_folder)
     needed = claims.select("claim_id", "policy_id", "month", "approved_amount", "hospital_cost")
     return RunningStream(
         start(needed, commit, table, pace),
@@ -92,25 +92,39 @@ def stream_coverage_series(
 
 
 def stream_claim_files(
-    spark: SparkSession, claim_files: str, *, output: str, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    claim_files: str,
+    *,
+    output: str,
+    date_format: str | None = None,
+    pace: Pace = CATCH_UP,
 ) -> RunningStream:
     """Load each claim CSV file once as it lands, and keep ``delivered_series`` current.
 
     Records are appended to the table ``delivered_claims``, partitioned by ``batch`` and ``status``;
     rejected ones carry their reason. Files must appear whole, by a move or an atomic upload.
     """
-    table = KeyedTable(spark, f"{output}/delivered_series", ["month"])
+    table = KeyedTable(spark, f"{output}/delivered_series", ["month"], RUNNING_TOTALS)
+    layout = claim_layout(date_format)
 
     def commit(text: DataFrame, batch_id: int) -> None:
-        lines = classify_lines(text, CLAIM_FILES)
+        lines = classify_lines(text, layout)
         stored = publish_table(lines, f"{output}/delivered_claims", f"batch={batch_id}", ["status"])
-        accepted = prepare_claims(Delivery(CLAIM_FILES, stored).accepted)
-        add_to_series(table, monthly_totals(accepted), batch_id)
+        accepted = prepare_claims(Delivery(layout, stored).accepted)
+        _add_to_series(table, monthly_totals(accepted), batch_id)
 
     text = with_origin(pace.reader(spark).text(claim_files))
     return RunningStream(start(text, commit, table, pace), lambda: as_series(table.read()))
 
 
+def _add_to_series(table: KeyedTable, totals: DataFrame, batch_id: int) -> None:
+    """Commit the series as it stood before this batch, plus the batch's monthly totals."""
+    columns = [*table.keys, *ADDITIVE_MEASURES]
+    both = totals.selectExpr(*columns).union(table.read(as_of=batch_id - 1).selectExpr(*columns))
+    sums = both.groupBy(*table.keys).agg(*(F.sum(name).alias(name) for name in ADDITIVE_MEASURES))
+    table.replace(sums.withColumn("severity", claim_severity()), batch_id)
+
+
 def _changed_months(changed: DataFrame) -> DataFrame:
     """The new totals of the months in a batch; ``unique_policies`` counts only the newcomers."""
     months = changed.groupBy("month").agg(

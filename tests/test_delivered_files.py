@@ -13,12 +13,12 @@ from claimtide.errors import DataQualityError
 from claimtide.models.trees import Boosting
 from claimtide.plans.delivered_files import forecast_from_files, load_policy_files
 from claimtide.sources.deliveries import (
-    CLAIM_FILES,
     CLAIM_HEADERS,
     MISSING_TOKENS,
-    POLICY_FILES,
     POLICY_HEADERS,
+    claim_layout,
     load_files,
+    policy_layout,
 )
 from tests.support import month, write_lines
 
@@ -32,14 +32,14 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     write_lines(tmp_path / "in/plain.csv", POLICY_HEADER, GOOD_POLICY, "", GOOD_POLICY)
     write_lines(
         tmp_path / "in/branch/turned [2] (1).csv",
-        '﻿"Gender",Remarks,Tanggal Efektif Polis,Tanggal Lahir,Domisili,Plan Code,Nomor Polis\r',
+        '\ufeff"Gender",Remarks,Tanggal Efektif Polis,Tanggal Lahir,Domisili,Plan Code,Nomor Polis\r',
         'NA,"see ""P1"", page 2",20240229,"null","ÉTA, ""Old"" Town", m-002 ,"P2\r',
     )
     (tmp_path / "in/packed.csv.gz").write_bytes(gzip.compress(f"{POLICY_HEADER}\n,,,,,".encode()))
     write_lines(tmp_path / "in/only_header.csv", POLICY_HEADER)
     write_lines(tmp_path / "in/empty.csv")
 
-    delivery = load_files(spark, f"{tmp_path}/in", POLICY_FILES, str(tmp_path), strict=True)
+    delivery = load_files(spark, f"{tmp_path}/in", policy_layout(), str(tmp_path), strict=True)
     assert Counter(map(tuple, delivery.accepted.collect())) == {
         ("P1", "M-001", "F", "ALPHA", date(1980, 1, 1), date(2020, 1, 1)): 2,
         ("P2", " m-002 ", None, 'ÉTA, "Old" Town', None, date(2024, 2, 29)): 1,
@@ -65,7 +65,7 @@ def test_every_rejected_record_is_kept_with_its_reason(spark, tmp_path):
     write_lines(tmp_path / "in/a.csv", CLAIM_HEADER, accepted, *rejected)
     write_lines(tmp_path / "in/b.csv", "Claim ID,Nomor Polis", "C10,P1")
 
-    delivery = load_files(spark, f"{tmp_path}/in", CLAIM_FILES, str(tmp_path))
+    delivery = load_files(spark, f"{tmp_path}/in", claim_layout(), str(tmp_path))
     assert sorted((row.line, row.reason) for row in delivery.rejected.collect()) == sorted(
         [*rejected.items(), ("C10,P1", "missing_column")]
     )
@@ -74,6 +74,16 @@ def test_every_rejected_record_is_kept_with_its_reason(spark, tmp_path):
     assert row[8:] == (Decimal("-0.5"), Decimal("99999999999999.9999"))
 
 
+def test_claim_dates_can_follow_another_format(spark, tmp_path):
+    texts = ("30/12/2011", "1/2/1900 23:59", "31/2/2025", "31/12/9999", "2025-01-31")
+    write_lines(tmp_path / "a.csv", CLAIM_HEADER, *(f"C,P,{text},,,,,,," for text in texts))
+    layout = claim_layout("d/M/yyyy[ HH:mm]")
+    delivery = load_files(spark, f"{tmp_path}/a.csv", layout, str(tmp_path))
+    admitted = sorted(row.admit_date for row in delivery.accepted.collect())
+    assert admitted == [datetime(1900, 2, 1, 23, 59), datetime(2011, 12, 30)]
+    assert delivery.rejected.count() == 3
+
+
 def test_a_file_split_over_many_tasks_survives_a_round_trip(spark, configure, tmp_path):
     draw = random.Random(3)
     records = [

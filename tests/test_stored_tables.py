@@ -14,7 +14,7 @@ def content(rows):
 
 @pytest.mark.parametrize("compact_every", [1, 2, 16])
 def test_upserts_replace_add_delete_and_revive(spark, tmp_path, compact_every):
-    table = KeyedTable(spark, str(tmp_path), ["key"], compact_every)
+    table = KeyedTable(spark, str(tmp_path), ["key"], compact_every=compact_every)
     first = [("a", 1), ("a", 2), ("b", 3), ("c", 4), ("c", 4), (None, 5)]
     table.replace(spark.createDataFrame(first, "key string, value int"))
     for changes in (

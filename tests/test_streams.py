@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from claimtide.functions.measures import clamp_non_negative
 from claimtide.models.trees import Boosting
+from claimtide.operators.joins import BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT
 from claimtide.operators.policies import enrich_claims
 from claimtide.operators.profiles import policy_claim_stats
 from claimtide.operators.series import monthly_series
@@ -66,6 +67,11 @@ def portfolio(spark, odd_data):
     return Portfolio(spark, odd_data)
 
 
+@pytest.fixture(params=[DEFAULT_BROADCAST_LIMIT, 0], ids=["broadcast", "salted"])
+def either_join(request, configure):
+    configure(BROADCAST_LIMIT_SETTING, request.param)
+
+
 def test_monthly_series(replay, portfolio):
     latest = portfolio.claims.groupBy("month").agg(F.max("received_at").alias("last_received_at"))
     expected = monthly_series(portfolio.claims).join(latest, "month")
@@ -77,7 +83,7 @@ def test_policy_stats(replay, portfolio):
     assert_same_rows(replay(monitors.stream_policy_stats, "claims"), expected)
 
 
-def test_coverage_series(replay, portfolio, odd_data):
+def test_coverage_series(replay, portfolio, odd_data, either_join):
     claims = enrich_claims(portfolio.claims, portfolio.current_policies)
     expected = monthly_series(claims.fillna({"coverage": "unknown"}), ["coverage"])
     assert_same_rows(
@@ -97,7 +103,7 @@ def test_claim_updates(replay):
         assert row.asDict() == {name: expected.get(name) for name in row.asDict()}
 
 
-def test_forecast_overruns(replay, portfolio, odd_data):
+def test_forecast_overruns(replay, portfolio, odd_data, either_join):
     keys = ["policy_id", "month"]
     highest = F.max(clamp_non_negative("total_amount")).alias("forecast_amount")
     expected = (
