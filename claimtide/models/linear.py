@@ -138,7 +138,9 @@ def fit_ridge(
     return problem and problem.solve(alpha, scaling)
 
 
-def compare_penalties(training: DataFrame, validation: DataFrame, alphas: Sequence[int]) -> DataFrame:
+def compare_penalties(
+    training: DataFrame, validation: DataFrame, alphas: Sequence[int]
+) -> DataFrame:
     """The errors of floored ridge predictions per target and ``alpha``, with the best one marked.
 
     All penalties are solved from one pass over the training rows and scored in one over the rest.

@@ -51,7 +51,7 @@ def policy_year_inputs(years: DataFrame) -> DataFrame:
 
 
 def predict_claim_amounts(training: DataFrame, scoring: DataFrame) -> DataFrame:
-    """Fit a ridge regression of ``ln(1 + amount)``; add ``predicted_log`` and ``predicted_amount``."""
+    """Add ``predicted_log`` and ``predicted_amount``, by a ridge regression of ln(1 + amount)."""
     examples = materialize(
         claim_inputs(training).select("features", F.log1p("approved_amount").alias("label"))
     )
@@ -124,7 +124,8 @@ def _vectorise(
     rows, parts = rows.withColumns(inputs), list(inputs)
     for index, (columns, slots) in enumerate(categories):
         parts.append(f"_hashed_{index}")
-        rows = FeatureHasher(numFeatures=slots, inputCols=columns, outputCol=parts[-1]).transform(rows)
+        hasher = FeatureHasher(numFeatures=slots, inputCols=columns, outputCol=parts[-1])
+        rows = hasher.transform(rows)
     return VectorAssembler(inputCols=parts, outputCol="features").transform(rows).drop(*parts)
 
 

@@ -85,7 +85,12 @@ PORTFOLIO_BOOSTING = Boosting()
 # Over many series each tree level is a pass over a large table. Starting from each series' own
 # level makes a few small trees enough, and keeps a giant series from sharing a leaf's average.
 POOLED_BOOSTING = Boosting(
-    trees=6, learning_rate=0.3, max_depth=4, min_rows_per_leaf=20, max_bins=64, from_recent_mean=True
+    trees=6,
+    learning_rate=0.3,
+    max_depth=4,
+    min_rows_per_leaf=20,
+    max_bins=64,
+    from_recent_mean=True,
 )
 POOLED_FOREST = Forest()
 
@@ -176,7 +181,8 @@ def fit_trees(
     baselines = {name: f"{name}_mean_12" if settings.from_recent_mean else None for name in targets}
     labels = (f"double({name} - {baseline or 0}) AS {name}" for name, baseline in baselines.items())
     training = materialize(_assemble(rows, features).selectExpr(VECTOR, *labels))
-    summary = training.selectExpr("count(*) AS rows", *(f"min({t}) AS {t}" for t in targets)).first()
+    lowest = (f"min({target}) AS {target}" for target in targets)
+    summary = training.selectExpr("count(*) AS rows", *lowest).first()
     if summary.rows == 0:
         return None
     training = training.coalesce(max(1, summary.rows // MIN_ROWS_PER_TASK))

@@ -74,13 +74,13 @@ def naive_forecast_errors(
             error = f"({predicted} - actual_{step})"
             scores.append(
                 f"struct('{method}' AS method, {step}L AS horizon, count(actual_{step}) AS pairs, "
-                f"sum({error} * {error}) AS squares, sum(abs({error})) AS distances)"
+                f"sum({error} * {error}) AS squares, sum(abs({error})) AS misses)"
             )
     return (
         origins.selectExpr(f"array({', '.join(scores)}) AS scores")
         .selectExpr("inline(scores)")
         .where("pairs > 0")
         .selectExpr(
-            "method", "horizon", "pairs", "sqrt(squares / pairs) AS rmse", "distances / pairs AS mae"
+            "method", "horizon", "pairs", "sqrt(squares / pairs) AS rmse", "misses / pairs AS mae"
         )
     )

@@ -206,8 +206,8 @@ def explained_variance(rows: DataFrame, label: str, terms: Sequence[Sequence[str
         .groupBy("term")
         .agg(
             F.expr("count(*) AS cells"),
-            F.expr("sum(size * gap * gap) AS between_cells"),
-            F.expr("sum(size * variance) AS within_cells"),
+            F.expr("sum(size * gap * gap) AS across"),
+            F.expr("sum(size * variance) AS inside"),
             F.expr("min(low) < max(high) AS varies"),
         )
     )
@@ -218,6 +218,6 @@ def explained_variance(rows: DataFrame, label: str, terms: Sequence[Sequence[str
         .selectExpr(
             "term",
             "coalesce(cells, 0) AS cells",
-            "if(varies, try_divide(between_cells, between_cells + within_cells), NULL) AS explained",
+            "if(varies, try_divide(across, across + inside), NULL) AS explained",
         )
     )

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from claimtide.functions.measures import clamp_non_negative, ratio
 from claimtide.operators.evaluation import with_actuals
 from claimtide.operators.features import trend_index
+from claimtide.operators.joins import Lookup
+from claimtide.operators.quantiles import exact_quantiles
 from claimtide.operators.series import by_month
 from claimtide.schema import TARGETS
+from claimtide.workspace import materialize
 
 
 def floor_forecasts(forecasts: DataFrame) -> DataFrame:
@@ -64,8 +67,27 @@ def blend_by_past_error(
     )
 
 
+def forecast_intervals(
+    forecasts: DataFrame, series: DataFrame, keys: Sequence[str], start: date, coverage: float
+) -> DataFrame:
+    """Put a ``low`` and ``high`` bound around each positive total forecast from ``start`` on.
+
+    The bounds are the forecast times the ratios of actual to forecast between which the middle
+    ``coverage`` of that forecaster's earlier months fell. They are null without such months.
+    """
+    positive, is_past = floor_forecasts(forecasts).where("total_amount > 0"), F.col("month") < start
+    outcomes = with_actuals(positive.where(is_past), series, keys).select(
+        "forecaster", ratio("total_amount", "predicted_total_amount").alias("outcome")
+    )
+    tails = {"low": round((1 - coverage) / 2, 6), "high": round((1 + coverage) / 2, 6)}
+    ratios = exact_quantiles(materialize(outcomes), "outcome", tails, ["forecaster"])
+    bounded = Lookup.of(ratios, ["forecaster"]).attach(positive.where(~is_past))
+    bounds = (f"total_amount * {tail} AS {tail}" for tail in tails)
+    return bounded.selectExpr("forecaster", *keys, "month", "total_amount", *bounds)
+
+
 def frequency_severity_total(forecasts: DataFrame) -> DataFrame:
-    """Replace the targets by frequency times severity, the direct total, and the gap between them."""
+    """Replace the targets by frequency times severity, the direct total, and their gap."""
     gap = "frequency * severity - total_amount"
     totals = {
         "product_total": F.expr("frequency * severity"),

@@ -79,7 +79,7 @@ def high_risk_policies(current: DataFrame, claims: DataFrame, count: int) -> Dat
 def policy_years(current: DataFrame, claims: DataFrame, first: int, last: int) -> DataFrame:
     """A row per policy and fully covered year: attributes, the year before, and the outcome."""
     yearly = (
-        claims.where(F.col("policy_id").isNotNull() & F.col("year").isin(*range(first - 1, last + 1)))
+        claims.where("policy_id IS NOT NULL")
         .groupBy("policy_id", "year")
         .agg(
             F.struct(
@@ -89,8 +89,9 @@ def policy_years(current: DataFrame, claims: DataFrame, first: int, last: int) -
             ).alias("totals")
         )
     )
+    is_needed = f"FILTER (WHERE year BETWEEN {first - 1} AND {last})"
     by_year = yearly.groupBy("policy_id").agg(
-        F.expr("map_from_entries(collect_list(struct(year, totals))) AS by_year")
+        F.expr(f"map_from_entries(collect_list(struct(year, totals)) {is_needed}) AS by_year")
     )
     return (
         current.join(by_year, "policy_id", "left")

@@ -2,17 +2,12 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtide.errors import DataQualityError
-from claimtide.functions.dates import (
-    elapsed_months,
-    month_bucket,
-    parse_compact_date,
-    parse_timestamp,
-)
-from claimtide.functions.measures import claim_severity, ratio, sum_or_zero
+from claimtide.functions.dates import month_bucket, parse_compact_date, parse_timestamp
+from claimtide.functions.measures import claim_severity, ratio
 from claimtide.schema import CLAIM_DATES, POLICY_DATES, STAY_DATES
 
 # An unreadable payment date usually means "not paid yet", so it never stops a run.
@@ -128,28 +123,6 @@ def deduplicated_monthly_series(claims: DataFrame) -> DataFrame:
     )
 
 
-def late_claim_development(claims: DataFrame) -> DataFrame:
-    """The development triangle: what became known of each admission month in each later month."""
-    months_late = F.greatest(elapsed_months("month", "received_at"), F.lit(0))
-    cells = claims.groupBy("month", months_late.alias("months_late")).agg(
-        F.count("month").alias("dated_rows"),
-        F.count("claim_id").alias("frequency"),
-        sum_or_zero("approved_amount").alias("amount"),
-    )
-    whole_month = Window.partitionBy("month")
-    so_far = whole_month.orderBy("months_late")
-    known = F.sum("frequency").over(so_far)
-    return cells.where("dated_rows > 0").select(
-        "month",
-        "months_late",
-        "frequency",
-        F.col("amount").cast("double").alias("total_amount"),
-        known.alias("known_frequency"),
-        F.sum("amount").over(so_far).cast("double").alias("known_amount"),
-        F.try_divide(known, F.sum("frequency").over(whole_month)).alias("known_share"),
-    )
-
-
 def _unreadable(
     rows: DataFrame, table: str, columns: Sequence[str], parse: Callable[[str], Column]
 ) -> DataFrame:

@@ -95,5 +95,4 @@ def _holding_wanted_ranks(histogram: DataFrame) -> DataFrame:
 
 
 def _locate(histogram: DataFrame, keys: Sequence[str]) -> Lookup:
-    cells = _holding_wanted_ranks(histogram).selectExpr(*keys, "_cell", "_below", "_rows", "_wanted")
-    return Lookup.of(cells, [*keys, "_cell"])
+    return Lookup.of(_holding_wanted_ranks(histogram).drop("_size"), [*keys, "_cell"])

@@ -45,7 +45,7 @@ def top_per_group(
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """The row with the highest ``version`` of each key, reduced in every task before the shuffle."""
+    """Each key's row with the highest ``version``, reduced in every task before the shuffle."""
     others = [column for column in rows.columns if column not in keys]
     newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), version).alias("_newest"))
     return newest.selectExpr(*keys, "_newest.*").selectExpr(*rows.columns)

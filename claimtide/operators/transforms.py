@@ -44,7 +44,9 @@ def bin_continuous(
     return binned.withColumn("lower_edge", lower_edges[F.col(name)])
 
 
-def robust_scale(rows: DataFrame, outputs: Mapping[str, str], keys: Sequence[str] = ()) -> DataFrame:
+def robust_scale(
+    rows: DataFrame, outputs: Mapping[str, str], keys: Sequence[str] = ()
+) -> DataFrame:
     """Add ``(x - median) / interquartile range`` of each column, by its group's exact quartiles.
 
     A range of 0 counts as 1. All columns are measured together, in the same passes.

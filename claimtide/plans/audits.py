@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimtide.operators import quality, reports
+from claimtide.operators import development, quality, reports
 from claimtide.plans.portfolio import Portfolio
 
 
@@ -45,4 +45,13 @@ def deduplicated_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame
 
 def late_claim_development(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each month's figures grew as late claims arrived."""
-    return quality.late_claim_development(Portfolio(spark, data_dir).claims)
+    return development.late_claim_development(Portfolio(spark, data_dir).claims)
+
+
+def completed_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each month's final count and amount, with the claims not yet received.
+
+    The newest months always look too low. The gap to the known amount is the chain-ladder reserve
+    for claims incurred but not reported.
+    """
+    return development.chain_ladder(late_claim_development(spark, data_dir))

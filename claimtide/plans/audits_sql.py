@@ -85,3 +85,19 @@ FROM (
         count(claim_id) AS frequency, coalesce(sum(approved_amount), 0) AS amount
     FROM {DATED_CLAIMS} GROUP BY ALL)
 WINDOW so_far AS (PARTITION BY month ORDER BY months_late)"""
+
+COMPLETED_MONTHLY_SERIES = f"""
+WITH cells AS (
+    SELECT *, date_diff('month', month, max(month + to_months(months_late::INT)) OVER ()) AS age
+    FROM ({LATE_CLAIM_DEVELOPMENT})),
+steps AS (
+    SELECT delay,
+        sum(frequency) / nullif(sum(frequency) FILTER (months_late < delay), 0) AS count_growth,
+        sum(total_amount) / nullif(sum(total_amount) FILTER (months_late < delay), 0)
+            AS amount_growth
+    FROM (SELECT *, unnest(generate_series(months_late, age)) AS delay FROM cells) GROUP BY delay)
+SELECT month, known_frequency, known_amount,
+    known_frequency * coalesce(product(count_growth), 1) AS expected_frequency,
+    known_amount * coalesce(product(amount_growth), 1) AS expected_amount
+FROM (SELECT * FROM cells QUALIFY months_late = max(months_late) OVER (PARTITION BY month))
+LEFT JOIN steps ON delay > age GROUP BY month, known_frequency, known_amount"""

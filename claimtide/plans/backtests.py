@@ -23,12 +23,13 @@ def random_forest_holdout(
     holdout_start: date = HOLDOUT_START,
     settings: Forest = POOLED_FOREST,
 ) -> DataFrame:
-    """Fit a random forest per target on the domiciles' earlier months, and predict the later ones."""
+    """Fit a random forest per target on the domiciles' earlier months, and predict the rest."""
     series = Portfolio(spark, data_dir).domicile_series
     rows = materialize(feature_table(series, BY_DOMICILE, causal=True))
     is_training = F.col("month") < holdout_start
     models = fit_trees(rows.where(is_training), settings)
-    return by_target(candidates.score_with(models, rows.where(~is_training)), [*BY_DOMICILE, "month"])
+    scored = candidates.score_with(models, rows.where(~is_training))
+    return by_target(scored, [*BY_DOMICILE, "month"])
 
 
 def model_backtest(
@@ -50,6 +51,19 @@ def model_backtest(
     return compared
 
 
+def portfolio_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    holdout_start: date = HOLDOUT_START,
+    horizon: int = HORIZON,
+) -> DataFrame:
+    """Measure the five candidate models on the whole portfolio's series, by MAPE, RMSE and MAE."""
+    series = materialize(Portfolio(spark, data_dir).total_series)
+    compared = candidates.backtest(series, (), holdout_start, horizon)
+    return error_metrics(compared, ["model", "target"])
+
+
 def best_model_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -59,7 +73,7 @@ def best_model_forecast(
     start: date = FORECAST_START,
     horizon: int = HORIZON,
 ) -> DataFrame:
-    """Publish ``best_forecast``: each target by the model that won its backtest, refitted in full."""
+    """Publish ``best_forecast``: each target by its backtest's winner, refitted on all months."""
     series = materialize(Portfolio(spark, data_dir).domicile_series)
     compared = candidates.backtest(series, BY_DOMICILE, holdout_start, horizon)
     winners = candidates.best_models(compared).collect()

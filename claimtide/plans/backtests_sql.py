@@ -6,7 +6,8 @@ ROLLING_ORIGIN_BACKTEST = f"""
 WITH origins AS (
     SELECT x, unnest(range(12, len(x))) AS origin
     FROM (
-        SELECT list(total_amount ORDER BY month) AS x FROM ({GAP_FILLED_SERIES}) GROUP BY policy_id)),
+        SELECT list(total_amount ORDER BY month) AS x
+        FROM ({GAP_FILLED_SERIES}) GROUP BY policy_id)),
 errors AS (
     SELECT unnest(['last', 'mean_12', 'seasonal']) AS method, horizon,
         unnest([x[origin], list_avg(x[origin - 11:origin]), x[origin + horizon - 12]])

@@ -10,8 +10,10 @@ from claimtide.models.candidates import forecast_with, score_with
 from claimtide.models.trees import POOLED_BOOSTING, PORTFOLIO_BOOSTING, Boosting, TreeModels
 from claimtide.operators.evaluation import by_target
 from claimtide.operators.features import feature_table
+from claimtide.operators.reports import forecast_long
 from claimtide.periods import CURRENT_YEAR_START, FORECAST_START, HORIZON
 from claimtide.plans.portfolio import BY_DOMICILE, BY_POLICY, Portfolio
+from claimtide.sources.exports import write_forecast_file
 from claimtide.sources.tables import publish_table
 from claimtide.workspace import materialize, output_folder
 
@@ -49,12 +51,29 @@ def feature_importance(
 
     Uses the models that `train_boosted_models` saved in ``output``, or else fits them.
     """
-    models = TreeModels.load(spark, f"{output}/{PORTFOLIO_MODELS}") if output else None
-    if models is None:
-        models = trees.fit_trees(feature_table(Portfolio(spark, data_dir).total_series), settings)
+    models = _portfolio_models(Portfolio(spark, data_dir).total_series, output, settings)
     return trees.feature_importance(spark, models)
 
 
+def portfolio_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    start: date = FORECAST_START,
+    horizon: int = HORIZON,
+    settings: Boosting = PORTFOLIO_BOOSTING,
+) -> DataFrame:
+    """Write ``forecast.csv``, the portfolio's boosted forecast, from the stored claims.
+
+    Uses the models that `train_boosted_models` saved in ``output``, or else fits them.
+    """
+    series = materialize(Portfolio(spark, data_dir).total_series)
+    models = _portfolio_models(series, output, settings)
+    forecast = forecast_with(models, series, (), start, horizon)
+    return write_forecast_file(forecast_long(forecast), output_folder(spark, output))
+
+
 def domicile_boosted_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -96,7 +115,7 @@ def forecast_policies(
     start: date = FORECAST_START,
     horizon: int = HORIZON,
 ) -> DataFrame:
-    """Publish ``policy_forecast`` from the models that `train_policy_models` saved in ``output``."""
+    """Publish ``policy_forecast`` from the models saved in ``output``, without training."""
     models = TreeModels.load(spark, f"{output}/{POLICY_MODELS}")
     if models is None:
         raise FileNotFoundError(f"No policy models have been saved in {output}")
@@ -121,6 +140,13 @@ def policy_forecast_from_saved_models(
     return _publish_policy_forecast(Portfolio(spark, data_dir), models, folder, start, horizon)
 
 
+def _portfolio_models(
+    series: DataFrame, output: str | None, settings: Boosting
+) -> TreeModels | None:
+    saved = TreeModels.load(series.sparkSession, f"{output}/{PORTFOLIO_MODELS}") if output else None
+    return saved or trees.fit_trees(feature_table(series), settings)
+
+
 def _publish_policy_forecast(
     portfolio: Portfolio, models: TreeModels | None, folder: str, start: date, horizon: int
 ) -> DataFrame:

@@ -27,8 +27,8 @@ def demographic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how each calendar month departs from the usual level, per diagnosis category."""
-    keys = ["icd_category"]
-    return exploration.seasonal_profile(monthly_series(Portfolio(spark, data_dir).claims, keys), keys)
+    series = monthly_series(Portfolio(spark, data_dir).claims, ["icd_category"])
+    return exploration.seasonal_profile(series, ["icd_category"])
 
 
 def diagnosis_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def care_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def claim_rate_per_policy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate growth from claiming behaviour: monthly claims and cost per started policy, by plan."""
+    """Separate growth from behaviour: monthly claims and cost per started policy, by plan."""
     portfolio = Portfolio(spark, data_dir)
     return exploration.claim_rate_per_policy(
         portfolio.current_policies, portfolio.claims, "plan_code"
@@ -50,7 +50,7 @@ def claim_rate_per_policy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cost_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the share of cost that falls on the costliest percent of policies, the next, and so on."""
+    """Show the cost share of the costliest percent of policies, the next percent, and so on."""
     claims = Portfolio(spark, data_dir).table("claims")
     return exploration.cost_concentration(profiles.policy_totals(claims))
 

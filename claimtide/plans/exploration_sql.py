@@ -56,7 +56,8 @@ SELECT is_inpatient, is_cashless, count(*) AS claim_rows, avg(length_of_stay) AS
     sum(approved_amount) FILTER (hospital_cost IS NOT NULL)::DOUBLE
         / nullif(sum(hospital_cost) FILTER (approved_amount IS NOT NULL), 0) AS approved_share
 FROM (
-    SELECT *, floor((epoch(paid_date) - epoch(discharge_date)) / 86400) AS delay FROM {TYPED_CLAIMS})
+    SELECT *, floor((epoch(paid_date) - epoch(discharge_date)) / 86400) AS delay
+    FROM {TYPED_CLAIMS})
 GROUP BY ALL"""
 
 CLAIM_RATE_PER_POLICY = f"""
@@ -84,8 +85,9 @@ FROM (
 GROUP BY bucket"""
 
 HIGH_RISK_POLICIES = f"""
-SELECT plan_code, row_number() OVER (PARTITION BY plan_code ORDER BY amount DESC, policy_id) AS rank,
-    policy_id, domicile, claim_count AS total_claims, amount::DOUBLE AS total_claim_amount
+SELECT row_number() OVER (PARTITION BY plan_code ORDER BY amount DESC, policy_id) AS rank,
+    plan_code, policy_id, domicile, claim_count AS total_claims,
+    amount::DOUBLE AS total_claim_amount
 FROM {POLICIES_WITH_COST} WHERE plan_code IS NOT NULL QUALIFY rank <= 100"""
 
 FEATURE_CORRELATIONS = f"""
@@ -109,6 +111,8 @@ WITH labelled AS (SELECT *, ln(1 + greatest(amount, 0)) AS y FROM {POLICIES_WITH
     SELECT '{term}' AS term, count(*) AS cells,
         sum(size * (mean - (SELECT avg(y) FROM labelled)) ** 2)
             / (SELECT count(*) * var_pop(y) FROM labelled HAVING min(y) < max(y)) AS explained
-    FROM (SELECT count(*) AS size, avg(y) AS mean FROM labelled GROUP BY {term.replace("*", ", ")})"""
+    FROM (
+        SELECT count(*) AS size, avg(y) AS mean
+        FROM labelled GROUP BY {term.replace("*", ", ")})"""
     for term in _TERMS
 )

@@ -65,7 +65,7 @@ def seed_features(spark: SparkSession, data_dir: str, *, start: date = FORECAST_
 def recursive_features(
     spark: SparkSession, data_dir: str, *, start: date = FORECAST_START, horizon: int = HORIZON
 ) -> DataFrame:
-    """Build the features of later forecast months from history and each forecaster's predictions."""
+    """Build the features of later forecast months from history and each forecaster's values."""
     portfolio = Portfolio(spark, data_dir)
     predictions = portfolio.table("outside_forecasts")
     return recursion.recursive_features(

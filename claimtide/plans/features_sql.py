@@ -10,7 +10,8 @@ from claimtide.plans.portfolio_sql import (
 from claimtide.schema import GROWTH_FEATURES, GROWTH_TARGETS, HISTORY_FEATURES, LAGS, WINDOWS
 
 _CALENDAR = """year(month) AS year, month(month) AS month_num,
-    sin(2 * pi() * month(month) / 12) AS month_sin, cos(2 * pi() * month(month) / 12) AS month_cos"""
+    sin(2 * pi() * month(month) / 12) AS month_sin,
+    cos(2 * pi() * month(month) / 12) AS month_cos"""
 _LAGS = ", ".join(per_target(f"lag({{t}}::DOUBLE, {k}) OVER w AS {{t}}_lag_{k}") for k in LAGS)
 _ROLLING = ", ".join(
     per_target(
@@ -41,7 +42,8 @@ def _unfilled(series: str, key: str, delay: int = 0) -> str:
 
 
 def _filled(series: str, key: str, causal: bool = False) -> str:
-    later = "first_value({0} IGNORE NULLS) OVER (w ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)"
+    onwards = "(w ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)"
+    later = "first_value({0} IGNORE NULLS) OVER " + onwards
     earlier = "last_value({0} IGNORE NULLS) OVER w"
     fill = f"coalesce({'NULL' if causal else later}, {earlier}, 0) AS {{0}}"
     return f"""
@@ -77,7 +79,10 @@ FIRST_STEP_FEATURES = ", ".join(
 LATER_STEP_FEATURES = ", ".join(
     [
         _CALENDAR,
-        *(per_target(f"coalesce(f_{{t}}[-{k}], h_{{t}}[-{k}]) AS {{t}}_lag_{k}") for k in (1, 2, 3)),
+        *(
+            per_target(f"coalesce(f_{{t}}[-{k}], h_{{t}}[-{k}]) AS {{t}}_lag_{k}")
+            for k in (1, 2, 3)
+        ),
         *(
             per_target(f"coalesce((h_{{t}} || f_{{t}})[-{k}], h_{{t}}[1]) AS {{t}}_lag_{k}")
             for k in (6, 12)
@@ -92,7 +97,8 @@ LATER_STEP_FEATURES = ", ".join(
 
 LAG_FEATURES = f"SELECT *, {_LAGS} FROM {POLICY_SERIES} {_window('policy_id')}"
 
-ROLLING_FEATURES = f"SELECT policy_id, month, {_ROLLING} FROM {POLICY_SERIES} {_window('policy_id')}"
+ROLLING_FEATURES = f"""
+SELECT policy_id, month, {_ROLLING} FROM {POLICY_SERIES} {_window("policy_id")}"""
 
 YOY_GROWTH = f"""
 SELECT domicile, month, frequency, severity, row_number() OVER w - 1 AS trend,

@@ -48,6 +48,17 @@ SELECT policy_id, month, count(*) AS forecasters,
 FROM usable JOIN weights USING (forecaster, policy_id)
 WHERE month >= DATE '2025-08-01' GROUP BY policy_id, month"""
 
+FORECAST_INTERVALS = f"""
+WITH positive AS (SELECT * FROM {_FLOORED} WHERE total_amount > 0),
+record AS (
+    SELECT forecaster, quantile_cont(coalesce(s.total_amount, 0) / f.total_amount, [0.1, 0.9]) AS q
+    FROM positive f LEFT JOIN {POLICY_SERIES} s USING (policy_id, month)
+    WHERE month < DATE '2025-08-01' GROUP BY forecaster)
+SELECT forecaster, policy_id, month, total_amount,
+    total_amount * q[1] AS low, total_amount * q[2] AS high
+FROM positive LEFT JOIN record USING (forecaster) WHERE month >= DATE '2025-08-01'
+"""
+
 FREQUENCY_SEVERITY_TOTAL = f"""
 SELECT forecaster, policy_id, month, frequency * severity AS product_total,
     total_amount AS direct_total, product_total - direct_total AS gap,

@@ -7,7 +7,8 @@ def claim_date(column: str) -> str:
     """A claim's date text as a timestamp: readable if it prints back the same."""
     value = f"TRY_CAST({column} AS TIMESTAMP)"
     printed = f"strftime({value}, '%Y-%m-%d'), strftime({value}, '%Y-%m-%d %H:%M:%S')"
-    return f"CASE WHEN year({value}) BETWEEN 1900 AND 2099 AND {column} IN ({printed}) THEN {value} END"
+    is_exact = f"{column} IN ({printed})"
+    return f"CASE WHEN year({value}) BETWEEN 1900 AND 2099 AND {is_exact} THEN {value} END"
 
 
 def policy_date(column: str) -> str:

@@ -100,7 +100,7 @@ def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def amount_quantile_bins(spark: SparkSession, data_dir: str, *, bins: int = 10) -> DataFrame:
-    """Put every claim into a decile, or another number of equally full bins, of approved amounts."""
+    """Put every claim into a decile of the approved amounts, or into other equally full bins."""
     amounts = Portfolio(spark, data_dir).table("claims").select("claim_id", "approved_amount")
     edges = transforms.quantile_edges(amounts, "approved_amount", bins)
     return transforms.bin_continuous(amounts, "approved_amount", edges, "amount_bin")
@@ -130,7 +130,8 @@ def policy_year_table(
 ) -> DataFrame:
     """Build a modelling row per policy and year: attributes, last year's claims and the outcome."""
     portfolio = Portfolio(spark, data_dir)
-    return profiles.policy_years(portfolio.current_policies, portfolio.claims, first_year, last_year)
+    current, claims = portfolio.current_policies, portfolio.claims
+    return profiles.policy_years(current, claims, first_year, last_year)
 
 
 def _report_dates(findings: DataFrame, folder: str, strict: bool) -> None:

@@ -18,7 +18,8 @@ _MEASURES = {
 }
 _CATEGORIES = ("gender", "plan_code", "domicile")
 _CODES = ", ".join(
-    f"coalesce(list_position({name}_values, {name}) - 1, len({name}_values), 0)::BIGINT AS {name}_code"
+    f"coalesce(list_position({name}_values, {name}) - 1, len({name}_values), 0)::BIGINT"
+    f" AS {name}_code"
     for name in _CATEGORIES
 )
 _VALUE_LISTS = ", ".join(

@@ -33,7 +33,7 @@ def frequency_severity_model(
     first_year: int = FIRST_MODEL_YEAR,
     year: int = LAST_COMPLETE_YEAR,
 ) -> DataFrame:
-    """Predict each policy's cost in ``year`` as a modelled claim count times a modelled severity."""
+    """Predict each policy's cost in ``year`` as modelled claim count times modelled severity."""
     scored = risk.predict_yearly_cost(*_split_years(Portfolio(spark, data_dir), first_year, year))
     return scored.select(
         "policy_id",
@@ -59,5 +59,6 @@ def high_risk_scores(
 
 def _split_years(portfolio: Portfolio, first_year: int, year: int) -> tuple[DataFrame, DataFrame]:
     """The policy-years to learn from, and those to score."""
-    years = materialize(policy_years(portfolio.current_policies, portfolio.claims, first_year, year))
+    current, claims = portfolio.current_policies, portfolio.claims
+    years = materialize(policy_years(current, claims, first_year, year))
     return years.where(F.col("year") < year), years.where(F.col("year") == year)

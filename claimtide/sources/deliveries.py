@@ -72,8 +72,9 @@ def policy_layout() -> Layout:
 def claim_layout(date_format: str | None = None) -> Layout:
     """Claim files, with ISO dates or those of ``date_format``. Only payment dates are lenient."""
     parse = partial(parse_formatted, date_format=date_format) if date_format else parse_timestamp
+    dates = dict.fromkeys(CLAIM_DATES, parse)
     amounts = dict.fromkeys(("approved_amount", "hospital_cost"), parse_amount)
-    return Layout("claims", CLAIM_HEADERS, dict.fromkeys(CLAIM_DATES, parse) | amounts, ["paid_date"])
+    return Layout("claims", CLAIM_HEADERS, dates | amounts, lenient=["paid_date"])
 
 
 @dataclass(frozen=True)
@@ -190,6 +191,5 @@ def _split(line: str) -> Column:
     inner = f"""replace(regexp_extract(field, r'^{QUOTED}', 1), '""', '"')"""
     after = f"regexp_replace(field, r'^{QUOTED}', '')"
     unquoted = f"""if(startswith(field, '"'), concat({inner}, {after}), field)"""
-    return F.expr(
-        f"""if(contains({line}, '"'), transform({fields}, field -> {unquoted}), split({line}, ','))"""
-    )
+    with_quotes = f"transform({fields}, field -> {unquoted})"
+    return F.expr(f"""if(contains({line}, '"'), {with_quotes}, split({line}, ','))""")

@@ -70,7 +70,7 @@ class KeyedTable:
         return changed_keys.attach(self.read(snapshot), "anti").unionByName(upserted)
 
     def superseded(self) -> list[str]:
-        """The folders that neither a reader nor a repeated commit needs, for retention to expire."""
+        """The folders that no reader or repeated commit needs, for a retention job to expire."""
         snapshot, _ = self._live_commits()
         return [
             self._folder(kind, commit)
@@ -99,7 +99,7 @@ class KeyedTable:
 
     def _listed(self, kind: str, as_of: int | None = None) -> list[int]:
         names = files.list_names(self.spark, f"{self.path}/{kind}")
-        commits = (int(name.removeprefix("commit=")) for name in names if name.startswith("commit="))
+        commits = (int(name.split("=")[1]) for name in names if name.startswith("commit="))
         return sorted(commit for commit in commits if as_of is None or commit <= as_of)
 
     def _is_finished(self, kind: str, commit: int) -> bool:

@@ -20,7 +20,7 @@ from claimtide.streaming.runner import CATCH_UP, LARGE_STATE, Pace, RunningStrea
 def stream_policy_stats(
     spark: SparkSession, claim_folder: str, *, output: str, pace: Pace = CATCH_UP
 ) -> RunningStream:
-    """Keep ``policy_stats``, the twelve claim measures of every policy, current as claims arrive."""
+    """Keep ``policy_stats``, every policy's twelve claim measures, current as claims arrive."""
     table = KeyedTable(spark, f"{output}/policy_stats", ["policy_id"])
     claims = pace.claims(spark, claim_folder)
     query = start(policy_claim_stats(claims), table.upsert, table, pace, LARGE_STATE)

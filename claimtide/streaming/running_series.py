@@ -142,6 +142,6 @@ def _changed_months(changed: DataFrame) -> DataFrame:
 def _carry_over(changed: DataFrame, before: DataFrame) -> DataFrame:
     """Complete the changed months with the policies known before, and with all other months."""
     merged = {name: f"coalesce(new.{name}, old.{name})" for name in changed.columns}
-    merged["unique_policies"] = "coalesce(new.unique_policies, 0) + coalesce(old.unique_policies, 0)"
+    merged["unique_policies"] = "zeroifnull(new.unique_policies) + zeroifnull(old.unique_policies)"
     both = changed.alias("new").join(before.alias("old"), F.expr("new.month = old.month"), "full")
     return both.selectExpr(*(f"{value} AS {name}" for name, value in merged.items()))

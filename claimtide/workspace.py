@@ -31,7 +31,7 @@ def output_folder(spark: SparkSession, output: str | None = None) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, so that reuse survives the loss of executors."""
+    """Compute ``rows`` once into the shared folder, where they survive the loss of executors."""
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))

@@ -83,7 +83,7 @@ def _claim(draw: random.Random) -> dict:
         discharge_date=text(draw.uniform(-1, 6)),
         paid_date=text(draw.uniform(0, 60)),
         settlement=draw.choice(["C", "R", "c", "C ", None]),
-        care_type=draw.choice(["IP", "IP", "OP", "OP", "ip", "", None, f"RARE{draw.randrange(60)}"]),
+        care_type=draw.choice(["IP", "IP", "OP", "OP", "ip", "", None, f"X{draw.randrange(60)}"]),
         icd_code=draw.choice(["J24.9", "N18", "n18", " A09", "İ10", "𝐊35", "", None]),
         hospital_cost=amount(),
         received_at=datetime.combine(admitted.date(), datetime.min.time()).replace(day=1)
@@ -94,7 +94,7 @@ def _claim(draw: random.Random) -> dict:
 def _update(draw: random.Random, update_id: int) -> dict:
     claim_id = f"C{draw.randrange(640, 740)}"
     if draw.random() < 0.3:
-        return {**claim(claim_id, None, None, None), "update_id": update_id, "change_type": "delete"}
+        return claim(claim_id, None, None, None, update_id=update_id, change_type="delete")
     return {**_claim(draw), "claim_id": claim_id, "update_id": update_id, "change_type": "upsert"}
 
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimtide.models.candidates import backtest
-from claimtide.plans import backtests, linear_forecasts
+from claimtide.plans import backtests, linear_forecasts, outlook
 from claimtide.plans.portfolio import Portfolio
 from claimtide.schema import TARGETS
 from claimtide.workspace import materialize
@@ -43,7 +43,7 @@ def errors_of(compared):
 def test_ridge_smoothing_and_blend_follow_their_definitions(compared, history):
     domiciles = by_hand.collect_series(history, "domicile")
     _, predict = by_hand.ridge(*by_hand.training_rows(domiciles.values())[1:], alpha=1)
-    wide = compared.pivot(index=["domicile", "month", "target"], columns="model", values="predicted")
+    wide = compared.set_index(["domicile", "month", "target", "model"]).predicted.unstack()
     forecastable = {name: points for name, points in domiciles.items() if len(points) >= 3}
     assert wide.shape == (15 * len(forecastable), 5)
     np.testing.assert_allclose(wide.blend, wide.drop(columns="blend").mean(axis=1, skipna=False))
@@ -70,7 +70,8 @@ def test_errors_are_published_without_zero_actuals_in_mape(spark, compared, outp
         misses = (rows.predicted - rows.actual).abs()
         assert row.rmse == pytest.approx(by_hand.rmse(misses, 0))
         assert row.mae == pytest.approx(misses.mean())
-        assert row.mape == pytest.approx(100 * (misses / rows.actual.abs())[rows.actual != 0].mean())
+        shares = (misses / rows.actual.abs())[rows.actual != 0]
+        assert row.mape == pytest.approx(100 * shares.mean())
 
 
 def test_held_out_months_affect_no_prediction(spark, odd_data):
@@ -78,7 +79,8 @@ def test_held_out_months_affect_no_prediction(spark, odd_data):
     factor = F.when(F.col("month") >= MARCH, 7).otherwise(1)
     inflated = series.withColumns({target: F.col(target) * factor for target in TARGETS})
     plain, changed = (
-        backtest(materialize(rows), ["domicile"], MARCH).drop("actual") for rows in (series, inflated)
+        backtest(materialize(rows), ["domicile"], MARCH).drop("actual")
+        for rows in (series, inflated)
     )
     assert_same_rows(changed, plain)
 
@@ -107,3 +109,24 @@ def test_forest_stays_in_range_and_beats_the_mean(spark, data_dir, history):
     rows = held_out[held_out.target == "frequency"]
     baseline = by_hand.rmse(rows.actual, training.frequency.mean())
     assert by_hand.rmse(rows.actual, rows.predicted) < 0.9 * baseline
+
+
+def test_portfolio_backtest_reports_the_error_of_the_whole_series(spark, sample_data):
+    (points,) = by_hand.collect_series(Portfolio(spark, sample_data).total_series).values()
+    known = [point for point in points if point[0] < MARCH]
+    actual = np.array([values for _, values in points[len(known) :]])
+    _, predict = by_hand.ridge(*by_hand.training_rows([known])[1:], alpha=1)
+    expected = 100 * np.mean(abs(by_hand.forecast(known, predict, MARCH) / actual - 1), axis=0)
+
+    errors = backtests.portfolio_backtest(spark, sample_data).toPandas()
+    mape = errors.pivot(index="target", columns="model", values="mape")
+    np.testing.assert_allclose(mape.ridge, expected)
+    assert (mape.loc["frequency"] < 25).all()
+
+
+def test_forecast_intervals_cover_most_held_out_months(spark, sample_data):
+    intervals = outlook.forecast_intervals(spark, sample_data, start=date(2025, 6, 1))
+    actuals = Portfolio(spark, sample_data).policy_months.withColumnRenamed("total_amount", "paid")
+    known = intervals.where("month < '2025-08-01'").join(actuals, ["policy_id", "month"], "left")
+    (covered,) = known.selectExpr("avg(int(coalesce(paid, 0) BETWEEN low AND high))").first()
+    assert 0.75 < covered < 0.95

@@ -32,7 +32,8 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     write_lines(tmp_path / "in/plain.csv", POLICY_HEADER, GOOD_POLICY, "", GOOD_POLICY)
     write_lines(
         tmp_path / "in/branch/turned [2] (1).csv",
-        '\ufeff"Gender",Remarks,Tanggal Efektif Polis,Tanggal Lahir,Domisili,Plan Code,Nomor Polis\r',
+        '\ufeff"Gender",Remarks,Tanggal Efektif Polis,Tanggal Lahir,'
+        "Domisili,Plan Code,Nomor Polis\r",
         'NA,"see ""P1"", page 2",20240229,"null","ÉTA, ""Old"" Town", m-002 ,"P2\r',
     )
     (tmp_path / "in/packed.csv.gz").write_bytes(gzip.compress(f"{POLICY_HEADER}\n,,,,,".encode()))

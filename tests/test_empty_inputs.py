@@ -10,10 +10,12 @@ from claimtide.plans import backtests, boosted_forecasts, exploration, linear_fo
     [
         backtests.best_model_forecast,
         backtests.model_backtest,
+        backtests.portfolio_backtest,
         backtests.random_forest_holdout,
         boosted_forecasts.domicile_boosted_forecast,
         boosted_forecasts.feature_importance,
         boosted_forecasts.policy_forecast_from_saved_models,
+        boosted_forecasts.portfolio_forecast,
         boosted_forecasts.train_boosted_models,
         exploration.approx_amount_quantiles,
         exploration.approx_claimants,

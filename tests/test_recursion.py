@@ -1,6 +1,5 @@
 from datetime import date
 
-import numpy as np
 import pytest
 
 from claimtide.operators.features import BACKWARD, FORWARD, feature_table, fill_missing
@@ -61,9 +60,11 @@ def test_negative_predictions_are_floored_before_they_are_fed_back(spark):
 
 def test_each_series_continues_after_its_own_end_for_any_horizon(spark):
     series = rising(spark, long=14, short=3, too_short=2)
-    forecast = recursive_forecast(series, ["name"], lambda rows: np.ones((len(rows), 3)), horizon=15)
+    forecast = recursive_forecast(series, ["name"], lambda rows: rows[:, :3], horizon=15)
     assert sorted((row.name, row.month) for row in forecast.collect()) == [
-        (name, month(end + step)) for name, end in (("long", 14), ("short", 3)) for step in range(15)
+        (name, month(end + step))
+        for name, end in (("long", 14), ("short", 3))
+        for step in range(15)
     ]
 
 

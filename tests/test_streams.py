@@ -117,7 +117,7 @@ def test_forecast_overruns(replay, portfolio, odd_data, either_join):
 
 
 def test_a_reversal_takes_an_overrun_off_the_list(spark, tmp_path):
-    forecast = {"forecaster": "a", "policy_id": "P", "month": date(2025, 1, 1), "total_amount": 80.0}
+    forecast = {"forecaster": "a", "policy_id": "P", "month": date(2025, 1, 1), "total_amount": 80}
     data_dir = write_tables(tmp_path, outside_forecasts=[forecast])
     for batch, (amount, excesses) in enumerate([(100, [20]), (-20, []), (1, [1])]):
         write_rows(tmp_path / f"in/{batch}.parquet", "claims", [claim(amount=amount)])

@@ -6,6 +6,7 @@ import pytest
 from claimtide.models import trees
 from claimtide.models.trees import Boosting, Forest, TreeModels, feature_importance, fit_trees
 from claimtide.operators.evaluation import by_target
+from claimtide.operators.recursion import seed_features
 from claimtide.plans import boosted_forecasts, features, series
 from claimtide.schema import FEATURES, TARGETS
 from claimtide.workspace import materialize
@@ -40,6 +41,11 @@ def test_portfolio_models_fit_closely_and_survive_saving(spark, sample_data, tmp
         assert list(rows["rank"]) == list(range(1, 41))
         assert list(rows.is_top) == [True] * 5 + [False] * 35
 
+    forecast = boosted_forecasts.portfolio_forecast(spark, sample_data, output=str(tmp_path))
+    august = loaded.score(seed_features(series.monthly_series(spark, sample_data), [])).first()
+    expected = pytest.approx(august.predicted_total_amount, abs=0.0051)
+    assert dict(forecast.collect())["2025_08_Total_Claim"] == expected
+
 
 @pytest.mark.parametrize(
     "settings", [QUICK, replace(trees.POOLED_BOOSTING, trees=2), Forest(trees=4)]
