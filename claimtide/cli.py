@@ -94,7 +94,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = job(build_session(options.local), **arguments)
         if isinstance(result, RunningStream):
             result = result.result()
-    except (DataQualityError, FileNotFoundError) as error:
+    except (DataQualityError, FileExistsError, FileNotFoundError) as error:
         parser.exit(1, f"claimtide: {error}\n")
     if options.save:
         result = publish_table(result, options.save, f"{options.job}_result")

@@ -19,22 +19,34 @@ from claimtide.workspace import in_parallel, materialize
 
 PENALTY = 0.001
 
+CLAIM_TRAITS = (
+    *("age", "gender", "plan_code", "domicile"),
+    *("is_inpatient", "is_cashless", "length_of_stay", "icd_category"),
+)
 
-def claim_inputs(enriched: DataFrame) -> DataFrame:
+
+def claim_traits(enriched: DataFrame) -> DataFrame:
+    """Coarsen age to five-year steps and cap the stay, so that many claims share their traits."""
+    age = "CASE WHEN age < 0 THEN NULL WHEN age > 100 THEN 100D ELSE floor(age / 5) * 5D END"
+    stay = "if(length_of_stay >= 0, least(length_of_stay, 90), NULL)"
+    return enriched.withColumns({"age": F.expr(age), "length_of_stay": F.expr(stay)})
+
+
+def claim_inputs(traits: DataFrame) -> DataFrame:
     """Add the ``features`` of a claim: its policyholder and its care, but never an amount."""
     numbers = [
         "is_inpatient",
         "is_cashless",
         "length_of_stay IS NULL",
-        "log1p(least(greatest(length_of_stay, 0), 365))",
+        "log1p(coalesce(length_of_stay, 0))",
         *(_scaled_age(age) for age in ("age", *AGE_PRODUCTS.values())),
     ]
     categories = [
         (["icd_category"], 256),
-        (["gender", "plan_code", "age_band", "gender_x_plan", "age_band_x_plan"], 128),
-        (["domicile", "domicile_x_plan"], 256),
+        (["gender", "plan_code", "age_band", "gender_x_plan", "age_band_x_plan"], 64),
+        (["domicile", "domicile_x_plan"], 128),
     ]
-    return _vectorise(interaction_features(enriched), numbers, categories)
+    return _vectorise(interaction_features(traits), numbers, categories)
 
 
 def policy_year_inputs(years: DataFrame) -> DataFrame:
@@ -51,16 +63,23 @@ def policy_year_inputs(years: DataFrame) -> DataFrame:
 
 
 def predict_claim_amounts(training: DataFrame, scoring: DataFrame) -> DataFrame:
-    """Add ``predicted_log`` and ``predicted_amount``, by a ridge regression of ln(1 + amount)."""
-    examples = materialize(
-        claim_inputs(training).select("features", F.log1p("approved_amount").alias("label"))
+    """Add ``predicted_log`` and ``predicted_amount``, by a ridge regression of ln(1 + amount).
+
+    Claims with equal traits enter as one weighted row with their mean, which leaves the least
+    squares problem as it is. So the training table stops growing with the number of claims.
+    """
+    groups = (
+        claim_traits(training)
+        .groupBy(*CLAIM_TRAITS)
+        .agg(F.avg(F.log1p("approved_amount")).alias("label"), F.count("*").alias("weight"))
     )
+    examples = materialize(claim_inputs(groups).select("features", "label", "weight"))
     if examples.isEmpty():
         return _unscored(scoring, "predicted_log", "predicted_amount")
     ridge = LinearRegression(
-        regParam=PENALTY, standardization=False, solver="normal", predictionCol="predicted_log"
+        regParam=PENALTY, standardization=False, weightCol="weight", predictionCol="predicted_log"
     )
-    scored = ridge.fit(examples).transform(claim_inputs(scoring))
+    scored = ridge.fit(examples).transform(claim_inputs(claim_traits(scoring)))
     return scored.withColumn("predicted_amount", F.expr("greatest(expm1(predicted_log), 0D)"))
 
 

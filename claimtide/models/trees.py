@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import get_args
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
@@ -23,9 +24,14 @@ from claimtide.sources.tables import small_table
 from claimtide.workspace import in_parallel, materialize
 
 VECTOR = "_feature_vector"
-MANIFEST = "target string, kind string, offset double, baseline string, features array<string>"
+MANIFEST = (
+    "target string, kind string, features array<string>, "
+    "offset double, baseline string, importances array<double>"
+)
 IMPORTANCES = "target string, feature string, importance double"
-MODEL_KINDS = {kind.__name__: kind for kind in (GBTRegressionModel, RandomForestRegressionModel)}
+
+Ensemble = GBTRegressionModel | RandomForestRegressionModel
+MODEL_KINDS = {kind.__name__: kind for kind in get_args(Ensemble)}
 
 # Every level of every tree is a Spark job, so tasks smaller than this only add overhead.
 MIN_ROWS_PER_TASK = 20_000
@@ -99,9 +105,10 @@ POOLED_FOREST = Forest()
 class TargetModel:
     """An ensemble that predicts its target less an ``offset`` and any ``baseline`` feature."""
 
-    ensemble: GBTRegressionModel | RandomForestRegressionModel
+    ensemble: Ensemble
     offset: float
     baseline: str | None
+    importances: Sequence[float]
 
 
 @dataclass(frozen=True)
@@ -141,7 +148,9 @@ class TreeModels:
         for target, model in self.models.items():
             writes.append(partial(model.ensemble.save, f"{version}/{target}"))
             kind = type(model.ensemble).__name__
-            entries.append((target, kind, model.offset, model.baseline, list(self.features)))
+            entries.append(
+                (target, kind, self.features, model.offset, model.baseline, model.importances)
+            )
         in_parallel(spark, *writes)
         small_table(spark, entries, MANIFEST).coalesce(1).write.json(f"{version}/manifest")
 
@@ -154,7 +163,8 @@ class TreeModels:
 
         def read(entry: Row) -> tuple[str, TargetModel]:
             ensemble = MODEL_KINDS[entry.kind].load(f"{version}/{entry.target}")
-            return entry.target, TargetModel(ensemble, entry.offset, entry.baseline)
+            model = TargetModel(ensemble, entry.offset, entry.baseline, entry.importances)
+            return entry.target, model
 
         entries = spark.read.schema(MANIFEST).json(f"{version}/manifest").collect()
         models = in_parallel(spark, *(partial(read, entry) for entry in entries))
@@ -181,16 +191,18 @@ def fit_trees(
     baselines = {name: f"{name}_mean_12" if settings.from_recent_mean else None for name in targets}
     labels = (f"double({name} - {baseline or 0}) AS {name}" for name, baseline in baselines.items())
     training = materialize(_assemble(rows, features).selectExpr(VECTOR, *labels))
-    lowest = (f"min({target}) AS {target}" for target in targets)
-    summary = training.selectExpr("count(*) AS rows", *lowest).first()
+    spreads = (f"struct(min({target}), var_pop({target})) AS {target}" for target in targets)
+    summary = training.selectExpr("count(*) AS rows", *spreads).first()
     if summary.rows == 0:
         return None
     training = training.coalesce(max(1, summary.rows // MIN_ROWS_PER_TASK))
 
     def fit(target: str) -> tuple[str, TargetModel]:
-        labelled = training.select(VECTOR, (F.col(target) - summary[target]).alias("label"))
+        offset, variance = summary[target]
+        labelled = training.select(VECTOR, (F.col(target) - offset).alias("label"))
         ensemble = settings.estimator().setFeaturesCol(VECTOR).fit(labelled)
-        return target, TargetModel(ensemble, summary[target], baselines[target])
+        importances = _importances(ensemble, labelled, variance)
+        return target, TargetModel(ensemble, offset, baselines[target], importances)
 
     fitted = in_parallel(rows.sparkSession, *(partial(fit, target) for target in targets))
     return TreeModels(features, dict(fitted))
@@ -199,9 +211,9 @@ def fit_trees(
 def feature_importance(spark: SparkSession, trees: TreeModels | None, top: int = 5) -> DataFrame:
     """Each feature's share of each model's error reduction, ranked, with the ``top`` marked."""
     shares = [
-        (target, feature, float(share))
+        (target, feature, share)
         for target, model in (trees.models.items() if trees else ())
-        for feature, share in zip(trees.features, model.ensemble.featureImportances.toArray())
+        for feature, share in zip(trees.features, model.importances, strict=True)
     ]
     order = Window.partitionBy("target").orderBy(F.desc("importance"), "feature")
     return (
@@ -211,6 +223,20 @@ def feature_importance(spark: SparkSession, trees: TreeModels | None, top: int =
     )
 
 
+def _importances(ensemble: Ensemble, labelled: DataFrame, variance: float) -> list[float]:
+    """Each feature's share of the fall in squared error, or all zeros if no tree splits.
+
+    Boosted trees are weighted by the error that each really removes. MLlib's own figure ignores
+    that all but the first are shrunk, and so mostly ranks what they found in the noise.
+    """
+    if isinstance(ensemble, RandomForestRegressionModel):
+        return ensemble.featureImportances.toArray().tolist()
+    errors = [variance, *ensemble.evaluateEachIteration(labelled, "squared")]
+    per_tree = np.array([tree.featureImportances.toArray() for tree in ensemble.trees])
+    removed = np.maximum(-np.diff(errors), 0) @ per_tree
+    return (removed / (removed.sum() or 1)).tolist()
+
+
 def _assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     values = ", ".join(f"double({feature})" for feature in features)
     return rows.withColumn(VECTOR, array_to_vector(F.expr(f"array({values})")))

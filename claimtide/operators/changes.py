@@ -19,16 +19,19 @@ def newest_changes(updates: DataFrame) -> DataFrame:
     return marked.drop("update_id", "change_type")
 
 
-def recompute_touched_months(claims: DataFrame, changes: DataFrame) -> DataFrame:
+def recompute_touched_months(
+    claims: DataFrame, changes: DataFrame, touched_before: DataFrame
+) -> DataFrame:
     """The series rows of just those months that ``changes`` take a raw claim out of or put one in.
 
-    A month left without claims is marked as deleted.
+    The months ``touched_before`` are included, as the change that touched them may since have been
+    superseded. A month left without claims is marked as deleted.
     """
     changes = materialize(changes)
     changed_ids = Lookup.of(changes.select("claim_id"), ["claim_id"])
     added = changes.where(f"NOT {DELETED}").drop(DELETED)
     moved = prepare_claims(changed_ids.attach(claims, "semi").unionByName(added))
-    months = moved.agg(F.collect_set("month")).first()[0]
+    (months,) = moved.select("month").union(touched_before).agg(F.collect_set("month")).first()
 
     # Readable dates sort as text, so this bound lets the scan skip the files of earlier months.
     recent = claims.where(F.col("admit_date") >= str(min(months, default="9999")))

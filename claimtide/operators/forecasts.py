@@ -79,7 +79,7 @@ def forecast_intervals(
     outcomes = with_actuals(positive.where(is_past), series, keys).select(
         "forecaster", ratio("total_amount", "predicted_total_amount").alias("outcome")
     )
-    tails = {"low": round((1 - coverage) / 2, 6), "high": round((1 + coverage) / 2, 6)}
+    tails = {"low": (1 - coverage) / 2, "high": (1 + coverage) / 2}
     ratios = exact_quantiles(materialize(outcomes), "outcome", tails, ["forecaster"])
     bounded = Lookup.of(ratios, ["forecaster"]).attach(positive.where(~is_past))
     bounds = (f"total_amount * {tail} AS {tail}" for tail in tails)

@@ -6,6 +6,7 @@ closely. Every pass reads two or three columns and shuffles nothing but counts.
 """
 
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,12 +30,13 @@ def exact_quantiles(
     """One row per group that has values, with a column for each named probability.
 
     Quantile p is interpolated at zero-based position p * (n - 1) of the n non-null values. The
-    arithmetic is decimal, so the quantiles of a decimal column carry no rounding error.
+    position is an exact fraction, and the quantiles of a decimal column stay decimal.
     """
     values = rows.selectExpr(*keys, f"{column} AS _value").where("_value IS NOT NULL")
+    fractions = [Fraction(p).limit_denominator() for p in probabilities.values()]
     coarsest, *finer = RESOLUTIONS
     cell = _cell(coarsest)
-    located = _locate(_first_histogram(values, keys, cell, probabilities), keys)
+    located = _locate(_first_histogram(values, keys, cell, fractions), keys)
     for resolution in finer:
         if located.rows.where(F.col("_rows") > max_rows_per_cell).isEmpty():
             break
@@ -42,10 +44,14 @@ def exact_quantiles(
         cell = _cell(resolution)
     ranked = _zoom(values, keys, located, cell, F.col("_value"))
     found = _holding_wanted_ranks(ranked).selectExpr(*keys, "_cell", "inline(_wanted)")
-    quantiles = [
-        F.expr(f"sum(_cell * _weight) FILTER (WHERE _quantile = {index})").alias(name)
-        for index, name in enumerate(probabilities)
-    ]
+    quantiles = []
+    for index, (name, probability) in enumerate(zip(probabilities, fractions, strict=True)):
+        low, high, part = (
+            f"{aggregate} FILTER (WHERE _quantile = {index})"
+            for aggregate in ("min(_cell)", "max(_cell)", "max(_remainder)")
+        )
+        between = f"({high} - {low}) * {part} / {probability.denominator}"
+        quantiles.append(F.expr(f"{low} + {between} AS {name}"))
     return found.groupBy(*keys).agg(*quantiles).dropna(subset=list(probabilities))
 
 
@@ -55,9 +61,9 @@ def _cell(resolution: int) -> Column:
 
 
 def _first_histogram(
-    values: DataFrame, keys: Sequence[str], cell: Column, probabilities: Mapping[str, float]
+    values: DataFrame, keys: Sequence[str], cell: Column, probabilities: Sequence[Fraction]
 ) -> DataFrame:
-    """Count whole groups by cell, and list the two weighted ranks that make up each quantile."""
+    """Count whole groups by cell, and list the two ranks between which each quantile lies."""
     counts = values.groupBy(*keys, cell.alias("_cell")).agg(F.count("*").alias("_rows"))
     group = Window.partitionBy(*keys)
     sized = counts.withColumns(
@@ -66,15 +72,14 @@ def _first_histogram(
             "_below": F.sum("_rows").over(group.orderBy("_cell")) - F.col("_rows"),
         }
     )
-    wanted = []
-    for index, probability in enumerate(probabilities.values()):
-        position = f"({probability}BD * (_size - 1))"
-        for step, weight in enumerate((f"1 - {position} % 1", f"{position} % 1")):
-            wanted.append(
-                f"struct({index} AS _quantile, bigint({position}) + {step} AS _rank, "
-                f"{weight} AS _weight)"
-            )
-    return sized.withColumn("_wanted", F.expr(f"array({', '.join(wanted)})"))
+    wanted = ", ".join(
+        f"struct({index} AS _quantile, "
+        f"(_size - 1) * {p.numerator} DIV {p.denominator} + {step} AS _rank, "
+        f"int((_size - 1) * {p.numerator} % {p.denominator}) AS _remainder)"
+        for index, p in enumerate(probabilities)
+        for step in (0, 1)
+    )
+    return sized.withColumn("_wanted", F.expr(f"array({wanted})"))
 
 
 def _zoom(

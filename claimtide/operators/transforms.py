@@ -24,7 +24,7 @@ def invert_log_transform(rows: DataFrame, outputs: Mapping[str, str]) -> DataFra
 
 def quantile_edges(rows: DataFrame, column: str, bins: int) -> list[Decimal | float]:
     """The ``bins - 1`` exact quantiles that cut a column into equally full bins."""
-    probabilities = {f"edge_{index}": round(index / bins, 6) for index in range(1, bins)}
+    probabilities = {f"edge_{index}": index / bins for index in range(1, bins)}
     return list(exact_quantiles(rows, column, probabilities).first() or ())
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from claimtide.operators.changes import newest_changes, recompute_touched_months
 from claimtide.operators.series import monthly_series
 from claimtide.plans.portfolio import Portfolio
+from claimtide.schema import CLAIMS
 from claimtide.sources.keyed_table import KeyedTable
 from claimtide.workspace import output_folder
 
@@ -19,7 +20,7 @@ def merge_claim_updates(
     repeated at will.
     """
     portfolio = Portfolio(spark, data_dir)
-    stored = KeyedTable(spark, f"{output_folder(spark, output)}/claims", ["claim_id"])
+    stored = KeyedTable(spark, f"{output_folder(spark, output)}/claims", ["claim_id"], CLAIMS)
     if stored.last_commit() is None:
         stored.replace(portfolio.table("claims"))
     stored.upsert(newest_changes(portfolio.table("claim_updates")))
@@ -32,12 +33,14 @@ def refresh_monthly_series(
     """Update the keyed table ``monthly_series`` in just the months that claim changes touch.
 
     The first run stores the series of the extract. ``refreshed`` marks the replaced months.
+    Between runs the feed may grow, but must keep all changes since the extract.
     """
     portfolio = Portfolio(spark, data_dir)
     stored = KeyedTable(spark, f"{output_folder(spark, output)}/monthly_series", ["month"])
     if stored.last_commit() is None:
         stored.replace(monthly_series(portfolio.claims).withColumn("refreshed", F.lit(False)))
     changes = newest_changes(portfolio.table("claim_updates"))
-    touched = recompute_touched_months(portfolio.table("claims"), changes)
+    touched_before = stored.read().where("refreshed").select("month")
+    touched = recompute_touched_months(portfolio.table("claims"), changes, touched_before)
     stored.upsert(touched.withColumn("refreshed", F.lit(True)))
     return stored.read()

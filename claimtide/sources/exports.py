@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtide.sources.files import write_single_file
+from claimtide.sources.files import reserve_output, write_single_file
 
 # Standard CSV with doubled quotes, in which text keeps its white space.
 DIALECT = {
@@ -17,14 +17,14 @@ DIALECT = {
 
 def export_forecasts(long: DataFrame, folder: str, name: str) -> DataFrame:
     """Write many series' rows in parallel, in place of an earlier export, and read them back."""
-    path = f"{folder}/{name}"
+    path = reserve_output(long.sparkSession, folder, name)
     _as_text(long).write.mode("overwrite").options(**DIALECT).csv(path)
     return _read_back(long, path)
 
 
 def write_forecast_file(long: DataFrame, folder: str, name: str = "forecast.csv") -> DataFrame:
     """Write the few rows of one series as a single file, ordered by id, and read it back."""
-    path = f"{folder}/{name}"
+    path = reserve_output(long.sparkSession, folder, name)
     ordered = _as_text(long).repartition(1).sortWithinPartitions("id")
     write_single_file(long.sparkSession, path, ordered.write.options(**DIALECT).csv)
     return _read_back(long, path)

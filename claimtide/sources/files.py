@@ -25,6 +25,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def reserve_output(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of the output ``name``, once it is certain that writing there harms nothing else.
+
+    A hidden marker beside an output records that a job put it there. Only such outputs are ever
+    replaced, so a mistyped folder cannot cost anyone their input files.
+    """
+    location = f"{folder}/{name}"
+    file_system, marker = _resolve(spark, f"{folder}/.{name}.claimtide")
+    if not file_system.exists(marker):
+        if exists(spark, location):
+            raise FileExistsError(f"{location} is not the output of an earlier run")
+        file_system.createNewFile(marker)
+    return location
+
+
 def write_single_file(spark: SparkSession, location: str, write: Callable[[str], None]) -> None:
     """Let ``write`` produce one part file in a new staging folder, then rename it into place.
 

@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from claimtide.schema import TABLES
+from claimtide.sources.files import reserve_output
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,7 +23,7 @@ def publish_table(
 
     Returns the table as read back, so that later steps do not compute it again.
     """
-    path = f"{folder}/{name}"
+    path = reserve_output(rows.sparkSession, folder, name)
     rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 

@@ -115,6 +115,13 @@ def test_a_rerun_replaces_the_table_unless_a_strict_run_stops(spark, tmp_path):
     assert load(strict=False).count() == 2
 
 
+def test_a_folder_that_no_job_wrote_is_never_replaced(spark, tmp_path):
+    write_lines(tmp_path / "policies/a.csv", POLICY_HEADER, GOOD_POLICY)
+    with pytest.raises(FileExistsError):
+        load_policy_files(spark, f"{tmp_path}/policies", output=str(tmp_path))
+    assert (tmp_path / "policies/a.csv").exists()
+
+
 def run_forecast(spark, folder, months):
     write_lines(folder / "policies.csv", POLICY_HEADER, GOOD_POLICY)
     claims = [

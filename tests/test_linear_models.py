@@ -79,7 +79,7 @@ def test_log_ridge_forecast_replaces_one_ordered_file(spark, data_dir, tmp_path)
     _, predict = by_hand.ridge(features, targets, 1, median, q3 - q1)
     expected = np.expm1(by_hand.forecast(logs, predict, AUGUST)).ravel()
 
-    (tmp_path / "forecast.csv").write_text("id,value\nearlier,1\n")
+    linear_forecasts.log_ridge_forecast(spark, data_dir, output=str(tmp_path), horizon=7)
     returned = linear_forecasts.log_ridge_forecast(spark, data_dir, output=str(tmp_path))
     header, *lines = (tmp_path / "forecast.csv").read_text().splitlines()
     written = [(line.split(",")[0], float(line.split(",")[1])) for line in lines]

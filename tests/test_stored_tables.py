@@ -69,6 +69,11 @@ def test_a_refresh_writes_only_the_touched_months(spark, tmp_path):
         (3, 2, True),
     ]
 
+    moved_on = {**moved, "admit_date": "2025-04-01", "update_id": 2}
+    write_tables(tmp_path, claims=claims, claim_updates=[moved, moved_on])
+    refreshed = maintenance.refresh_monthly_series(spark, data_dir, output=str(tmp_path))
+    assert content(refreshed.selectExpr("month(month)", "frequency")) == [(1, 1), (3, 1), (4, 1)]
+
 
 @pytest.mark.parametrize(
     "job", [audits.unreadable_dates, preparation.prepare_claims, preparation.policy_profile]
