@@ -41,7 +41,8 @@ MIN_ROWS_PER_TASK = 20_000
 class Boosting:
     """Settings of squared-error gradient boosting. The defaults suit the portfolio's own series.
 
-    With ``from_recent_mean`` the trees only correct the mean of the series' last twelve points.
+    Each split chooses among a random ``feature_share`` of the features. With ``from_recent_mean``
+    the trees only correct the mean of the series' last twelve points.
     """
 
     trees: int = 200
@@ -49,6 +50,7 @@ class Boosting:
     max_depth: int = 5
     min_rows_per_leaf: int = 3
     max_bins: int = 128
+    feature_share: float = 1.0
     seed: int = 42
     from_recent_mean: bool = False
 
@@ -57,6 +59,7 @@ class Boosting:
         return GBTRegressor(
             maxIter=self.trees,
             stepSize=self.learning_rate / 2,
+            featureSubsetStrategy=str(float(self.feature_share)),
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_rows_per_leaf,
             maxBins=self.max_bins,
@@ -96,6 +99,7 @@ POOLED_BOOSTING = Boosting(
     max_depth=4,
     min_rows_per_leaf=20,
     max_bins=64,
+    feature_share=0.35,
     from_recent_mean=True,
 )
 POOLED_FOREST = Forest()
@@ -108,7 +112,7 @@ class TargetModel:
     ensemble: Ensemble
     offset: float
     baseline: str | None
-    importances: Sequence[float]
+    importances: Sequence[float] | None
 
 
 @dataclass(frozen=True)
@@ -182,11 +186,12 @@ def fit_trees(
     settings: Boosting | Forest,
     features: Sequence[str] = FEATURES,
     targets: Sequence[str] = TARGETS,
+    with_importances: bool = False,
 ) -> TreeModels | None:
     """Fit one ensemble per target on all rows of a feature table, or give None if it is empty.
 
     Each label is measured from its smallest value. That keeps the variances of large amounts
-    accurate, and a constant target is fitted exactly.
+    accurate, and a constant target is fitted exactly. Importances cost one more pass per target.
     """
     baselines = {name: f"{name}_mean_12" if settings.from_recent_mean else None for name in targets}
     labels = (f"double({name} - {baseline or 0}) AS {name}" for name, baseline in baselines.items())
@@ -201,7 +206,7 @@ def fit_trees(
         offset, variance = summary[target]
         labelled = training.select(VECTOR, (F.col(target) - offset).alias("label"))
         ensemble = settings.estimator().setFeaturesCol(VECTOR).fit(labelled)
-        importances = _importances(ensemble, labelled, variance)
+        importances = _importances(ensemble, labelled, variance) if with_importances else None
         return target, TargetModel(ensemble, offset, baselines[target], importances)
 
     fitted = in_parallel(rows.sparkSession, *(partial(fit, target) for target in targets))
@@ -209,7 +214,7 @@ def fit_trees(
 
 
 def feature_importance(spark: SparkSession, trees: TreeModels | None, top: int = 5) -> DataFrame:
-    """Each feature's share of each model's error reduction, ranked, with the ``top`` marked."""
+    """Rank the features of models that were fitted ``with_importances``, and mark the ``top``."""
     shares = [
         (target, feature, share)
         for target, model in (trees.models.items() if trees else ())

@@ -14,7 +14,7 @@ from claimtide.operators.reports import forecast_long
 from claimtide.periods import CURRENT_YEAR_START, FORECAST_START, HORIZON
 from claimtide.plans.portfolio import BY_DOMICILE, BY_POLICY, Portfolio
 from claimtide.sources.exports import write_forecast_file
-from claimtide.sources.tables import publish_table
+from claimtide.sources.tables import publish_table, small_table
 from claimtide.workspace import materialize, output_folder
 
 PORTFOLIO_MODELS = "portfolio_models"
@@ -33,7 +33,7 @@ def train_boosted_models(
     The models are saved with their feature order under ``portfolio_models``.
     """
     rows = materialize(feature_table(Portfolio(spark, data_dir).total_series))
-    models = trees.fit_trees(rows, settings)
+    models = trees.fit_trees(rows, settings, with_importances=True)
     if models:
         models.save(spark, f"{output_folder(spark, output)}/{PORTFOLIO_MODELS}")
     compared = by_target(score_with(models, rows), ["month"])
@@ -98,13 +98,17 @@ def train_policy_models(
     before: date = CURRENT_YEAR_START,
     settings: Boosting = POOLED_BOOSTING,
 ) -> DataFrame:
-    """Fit and save ``policy_models`` on all policies' earlier months, and rank their features."""
+    """Fit and save ``policy_models`` on all policies' earlier months, and list their sizes."""
     filled = Portfolio(spark, data_dir).filled_policy_series
     rows = feature_table(filled.where(F.col("month") < before), BY_POLICY, causal=True)
     models = trees.fit_trees(rows, settings)
     if models:
         models.save(spark, f"{output}/{POLICY_MODELS}")
-    return trees.feature_importance(spark, models)
+    sizes = [
+        (target, model.ensemble.getNumTrees, model.ensemble.totalNumNodes)
+        for target, model in (models.models.items() if models else ())
+    ]
+    return small_table(spark, sizes, "target string, trees int, nodes int")
 
 
 def forecast_policies(
@@ -144,7 +148,7 @@ def _portfolio_models(
     series: DataFrame, output: str | None, settings: Boosting
 ) -> TreeModels | None:
     saved = TreeModels.load(series.sparkSession, f"{output}/{PORTFOLIO_MODELS}") if output else None
-    return saved or trees.fit_trees(feature_table(series), settings)
+    return saved or trees.fit_trees(feature_table(series), settings, with_importances=True)
 
 
 def _publish_policy_forecast(

@@ -93,7 +93,9 @@ def _forecast_portfolio(
     claims: DataFrame, folder: str, start: date, horizon: int, settings: Boosting
 ) -> DataFrame:
     series = materialize(monthly_series(claims).select("month", *TARGETS))
-    models = fit_trees(feature_table(series), settings) if series.count() >= MIN_POINTS else None
+    models = None
+    if series.count() >= MIN_POINTS:
+        models = fit_trees(feature_table(series), settings, with_importances=True)
     forecast = materialize(forecast_with(models, series, (), start, horizon))
 
     top_features = feature_importance(claims.sparkSession, models).where("is_top").drop("is_top")
