@@ -1,9 +1,11 @@
 """Corrections, withdrawals and late claims that follow the claim extract."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtide.operators.claims import prepare_claims
+from claimtide.operators.claims import admitted_between, prepare_claims
 from claimtide.operators.joins import Lookup
 from claimtide.operators.ranking import latest_per_key
 from claimtide.operators.series import monthly_series
@@ -33,8 +35,7 @@ def recompute_touched_months(
     moved = prepare_claims(changed_ids.attach(claims, "semi").unionByName(added))
     (months,) = moved.select("month").union(touched_before).agg(F.collect_set("month")).first()
 
-    # Readable dates sort as text, so this bound lets the scan skip the files of earlier months.
-    recent = claims.where(F.col("admit_date") >= str(min(months, default="9999")))
+    recent = admitted_between(claims, first=min(months, default=date.max))
     merged = prepare_claims(changed_ids.attach(recent, "anti").unionByName(added))
     touched = small_table(claims.sparkSession, [(month,) for month in months], "month date")
     recomputed = monthly_series(merged.join(F.broadcast(touched), "month", "semi"))

@@ -1,5 +1,7 @@
 """Typing raw claims, and deriving what every later step needs to know about each one."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from claimtide.functions.attributes import CASHLESS, INPATIENT, diagnosis_category, indicator_flag
@@ -24,3 +26,13 @@ def prepare_claims(claims: DataFrame) -> DataFrame:
         "icd_category": diagnosis_category(),
     }
     return claims.withColumns(parsed).withColumns(derived)
+
+
+def admitted_between(
+    raw_claims: DataFrame, first: date = date.min, before: date = date.max
+) -> DataFrame:
+    """The raw claims admitted from ``first`` until the day ``before``, and some undated ones.
+
+    Readable dates sort as text, so this filter reaches the scan and skips files of other months.
+    """
+    return raw_claims.where(f"admit_date >= '{first}' AND admit_date < '{before}'")

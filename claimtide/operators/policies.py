@@ -30,12 +30,17 @@ def current_policies(policies: DataFrame) -> DataFrame:
     return current.selectExpr("policy_id", "current.*").withColumn("age", age_at_inception())
 
 
-def enrich_claims(claims: DataFrame, current: DataFrame) -> DataFrame:
-    """Attach the current policy's attributes to every claim; ``has_policy`` says if it has one."""
+def policy_attributes(current: DataFrame) -> Lookup:
+    """What `enrich_claims` attaches, prepared once for any number of claim tables."""
     attributes = current.selectExpr(
         "policy_id", "true AS has_policy", "plan_code", "gender", "domicile", "age"
     )
-    enriched = Lookup.of(attributes, ["policy_id"]).attach(claims)
+    return Lookup.of(attributes, ["policy_id"])
+
+
+def enrich_claims(claims: DataFrame, attributes: Lookup) -> DataFrame:
+    """Attach the current policy's attributes to every claim; ``has_policy`` says if it has one."""
+    enriched = attributes.attach(claims)
     return enriched.fillna({"has_policy": False}).withColumn("coverage", coverage_region())
 
 

@@ -1,12 +1,14 @@
 """The views of a data folder that the jobs start from."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimtide.operators.claims import prepare_claims
+from claimtide.operators.claims import admitted_between, prepare_claims
 from claimtide.operators.policies import current_policies, prepare_policies
+from claimtide.operators.profiles import policy_years
 from claimtide.operators.series import fill_gaps, monthly_series, segment_series, spread_series
 from claimtide.schema import TARGETS
 from claimtide.sources.tables import read_table
@@ -21,6 +23,11 @@ class Portfolio:
 
     spark: SparkSession
     data_dir: str
+    period: tuple[date, date] | None = None
+
+    def between(self, first: date = date.min, before: date = date.max) -> "Portfolio":
+        """The same portfolio, without the claims admitted outside these days."""
+        return replace(self, period=(first, before))
 
     def table(self, name: str) -> DataFrame:
         """An input table as it is stored."""
@@ -28,8 +35,9 @@ class Portfolio:
 
     @cached_property
     def claims(self) -> DataFrame:
-        """All claim rows, typed and with their derived columns."""
-        return prepare_claims(self.table("claims"))
+        """The claim rows, typed and with their derived columns."""
+        raw = self.table("claims")
+        return prepare_claims(admitted_between(raw, *self.period) if self.period else raw)
 
     @cached_property
     def policies(self) -> DataFrame:
@@ -67,3 +75,8 @@ class Portfolio:
         """The monthly targets of each domicile."""
         series = segment_series(self.claims, self.current_policies, BY_DOMICILE)
         return series.selectExpr(*BY_DOMICILE, "month", *TARGETS)
+
+    def policy_years(self, first: int, last: int) -> DataFrame:
+        """The modelling rows of these years, which also need the claims of the year before."""
+        claims = self.between(date(first - 1, 1, 1), date(last + 1, 1, 1)).claims
+        return policy_years(self.current_policies, claims, first, last)

@@ -70,7 +70,8 @@ def enrich_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the current policy's attributes to every claim, losing and multiplying none."""
     portfolio = Portfolio(spark, data_dir)
     claims = portfolio.claims.select("claim_id", "policy_id", "month", "approved_amount")
-    return policies.enrich_claims(claims, portfolio.current_policies).selectExpr(
+    attributes = policies.policy_attributes(portfolio.current_policies)
+    return policies.enrich_claims(claims, attributes).selectExpr(
         *claims.columns, "has_policy", "plan_code", "gender", "domicile", "coverage", "age"
     )
 
@@ -129,9 +130,7 @@ def policy_year_table(
     last_year: int = LAST_COMPLETE_YEAR,
 ) -> DataFrame:
     """Build a modelling row per policy and year: attributes, last year's claims and the outcome."""
-    portfolio = Portfolio(spark, data_dir)
-    current, claims = portfolio.current_policies, portfolio.claims
-    return profiles.policy_years(current, claims, first_year, last_year)
+    return Portfolio(spark, data_dir).policy_years(first_year, last_year)
 
 
 def _report_dates(findings: DataFrame, folder: str, strict: bool) -> None:

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide.models import risk
-from claimtide.operators.policies import enrich_claims
-from claimtide.operators.profiles import policy_years
+from claimtide.operators.policies import enrich_claims, policy_attributes
 from claimtide.periods import CURRENT_YEAR_START, FIRST_MODEL_YEAR, LAST_COMPLETE_YEAR
 from claimtide.plans.portfolio import Portfolio
 from claimtide.workspace import materialize
@@ -18,9 +17,12 @@ def claim_amount_model(
 ) -> DataFrame:
     """Predict recent claims' approved amounts by a log-scale ridge regression on earlier claims."""
     portfolio = Portfolio(spark, data_dir)
-    paid = enrich_claims(portfolio.claims.where("approved_amount > 0"), portfolio.current_policies)
-    is_training = F.col("admit_date").cast("date") < holdout_start
-    scored = risk.predict_claim_amounts(paid.where(is_training), paid.where(~is_training))
+    attributes = policy_attributes(portfolio.current_policies)
+    training, scoring = (
+        enrich_claims(period.claims.where("month IS NOT NULL AND approved_amount > 0"), attributes)
+        for period in (portfolio.between(before=holdout_start), portfolio.between(holdout_start))
+    )
+    scored = risk.predict_claim_amounts(training, scoring)
     return scored.select(
         "claim_id", "policy_id", "approved_amount", "predicted_log", "predicted_amount"
     )
@@ -59,6 +61,5 @@ def high_risk_scores(
 
 def _split_years(portfolio: Portfolio, first_year: int, year: int) -> tuple[DataFrame, DataFrame]:
     """The policy-years to learn from, and those to score."""
-    current, claims = portfolio.current_policies, portfolio.claims
-    years = materialize(policy_years(current, claims, first_year, year))
+    years = materialize(portfolio.policy_years(first_year, year))
     return years.where(F.col("year") < year), years.where(F.col("year") == year)

@@ -7,8 +7,11 @@ from tests.support import data_folder, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving and a large offset shows any dependence on the session's zone.
-    settings = {"spark.sql.session.timeZone": "Pacific/Apia", "spark.driver.memory": "6g"}
+    settings = {
+        # A zone that once skipped a whole day shows any dependence on the session's zone.
+        "spark.sql.session.timeZone": "Pacific/Apia",
+        "spark.driver.memory": "6g",
+    }
     session = build_session(local_cores=4, settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

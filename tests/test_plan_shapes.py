@@ -49,3 +49,4 @@ def test_top_policies_are_cut_before_the_shuffle(plan_of):
 
 def test_filters_reach_the_scan(plan_of):
     assert "EqualTo(forecaster,actuary)" in plan_of(outlook.actuals_with_forecast)
+    assert "GreaterThanOrEqual(admit_date,2025-03-01)" in plan_of(outlook.forecast_mape)

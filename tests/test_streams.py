@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimtide.functions.measures import clamp_non_negative
 from claimtide.models.trees import Boosting
 from claimtide.operators.joins import BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT
-from claimtide.operators.policies import enrich_claims
+from claimtide.operators.policies import enrich_claims, policy_attributes
 from claimtide.operators.profiles import policy_claim_stats
 from claimtide.operators.series import monthly_series
 from claimtide.plans.portfolio import Portfolio
@@ -84,7 +84,7 @@ def test_policy_stats(replay, portfolio):
 
 
 def test_coverage_series(replay, portfolio, odd_data, either_join):
-    claims = enrich_claims(portfolio.claims, portfolio.current_policies)
+    claims = enrich_claims(portfolio.claims, policy_attributes(portfolio.current_policies))
     expected = monthly_series(claims.fillna({"coverage": "unknown"}), ["coverage"])
     assert_same_rows(
         replay(running_series.stream_coverage_series, "claims", odd_data),

@@ -60,7 +60,7 @@ def test_predictor_agrees_with_mllib(domicile_rows, settings):
 
 def test_a_planted_signal_ranks_first(spark, domicile_rows):
     planted = domicile_rows.selectExpr("*", "if(trend > 30, 100, 0) AS planted")
-    models = fit_trees(planted, QUICK, targets=["planted"])
+    models = fit_trees(planted, QUICK, targets=["planted"], with_importances=True)
     assert feature_importance(spark, models).where("rank = 1").first().feature == "trend"
 
 
