@@ -156,7 +156,8 @@ class TreeModels:
                 (target, kind, self.features, model.offset, model.baseline, model.importances)
             )
         in_parallel(spark, *writes)
-        small_table(spark, entries, MANIFEST).coalesce(1).write.json(f"{version}/manifest")
+        manifest = small_table(spark, entries, MANIFEST).coalesce(1)
+        manifest.write.options(**files.MARK_COMPLETE).json(f"{version}/manifest")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TreeModels | None":

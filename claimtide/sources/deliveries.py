@@ -17,6 +17,7 @@ from claimtide.functions.dates import parse_compact_date, parse_formatted, parse
 from claimtide.operators.joins import Lookup
 from claimtide.schema import CLAIM_DATES, MONEY, POLICY_DATES
 from claimtide.sources.tables import publish_table
+from claimtide.workspace import materialize
 
 # The header of each column in delivered files.
 POLICY_HEADERS = {
@@ -114,6 +115,7 @@ def load_files(
     text = spark.read.option("recursiveFileLookup", True).text(path)
     lines = classify_lines(with_origin(text), layout)
     if strict:
+        lines = materialize(lines)
         Delivery(layout, lines).require_clean()
     return Delivery(layout, publish_table(lines, output, layout.name, partition_by=["status"]))
 
@@ -162,6 +164,7 @@ def _file_headers(lines: DataFrame, layout: Layout) -> DataFrame:
     """Each file's first line, its ``width``, and the needed columns' ``positions`` (-1 if absent).
 
     One task reads a file's first split from its start, so the lowest row id there is line one.
+    The text source has already removed any byte-order mark.
     """
     first_lines = (
         lines.where("in_first_split")

@@ -5,6 +5,9 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+# The write option that `is_complete` relies on, which some clusters turn off by default.
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists."""

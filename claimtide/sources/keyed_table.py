@@ -84,7 +84,8 @@ class KeyedTable:
             # A replayed micro-batch must still be consumed, or its state would not be saved.
             rows.write.format("noop").mode("append").save()
         else:
-            rows.write.mode("overwrite").parquet(self._folder(kind, commit))
+            writer = rows.write.mode("overwrite").options(**files.MARK_COMPLETE)
+            writer.parquet(self._folder(kind, commit))
 
     def _live_commits(self, as_of: int | None = None) -> tuple[int | None, list[int]]:
         """The newest finished snapshot, and the finished changes after it."""

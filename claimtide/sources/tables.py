@@ -24,7 +24,8 @@ def publish_table(
     Returns the table as read back, so that later steps do not compute it again.
     """
     path = reserve_output(rows.sparkSession, folder, name)
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 

@@ -30,7 +30,8 @@ def test_upserts_replace_add_delete_and_revive(spark, tmp_path, compact_every):
     assert not any(f"{folder}/" in in_use for folder in table.superseded())
 
 
-def test_only_finished_commits_count_and_they_count_once(spark, tmp_path):
+def test_only_finished_commits_count_and_they_count_once(spark, configure, tmp_path):
+    configure("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.upsert(spark.createDataFrame([("a", 1, False)], CHANGES), commit=0)
     table.upsert(spark.createDataFrame([("a", 2, False)], CHANGES), commit=0)
@@ -57,6 +58,13 @@ def test_a_rerun_ends_with_the_same_table(spark, odd_data, tmp_path, job):
     assert_same_rows(job(spark, odd_data, output=str(tmp_path)), first)
 
 
+def test_a_rerun_leaves_no_earlier_partition_behind(spark, configure, odd_data, tmp_path):
+    configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    series.holdout_split(spark, odd_data, output=str(tmp_path))
+    all_held_out = series.holdout_split(spark, odd_data, output=str(tmp_path), points=1000)
+    assert all_held_out.where("split = 'train'").isEmpty()
+
+
 def test_a_refresh_writes_only_the_touched_months(spark, tmp_path):
     claims = [claim(f"C{number}", admit_date=f"2025-0{number}-10") for number in (1, 2, 3)]
     moved = {**claim("C2", admit_date="2025-03-20"), "update_id": 1, "change_type": "upsert"}
