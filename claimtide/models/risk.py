@@ -76,39 +76,43 @@ def predict_claim_amounts(training: DataFrame, scoring: DataFrame) -> DataFrame:
     examples = materialize(claim_inputs(groups).select("features", "label", "weight"))
     if examples.isEmpty():
         return _unscored(scoring, "predicted_log", "predicted_amount")
-    ridge = LinearRegression(
-        regParam=PENALTY, standardization=False, weightCol="weight", predictionCol="predicted_log"
-    )
-    scored = ridge.fit(examples).transform(claim_inputs(claim_traits(scoring)))
+    model = _log_ridge().setWeightCol("weight").fit(examples)
+    scored = model.transform(claim_inputs(claim_traits(scoring)))
     return scored.withColumn("predicted_amount", F.expr("greatest(expm1(predicted_log), 0D)"))
 
 
 def predict_yearly_cost(training: DataFrame, scoring: DataFrame) -> DataFrame:
     """Add ``predicted_frequency``, ``predicted_severity`` and their product ``predicted_total``.
 
-    The count is a Poisson model and the amount per claim a gamma model, both with a log link.
+    The count is a Poisson regression. The amount per claim is a ridge regression on the log scale,
+    scaled to match the training total; unlike a gamma model's, its fit cannot diverge on outliers.
     """
     examples = materialize(
         policy_year_inputs(training).select("features", "claim_count", "total_amount")
     )
-    counts = examples.selectExpr("features", "claim_count AS label")
-    amounts = examples.where("claim_count > 0 AND total_amount > 0").selectExpr(
-        "features", "total_amount / claim_count AS label"
+    counts = examples.withColumn("label", F.col("claim_count"))
+    amounts = examples.where("claim_count > 0 AND total_amount > 0").withColumn(
+        "label", F.expr("ln(total_amount / claim_count)")
     )
     if amounts.isEmpty():
         return _unscored(scoring, "predicted_frequency", "predicted_severity", "predicted_total")
 
-    def glm(family: str, prediction: str) -> GeneralizedLinearRegression:
-        return GeneralizedLinearRegression(
-            family=family, link="log", regParam=PENALTY, tol=1e-3, predictionCol=prediction
-        )
-
+    poisson = GeneralizedLinearRegression(
+        family="poisson", regParam=PENALTY, tol=1e-3, predictionCol="predicted_frequency"
+    )
     frequency, severity = in_parallel(
-        training.sparkSession,
-        lambda: glm("poisson", "predicted_frequency").fit(counts),
-        lambda: glm("gamma", "predicted_severity").fit(amounts),
+        training.sparkSession, lambda: poisson.fit(counts), lambda: _log_ridge().fit(amounts)
+    )
+    scale, most_claims = (
+        severity.transform(amounts)
+        .selectExpr("sum(total_amount) / sum(claim_count * exp(predicted_log))", "max(claim_count)")
+        .first()
+    )
+    # A log link extrapolates without limit, so counts stop at twice the highest ever seen.
+    count = F.expr(f"least(predicted_frequency, 2 * greatest({most_claims}, prior_claim_count))")
+    scored = severity.transform(frequency.transform(policy_year_inputs(scoring))).withColumns(
+        {"predicted_frequency": count, "predicted_severity": F.exp("predicted_log") * scale}
     )
-    scored = severity.transform(frequency.transform(policy_year_inputs(scoring)))
     return scored.withColumn("predicted_total", F.expr("predicted_frequency * predicted_severity"))
 
 
@@ -130,6 +134,11 @@ def predict_high_cost(training: DataFrame, scoring: DataFrame, quantile: float =
     return scored.withColumn("risk_score", vector_to_array("probability")[1])
 
 
+def _log_ridge() -> LinearRegression:
+    """Unstandardised, so that the penalty shrinks rare categories the most."""
+    return LinearRegression(regParam=PENALTY, standardization=False, predictionCol="predicted_log")
+
+
 def _scaled_age(age: str) -> str:
     """An age from 0 to 1; placeholder birth dates would otherwise dominate the fit."""
     return f"least(greatest({age}, 0), 100) / 100"

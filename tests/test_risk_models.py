@@ -80,3 +80,14 @@ def test_identical_training_rows_predict_their_own_outcome(spark, tmp_path, job,
     policies = [{"policy_id": "P", "effective_date": "20200101"}]
     (row,) = job(spark, write_tables(tmp_path, claims=claims, policies=policies)).collect()
     assert [row[name] for name in JOBS[job][1]] == pytest.approx(expected, rel=1e-3)
+
+
+@pytest.mark.parametrize(("seed", "copies"), [(6, 0), (13, 20_000)])
+def test_yearly_cost_survives_extreme_amounts_and_a_flood_of_copies(spark, tmp_path, seed, copies):
+    tables = odd_tables(seed)
+    tables["claims"] += [claim("B", "P0", "2022-03-03", 5)] * copies
+    rows = risk.frequency_severity_model(spark, write_tables(tmp_path, **tables)).collect()
+    assert rows
+    for row in rows:
+        assert 0 <= row.predicted_frequency <= 2 * len(tables["claims"])
+        assert 0 < row.predicted_severity < np.inf
