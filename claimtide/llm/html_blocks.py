@@ -44,10 +44,17 @@ class Element:
 
     tag: str
     parent: "Element | None"
-    depth: int = 0
     names: tuple[str, ...] = ()
     traits: frozenset[str] = frozenset()
+    is_hidden: bool = False
     is_labelled_main: bool = False
+    has_blocks: bool = False
+
+    def text_holder(self) -> "Element":
+        """Loose text between blocks is their sibling, as in a browser's anonymous boxes."""
+        if not self.has_blocks:
+            return self
+        return Element("text", self, (), self.traits, self.is_hidden, self.is_labelled_main)
 
 
 @dataclass(slots=True)
@@ -60,7 +67,7 @@ class Block:
 
 
 def leaf_blocks(html: str) -> list[Block]:
-    """The non-empty blocks of a page in order. Unclosed and stray tags are tolerated."""
+    """The visible, non-empty blocks of a page in order. Unclosed and stray tags are tolerated."""
     reader = _BlockReader()
     # To HTML a marked section is a comment, whereas some Python versions raise an error on it.
     reader.feed(html.replace("<![", "<! ["))
@@ -86,9 +93,11 @@ class _BlockReader(HTMLParser):
         elif self.unseen:
             return
         elif tag in BLOCK_TAGS:
-            self.end_block()
             while self.current.tag == "p" or self.current.tag in ENDED_BY.get(tag, ()):
+                self.end_block()
                 self._leave()
+            self.current.has_blocks = True
+            self.end_block()
             self._enter(tag, dict(attrs))
         elif tag == "a":
             self.link_holder = self.current if "href" in dict(attrs) else None
@@ -109,29 +118,30 @@ class _BlockReader(HTMLParser):
             self.link_holder = None
 
     def handle_data(self, data: str) -> None:
-        if not self.unseen:
+        if not (self.unseen or self.current.is_hidden):
             self.pieces.append(data)
             self.link_chars += len(data.strip()) if self.link_holder else 0
 
     def end_block(self) -> None:
         if self.pieces:
             if text := " ".join("".join(self.pieces).split()):
-                self.blocks.append(Block(text, self.current, self.link_chars))
+                self.blocks.append(Block(text, self.current.text_holder(), self.link_chars))
             self.pieces, self.link_chars = [], 0
 
     def _enter(self, tag: str, attributes: dict[str, str | None]) -> None:
-        parent, names, is_main = self.current, (), self.current.is_labelled_main
+        parent, names = self.current, ()
+        is_hidden, is_main = parent.is_hidden, parent.is_labelled_main
         if attributes:
             naming = " ".join(attributes.get(name) or "" for name in _NAMING_ATTRIBUTES)
             if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or ""):
-                naming += " hidden"
+                is_hidden = True
             # Without a final s, singular and plural are one name.
             names = tuple(part.lower().removesuffix("s") for part in _NAME_PARTS.findall(naming))
             if LABEL_ATTRIBUTE in attributes:
                 is_main = attributes[LABEL_ATTRIBUTE] != "no"
         own = {f"<{tag}>", *names}
         traits = parent.traits if own <= parent.traits else parent.traits | own
-        self.current = Element(tag, parent, parent.depth + 1, names, traits, is_main)
+        self.current = Element(tag, parent, names, traits, is_hidden, is_main)
         self.open_tags[tag] += 1
 
     def _leave(self) -> str:

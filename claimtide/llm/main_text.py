@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from claimtide.llm.corpus import or_empty
 from claimtide.llm.crf import ChainCrf, Item, fit_chain_crf
 from claimtide.llm.html_blocks import Block, Element, leaf_blocks
+from claimtide.llm.page_layouts import PARTS
 
 # How a block stands to the one before it. Each kind has its own transition scores.
 LINK_KINDS = ALIKE_SIBLINGS, UNLIKE_SIBLINGS, STRANGERS = range(3)
@@ -26,6 +27,13 @@ _CUES = re.compile(
 )
 _CUE_BLOCK_CHARS = 500
 
+# Class names that mean the same share a feature, so that the rarer ones need few examples.
+_PART_OF = {
+    name.removesuffix("s"): f"part={part}"
+    for part, (_, names) in PARTS.items()
+    for name in names.split()
+}
+
 _TRAINING_CHAIN = "features array<string>, links array<long>, labels array<boolean>"
 
 
@@ -114,6 +122,7 @@ def _describe(blocks: Sequence[Block]) -> list[Item]:
             f"beside_article={has_article and '<article>' not in element.traits}",
             f"blocks={min(len(blocks), 4)}",
         ]
+        features += {_PART_OF[name] for name in element.traits & _PART_OF.keys()}
         if len(text) <= _CUE_BLOCK_CHARS and _CUES.search(text.lower()):
             features.append("cue=True")
         items.append(Item(features, _link(last, element)))

@@ -41,7 +41,7 @@ STOCK_PHRASES = {
     "form": ("Subscribe to our newsletter.", "Sign up", "Search", "Leave a comment"),
     "comments": ("Comments", "Reader comments", "Replies"),
     "sidebar": ("Related articles", "Read more", "Popular posts"),
-    "footer": ("©", "Copyright", "All rights reserved.", "Privacy policy"),
+    "footer": ("©", "© All rights reserved.", "Copyright", "Privacy policy"),
 }
 
 
@@ -73,20 +73,24 @@ class _Layout:
 
     def __init__(self, words: Sequence[str], rng: random.Random) -> None:
         self.words, self.rng = words, rng
-        self.is_semantic = self.chance(0.55)
+        self.is_semantic = self.chance(0.5)
+        self.clutter = rng.choice((0.1, 0.3, 0.5))
         self.naming_rate = rng.choice((0.1, 0.6, 1.0) if self.is_semantic else (0.3, 0.9, 1.0, 1.0))
         self.paragraph_tag = "p" if self.chance(0.88) else "div"
 
     def page(self) -> str:
         centre = self.some(self.advert, self.menu) + self.article()
         centre += self.some(self.share, self.comments, self.advert, self.sidebar, self.form)
-        columns = [self.box("main", centre) if self.chance(0.5) else centre]
-        if self.chance(0.5):
-            columns.insert(self.rng.randrange(2), self.sidebar())
-        if not self.is_semantic and self.chance(0.25):
-            columns = ["<table><tr>", *(f"<td>{cell}</td>" for cell in columns), "</tr></table>"]
+        is_table = not self.is_semantic and self.chance(0.25)
+        columns = [self.box("main", centre) if is_table or self.chance(0.5) else centre]
+        for side in (self.sidebar, self.rng.choice((self.sidebar, self.menu))):
+            if self.chance(0.7 if is_table else 0.3):
+                columns.insert(self.rng.randint(0, len(columns)), side())
+        if is_table:
+            cells = (f"<td{cell.removeprefix('<div').removesuffix('</div>')}" for cell in columns)
+            columns = ["<table><tr>", *cells, "</table>"]
         top = self.some(self.header, self.menu, rate=0.65) + self.some(self.notice, self.advert)
-        bottom = self.some(self.footer, rate=0.85) + self.some(self.notice, rate=0.15)
+        bottom = self.some(self.footer, rate=0.85) + self.some(self.notice, rate=self.clutter / 2)
         whole = top + "".join(columns) + bottom if self.chance(0.95) else self.article()
         return f"<html><body>{self.box('page', whole) if self.chance(0.4) else whole}</body></html>"
 
@@ -100,7 +104,10 @@ class _Layout:
         body = self.box("body", "".join(passages)) if self.chance(0.3) else "".join(passages)
         ending = self.some(self.share, self.footer, self.comments, self.menu, rate=0.1)
         content = (title if self.chance(0.85) else "") + body + ending
-        return self.box("article", content) if self.chance(0.92) else content
+        if self.chance(0.07):
+            lines = self.several(lambda: f"{self.prose(5, 200)}<br><br>")
+            return self.box("article", title + lines).replace(">", f" {LABEL_ATTRIBUTE}>", 1)
+        return self.box("article", content) if self.chance(0.88) else content
 
     def passage(self) -> str:
         kind = self.rng.random()
@@ -116,7 +123,8 @@ class _Layout:
             quote = self.paragraph(3, 60) if self.chance(0.4) else self.prose(3, 60)
             return self.main(self.rng.choice(("blockquote", "pre")), quote)
         text = self.prose(1, 200) + (f" {self.link()} {self.prose(3, 40)}" if kind > 0.85 else "")
-        return self.main(self.paragraph_tag, text)
+        mention = self.stock(self.rng.choice(list(STOCK_PHRASES))) if self.chance(0.03) else ""
+        return self.main(self.paragraph_tag, mention + text)
 
     def header(self) -> str:
         tag = self.rng.choice(("h1", "div", "p"))
@@ -203,8 +211,8 @@ class _Layout:
     def several(self, part: Callable[[], str], most: int = 4) -> str:
         return "".join(part() for _ in range(self.rng.randint(1, most)))
 
-    def some(self, *parts: Callable[[], str], rate: float = 0.3) -> str:
-        return "".join(part() for part in parts if self.chance(rate))
+    def some(self, *parts: Callable[[], str], rate: float | None = None) -> str:
+        return "".join(part() for part in parts if self.chance(rate or self.clutter))
 
     def chance(self, rate: float) -> bool:
         return self.rng.random() < rate
