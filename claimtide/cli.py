@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from claimtide.errors import DataQualityError
+from claimtide.operators.claims import DATE_FORMAT_SETTING
 from claimtide.plans import (
     audits,
     backtests,
@@ -73,8 +74,9 @@ def build_parser() -> argparse.ArgumentParser:
                 for field in dataclasses.fields(parameter.default):
                     default = getattr(parameter.default, field.name)
                     _add_option(command, field.name, field.type, default)
-            else:
+            elif parameter.name != "date_format":
                 _add_option(command, parameter.name, parameter.annotation, parameter.default)
+        command.add_argument("--date-format", help="of claim dates, like d/M/yyyy (default: ISO)")
         command.add_argument("--save", metavar="FOLDER", help="write FOLDER/JOB_result")
         command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
         command.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
@@ -90,8 +92,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("claimtide").setLevel(logging.INFO)
 
     arguments = {parameter.name: _argument(parameter, options) for parameter in _parameters(job)}
+    settings = {DATE_FORMAT_SETTING: options.date_format} if options.date_format else {}
     try:
-        result = job(build_session(options.local), **arguments)
+        result = job(build_session(options.local, settings), **arguments)
         if isinstance(result, RunningStream):
             result = result.result()
     except (DataQualityError, FileExistsError, FileNotFoundError) as error:

@@ -17,17 +17,20 @@ def parse_compact_date(column: str) -> Column:
     return F.expr(f"if({column} RLIKE r'{COMPACT_DATE}', try_cast({dashed} AS date), NULL)")
 
 
-def parse_timestamp(column: str) -> Column:
-    """Read ``yyyy-MM-dd`` (midnight) or ``yyyy-MM-dd HH:mm:ss``; anything else gives null.
+def parse_timestamp(column: str, date_format: str | None = None) -> Column:
+    """Read ``yyyy-MM-dd`` (midnight) or ``yyyy-MM-dd HH:mm:ss``, or else the given ``date_format``.
 
-    The pattern comes first because a cast alone also accepts padding, partial dates and zones.
+    Anything else gives null. The pattern comes first because a cast alone also accepts padding,
+    partial dates and zones.
     """
+    if date_format:
+        return _parse_formatted(column, date_format)
     return F.expr(
         f"if({column} RLIKE r'{ISO_TIMESTAMP}', try_cast({column} AS timestamp_ntz), NULL)"
     )
 
 
-def parse_formatted(column: str, date_format: str) -> Column:
+def _parse_formatted(column: str, date_format: str) -> Column:
     """Read a time of 1900-2099 by a Spark datetime pattern, such as ``d/M/yyyy[ HH:mm]``.
 
     The text is read as UTC, where no clock time is skipped, and then loses its zone.

@@ -1,22 +1,35 @@
 """Typing raw claims, and deriving what every later step needs to know about each one."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from claimtide.functions.attributes import CASHLESS, INPATIENT, diagnosis_category, indicator_flag
 from claimtide.functions.dates import calendar_parts, elapsed_days, month_bucket, parse_timestamp
 from claimtide.schema import CLAIM_DATES
 
+# A Spark datetime pattern for the claim dates of all jobs and streams. Without it they are ISO.
+DATE_FORMAT_SETTING = "spark.claimtide.claimDateFormat"
 
-def prepare_claims(claims: DataFrame) -> DataFrame:
+
+def claim_date_parser(
+    spark: SparkSession, date_format: str | None = None
+) -> Callable[[str], Column]:
+    """The reader of claim dates: by ``date_format``, or else by the session's setting."""
+    date_format = date_format or spark.conf.get(DATE_FORMAT_SETTING, None)
+    return partial(parse_timestamp, date_format=date_format)
+
+
+def prepare_claims(claims: DataFrame, date_format: str | None = None) -> DataFrame:
     """Add admission month, length of stay, care flags and diagnosis category to every claim.
 
     Dates may be text or timestamps; unreadable text becomes null. Works on batches and streams,
     and Spark computes only the columns that a job goes on to use.
     """
-    types = dict(claims.dtypes)
-    parsed = {name: parse_timestamp(name) for name in CLAIM_DATES if types[name] == "string"}
+    types, parse = dict(claims.dtypes), claim_date_parser(claims.sparkSession, date_format)
+    parsed = {name: parse(name) for name in CLAIM_DATES if types[name] == "string"}
     derived = {
         "month": month_bucket("admit_date"),
         **calendar_parts("admit_date"),
@@ -33,6 +46,9 @@ def admitted_between(
 ) -> DataFrame:
     """The raw claims admitted from ``first`` until the day ``before``, and some undated ones.
 
-    Readable dates sort as text, so this filter reaches the scan and skips files of other months.
+    ISO dates sort as text, so with them this filter reaches the scan and skips other months' files.
     """
+    if date_format := raw_claims.sparkSession.conf.get(DATE_FORMAT_SETTING, None):
+        day = parse_timestamp("admit_date", date_format).cast("date")
+        return raw_claims.where((day >= str(first)) & (day < str(before)))
     return raw_claims.where(f"admit_date >= '{first}' AND admit_date < '{before}'")

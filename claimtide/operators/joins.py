@@ -22,6 +22,10 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 # Keys with at least this share of the rows are salted. Lesser skew is left to adaptive execution.
 HOT_KEY_SHARE = 0.001
 
+# A Bloom filter has at most this many 64-bit words. Of other keys it lets 1 in 1,000 pass when it
+# holds a million keys, and 6 in 100 at ten million.
+FILTER_WORDS = 1 << 20
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -46,7 +50,22 @@ class Lookup:
         """Join ``facts`` to the lookup; ``how`` is left, inner, semi or anti."""
         if self.is_small:
             return join_groups(facts, F.broadcast(self.rows), self.keys, how)
-        return salted_join(facts, self.rows, self.keys, how)
+        if how == "left":
+            return salted_join(facts, self.rows, self.keys, how)
+        likely, unmatched = split_by_keys(facts, self.rows, self.keys)
+        joined = salted_join(likely, self.rows, self.keys, how)
+        return joined.unionByName(unmatched) if how == "anti" else joined
+
+    def attach_to_batch(self, batch: DataFrame, how: str = "left") -> DataFrame:
+        """`attach` for an aggregated micro-batch, which has no hot key and is computed only once.
+
+        A large lookup is filtered by the batch's keys, so the shuffle follows the batch's size.
+        """
+        if self.is_small:
+            return self.attach(batch, how)
+        batch = materialize(batch)
+        likely, _ = split_by_keys(self.rows, batch, self.keys)
+        return join_groups(batch, likely, self.keys, how)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -74,6 +93,22 @@ def join_groups(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def split_by_keys(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose key may be among the ``partners``, and those whose key surely is not.
+
+    A broadcast Bloom filter of bounded size decides, so ``rows`` are not shuffled.
+    """
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod({hashed}, {FILTER_WORDS})")
+    mask = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (40, 46, 52))
+    words = partners.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({mask}) AS _bits"))
+    probed = rows.withColumn("_word", word).join(F.broadcast(materialize(words)), "_word", "left")
+    may_match = F.expr(f"(_bits & ({mask})) <=> ({mask})")
+    return tuple(probed.where(side).drop("_word", "_bits") for side in (may_match, ~may_match))
+
+
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A shuffle join that spreads each hot key of ``facts`` over several tasks.
 

@@ -2,21 +2,21 @@
 
 Spark's CSV reader applies one header to all files and cannot tell a short record from empty
 fields. So the files are read as lines, which splits large files over many tasks, and every line
-is joined to the header of its file. One write then sorts all lines into accepted and rejected.
+is joined to the header of its file. One pass then sorts all lines into accepted and rejected.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide.errors import DataQualityError
-from claimtide.functions.dates import parse_compact_date, parse_formatted, parse_timestamp
+from claimtide.functions.dates import parse_compact_date, parse_timestamp
 from claimtide.operators.joins import Lookup
 from claimtide.schema import CLAIM_DATES, MONEY, POLICY_DATES
-from claimtide.sources.tables import publish_table
+from claimtide.sources.tables import publish_table, small_table
 from claimtide.workspace import materialize
 
 # The header of each column in delivered files.
@@ -72,8 +72,7 @@ def policy_layout() -> Layout:
 
 def claim_layout(date_format: str | None = None) -> Layout:
     """Claim files, with ISO dates or those of ``date_format``. Only payment dates are lenient."""
-    parse = partial(parse_formatted, date_format=date_format) if date_format else parse_timestamp
-    dates = dict.fromkeys(CLAIM_DATES, parse)
+    dates = dict.fromkeys(CLAIM_DATES, partial(parse_timestamp, date_format=date_format))
     amounts = dict.fromkeys(("approved_amount", "hospital_cost"), parse_amount)
     return Layout("claims", CLAIM_HEADERS, dates | amounts, lenient=["paid_date"])
 
@@ -112,30 +111,41 @@ def load_files(
 
     A ``strict`` load stops at a rejected record, before it replaces the earlier table.
     """
-    text = spark.read.option("recursiveFileLookup", True).text(path)
-    lines = classify_lines(with_origin(text), layout)
+    lines = classify_lines(spark, [path], layout)
     if strict:
         lines = materialize(lines)
         Delivery(layout, lines).require_clean()
     return Delivery(layout, publish_table(lines, output, layout.name, partition_by=["status"]))
 
 
-def with_origin(text: DataFrame) -> DataFrame:
-    """Note for each line of a text source, batch or stream, where in which file it was read."""
-    return text.selectExpr(
-        "value AS line",
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start = 0 AS in_first_split",
-    )
-
+def first_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The first ``line`` of each ``file``, without any byte-order mark.
 
-def classify_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Type each non-empty line by its own file's header, and give it a ``status``.
+    Each file gets a task of its own, which a limit stops after one line, so the records stay
+    unread. An observation reports what the tasks saw: a row per file, like Spark's own listing.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if name.startswith("fs."):
+            session.conf.set(name, value)
+    for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
+        session.conf.set(name, "64g")
+    # The low 33 bits of a row's id count the rows of its task.
+    is_first = F.expr("offset = 0 AND shiftleft(monotonically_increasing_id(), 31) = 0")
+    seen = Observation()
+    firsts = F.collect_list(F.when(F.col("is_first"), F.struct("file", "line"))).alias("firsts")
+    _lines(session, paths).withColumn("is_first", is_first).observe(seen, firsts).limit(1).count()
+    return small_table(spark, list(set(seen.get["firsts"])), "file string, line string")
+
+
+def classify_lines(spark: SparkSession, paths: Sequence[str], layout: Layout) -> DataFrame:
+    """Type each non-empty line under ``paths`` by its own file's header, and give it a ``status``.
 
     Lines that are not accepted keep their text and get a ``reason``.
     """
-    headers = Lookup.of(_file_headers(lines, layout), ["file"])
-    records = headers.attach(lines.where("line != ''")).withColumn("fields", _split("line"))
+    headers = Lookup.of(_file_headers(first_lines(spark, paths), layout), ["file"])
+    lines = _lines(spark, paths).where("line != ''")
+    records = headers.attach(lines).withColumn("fields", _split("line"))
     fields = {name: f"get(fields, positions[{index}])" for index, name in enumerate(layout.headers)}
     texts = records.withColumns({name: _unless_missing(field) for name, field in fields.items()})
     typed = texts.withColumns(
@@ -160,22 +170,19 @@ def classify_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def _file_headers(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Each file's first line, its ``width``, and the needed columns' ``positions`` (-1 if absent).
-
-    One task reads a file's first split from its start, so the lowest row id there is line one.
-    The text source has already removed any byte-order mark.
-    """
-    first_lines = (
-        lines.where("in_first_split")
-        .withColumn("row_id", F.monotonically_increasing_id())
-        .groupBy("file")
-        .agg(F.min_by("line", "row_id").alias("header"))
+def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each ``line``, its ``file``, and the ``offset`` in it at which the reading task began."""
+    return spark.read.text(list(paths), recursiveFileLookup=True).selectExpr(
+        "value AS line", "_metadata.file_path AS file", "_metadata.file_block_start AS offset"
     )
+
+
+def _file_headers(firsts: DataFrame, layout: Layout) -> DataFrame:
+    """Each file's ``header``, its ``width``, and the needed columns' ``positions`` or -1."""
     names = F.lit(list(layout.headers.values()))
-    return first_lines.withColumn("names", _split("header")).select(
+    return firsts.withColumn("names", _split("line")).select(
         "file",
-        "header",
+        F.col("line").alias("header"),
         F.size("names").alias("width"),
         F.transform(names, lambda name: F.array_position("names", name).cast("int") - 1).alias(
             "positions"

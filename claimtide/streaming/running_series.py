@@ -3,6 +3,8 @@
 None uses a watermark: claims arrive up to years after their admission, and must still count.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from claimtide.operators.series import (
     policy_month_totals,
 )
 from claimtide.schema import TARGETS
-from claimtide.sources.deliveries import Delivery, claim_layout, classify_lines, with_origin
+from claimtide.sources.deliveries import Delivery, claim_layout, classify_lines
 from claimtide.sources.keyed_table import KeyedTable
 from claimtide.sources.tables import publish_table, read_table
 from claimtide.streaming.runner import CATCH_UP, LARGE_STATE, Pace, RunningStream, start
@@ -28,6 +30,11 @@ RUNNING_TOTALS = (
     "month date, frequency bigint, total_amount decimal(38,4), total_hospital_cost decimal(38,4), "
     "severity double"
 )
+FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
+MONTHLY_SERIES = (
+    "month date, frequency bigint, total_amount double, total_hospital_cost double, "
+    "unique_policies bigint, severity double, last_received_at timestamp_ntz"
+)
 
 
 def stream_monthly_series(
@@ -39,7 +46,7 @@ def stream_monthly_series(
     policies are counted exactly. Unlike ``dropDuplicates``, an aggregation collapses a busy
     policy's rows before the shuffle.
     """
-    table = KeyedTable(spark, f"{output}/monthly_series", ["month"])
+    table = KeyedTable(spark, f"{output}/monthly_series", ["month"], MONTHLY_SERIES)
     claims = pace.claims(spark, claim_folder)
     running = (
         claims.where("month IS NOT NULL")
@@ -80,7 +87,7 @@ def stream_coverage_series(
     )
 
     def commit(claims: DataFrame, batch_id: int) -> None:
-        totals = regions.attach(policy_month_totals(claims))
+        totals = regions.attach_to_batch(policy_month_totals(claims))
         _add_to_series(table, totals.fillna({"coverage": UNKNOWN}), batch_id)
 
     claims = pace.claims(spark, claim_folder)
@@ -107,14 +114,16 @@ def stream_claim_files(
     table = KeyedTable(spark, f"{output}/delivered_series", ["month"], RUNNING_TOTALS)
     layout = claim_layout(date_format)
 
-    def commit(text: DataFrame, batch_id: int) -> None:
-        lines = classify_lines(text, layout)
+    def commit(landed: DataFrame, batch_id: int) -> None:
+        # A batch has at most `pace.files_per_batch` names, which must not be taken for patterns.
+        paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in landed.collect()]
+        lines = classify_lines(landed.sparkSession, paths, layout)
         stored = publish_table(lines, f"{output}/delivered_claims", f"batch={batch_id}", ["status"])
         accepted = prepare_claims(Delivery(layout, stored).accepted)
         _add_to_series(table, monthly_totals(accepted), batch_id)
 
-    text = with_origin(pace.reader(spark).text(claim_files))
-    return RunningStream(start(text, commit, table, pace), lambda: as_series(table.read()))
+    listing = pace.reader(spark).load(claim_files, "binaryFile", FILE_LISTING).select("path")
+    return RunningStream(start(listing, commit, table, pace), lambda: as_series(table.read()))
 
 
 def _add_to_series(table: KeyedTable, totals: DataFrame, batch_id: int) -> None:

@@ -9,6 +9,8 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +20,8 @@ from claimtide.schema import TABLES
 
 def data_folder(scale: str) -> str:
     """The folder of the shared test tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", 2)
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -63,6 +67,18 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
+def counted(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter that goes up each time that one of them is computed."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), counter
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with a view of every Parquet file in the folder."""
     with duckdb.connect() as connection:

@@ -17,6 +17,8 @@ from claimtide.sources.deliveries import (
     MISSING_TOKENS,
     POLICY_HEADERS,
     claim_layout,
+    classify_lines,
+    first_lines,
     load_files,
     policy_layout,
 )
@@ -102,6 +104,16 @@ def test_a_file_split_over_many_tasks_survives_a_round_trip(spark, configure, tm
     )
 
 
+def test_finding_headers_neither_reads_nor_sorts_the_records(spark, tmp_path, capsys):
+    # The archive is cut off, so reading it to its end would fail.
+    records = f"{POLICY_HEADER}\n" + f"{GOOD_POLICY}\n" * 2_000_000
+    (tmp_path / "cut.csv.gz").write_bytes(gzip.compress(records.encode(), 1)[:-100])
+    assert [row.line for row in first_lines(spark, [str(tmp_path)]).collect()] == [POLICY_HEADER]
+    classify_lines(spark, [str(tmp_path)], policy_layout()).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("FileScan"), plan.count("Sort"), plan.count("hashpartitioning")) == (1, 0, 0)
+
+
 def test_a_rerun_replaces_the_table_unless_a_strict_run_stops(spark, tmp_path):
     def load(strict):
         return load_policy_files(spark, f"{tmp_path}/in", output=str(tmp_path), strict=strict)

@@ -1,13 +1,15 @@
 """The building blocks that must stay exact, and balanced, when one key dominates."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from claimtide.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
+from claimtide.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, split_by_keys
 from claimtide.operators.quantiles import exact_quantiles
 from claimtide.operators.ranking import with_position
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, counted
 
 PROBABILITIES = {"lowest": 0, "tenth": 0.1, "median": 0.5, "p99": 0.99, "highest": 1}
 
@@ -45,6 +47,25 @@ def test_salted_lookup_spreads_hot_and_null_keys(no_broadcasts, facts, attribute
     assert per_task.agg(F.max("count")).first()[0] < 30_000 / 6
 
 
+def test_a_bloom_filter_loses_no_match_and_passes_few_others(spark):
+    rows = spark.range(100_000).selectExpr("nullif(id, 0) AS key")
+    partners = rows.where("key IS NULL OR key % 10 = 0")
+    likely, unmatched = split_by_keys(rows, partners, ["key"])
+    assert partners.exceptAll(likely).isEmpty()
+    assert likely.count() == 100_000 - unmatched.count() < 10_050
+
+
+def test_a_batch_is_computed_once_and_meets_only_its_part_of_a_lookup(spark, no_broadcasts, capsys):
+    lookup = Lookup.of(spark.range(50_000).selectExpr("id", "-id AS attribute"), ["id"])
+    batch, computed = counted(spark.range(49_998, 50_001))
+    joined = lookup.attach_to_batch(batch)
+    assert sorted(joined.collect()) == [(49_998, -49_998), (49_999, -49_999), (50_000, None)]
+    assert computed.value == 3
+    joined.explain()
+    below_lookup_shuffle = capsys.readouterr().out.rsplit("Exchange hashpartitioning", 1)[1]
+    assert re.search(r"Filter .*_bits.*attribute", below_lookup_shuffle, re.DOTALL)
+
+
 def test_long_texts_count_towards_the_broadcast_limit(spark, configure):
     configure(BROADCAST_LIMIT_SETTING, 10_000)
     short, long = (spark.range(10).selectExpr("id", f"repeat('x', {n}) AS t") for n in (1, 5000))
