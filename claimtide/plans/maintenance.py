@@ -7,7 +7,9 @@ from claimtide.operators.changes import newest_changes, recompute_touched_months
 from claimtide.operators.series import monthly_series
 from claimtide.plans.portfolio import Portfolio
 from claimtide.schema import CLAIMS
+from claimtide.sources import files
 from claimtide.sources.keyed_table import KeyedTable
+from claimtide.sources.tables import small_table
 from claimtide.workspace import output_folder
 
 
@@ -16,14 +18,14 @@ def merge_claim_updates(
 ) -> DataFrame:
     """Apply corrections, withdrawals and late claims to the keyed table ``claims``.
 
-    The first run stores the extract. The merge itself writes only the changed claims, and can be
-    repeated at will.
+    The first run stores the extract. The merge shuffles only claims that may have changed, and
+    writes a new snapshot, so that every reader gets a plain scan. It can be repeated at will.
     """
     portfolio = Portfolio(spark, data_dir)
     stored = KeyedTable(spark, f"{output_folder(spark, output)}/claims", ["claim_id"], CLAIMS)
     if stored.last_commit() is None:
         stored.replace(portfolio.table("claims"))
-    stored.upsert(newest_changes(portfolio.table("claim_updates")))
+    stored.merge(newest_changes(portfolio.table("claim_updates")))
     return stored.read()
 
 
@@ -44,3 +46,12 @@ def refresh_monthly_series(
     touched = recompute_touched_months(portfolio.table("claims"), changes, touched_before)
     stored.upsert(touched.withColumn("refreshed", F.lit(True)))
     return stored.read()
+
+
+def superseded_folders(spark: SparkSession, output: str) -> DataFrame:
+    """List the replaced tables and old commits under ``output`` that a retention job may expire."""
+    replaced = f"{output}/{files.REPLACED}"
+    folders = [f"{replaced}/{name}" for name in files.list_names(spark, replaced)]
+    for name in files.list_names(spark, output):
+        folders += KeyedTable(spark, f"{output}/{name}", ()).superseded()
+    return small_table(spark, [(folder,) for folder in folders], "folder string")

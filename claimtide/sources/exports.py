@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtide.sources.files import reserve_output, write_single_file
+from claimtide.sources.files import reserve_output, write_folder, write_single_file
 
 # Standard CSV with doubled quotes, in which text keeps its white space.
 DIALECT = {
@@ -18,7 +18,7 @@ DIALECT = {
 def export_forecasts(long: DataFrame, folder: str, name: str) -> DataFrame:
     """Write many series' rows in parallel, in place of an earlier export, and read them back."""
     path = reserve_output(long.sparkSession, folder, name)
-    _as_text(long).write.mode("overwrite").options(**DIALECT).csv(path)
+    write_folder(long.sparkSession, path, _as_text(long).write.options(**DIALECT).csv)
     return _read_back(long, path)
 
 

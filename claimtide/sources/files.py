@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 # The write option that `is_complete` relies on, which some clusters turn off by default.
 MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# Where replaced outputs go. Spark's readers pass over names that start with an underscore.
+REPLACED = "_replaced"
+
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists."""
@@ -43,6 +46,26 @@ def reserve_output(spark: SparkSession, folder: str, name: str) -> str:
     return location
 
 
+def write_folder(spark: SparkSession, location: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` fill a new staging folder, then rename it into place.
+
+    So a write that fails leaves the earlier folder as it was. After one that succeeds, the earlier
+    folder is kept under `REPLACED` beside it, to roll back to.
+    """
+    file_system, target = _resolve(spark, location)
+    parent, run = target.getParent().toString(), uuid.uuid4().hex
+    _, staging = _resolve(spark, f"{parent}/_staging-{run}")
+    _, earlier = _resolve(spark, f"{parent}/{REPLACED}/{target.getName()}-{run}")
+    try:
+        write(staging.toString())
+        if file_system.exists(target):
+            file_system.mkdirs(earlier.getParent())
+            _rename(file_system, target, earlier)
+        _rename(file_system, staging, target)
+    finally:
+        file_system.delete(staging, True)
+
+
 def write_single_file(spark: SparkSession, location: str, write: Callable[[str], None]) -> None:
     """Let ``write`` produce one part file in a new staging folder, then rename it into place.
 
@@ -62,6 +85,11 @@ def write_single_file(spark: SparkSession, location: str, write: Callable[[str],
         file_system.delete(_resolve(spark, staging)[1], True)
 
 
+def _rename(file_system, source, target) -> None:
+    if not file_system.rename(source, target):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -5,11 +5,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimtide.operators.joins import Lookup
 from claimtide.operators.ranking import latest_per_key
 from claimtide.sources import files
-from claimtide.sources.tables import small_table
+from claimtide.workspace import materialize
 
 DELETED = "_deleted"
 
@@ -29,7 +30,7 @@ class KeyedTable:
     spark: SparkSession
     path: str
     keys: Sequence[str]
-    schema: str | None = None
+    schema: StructType | str | None = None
     compact_every: int = 16
 
     def last_commit(self) -> int | None:
@@ -50,24 +51,26 @@ class KeyedTable:
         if len(self._live_commits(commit)[1]) >= self.compact_every:
             self.replace(self.read(commit), commit)
 
+    def merge(self, changes: DataFrame) -> None:
+        """`upsert` for tables that are read more often than changed: write a whole new snapshot."""
+        self.replace(self._apply(self.read(), materialize(changes)))
+
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows after the commit ``as_of``, by default the newest."""
         snapshot, changes = self._live_commits(as_of)
         if snapshot is None and not changes:
             if self.schema is None:
                 raise FileNotFoundError(f"Nothing has been committed to {self.path}")
-            return small_table(self.spark, [], self.schema)
+            return self.spark.read.schema(self.schema).parquet()
         if not changes:
             return self.spark.read.load(self._folder("snapshots", snapshot), "parquet", self.schema)
         log = self.spark.read.option("basePath", f"{self.path}/changes").parquet(
             *(self._folder("changes", commit) for commit in changes)
         )
         newest = latest_per_key(log, self.keys, "commit") if len(changes) > 1 else log
-        upserted = newest.where(f"NOT {DELETED}").drop(DELETED, "commit")
         if snapshot is None:
-            return upserted
-        changed_keys = Lookup.of(log.select(*self.keys).distinct(), self.keys)
-        return changed_keys.attach(self.read(snapshot), "anti").unionByName(upserted)
+            return newest.where(f"NOT {DELETED}").drop(DELETED, "commit")
+        return self._apply(self.read(snapshot), newest.drop("commit"))
 
     def superseded(self) -> list[str]:
         """The folders that no reader or repeated commit needs, for a retention job to expire."""
@@ -79,6 +82,10 @@ class KeyedTable:
             if snapshot is not None and commit < snapshot - 1
         ]
 
+    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        unchanged = Lookup.of(changes.select(*self.keys), self.keys).attach(rows, "anti")
+        return unchanged.unionByName(changes.where(f"NOT {DELETED}").drop(DELETED))
+
     def _write(self, rows: DataFrame, kind: str, commit: int) -> None:
         if self._is_finished(kind, commit):
             # A replayed micro-batch must still be consumed, or its state would not be saved.

@@ -8,7 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from claimtide.schema import TABLES
-from claimtide.sources.files import reserve_output
+from claimtide.sources.files import reserve_output, write_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,12 +21,13 @@ def publish_table(
 ) -> DataFrame:
     """Write ``rows`` as the table ``name`` in ``folder``, in place of an earlier run's table.
 
-    Returns the table as read back, so that later steps do not compute it again.
+    The earlier table stays until the new one is complete. Returns the table as read back, so that
+    later steps do not compute it again.
     """
     path = reserve_output(rows.sparkSession, folder, name)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
+    write_folder(rows.sparkSession, path, rows.write.partitionBy(*partition_by).parquet)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.selectExpr(*(f"`{column}`" for column in rows.columns))
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

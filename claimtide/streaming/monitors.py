@@ -1,7 +1,7 @@
 """Streams that follow single policies and claims.
 
 Each is a running aggregation whose changed rows are upserted, so a batch costs in proportion to
-its own size and not to that of the stored table.
+its own size. Only the batch that folds the changes so far into a snapshot rewrites the table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +16,18 @@ from claimtide.sources.keyed_table import DELETED, KeyedTable
 from claimtide.sources.tables import read_table
 from claimtide.streaming.runner import CATCH_UP, LARGE_STATE, Pace, RunningStream, start
 
+OVERRUNS = (
+    "policy_id string, month date, forecast_amount double, actual_amount double, excess double"
+)
+
 
 def stream_policy_stats(
     spark: SparkSession, claim_folder: str, *, output: str, pace: Pace = CATCH_UP
 ) -> RunningStream:
     """Keep ``policy_stats``, every policy's twelve claim measures, current as claims arrive."""
-    table = KeyedTable(spark, f"{output}/policy_stats", ["policy_id"])
-    claims = pace.claims(spark, claim_folder)
-    query = start(policy_claim_stats(claims), table.upsert, table, pace, LARGE_STATE)
-    return RunningStream(query, table.read)
+    stats = policy_claim_stats(pace.claims(spark, claim_folder))
+    table = KeyedTable(spark, f"{output}/policy_stats", ["policy_id"], stats.schema)
+    return RunningStream(start(stats, table.upsert, table, pace, LARGE_STATE), table.read)
 
 
 def stream_claim_updates(
@@ -34,7 +37,6 @@ def stream_claim_updates(
 
     A withdrawn claim keeps its row, so that an older change cannot revive it.
     """
-    table = KeyedTable(spark, f"{output}/changed_claims", ["claim_id"])
     feed = pace.reader(spark).schema(CLAIM_UPDATES).parquet(update_folder)
     changes = feed.selectExpr(
         "claim_id",
@@ -46,6 +48,7 @@ def stream_claim_updates(
         "approved_amount",
         "hospital_cost",
     )
+    table = KeyedTable(spark, f"{output}/changed_claims", ["claim_id"], changes.schema)
     newest = latest_per_key(changes, table.keys, "update_id")
     return RunningStream(start(newest, table.upsert, table, pace, LARGE_STATE), table.read)
 
@@ -57,7 +60,7 @@ def stream_forecast_overruns(
 
     An overrun leaves the list again when a reversal brings the total back.
     """
-    table = KeyedTable(spark, f"{output}/overruns", ["policy_id", "month"])
+    table = KeyedTable(spark, f"{output}/overruns", ["policy_id", "month"], OVERRUNS)
     highest = F.max(clamp_non_negative("total_amount")).alias("forecast_amount")
     forecasts = read_table(spark, data_dir, "outside_forecasts")
     ceilings = Lookup.of(forecasts.groupBy(*table.keys).agg(highest).dropna(), table.keys)
@@ -71,7 +74,7 @@ def stream_forecast_overruns(
     )
 
     def commit(changed: DataFrame, batch_id: int) -> None:
-        compared = ceilings.attach(changed, "inner").selectExpr(
+        compared = ceilings.attach_to_batch(changed, "inner").selectExpr(
             *table.keys,
             "forecast_amount",
             "actual_amount",

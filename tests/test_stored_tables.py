@@ -1,8 +1,10 @@
 import pytest
+from pyspark.errors import PySparkException
 
 from claimtide.errors import DataQualityError
 from claimtide.plans import audits, maintenance, outlook, preparation, series
 from claimtide.sources.keyed_table import KeyedTable
+from claimtide.sources.tables import publish_table
 from tests.support import assert_same_rows, claim, write_lines, write_tables
 
 CHANGES = "key string, value int, _deleted boolean"
@@ -65,6 +67,22 @@ def test_a_rerun_leaves_no_earlier_partition_behind(spark, configure, odd_data,
     assert all_held_out.where("split = 'train'").isEmpty()
 
 
+def test_a_failed_publish_keeps_the_earlier_table(spark, tmp_path):
+    publish_table(spark.range(3), str(tmp_path), "numbers")
+    failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('made-up failure')) AS id")
+    with pytest.raises(PySparkException, match="made-up failure"):
+        publish_table(failing, str(tmp_path), "numbers")
+    assert content(spark.read.parquet(f"{tmp_path}/numbers")) == [(0,), (1,), (2,)]
+
+
+def test_replaced_tables_and_old_commits_are_listed_for_expiry(spark, tmp_path):
+    for size in (1, 2, 3):
+        publish_table(spark.range(size), str(tmp_path), "numbers")
+        KeyedTable(spark, f"{tmp_path}/keyed", ["id"]).replace(spark.range(10 * size))
+    folders = maintenance.superseded_folders(spark, str(tmp_path)).collect()
+    assert sorted(spark.read.parquet(folder).count() for (folder,) in folders) == [1, 2, 10]
+
+
 def test_a_refresh_writes_only_the_touched_months(spark, tmp_path):
     claims = [claim(f"C{number}", admit_date=f"2025-0{number}-10") for number in (1, 2, 3)]
     moved = {**claim("C2", admit_date="2025-03-20"), "update_id": 1, "change_type": "upsert"}
