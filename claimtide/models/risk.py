@@ -5,6 +5,7 @@ models keep their size however many towns appear, and null or unseen values need
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
@@ -18,77 +19,92 @@ from claimtide.operators.quantiles import exact_quantiles
 from claimtide.workspace import in_parallel, materialize
 
 PENALTY = 0.001
+COUNT_HEADROOM = 2.0
 
-CLAIM_TRAITS = (
-    *("age", "gender", "plan_code", "domicile"),
-    *("is_inpatient", "is_cashless", "length_of_stay", "icd_category"),
-)
 
+@dataclass(frozen=True)
+class Encoding:
+    """The number of hash slots for each group of categories.
 
-def claim_traits(enriched: DataFrame) -> DataFrame:
-    """Coarsen age to five-year steps and cap the stay, so that many claims share their traits."""
-    age = "CASE WHEN age < 0 THEN NULL WHEN age > 100 THEN 100D ELSE floor(age / 5) * 5D END"
-    stay = "if(length_of_stay >= 0, least(length_of_stay, 90), NULL)"
-    return enriched.withColumns({"age": F.expr(age), "length_of_stay": F.expr(stay)})
+    Values that share a slot share a weight, so give a group a few times as many slots as it has
+    common values. Up to 4,096 inputs in all, MLlib solves a linear model in one pass.
+    """
+
+    attribute_slots: int = 128
+    diagnosis_slots: int = 256
+    town_slots: int = 512
+    town_plan_slots: int = 1024
+
+
+DEFAULT_ENCODING = Encoding()
 
 
-def claim_inputs(traits: DataFrame) -> DataFrame:
+def claim_inputs(enriched: DataFrame, encoding: Encoding = DEFAULT_ENCODING) -> DataFrame:
     """Add the ``features`` of a claim: its policyholder and its care, but never an amount."""
     numbers = [
         "is_inpatient",
         "is_cashless",
         "length_of_stay IS NULL",
-        "log1p(coalesce(length_of_stay, 0))",
-        *(_scaled_age(age) for age in ("age", *AGE_PRODUCTS.values())),
+        "coalesce(length_of_stay < 0, false)",
+        "coalesce(signum(length_of_stay) * log1p(abs(length_of_stay)), 0)",
+        "age IS NULL",
+        *(f"coalesce({age} / 100, 0)" for age in ("age", *AGE_PRODUCTS.values())),
     ]
+    attributes = ["gender", "plan_code", "age_band", "gender_x_plan", "age_band_x_plan"]
     categories = [
-        (["icd_category"], 256),
-        (["gender", "plan_code", "age_band", "gender_x_plan", "age_band_x_plan"], 64),
-        (["domicile", "domicile_x_plan"], 128),
+        (attributes, encoding.attribute_slots),
+        (["icd_category"], encoding.diagnosis_slots),
+        (["domicile"], encoding.town_slots),
+        (["domicile_x_plan"], encoding.town_plan_slots),
     ]
-    return _vectorise(interaction_features(traits), numbers, categories)
+    return _vectorise(interaction_features(enriched), numbers, categories)
 
 
-def policy_year_inputs(years: DataFrame) -> DataFrame:
+def policy_year_inputs(years: DataFrame, encoding: Encoding = DEFAULT_ENCODING) -> DataFrame:
     """Add the ``features`` of a policy-year: only what is known when the year begins."""
     numbers = [
-        _scaled_age("age"),
+        "age IS NULL",
+        "coalesce(age / 100, 0)",
         "prior_claim_count > 0",
         "log1p(prior_claim_count)",
         "log1p(prior_inpatient_rows)",
         "log1p(greatest(prior_total_amount, 0)) / 10",
     ]
-    categories = [(["gender", "plan_code"], 32), (["domicile"], 64)]
+    categories = [
+        (["gender", "plan_code"], encoding.attribute_slots),
+        (["domicile"], encoding.town_slots),
+    ]
     return _vectorise(years, numbers, categories)
 
 
-def predict_claim_amounts(training: DataFrame, scoring: DataFrame) -> DataFrame:
-    """Add ``predicted_log`` and ``predicted_amount``, by a ridge regression of ln(1 + amount).
-
-    Claims with equal traits enter as one weighted row with their mean, which leaves the least
-    squares problem as it is. So the training table stops growing with the number of claims.
-    """
-    groups = (
-        claim_traits(training)
-        .groupBy(*CLAIM_TRAITS)
-        .agg(F.avg(F.log1p("approved_amount")).alias("label"), F.count("*").alias("weight"))
-    )
-    examples = materialize(claim_inputs(groups).select("features", "label", "weight"))
-    if examples.isEmpty():
+def predict_claim_amounts(
+    training: DataFrame, scoring: DataFrame, encoding: Encoding = DEFAULT_ENCODING
+) -> DataFrame:
+    """Add ``predicted_log`` and ``predicted_amount``, by a ridge regression of ln(1 + amount)."""
+    if training.isEmpty():
         return _unscored(scoring, "predicted_log", "predicted_amount")
-    model = _log_ridge().setWeightCol("weight").fit(examples)
-    scored = model.transform(claim_inputs(claim_traits(scoring)))
+    examples = claim_inputs(training, encoding).withColumn("label", F.log1p("approved_amount"))
+    model = _log_ridge().fit(examples.select("features", "label"))
+    scored = model.transform(claim_inputs(scoring, encoding))
     return scored.withColumn("predicted_amount", F.expr("greatest(expm1(predicted_log), 0D)"))
 
 
-def predict_yearly_cost(training: DataFrame, scoring: DataFrame) -> DataFrame:
+def predict_yearly_cost(
+    training: DataFrame,
+    scoring: DataFrame,
+    encoding: Encoding = DEFAULT_ENCODING,
+    count_headroom: float = COUNT_HEADROOM,
+) -> DataFrame:
     """Add ``predicted_frequency``, ``predicted_severity`` and their product ``predicted_total``.
 
     The count is a Poisson regression. The amount per claim is a ridge regression on the log scale,
     scaled to match the training total; unlike a gamma model's, its fit cannot diverge on outliers.
+
+    A log link extrapolates without limit. So a predicted count stops at ``count_headroom`` times
+    the highest count of any training year, or of the policy's own last year. Infinity lifts that.
     """
     examples = materialize(
-        policy_year_inputs(training).select("features", "claim_count", "total_amount")
+        policy_year_inputs(training, encoding).select("features", "claim_count", "total_amount")
     )
     counts = examples.withColumn("label", F.col("claim_count"))
     amounts = examples.where("claim_count > 0 AND total_amount > 0").withColumn(
@@ -108,15 +124,20 @@ def predict_yearly_cost(training: DataFrame, scoring: DataFrame) -> DataFrame:
         .selectExpr("sum(total_amount) / sum(claim_count * exp(predicted_log))", "max(claim_count)")
         .first()
     )
-    # A log link extrapolates without limit, so counts stop at twice the highest ever seen.
-    count = F.expr(f"least(predicted_frequency, 2 * greatest({most_claims}, prior_claim_count))")
-    scored = severity.transform(frequency.transform(policy_year_inputs(scoring))).withColumns(
+    ceiling = count_headroom * F.greatest(F.lit(most_claims), "prior_claim_count")
+    count, inputs = F.least("predicted_frequency", ceiling), policy_year_inputs(scoring, encoding)
+    scored = severity.transform(frequency.transform(inputs)).withColumns(
         {"predicted_frequency": count, "predicted_severity": F.exp("predicted_log") * scale}
     )
     return scored.withColumn("predicted_total", F.expr("predicted_frequency * predicted_severity"))
 
 
-def predict_high_cost(training: DataFrame, scoring: DataFrame, quantile: float = 0.9) -> DataFrame:
+def predict_high_cost(
+    training: DataFrame,
+    scoring: DataFrame,
+    encoding: Encoding = DEFAULT_ENCODING,
+    quantile: float = 0.9,
+) -> DataFrame:
     """Add ``is_high_cost`` and its predicted probability ``risk_score``, by logistic regression.
 
     A year is high-cost if its total exceeds the ``quantile`` of the training years' totals.
@@ -128,9 +149,9 @@ def predict_high_cost(training: DataFrame, scoring: DataFrame, quantile: float =
     scoring = scoring.withColumn("is_high_cost", is_high_cost)
     if cuts.highest <= cuts.threshold:
         return scoring.withColumn("risk_score", F.lit(0.0))
-    examples = policy_year_inputs(training).withColumn("label", is_high_cost.cast("double"))
+    examples = policy_year_inputs(training.withColumn("label", is_high_cost.cast("int")), encoding)
     model = LogisticRegression(regParam=PENALTY, maxIter=30, tol=1e-4).fit(examples)
-    scored = model.transform(policy_year_inputs(scoring))
+    scored = model.transform(policy_year_inputs(scoring, encoding))
     return scored.withColumn("risk_score", vector_to_array("probability")[1])
 
 
@@ -139,11 +160,6 @@ def _log_ridge() -> LinearRegression:
     return LinearRegression(regParam=PENALTY, standardization=False, predictionCol="predicted_log")
 
 
-def _scaled_age(age: str) -> str:
-    """An age from 0 to 1; placeholder birth dates would otherwise dominate the fit."""
-    return f"least(greatest({age}, 0), 100) / 100"
-
-
 def _vectorise(
     rows: DataFrame, numbers: Sequence[str], categories: Sequence[tuple[list[str], int]]
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide.models import risk
+from claimtide.models.risk import COUNT_HEADROOM, DEFAULT_ENCODING, Encoding
 from claimtide.operators.policies import enrich_claims, policy_attributes
 from claimtide.periods import CURRENT_YEAR_START, FIRST_MODEL_YEAR, LAST_COMPLETE_YEAR
 from claimtide.plans.portfolio import Portfolio
@@ -13,7 +14,11 @@ from claimtide.workspace import materialize
 
 
 def claim_amount_model(
-    spark: SparkSession, data_dir: str, *, holdout_start: date = CURRENT_YEAR_START
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    holdout_start: date = CURRENT_YEAR_START,
+    encoding: Encoding = DEFAULT_ENCODING,
 ) -> DataFrame:
     """Predict recent claims' approved amounts by a log-scale ridge regression on earlier claims."""
     portfolio = Portfolio(spark, data_dir)
@@ -22,7 +27,7 @@ def claim_amount_model(
         enrich_claims(period.claims.where("month IS NOT NULL AND approved_amount > 0"), attributes)
         for period in (portfolio.between(before=holdout_start), portfolio.between(holdout_start))
     )
-    scored = risk.predict_claim_amounts(training, scoring)
+    scored = risk.predict_claim_amounts(training, scoring, encoding)
     return scored.select(
         "claim_id", "policy_id", "approved_amount", "predicted_log", "predicted_amount"
     )
@@ -34,9 +39,15 @@ def frequency_severity_model(
     *,
     first_year: int = FIRST_MODEL_YEAR,
     year: int = LAST_COMPLETE_YEAR,
+    encoding: Encoding = DEFAULT_ENCODING,
+    count_headroom: float = COUNT_HEADROOM,
 ) -> DataFrame:
-    """Predict each policy's cost in ``year`` as modelled claim count times modelled severity."""
-    scored = risk.predict_yearly_cost(*_split_years(Portfolio(spark, data_dir), first_year, year))
+    """Predict each policy's cost in ``year`` as modelled claim count times modelled severity.
+
+    A count stops at ``count_headroom`` times the highest yearly count known; ``inf`` lifts that.
+    """
+    training, scoring = _split_years(Portfolio(spark, data_dir), first_year, year)
+    scored = risk.predict_yearly_cost(training, scoring, encoding, count_headroom)
     return scored.select(
         "policy_id",
         "claim_count",
@@ -53,9 +64,11 @@ def high_risk_scores(
     *,
     first_year: int = FIRST_MODEL_YEAR,
     year: int = LAST_COMPLETE_YEAR,
+    encoding: Encoding = DEFAULT_ENCODING,
 ) -> DataFrame:
     """Score how likely each policy is to be among the costliest tenth in ``year``."""
-    scored = risk.predict_high_cost(*_split_years(Portfolio(spark, data_dir), first_year, year))
+    training, scoring = _split_years(Portfolio(spark, data_dir), first_year, year)
+    scored = risk.predict_high_cost(training, scoring, encoding)
     return scored.select("policy_id", "is_high_cost", "risk_score")
 
 

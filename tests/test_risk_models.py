@@ -3,6 +3,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
+from claimtide.models.risk import claim_inputs
 from claimtide.plans import preparation, risk
 from claimtide.plans.portfolio import Portfolio
 from tests.by_hand import rmse
@@ -91,3 +92,24 @@ def test_yearly_cost_survives_extreme_amounts_and_a_flood_of_copies(spark, tmp_p
     for row in rows:
         assert 0 <= row.predicted_frequency <= 2 * len(tables["claims"])
         assert 0 < row.predicted_severity < np.inf
+
+
+def test_claim_inputs_keep_real_ages_and_stays(spark):
+    cases = [(18.5, 200), (18.5, 90), (19.9, 90), (110.0, -2), (100.0, -2), (0.0, 0), (None, 0)]
+    rows = spark.createDataFrame(cases, "age double, length_of_stay long").selectExpr(
+        "*",
+        *(f"'x' AS {name}" for name in ("gender", "plan_code", "domicile", "icd_category")),
+        *(f"0 AS {name}" for name in ("is_inpatient", "is_cashless")),
+    )
+    inputs = claim_inputs(rows).collect()
+    assert (inputs[0].age, inputs[0].age_band, inputs[0].length_of_stay) == (18.5, "18-29", 200)
+    assert len({tuple(row.features.toArray()) for row in inputs}) == len(cases)
+
+
+def test_the_ceiling_on_predicted_counts_is_a_setting(spark, tmp_path):
+    claims = [claim(admit_date=f"{year}-06-01") for year in range(2020, 2026)]
+    policies = [{"policy_id": "P", "effective_date": "20200101"}]
+    data_dir = write_tables(tmp_path, claims=claims, policies=policies)
+    for headroom, expected in ((0.5, 0.5), (np.inf, 1)):
+        (row,) = risk.frequency_severity_model(spark, data_dir, count_headroom=headroom).collect()
+        assert row.predicted_frequency == pytest.approx(expected, rel=1e-3)
