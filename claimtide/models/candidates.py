@@ -1,6 +1,6 @@
 """The competing forecast models, and choosing between them by backtest."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 from functools import partial, reduce
 
@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimtide.models.linear import LinearModels, fit_ridge
-from claimtide.models.trees import POOLED_BOOSTING, POOLED_FOREST, TreeModels, fit_trees
+from claimtide.models.trees import POOLED_BOOSTING, POOLED_FOREST, Boosting, TreeModels, fit_trees
 from claimtide.operators.evaluation import by_target, error_metrics, with_actuals
 from claimtide.operators.features import feature_table
 from claimtide.operators.forecasts import blend_forecasts
 from claimtide.operators.ranking import top_per_group
-from claimtide.operators.recursion import recursive_forecast
+from claimtide.operators.recursion import recursive_forecast, stepwise_forecast
 from claimtide.operators.smoothing import smoothing_forecast
 from claimtide.periods import HORIZON
 from claimtide.schema import TARGETS
@@ -21,12 +21,7 @@ from claimtide.workspace import in_parallel, materialize
 
 Models = LinearModels | TreeModels
 
-TRAINERS: dict[str, Callable[[DataFrame], Models | None]] = {
-    "ridge": fit_ridge,
-    "boosting": partial(fit_trees, settings=POOLED_BOOSTING),
-    "forest": partial(fit_trees, settings=POOLED_FOREST),
-}
-CANDIDATES = (*TRAINERS, "smoothing", "blend")
+CANDIDATES = ("ridge", "boosting", "forest", "smoothing", "blend")
 
 
 def score_with(models: Models | None, rows: DataFrame) -> DataFrame:
@@ -48,6 +43,8 @@ def forecast_with(
     if models is None:
         targets = (f"0D AS {target}" for target in TARGETS)
         return series.limit(0).selectExpr(*keys, "0L AS step", "month", *targets)
+    if isinstance(models, TreeModels):
+        return stepwise_forecast(series, keys, models.score, start, horizon, causal)
     return recursive_forecast(series, keys, models.predictor(), start, horizon, causal)
 
 
@@ -57,21 +54,27 @@ def candidate_forecasts(
     start: date,
     horizon: int = HORIZON,
     names: Collection[str] = CANDIDATES,
+    boosting: Boosting = POOLED_BOOSTING,
 ) -> DataFrame:
     """Fit the named candidates on causal features of ``history`` and forecast with each ``model``.
 
     Every model feeds back only its own predictions. The blend is the plain mean of the other four.
     """
     features = materialize(feature_table(history, keys, causal=True))
+    trainers = {
+        "ridge": fit_ridge,
+        "boosting": partial(fit_trees, settings=boosting),
+        "forest": partial(fit_trees, settings=POOLED_FOREST),
+    }
 
     def forecast(name: str) -> DataFrame:
         if name == "smoothing":
             rows = smoothing_forecast(history, keys, start, horizon)
         else:
-            rows = forecast_with(TRAINERS[name](features), history, keys, start, horizon, True)
+            rows = forecast_with(trainers[name](features), history, keys, start, horizon, True)
         return materialize(rows.selectExpr(f"'{name}' AS model", *keys, "month", *TARGETS))
 
-    needed = ["smoothing", *(name for name in TRAINERS if name in names or "blend" in names)]
+    needed = ["smoothing", *(name for name in trainers if name in names or "blend" in names)]
     parts = in_parallel(history.sparkSession, *(partial(forecast, name) for name in needed))
     forecasts = reduce(DataFrame.unionByName, parts)
     blend = blend_forecasts(forecasts, keys, "model").withColumn("model", F.lit("blend"))
@@ -79,10 +82,15 @@ def candidate_forecasts(
 
 
 def backtest(
-    series: DataFrame, keys: Sequence[str], start: date, horizon: int = HORIZON
+    series: DataFrame,
+    keys: Sequence[str],
+    start: date,
+    horizon: int = HORIZON,
+    boosting: Boosting = POOLED_BOOSTING,
 ) -> DataFrame:
     """Forecast the months from ``start`` with every candidate, knowing only the months before."""
-    forecasts = candidate_forecasts(series.where(F.col("month") < start), keys, start, horizon)
+    history = series.where(F.col("month") < start)
+    forecasts = candidate_forecasts(history, keys, start, horizon, boosting=boosting)
     return by_target(with_actuals(forecasts, series, keys), ["model", *keys, "month"])
 
 

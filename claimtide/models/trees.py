@@ -1,7 +1,7 @@
 """Gradient-boosted trees and random forests: one MLlib model per target, fitted side by side."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import get_args
 
@@ -16,8 +16,6 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimtide.models.flat_ensemble import FlatEnsemble
-from claimtide.operators.recursion import Predictor
 from claimtide.schema import FEATURES, TARGETS
 from claimtide.sources import files
 from claimtide.sources.tables import small_table
@@ -29,6 +27,7 @@ MANIFEST = (
     "offset double, baseline string, importances array<double>"
 )
 IMPORTANCES = "target string, feature string, importance double"
+SIZE_SCORES = "target string, max_depth bigint, trees bigint, rmse double"
 
 Ensemble = GBTRegressionModel | RandomForestRegressionModel
 MODEL_KINDS = {kind.__name__: kind for kind in get_args(Ensemble)}
@@ -91,12 +90,12 @@ class Forest:
 
 PORTFOLIO_BOOSTING = Boosting()
 
-# Over many series each tree level is a pass over a large table. Starting from each series' own
-# level makes a few small trees enough, and keeps a giant series from sharing a leaf's average.
+# Starting from each series' own level keeps a giant series from sharing a leaf's average. The size
+# is chosen by held-out error (see `compare_sizes`): more or deeper trees only fit the noise.
 POOLED_BOOSTING = Boosting(
-    trees=6,
+    trees=18,
     learning_rate=0.3,
-    max_depth=4,
+    max_depth=2,
     min_rows_per_leaf=20,
     max_bins=64,
     feature_share=0.35,
@@ -131,20 +130,6 @@ class TreeModels:
             rows = scored.drop("prediction")
         return rows.drop(VECTOR)
 
-    def predictor(self) -> Predictor:
-        """The models as a function of feature matrices, for the recursive forecast."""
-        columns = [FEATURES.index(feature) for feature in self.features]
-        models = [self.models[target] for target in TARGETS]
-        ensembles = [FlatEnsemble.of(model.ensemble) for model in models]
-        offsets = [model.offset for model in models]
-        is_baseline = np.array([[name == model.baseline for model in models] for name in FEATURES])
-
-        def predict(features: np.ndarray) -> np.ndarray:
-            learnt = [ensemble.predict(features[:, columns]) for ensemble in ensembles]
-            return np.column_stack(learnt) + offsets + features @ is_baseline
-
-        return predict
-
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the models as a new version. The manifest comes last and marks it complete."""
         version = f"{folder}/{max(map(int, _versions(spark, folder)), default=0) + 1:06d}"
@@ -214,6 +199,30 @@ def fit_trees(
     return TreeModels(features, dict(fitted))
 
 
+def compare_sizes(
+    training: DataFrame, validation: DataFrame, settings: Boosting, depths: Sequence[int]
+) -> DataFrame:
+    """The ``rmse`` on ``validation`` per target, depth and number of trees, with the best marked.
+
+    One fit per depth serves all numbers of trees up to that of ``settings``.
+    """
+
+    def errors(depth: int) -> list[tuple]:
+        fitted, scores = fit_trees(training, replace(settings, max_depth=depth)), []
+        for target, model in fitted.models.items() if fitted else ():
+            label = f"double({target} - {model.baseline or 0}) - {model.offset!r}D AS label"
+            labelled = _assemble(validation, fitted.features).selectExpr(VECTOR, label)
+            squares = model.ensemble.evaluateEachIteration(labelled, "squared")
+            scores += [(target, depth, n, square**0.5) for n, square in enumerate(squares, 1)]
+        return scores
+
+    spark, tried = training.sparkSession, () if validation.isEmpty() else depths
+    scores = in_parallel(spark, *(partial(errors, depth) for depth in tried))
+    best_first = Window.partitionBy("target").orderBy("rmse", "max_depth", "trees")
+    table = small_table(spark, [row for rows in scores for row in rows], SIZE_SCORES)
+    return table.withColumn("is_best", F.row_number().over(best_first) == 1)
+
+
 def feature_importance(spark: SparkSession, trees: TreeModels | None, top: int = 5) -> DataFrame:
     """Rank the features of models that were fitted ``with_importances``, and mark the ``top``."""
     shares = [

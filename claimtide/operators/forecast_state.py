@@ -3,9 +3,14 @@
 import numpy as np
 import pyarrow as pa
 
-from claimtide.periods import MIN_POINTS
 from claimtide.schema import GROWTH_TARGETS, LAGS, MONTHS_PER_YEAR, TARGETS, WINDOWS
 
+# No feature but growth looks further back than this many points.
+RECENT_POINTS = max(*LAGS, *WINDOWS)
+
+# In the default features, lags up to this one wait until predictions can fill them.
+LONGEST_WAITING_LAG = 3
+
 
 class ForecastState:
     """The end of each series' history, extended by the predictions made so far.
@@ -17,13 +22,11 @@ class ForecastState:
         self.step = 1
         self.points = histories["points"].to_numpy()
         self.month = histories["month"].to_numpy(zero_copy_only=False).astype("datetime64[M]")
-
-        values = {target: histories[target].flatten().to_numpy() for target in TARGETS}
-        ages = np.arange(max(*LAGS, *WINDOWS))
-        exists = ages < self.points[:, None]
-        index = np.where(exists, np.cumsum(self.points)[:, None] - 1 - ages, 0)
-        self.recent = np.stack([np.where(exists, values[t][index], np.nan) for t in TARGETS], 1)
-        self.growth = np.stack([_latest_growth(values[t], self.points) for t in GROWTH_TARGETS], 1)
+        self.growth = np.column_stack([histories[f"{name}_growth"] for name in GROWTH_TARGETS])
+        self.recent = np.full((len(histories), len(TARGETS), RECENT_POINTS), np.nan)
+        exists = np.arange(RECENT_POINTS) < self.points[:, None]
+        for index, target in enumerate(TARGETS):
+            self.recent[:, index][exists] = histories[target].flatten().to_numpy()
 
     def features(self, causal: bool = False) -> np.ndarray:
         """The forty features of the next month, a row per series.
@@ -56,7 +59,8 @@ class ForecastState:
     def append_predictions(self, predictions: np.ndarray) -> None:
         """Advance by a month, in which the targets took the values ``predictions[series]``."""
         growing = [TARGETS.index(target) for target in GROWTH_TARGETS]
-        growth = _growth(predictions, self.recent[:, :, MONTHS_PER_YEAR - 1])[:, growing]
+        bases = self.recent[:, growing, MONTHS_PER_YEAR - 1]
+        growth = predictions[:, growing] / np.where(bases == 0, np.nan, bases) - 1
         self.growth = np.where(np.isnan(growth), self.growth, growth)
         self.recent = np.concatenate([predictions[:, :, None], self.recent[:, :, :-1]], axis=2)
         self.month = self.month + 1
@@ -66,7 +70,7 @@ class ForecastState:
         value = self.recent[:, :, lag - 1]
         if causal:
             return np.where(np.isnan(value), 0, value)
-        if lag <= MIN_POINTS:
+        if lag <= LONGEST_WAITING_LAG:
             return value if self.step > lag else self.recent[:, :, lag + self.step - 2]
         length = self.points + self.step - 1
         age = np.where(length >= lag, lag - 1, 0 if self.step == 1 else length - 1)
@@ -81,16 +85,3 @@ class ForecastState:
         offsets = window - window[:, :, :1]
         is_sample = causal or self.step == 1
         return [np.nanmean(window, axis=2), np.nanstd(offsets, axis=2, ddof=int(is_sample))]
-
-
-def _growth(values: np.ndarray, bases: np.ndarray) -> np.ndarray:
-    return values / np.where(bases == 0, np.nan, bases) - 1
-
-
-def _latest_growth(values: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """The last defined twelve-point growth of each series, or 0. The series lie end to end."""
-    starts, index = np.cumsum(points) - points, np.arange(len(values))
-    growth = _growth(values, np.roll(values, MONTHS_PER_YEAR))
-    is_defined = (index - np.repeat(starts, points) >= MONTHS_PER_YEAR) & ~np.isnan(growth)
-    last = np.maximum.reduceat(np.where(is_defined, index, -1), starts)
-    return np.where(last >= 0, growth[last], 0)

@@ -3,6 +3,7 @@
 A window cannot read its own output. So Spark shuffles each series into one row, and every task
 then steps its Arrow batches of series through the horizon, thousands of series at a time. That is
 a single stage for any horizon; unrolling the steps as column expressions is several times slower.
+MLlib models score only DataFrames, so `stepwise_forecast` takes one stage per month for them.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -14,11 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimtide.functions.dates import calendar_parts, cyclical_month
-from claimtide.operators.forecast_state import ForecastState
+from claimtide.operators.forecast_state import RECENT_POINTS, ForecastState
 from claimtide.operators.forecasts import floor_forecasts
 from claimtide.operators.series import histories
 from claimtide.periods import HORIZON, MIN_POINTS
-from claimtide.schema import FEATURES, TARGETS
+from claimtide.schema import FEATURES, GROWTH_TARGETS, MONTHS_PER_YEAR, TARGETS
+from claimtide.workspace import materialize
 
 # Maps a matrix with a column per feature to a matrix with a column per target.
 Predictor = Callable[[np.ndarray], np.ndarray]
@@ -61,6 +63,29 @@ def recursive_forecast(
     return _run_steps(_seeds(series, keys, start), keys, steps, TARGETS)
 
 
+def stepwise_forecast(
+    series: DataFrame,
+    keys: Sequence[str],
+    score: Callable[[DataFrame], DataFrame],
+    start: date | None = None,
+    horizon: int = HORIZON,
+    causal: bool = False,
+) -> DataFrame:
+    """`recursive_forecast` with a function that adds ``predicted_<target>`` to feature rows.
+
+    The state is one row per series: its recent history and the predictions so far. Every step
+    scores that table once, without a shuffle, and stores it again.
+    """
+    state, months = _seeds(series, keys, start), []
+    for step in range(1, horizon + 1):
+        floored = (f"greatest(predicted_{name}, 0D) AS {name}_{step}" for name in TARGETS)
+        scored = score(_with_features(state, step, causal))
+        state = materialize(scored.selectExpr(*state.columns, *floored))
+        values = ", ".join(f"{name}_{step} AS {name}" for name in TARGETS)
+        months.append(f"struct({step}L AS step, add_months(month, {step - 1}) AS month, {values})")
+    return state.selectExpr(*keys, f"inline(array({', '.join(months)}))")
+
+
 def seed_features(series: DataFrame, keys: Sequence[str], start: date | None = None) -> DataFrame:
     """The default features of the first forecast month, for each series of three points or more."""
 
@@ -95,7 +120,7 @@ def recursive_features(
 
     def steps(state: ForecastState, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         while state.step < horizon:
-            state.append_predictions(np.column_stack([batch[f"{t}_{state.step}"] for t in TARGETS]))
+            _append_given(state, batch)
             yield state.features()
 
     seeds = paths.join(_seeds(series, keys, start), list(keys))
@@ -103,9 +128,41 @@ def recursive_features(
 
 
 def _seeds(series: DataFrame, keys: Sequence[str], start: date | None) -> DataFrame:
-    first_month = F.lit(start) if start else F.add_months("last_month", 1)
+    """Each forecastable series' recent values, newest first, and its last defined growth, or 0."""
+
+    def latest_growth(values: str) -> str:
+        change = f"try_divide(value, get({values}, n - {MONTHS_PER_YEAR})) - 1"
+        defined = f"array_compact(transform({values}, (value, n) -> {change}))"
+        return f"coalesce(try_element_at({defined}, -1), 0D) AS {values}_growth"
+
     forecastable = histories(series, keys, TARGETS).where(f"points >= {MIN_POINTS}")
-    return forecastable.withColumn("month", first_month)
+    return forecastable.selectExpr(
+        *keys,
+        "points",
+        f"DATE '{start}' AS month" if start else "add_months(last_month, 1) AS month",
+        *(f"slice(reverse({name}), 1, {RECENT_POINTS}) AS {name}" for name in TARGETS),
+        *map(latest_growth, GROWTH_TARGETS),
+    )
+
+
+def _append_given(state: ForecastState, batch: pa.RecordBatch) -> None:
+    """Advance by the predictions in the columns ``<target>_<step>``."""
+    state.append_predictions(np.column_stack([batch[f"{name}_{state.step}"] for name in TARGETS]))
+
+
+def _with_features(states: DataFrame, step: int, causal: bool) -> DataFrame:
+    """Add the features of ``step`` to seeds that hold the predictions of all earlier steps."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            state = ForecastState(batch)
+            while state.step < step:
+                _append_given(state, batch)
+            arrays = [*batch.columns, *state.features(causal).T]
+            yield pa.record_batch(arrays, names=[*batch.column_names, *FEATURES])
+
+    fields = [*states.dtypes, *((name, "double") for name in FEATURES)]
+    return states.mapInArrow(run, ", ".join(f"{name} {kind}" for name, kind in fields))
 
 
 def _run_steps(
