@@ -56,16 +56,21 @@ def forecast_summary(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def dataset_summary(policies: DataFrame, claims: DataFrame) -> DataFrame:
-    """One row: the sizes of both inputs and the span of the prepared claims' months."""
+    """One row: the size of the register, and the `claim_summary`."""
+    policy_rows = policies.selectExpr("count(*)").scalar()
+    return claim_summary(claims).select(policy_rows.alias("policy_rows"), "*")
+
+
+def claim_summary(claims: DataFrame) -> DataFrame:
+    """One row: the number of prepared claims and the span of their months."""
     per_month = claims.groupBy("month").agg(F.count("*").alias("claims"))
-    span = per_month.selectExpr(
+    return per_month.selectExpr(
         "coalesce(sum(claims), 0) AS claim_rows",
         "coalesce(sum(claims) FILTER (WHERE month IS NOT NULL), 0) AS dated_claim_rows",
         "min(month) AS first_month",
         "max(month) AS last_month",
         "count(month) AS months",
     )
-    return span.select(policies.selectExpr("count(*)").scalar().alias("policy_rows"), "*")
 
 
 def _quotient_half_even(numerator: str, denominator: str) -> str:

@@ -1,20 +1,37 @@
 """Jobs that measure forecast models on held-out months, and forecast with the winners."""
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide.models import candidates
-from claimtide.models.trees import POOLED_FOREST, Forest, fit_trees
-from claimtide.operators.evaluation import by_target, error_metrics, naive_forecast_errors
+from claimtide.models.trees import (
+    POOLED_BOOSTING,
+    POOLED_FOREST,
+    PORTFOLIO_BOOSTING,
+    Boosting,
+    Forest,
+    compare_sizes,
+    fit_trees,
+)
+from claimtide.operators.evaluation import (
+    by_target,
+    error_metrics,
+    naive_forecast_errors,
+    with_actuals,
+)
 from claimtide.operators.features import feature_table
-from claimtide.periods import FORECAST_START, HOLDOUT_START, HORIZON
+from claimtide.periods import FORECAST_START, HOLDOUT_START, HORIZON, MIN_POINTS
 from claimtide.plans.portfolio import BY_DOMICILE, BY_POLICY, Portfolio
 from claimtide.schema import TARGETS
 from claimtide.sources.tables import publish_table, small_table
 from claimtide.workspace import materialize, output_folder
 
+LARGEST_POOLED_BOOSTING = replace(POOLED_BOOSTING, trees=60)
+
 
 def random_forest_holdout(
     spark: SparkSession,
@@ -57,13 +74,58 @@ def portfolio_backtest(
     *,
     holdout_start: date = HOLDOUT_START,
     horizon: int = HORIZON,
+    settings: Boosting = PORTFOLIO_BOOSTING,
 ) -> DataFrame:
-    """Measure the five candidate models on the whole portfolio's series, by MAPE, RMSE and MAE."""
+    """Measure the five candidate models on the whole portfolio's series, by MAPE, RMSE and MAE.
+
+    Boosting has the portfolio's own ``settings``, but the causal features of all candidates.
+    """
     series = materialize(Portfolio(spark, data_dir).total_series)
-    compared = candidates.backtest(series, (), holdout_start, horizon)
+    compared = candidates.backtest(series, (), holdout_start, horizon, settings)
     return error_metrics(compared, ["model", "target"])
 
 
+def published_forecast_accuracy(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    holdout_start: date = HOLDOUT_START,
+    horizon: int = HORIZON,
+    settings: Boosting = PORTFOLIO_BOOSTING,
+) -> DataFrame:
+    """Run the very model that writes ``forecast.csv`` from ``holdout_start``, and score it.
+
+    Each month's row repeats its target's MAPE, RMSE and MAE.
+    """
+    series = materialize(Portfolio(spark, data_dir).total_series)
+    history = series.where(F.col("month") < holdout_start)
+    models = fit_trees(feature_table(history), settings) if history.count() >= MIN_POINTS else None
+    forecast = candidates.forecast_with(models, history, (), holdout_start, horizon)
+    compared = by_target(with_actuals(forecast, series, ()), ["month"])
+    scores = error_metrics(compared, ["target"]).select("target", "mape", "rmse", "mae")
+    return compared.join(scores, "target")
+
+
+def boosting_size_search(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    by_policy: bool = False,
+    holdout_start: date = HOLDOUT_START,
+    depths: Sequence[int] = (2, 4, 6),
+    settings: Boosting = LARGEST_POOLED_BOOSTING,
+) -> DataFrame:
+    """Choose the depth and number of pooled trees by their one-step error on held-out months.
+
+    The series are the domiciles', or else the policies'.
+    """
+    portfolio, keys = Portfolio(spark, data_dir), BY_POLICY if by_policy else BY_DOMICILE
+    series = portfolio.filled_policy_series if by_policy else portfolio.domicile_series
+    rows = materialize(feature_table(series, keys, causal=True))
+    is_training = F.col("month") < holdout_start
+    return compare_sizes(rows.where(is_training), rows.where(~is_training), settings, depths)
+
+
 def best_model_forecast(
     spark: SparkSession,
     data_dir: str,

@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from claimtide.models import trees
 from claimtide.models.candidates import forecast_with, score_with
 from claimtide.models.trees import POOLED_BOOSTING, PORTFOLIO_BOOSTING, Boosting, TreeModels
+from claimtide.operators.claims import prepare_claims
 from claimtide.operators.evaluation import by_target
 from claimtide.operators.features import feature_table
-from claimtide.operators.reports import forecast_long
+from claimtide.operators.quality import require_readable_dates, unreadable_claim_dates
+from claimtide.operators.reports import claim_summary, forecast_long
 from claimtide.periods import CURRENT_YEAR_START, FORECAST_START, HORIZON
 from claimtide.plans.portfolio import BY_DOMICILE, BY_POLICY, Portfolio
+from claimtide.plans.publishing import PORTFOLIO_MODELS, forecast_portfolio, log_rows, report
 from claimtide.sources.exports import write_forecast_file
 from claimtide.sources.tables import publish_table, small_table
-from claimtide.workspace import materialize, output_folder
+from claimtide.workspace import in_parallel, materialize, output_folder
 
-PORTFOLIO_MODELS = "portfolio_models"
 POLICY_MODELS = "policy_models"
 
 
@@ -51,7 +53,10 @@ def feature_importance(
 
     Uses the models that `train_boosted_models` saved in ``output``, or else fits them.
     """
-    models = _portfolio_models(Portfolio(spark, data_dir).total_series, output, settings)
+    models = TreeModels.load(spark, f"{output}/{PORTFOLIO_MODELS}") if output else None
+    if models is None:
+        rows = feature_table(Portfolio(spark, data_dir).total_series)
+        models = trees.fit_trees(rows, settings, with_importances=True)
     return trees.feature_importance(spark, models)
 
 
@@ -60,18 +65,34 @@ def portfolio_forecast(
     data_dir: str,
     *,
     output: str | None = None,
+    strict: bool = False,
+    date_format: str | None = None,
+    reuse_models: bool = False,
     start: date = FORECAST_START,
     horizon: int = HORIZON,
     settings: Boosting = PORTFOLIO_BOOSTING,
 ) -> DataFrame:
     """Write ``forecast.csv``, the portfolio's boosted forecast, from the stored claims.
 
-    Uses the models that `train_boosted_models` saved in ``output``, or else fits them.
+    Also publishes the models and four logged reports: ``unreadable_admissions``, any of which stops
+    a ``strict`` run, ``summary``, ``top_features`` and ``outlook`` (the forecast after the last
+    observed months). With ``reuse_models``, models already saved in ``output`` are not refitted.
     """
-    series = materialize(Portfolio(spark, data_dir).total_series)
-    models = _portfolio_models(series, output, settings)
-    forecast = forecast_with(models, series, (), start, horizon)
-    return write_forecast_file(forecast_long(forecast), output_folder(spark, output))
+    folder, raw = output_folder(spark, output), Portfolio(spark, data_dir).table("claims")
+    findings = unreadable_claim_dates(raw, ["admit_date"], date_format)
+    findings = publish_table(findings, folder, "unreadable_admissions")
+    if strict:
+        require_readable_dates(findings)
+    log_rows("unreadable_admissions", findings.orderBy(F.desc("occurrences")))
+
+    claims = prepare_claims(raw, date_format)
+    saved = TreeModels.load(spark, f"{folder}/{PORTFOLIO_MODELS}") if reuse_models else None
+    _, forecast = in_parallel(
+        spark,
+        lambda: report(claim_summary(claims), folder, "summary"),
+        lambda: forecast_portfolio(claims, folder, start, horizon, settings, saved),
+    )
+    return write_forecast_file(forecast_long(forecast), folder)
 
 
 def domicile_boosted_forecast(
@@ -100,10 +121,7 @@ def train_policy_models(
 ) -> DataFrame:
     """Fit and save ``policy_models`` on all policies' earlier months, and list their sizes."""
     filled = Portfolio(spark, data_dir).filled_policy_series
-    rows = feature_table(filled.where(F.col("month") < before), BY_POLICY, causal=True)
-    models = trees.fit_trees(rows, settings)
-    if models:
-        models.save(spark, f"{output}/{POLICY_MODELS}")
+    models = _train_policy_models(filled, output, before, settings)
     sizes = [
         (target, model.ensemble.getNumTrees, model.ensemble.totalNumNodes)
         for target, model in (models.models.items() if models else ())
@@ -123,7 +141,8 @@ def forecast_policies(
     models = TreeModels.load(spark, f"{output}/{POLICY_MODELS}")
     if models is None:
         raise FileNotFoundError(f"No policy models have been saved in {output}")
-    return _publish_policy_forecast(Portfolio(spark, data_dir), models, output, start, horizon)
+    filled = Portfolio(spark, data_dir).filled_policy_series
+    return _publish_policy_forecast(filled, models, output, start, horizon)
 
 
 def policy_forecast_from_saved_models(
@@ -137,23 +156,25 @@ def policy_forecast_from_saved_models(
     settings: Boosting = POOLED_BOOSTING,
 ) -> DataFrame:
     """Forecast every policy from saved models, training them first only if ``output`` has none."""
-    folder = output_folder(spark, output)
+    folder, filled = output_folder(spark, output), Portfolio(spark, data_dir).filled_policy_series
     if trees.saved_version(spark, f"{folder}/{POLICY_MODELS}") is None:
-        train_policy_models(spark, data_dir, output=folder, before=before, settings=settings)
+        _train_policy_models(filled, folder, before, settings)
     models = TreeModels.load(spark, f"{folder}/{POLICY_MODELS}")
-    return _publish_policy_forecast(Portfolio(spark, data_dir), models, folder, start, horizon)
+    return _publish_policy_forecast(filled, models, folder, start, horizon)
 
 
-def _portfolio_models(
-    series: DataFrame, output: str | None, settings: Boosting
+def _train_policy_models(
+    filled: DataFrame, folder: str, before: date, settings: Boosting
 ) -> TreeModels | None:
-    saved = TreeModels.load(series.sparkSession, f"{output}/{PORTFOLIO_MODELS}") if output else None
-    return saved or trees.fit_trees(feature_table(series), settings, with_importances=True)
+    rows = feature_table(filled.where(F.col("month") < before), BY_POLICY, causal=True)
+    models = trees.fit_trees(rows, settings)
+    if models:
+        models.save(filled.sparkSession, f"{folder}/{POLICY_MODELS}")
+    return models
 
 
 def _publish_policy_forecast(
-    portfolio: Portfolio, models: TreeModels | None, folder: str, start: date, horizon: int
+    filled: DataFrame, models: TreeModels | None, folder: str, start: date, horizon: int
 ) -> DataFrame:
-    filled = portfolio.filled_policy_series
     forecast = forecast_with(models, filled, BY_POLICY, start, horizon, causal=True)
     return publish_table(forecast, folder, "policy_forecast")

@@ -1,29 +1,20 @@
 """Jobs that start from delivered CSV files, up to the whole run from files to forecast."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimtide.models.candidates import forecast_with
-from claimtide.models.trees import PORTFOLIO_BOOSTING, Boosting, feature_importance, fit_trees
+from claimtide.models.trees import PORTFOLIO_BOOSTING, Boosting
 from claimtide.operators.claims import prepare_claims
-from claimtide.operators.features import feature_table
-from claimtide.operators.forecasts import timeline
 from claimtide.operators.policies import prepare_policies
 from claimtide.operators.profiles import policy_profile
 from claimtide.operators.reports import dataset_summary, forecast_long
-from claimtide.operators.series import monthly_series, recent_history
-from claimtide.periods import FORECAST_START, HORIZON, MIN_POINTS
-from claimtide.schema import TARGETS
+from claimtide.periods import FORECAST_START, HORIZON
+from claimtide.plans.publishing import forecast_portfolio, report
 from claimtide.sources.deliveries import claim_layout, load_files, policy_layout
 from claimtide.sources.exports import write_forecast_file
 from claimtide.sources.tables import publish_table
-from claimtide.workspace import in_parallel, materialize, output_folder
-
-MONTHS_SHOWN = 6
-
-log = logging.getLogger(__name__)
+from claimtide.workspace import in_parallel, output_folder
 
 
 def load_policy_files(
@@ -68,7 +59,7 @@ def forecast_from_files(
 ) -> DataFrame:
     """Go from delivered files to ``forecast.csv``, the portfolio's boosted monthly forecast.
 
-    Also publishes the loaded tables, ``policy_profile``, and three short reports, which it logs:
+    Also publishes the loaded tables, the models, ``policy_profile``, and three logged reports:
     ``summary``, ``top_features`` and ``outlook`` (the forecast after the last observed months).
     """
     folder = output_folder(spark, output)
@@ -82,31 +73,8 @@ def forecast_from_files(
     policies, claims = prepare_policies(policies), prepare_claims(claims)
     *_, forecast = in_parallel(
         spark,
-        lambda: _report(dataset_summary(policies, claims), folder, "summary"),
+        lambda: report(dataset_summary(policies, claims), folder, "summary"),
         lambda: publish_table(policy_profile(policies, claims), folder, "policy_profile"),
-        lambda: _forecast_portfolio(claims, folder, start, horizon, settings),
+        lambda: forecast_portfolio(claims, folder, start, horizon, settings),
     )
     return write_forecast_file(forecast_long(forecast), folder)
-
-
-def _forecast_portfolio(
-    claims: DataFrame, folder: str, start: date, horizon: int, settings: Boosting
-) -> DataFrame:
-    series = materialize(monthly_series(claims).select("month", *TARGETS))
-    models = None
-    if series.count() >= MIN_POINTS:
-        models = fit_trees(feature_table(series), settings, with_importances=True)
-    forecast = materialize(forecast_with(models, series, (), start, horizon))
-
-    top_features = feature_importance(claims.sparkSession, models).where("is_top").drop("is_top")
-    _report(top_features.orderBy("target", "rank"), folder, "top_features")
-    outlook = timeline(recent_history(series, (), MONTHS_SHOWN), forecast, ())
-    _report(outlook.drop("trend").orderBy("month", "kind"), folder, "outlook")
-    return forecast
-
-
-def _report(few_rows: DataFrame, folder: str, name: str) -> None:
-    stored = publish_table(few_rows.coalesce(1), folder, name)
-    if log.isEnabledFor(logging.INFO):
-        text = stored.toPandas().to_string(index=False, float_format="{:,.2f}".format)
-        log.info("%s:\n%s", name, text)

@@ -12,6 +12,7 @@ from claimtide.operators.profiles import policy_years
 from claimtide.operators.series import fill_gaps, monthly_series, segment_series, spread_series
 from claimtide.schema import TARGETS
 from claimtide.sources.tables import read_table
+from claimtide.workspace import materialize
 
 BY_POLICY = ("policy_id",)
 BY_DOMICILE = ("domicile",)
@@ -19,7 +20,7 @@ BY_DOMICILE = ("domicile",)
 
 @dataclass(frozen=True)
 class Portfolio:
-    """Lazy DataFrames over one folder of input tables. Nothing is read until a job runs."""
+    """DataFrames over one folder of input tables, each built when a job first asks for it."""
 
     spark: SparkSession
     data_dir: str
@@ -66,9 +67,13 @@ class Portfolio:
 
     @cached_property
     def filled_policy_series(self) -> DataFrame:
-        """The policy series with every calendar month up to the latest of any policy."""
-        latest = self.claims.where("policy_id IS NOT NULL").selectExpr("max(month)").scalar()
-        return fill_gaps(self.policy_series, BY_POLICY, latest)
+        """The policy series with every calendar month up to the latest of any policy.
+
+        The policy-months are stored first, so the claims are read once however often this is used.
+        """
+        months = materialize(self.policy_months)
+        latest = months.selectExpr("max(month)").scalar()
+        return fill_gaps(spread_series(months, BY_POLICY), BY_POLICY, latest)
 
     @cached_property
     def domicile_series(self) -> DataFrame:

@@ -4,7 +4,19 @@ import re
 
 import pytest
 
-from claimtide.plans import exploration, features, linear_forecasts, outlook, series
+from claimtide.models.trees import Boosting
+from claimtide.operators.joins import BROADCAST_LIMIT_SETTING
+from claimtide.plans import (
+    boosted_forecasts,
+    exploration,
+    features,
+    linear_forecasts,
+    maintenance,
+    outlook,
+    series,
+)
+from claimtide.plans.portfolio import Portfolio
+from tests.support import counted
 
 
 @pytest.fixture
@@ -50,3 +62,18 @@ def test_top_policies_are_cut_before_the_shuffle(plan_of):
 def test_filters_reach_the_scan(plan_of):
     assert "EqualTo(forecaster,actuary)" in plan_of(outlook.actuals_with_forecast)
     assert "GreaterThanOrEqual(admit_date,2025-03-01)" in plan_of(outlook.forecast_mape)
+
+
+def test_merged_claims_are_read_by_a_plain_scan(plan_of, configure):
+    configure(BROADCAST_LIMIT_SETTING, 0)
+    plan = plan_of(maintenance.merge_claim_updates)
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (1, 0, 0)
+
+
+def test_the_policy_forecast_scans_the_claims_once(spark, odd_data, monkeypatch):
+    raw = Portfolio(spark, odd_data).table("claims")
+    claims, rows_read = counted(raw)
+    monkeypatch.setattr(Portfolio, "table", lambda *_: claims)
+    job = boosted_forecasts.policy_forecast_from_saved_models
+    assert job(spark, odd_data, horizon=1, settings=Boosting(trees=1)).count() > 0
+    assert rows_read.value == raw.count()

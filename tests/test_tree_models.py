@@ -1,11 +1,13 @@
 from dataclasses import replace
 
-import numpy as np
 import pytest
 
+from claimtide.errors import DataQualityError
 from claimtide.models import trees
+from claimtide.models.candidates import forecast_with
 from claimtide.models.trees import Boosting, Forest, TreeModels, feature_importance, fit_trees
 from claimtide.operators.evaluation import by_target
+from claimtide.operators.features import feature_table
 from claimtide.operators.recursion import seed_features
 from claimtide.plans import boosted_forecasts, features, series
 from claimtide.schema import FEATURES, TARGETS
@@ -41,7 +43,9 @@ def test_portfolio_models_fit_closely_and_survive_saving(spark, sample_data, tmp
         assert list(rows["rank"]) == list(range(1, 41))
         assert list(rows.is_top) == [True] * 5 + [False] * 35
 
-    forecast = boosted_forecasts.portfolio_forecast(spark, sample_data, output=str(tmp_path))
+    forecast = boosted_forecasts.portfolio_forecast(
+        spark, sample_data, output=str(tmp_path), reuse_models=True
+    )
     august = loaded.score(seed_features(series.monthly_series(spark, sample_data), [])).first()
     expected = pytest.approx(august.predicted_total_amount, abs=0.0051)
     assert dict(forecast.collect())["2025_08_Total_Claim"] == expected
@@ -50,12 +54,16 @@ def test_portfolio_models_fit_closely_and_survive_saving(spark, sample_data, tmp
 @pytest.mark.parametrize(
     "settings", [QUICK, replace(trees.POOLED_BOOSTING, trees=2), Forest(trees=4)]
 )
-def test_predictor_agrees_with_mllib(domicile_rows, settings):
+def test_each_forecast_month_is_scored_like_a_new_last_row(domicile_rows, settings):
+    keys = ["domicile", "month"]
+    # Scaled off the whole numbers, so that no feature lies on a split where rounding decides.
+    history = domicile_rows.selectExpr(*keys, *(f"{name} * 1.0123D AS {name}" for name in TARGETS))
     models = fit_trees(domicile_rows, settings, features=FEATURES[::-1])
-    scored = models.score(domicile_rows).toPandas()
-    predicted = models.predictor()(scored[list(FEATURES)].to_numpy())
-    expected = scored[[f"predicted_{target}" for target in TARGETS]]
-    np.testing.assert_allclose(predicted, expected, rtol=1e-10)
+    forecast = forecast_with(models, history, ["domicile"], None, 3, causal=True).drop("step")
+    extended = feature_table(history.unionByName(forecast), ["domicile"], causal=True)
+    scored = models.score(extended.join(forecast, keys, "semi"))
+    floored = (f"greatest(predicted_{target}, 0D) AS {target}" for target in TARGETS)
+    assert_same_rows(forecast, scored.selectExpr(*keys, *floored))
 
 
 def test_a_planted_signal_ranks_first(spark, domicile_rows):
@@ -114,3 +122,32 @@ def test_policy_forecast_trains_once_and_scores_from_saved_models(spark, tmp_pat
     monkeypatch.setattr(trees, "fit_trees", lambda *_: pytest.fail("trained again"))
     assert_same_rows(job(spark, data_dir, output=output), first)
     assert_same_rows(boosted_forecasts.forecast_policies(spark, data_dir, output=output), first)
+
+
+def test_stored_claims_become_a_forecast_and_reports(spark, tmp_path):
+    def run(amount, **options):
+        days = [f"28/{month(index).month}/{month(index).year}" for index in range(8)]
+        claims = [claim(admit_date=day, amount=amount) for day in [*days, "2024-01-28", None]]
+        data_dir = write_tables(tmp_path, claims=claims)
+        return boosted_forecasts.portfolio_forecast(
+            spark, data_dir, output=data_dir, date_format="d/M/yyyy", settings=QUICK, **options
+        )
+
+    def table(name):
+        return spark.read.parquet(f"{tmp_path}/{name}").collect()
+
+    assert [row.value for row in run(amount=100).collect()] == [1, 100, 100] * 5
+    assert table("summary") == [(10, 8, month(0), month(7), 8)]
+    assert [row.raw_value for row in table("unreadable_admissions")] == ["2024-01-28"]
+    assert [row.rank for row in table("top_features")] == [1, 2, 3, 4, 5] * 3
+    assert [row.kind for row in table("outlook")] == ["actual"] * 6 + ["forecast"] * 5
+
+    run(amount=250)
+    with pytest.raises(DataQualityError, match="admit_date.*2024-01-28"):
+        run(amount=999, strict=True)
+    assert (tmp_path / "forecast.csv").read_text().splitlines()[:4] == [
+        "id,value",
+        "2025_08_Claim_Frequency,1.00",
+        "2025_08_Claim_Severity,250.00",
+        "2025_08_Total_Claim,250.00",
+    ]
