@@ -1,5 +1,6 @@
 """The default planning calendar. Every job that depends on one of these dates accepts another."""
 
+from collections.abc import Iterator
 from datetime import date
 
 # The months forecast, and the observed months that a series needs to be forecast at all.
@@ -8,6 +9,20 @@ MIN_POINTS = 3
 
 FORECAST_START = date(2025, 8, 1)
 HOLDOUT_START = date(2025, 3, 1)
+GO_LIVE = date(2025, 5, 1)
 CURRENT_YEAR_START = date(2025, 1, 1)
 FIRST_MODEL_YEAR = 2021
 LAST_COMPLETE_YEAR = 2024
+
+
+def next_month(day: date) -> date:
+    """The first day of the following month."""
+    return date(day.year + day.month // 12, day.month % 12 + 1, 1)
+
+
+def months_from(first: date, before: date) -> Iterator[date]:
+    """The first days of the months from that of ``first`` on that lie ``before`` a day."""
+    month = first.replace(day=1)
+    while month < before:
+        yield month
+        month = next_month(month)

@@ -1,20 +1,23 @@
 """The stream that retrains the portfolio's models whenever a month closes."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import date
+from functools import partial
+from itertools import batched
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide.functions.measures import claim_severity, sum_or_zero
 from claimtide.models.candidates import forecast_with
-from claimtide.models.trees import Boosting, fit_trees
+from claimtide.models.trees import PORTFOLIO_BOOSTING, Boosting, fit_trees
 from claimtide.operators.features import feature_table
-from claimtide.periods import HORIZON, MIN_POINTS
-from claimtide.schema import TARGETS
+from claimtide.periods import GO_LIVE, HORIZON, MIN_POINTS, months_from, next_month
 from claimtide.sources.keyed_table import KeyedTable
 from claimtide.streaming.runner import CATCH_UP, Pace, RunningStream, start
-from claimtide.workspace import materialize
+from claimtide.workspace import in_parallel, materialize
 
-# The stream waits while it retrains, so it takes fewer and larger steps than the batch job.
-RETRAINING = Boosting(trees=20, learning_rate=0.3)
+# When a batch closes several months, this many are trained side by side.
+CONCURRENT_CLOSES = 4
 
 VERSIONS = (
     "closed_month date, training_months bigint, step bigint, month date, "
@@ -27,46 +30,57 @@ def stream_month_close_forecast(
     claim_folder: str,
     *,
     output: str,
+    go_live: date = GO_LIVE,
     grace_days: int = 14,
     horizon: int = HORIZON,
-    settings: Boosting = RETRAINING,
+    settings: Boosting = PORTFOLIO_BOOSTING,
     pace: Pace = CATCH_UP,
 ) -> RunningStream:
     """Retrain the boosted models when a month closes, and add a version to ``forecast_versions``.
 
-    A month closes once a claim is received ``grace_days`` or more after its end. The models then
-    learn from all closed months as they are known at that moment, and forecast the months that
-    follow. A version is named by its ``closed_month`` and never changes; claims that come later go
-    into the next one. If a batch closes several months, only the newest gets a version.
+    A month's books close ``grace_days`` after its end, which the stream learns from the first claim
+    received later. Every month from ``go_live`` on then gets a version, provided three months have
+    claims; earlier months are only history. The portfolio's models learn from the claims received
+    before the close and admitted up to that month, and forecast the months that follow.
+
+    So while files land in order of receipt, batch boundaries change no version. A version is named
+    by its ``closed_month`` and is final; claims that come later go into the next one.
     """
-    months = KeyedTable(spark, f"{output}/running_months", ["month"])
+    books = KeyedTable(spark, f"{output}/running_books", ["month", "booked_in"])
     versions = KeyedTable(spark, f"{output}/forecast_versions", ["closed_month", "step"], VERSIONS)
-    claims = pace.claims(spark, claim_folder)
-    running = claims.groupBy("month").agg(
-        F.count("claim_id").alias("frequency"),
-        sum_or_zero("approved_amount").cast("double").alias("total_amount"),
-        F.max("received_at").alias("last_received_at"),
+    booked_in = F.trunc(F.col("received_at").cast("date") - grace_days, "month").alias("booked_in")
+    cells = pace.claims(spark, claim_folder).groupBy("month", booked_in)
+    running = cells.agg(
+        F.count("claim_id").alias("claims"), sum_or_zero("approved_amount").alias("amount")
     )
 
     def commit(changed: DataFrame, batch_id: int) -> None:
-        months.upsert(changed, batch_id)
-        history = materialize(_closed_months(months.read(batch_id), grace_days))
-        points, closed_month = history.selectExpr("count(*)", "max(month)").first()
-        if points < MIN_POINTS:
-            return
-        version = int(f"{closed_month:%Y%m}")
-        if version <= (versions.last_commit() or 0):
-            return
-        models = fit_trees(feature_table(history), settings)
-        forecast = forecast_with(models, history, (), None, horizon)
-        labels = (f"DATE '{closed_month}' AS closed_month", f"{points}L AS training_months")
-        versions.upsert(forecast.selectExpr(*labels, "*"), version)
+        books.upsert(changed, batch_id)
+        known = books.read(batch_id)
+        (open_month,) = known.selectExpr("max(booked_in)").first()
+        published = versions.last_commit() or 0
+        closed = months_from(go_live, before=open_month or date.min)
+        for due in batched((m for m in closed if _number(m) > published), CONCURRENT_CLOSES):
+            runs = (partial(_version, known, month, horizon, settings) for month in due)
+            for month, version in zip(due, in_parallel(spark, *runs), strict=True):
+                versions.upsert(version, _number(month))
+
+    return RunningStream(start(running, commit, books, pace), versions.read)
 
-    return RunningStream(start(running, commit, months, pace), versions.read)
 
+def _number(month: date) -> int:
+    return 100 * month.year + month.month
 
-def _closed_months(months: DataFrame, grace_days: int) -> DataFrame:
-    today = F.max("last_received_at").over(Window.partitionBy()).cast("date")
-    closes_on = F.date_add(F.add_months("month", 1), grace_days)
-    closed = months.withColumn("is_closed", closes_on <= today).where("is_closed")
-    return closed.withColumn("severity", claim_severity()).select("month", *TARGETS)
+
+def _version(books: DataFrame, closed: date, horizon: int, settings: Boosting) -> DataFrame:
+    """The forecast from the books as they stood when the month ``closed``."""
+    booked = books.where((F.col("month") <= closed) & (F.col("booked_in") <= closed))
+    totals = booked.groupBy("month").agg(
+        F.expr("sum(claims) AS frequency"), F.expr("double(sum(amount)) AS total_amount")
+    )
+    history = materialize(totals.withColumn("severity", claim_severity()))
+    points = history.count()
+    models = fit_trees(feature_table(history), settings) if points >= MIN_POINTS else None
+    forecast = forecast_with(models, history, (), next_month(closed), horizon)
+    labels = (f"DATE '{closed}' AS closed_month", f"{points}L AS training_months")
+    return forecast.selectExpr(*labels, "*")

@@ -1,14 +1,16 @@
 """Streams must end where the batch jobs do, whatever the batches, restarts and failures."""
 
+import inspect
 import random
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from claimtide.functions.measures import clamp_non_negative
-from claimtide.models.trees import Boosting
+from claimtide.models.trees import PORTFOLIO_BOOSTING, Boosting
 from claimtide.operators.joins import BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT
 from claimtide.operators.policies import enrich_claims, policy_attributes
 from claimtide.operators.profiles import policy_claim_stats
@@ -145,17 +147,59 @@ def test_claim_files_are_loaded_once(spark, tmp_path):
     assert dict(stored.collect()) == {"accepted": 4, "rejected": 1, "header": 3}
 
 
-def test_each_closed_month_gets_one_forecast_version(spark, tmp_path):
-    def deliver(name, *claims):
-        write_rows(tmp_path / f"in/{name}.parquet", "claims", list(claims))
-        stream = stream_month_close_forecast(
-            spark, f"{tmp_path}/in", output=str(tmp_path), settings=Boosting(trees=2)
-        )
-        return stream.result().orderBy("closed_month", "step").collect()
+@pytest.mark.parametrize(
+    "stream",
+    [
+        monitors.stream_policy_stats,
+        monitors.stream_claim_updates,
+        monitors.stream_forecast_overruns,
+        running_series.stream_monthly_series,
+        running_series.stream_coverage_series,
+        running_series.stream_claim_files,
+        stream_month_close_forecast,
+    ],
+)
+def test_an_empty_folder_gives_no_rows(spark, odd_data, tmp_path, stream):
+    (tmp_path / "in").mkdir()
+    static = [odd_data] if "data_dir" in inspect.signature(stream).parameters else []
+    assert stream(spark, f"{tmp_path}/in", *static, output=str(tmp_path)).result().collect() == []
+
+
+def received(admitted, day, amount=100):
+    return claim(admit_date=admitted, amount=amount, received_at=datetime.fromisoformat(day))
+
+
+def close_months(spark, folder, name, *claims, go_live=month(2)):
+    """Deliver one more file, and return all forecast versions."""
+    write_rows(folder / f"in/{name}.parquet", "claims", list(claims))
+    stream = stream_month_close_forecast(
+        spark, f"{folder}/in", output=str(folder), go_live=go_live, settings=Boosting(trees=2)
+    )
+    return stream.result().orderBy("closed_month", "step").collect()
 
-    def received(admitted, day, amount=100):
-        return claim(admit_date=admitted, amount=amount, received_at=datetime.fromisoformat(day))
 
+def test_versions_are_the_same_from_one_batch_and_from_three(spark, tmp_path):
+    history = [received(month(index), "2024-04-02") for index in range(4)]
+    deliveries = [
+        [*history, received(month(4), "2024-05-20", amount=600)],
+        [received(month(0), "2024-06-14", 500), received(month(5), "2024-06-15", amount=900)],
+        [received(month(1), "2024-07-15", amount=99_999)],
+    ]
+    for name, claims in enumerate(deliveries):
+        apart = close_months(spark, tmp_path / "apart", name, *claims, go_live=month(3))
+    together = close_months(spark, tmp_path / "one", 0, *sum(deliveries, []), go_live=month(3))
+    assert together == apart
+    april, may, june = together[::5]
+    assert [row[:2] for row in (april, may, june)] == [(month(n), n + 1) for n in (3, 4, 5)]
+    # Trees cannot split five months or fewer, so they predict the mean of the books at the close.
+    assert (april.total_amount, may.total_amount) == (100, 300)
+    assert 100 <= june.total_amount <= 900
+    defaults = inspect.signature(stream_month_close_forecast).parameters
+    assert defaults["settings"].default == PORTFOLIO_BOOSTING
+
+
+def test_each_closed_month_gets_one_forecast_version(spark, tmp_path):
+    deliver = partial(close_months, spark, tmp_path)
     assert deliver("start", *(received(month(index), "2024-04-14") for index in range(4))) == []
 
     march = deliver("march closes", received(month(3), "2024-04-15", amount=400))
