@@ -1,9 +1,11 @@
 """Late claims: how a month's figures grow after it ends, and how far they have yet to grow."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimtide.functions.dates import elapsed_months
+from claimtide.functions.dates import elapsed_months, month_bucket
 from claimtide.functions.measures import ratio, sum_or_zero
 from claimtide.workspace import materialize
 
@@ -30,17 +32,24 @@ def late_claim_development(claims: DataFrame) -> DataFrame:
     )
 
 
-def chain_ladder(triangle: DataFrame) -> DataFrame:
+def chain_ladder(claims: DataFrame, valuation: date | None = None) -> DataFrame:
     """Project each month's known count and amount to what they will be when all claims are in.
 
     The growth from one month of delay to the next is pooled over all admission months that are old
     enough to show it. A younger month is expected to go through the steps it has not yet reached.
+
+    What is known is what was received up to the end of the ``valuation`` month, by default that of
+    the last receipt. Admissions after it are mistyped: they are listed as they stand, and have no
+    part in any growth.
     """
-    cells = materialize(triangle)
-    today = cells.selectExpr("max(add_months(month, months_late))").scalar()
+    received = month_bucket("received_at")
+    if valuation:
+        claims = claims.where(received <= valuation)
+    today = F.lit(valuation or claims.select(F.max(received)).first()[0]).cast("date")
+    cells = materialize(late_claim_development(claims)).withColumn("today", today)
     next_arrival = "lead(months_late) OVER (PARTITION BY month ORDER BY months_late)"
     every_delay = (
-        cells.withColumn("today", today)
+        cells.where("month <= today")
         .withColumn("age", elapsed_months("month", "today"))
         .withColumn("unchanged_through", F.expr(f"coalesce({next_arrival} - 1, age)"))
         .withColumn("delay", F.expr("explode(sequence(months_late, unchanged_through))"))
@@ -60,14 +69,11 @@ def chain_ladder(triangle: DataFrame) -> DataFrame:
             for name in ("count_growth", "amount_growth")
         }
     )
-    return (
-        every_delay.where("delay = age")
-        .join(remaining, "delay")
-        .selectExpr(
-            "month",
-            "known_frequency",
-            "known_amount",
-            "known_frequency * count_growth AS expected_frequency",
-            "known_amount * amount_growth AS expected_amount",
-        )
+    projected = every_delay.where("delay = age").join(remaining, "delay")
+    return projected.unionByName(cells.where("month > today"), allowMissingColumns=True).selectExpr(
+        "month",
+        "known_frequency",
+        "known_amount",
+        "known_frequency * coalesce(count_growth, 1) AS expected_frequency",
+        "known_amount * coalesce(amount_growth, 1) AS expected_amount",
     )

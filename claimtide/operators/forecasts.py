@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimtide.functions.measures import clamp_non_negative, ratio
+from claimtide.functions.measures import claim_severity, clamp_non_negative, ratio
 from claimtide.operators.evaluation import with_actuals
 from claimtide.operators.features import trend_index
 from claimtide.operators.joins import Lookup
@@ -15,6 +15,10 @@ from claimtide.operators.series import by_month
 from claimtide.schema import TARGETS
 from claimtide.workspace import materialize
 
+# A series' size is its claims in this many months, and each edge starts a larger size class.
+SIZE_MONTHS = 3
+SIZE_CLASS_EDGES = (3, 9, 15)
+
 
 def floor_forecasts(forecasts: DataFrame) -> DataFrame:
     """Floor the three targets at 0, and turn NaN and infinite values into null."""
@@ -73,17 +77,42 @@ def forecast_intervals(
     """Put a ``low`` and ``high`` bound around each positive total forecast from ``start`` on.
 
     The bounds are the forecast times the ratios of actual to forecast between which the middle
-    ``coverage`` of that forecaster's earlier months fell. They are null without such months.
+    ``coverage`` of that forecaster's earlier months fell, among series of the same ``size_class``.
+    They are null without such months. Small series often have no claim and large ones hardly ever,
+    so a series is classed by its claims in the `SIZE_MONTHS` before the first month forecast.
     """
-    positive, is_past = floor_forecasts(forecasts).where("total_amount > 0"), F.col("month") < start
+    first = F.lit(forecasts.selectExpr("min(month)").first()[0]).cast("date")
+    lead_in = series.where(F.col("month").between(F.add_months(first, -SIZE_MONTHS), first - 1))
+    size_class = " + ".join(f"int(sum(frequency) >= {edge})" for edge in SIZE_CLASS_EDGES)
+    sizes = lead_in.groupBy(*keys).agg(F.expr(f"{size_class} AS size_class"))
+    positive = floor_forecasts(forecasts).where("total_amount > 0")
+    positive = positive.join(sizes, list(keys), "left").fillna({"size_class": 0})
+    peers, is_past = ["forecaster", "size_class"], F.col("month") < start
     outcomes = with_actuals(positive.where(is_past), series, keys).select(
-        "forecaster", ratio("total_amount", "predicted_total_amount").alias("outcome")
+        *peers, ratio("total_amount", "predicted_total_amount").alias("outcome")
     )
     tails = {"low": (1 - coverage) / 2, "high": (1 + coverage) / 2}
-    ratios = exact_quantiles(materialize(outcomes), "outcome", tails, ["forecaster"])
-    bounded = Lookup.of(ratios, ["forecaster"]).attach(positive.where(~is_past))
+    ratios = exact_quantiles(materialize(outcomes), "outcome", tails, peers)
+    bounded = Lookup.of(ratios, peers).attach(positive.where(~is_past))
     bounds = (f"total_amount * {tail} AS {tail}" for tail in tails)
-    return bounded.selectExpr("forecaster", *keys, "month", "total_amount", *bounds)
+    return bounded.selectExpr("forecaster", *keys, "month", "size_class", "total_amount", *bounds)
+
+
+def reconcile(parts: DataFrame, whole: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Share out each month's frequency and total of the ``whole`` in proportion to the ``parts``.
+
+    The parts' own values stay as ``base_<target>``. If they sum to 0, all get equal shares.
+    """
+    additive = ("frequency", "total_amount")
+    parts = parts.selectExpr(*keys, "step", "month", *(f"{t} AS base_{t}" for t in additive))
+    parts = materialize(parts)
+    sums = parts.groupBy("month").agg(
+        F.count("*").alias("parts"), *(F.sum(f"base_{t}").alias(f"sum_{t}") for t in additive)
+    )
+    shared = (f"{t} * coalesce(try_divide(base_{t}, sum_{t}), 1 / parts) AS {t}" for t in additive)
+    scaled = parts.join(F.broadcast(sums.join(whole.drop("step"), "month")), "month")
+    finished = scaled.selectExpr(*parts.columns, *shared).withColumn("severity", claim_severity())
+    return finished.select(*parts.columns, *TARGETS)
 
 
 def frequency_severity_total(forecasts: DataFrame) -> DataFrame:

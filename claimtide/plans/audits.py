@@ -1,8 +1,10 @@
 """Jobs that check the inputs before a run, and explain the results after it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from claimtide.operators import development, quality, reports
+from claimtide.operators import development, movements, quality, reports
 from claimtide.plans.portfolio import Portfolio
 
 
@@ -48,10 +50,23 @@ def late_claim_development(spark: SparkSession, data_dir: str) -> DataFrame:
     return development.late_claim_development(Portfolio(spark, data_dir).claims)
 
 
-def completed_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def completed_monthly_series(
+    spark: SparkSession, data_dir: str, *, valuation: date | None = None
+) -> DataFrame:
     """Estimate each month's final count and amount, with the claims not yet received.
 
     The newest months always look too low. The gap to the known amount is the chain-ladder reserve
-    for claims incurred but not reported.
+    for claims incurred but not reported, in the ``valuation`` month or that of the last receipt.
     """
-    return development.chain_ladder(late_claim_development(spark, data_dir))
+    return development.chain_ladder(Portfolio(spark, data_dir).claims, valuation)
+
+
+def unpaid_claims_reserve(spark: SparkSession, data_dir: str, *, aged_months: int = 3) -> DataFrame:
+    """Roll forward each plan's reserve for claims reported but not paid, and show its old part."""
+    portfolio = Portfolio(spark, data_dir)
+    return movements.unpaid_reserve(portfolio.claims, portfolio.current_policies, aged_months)
+
+
+def cost_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each month's yearly change in cost into more claims, another mix and dearer cases."""
+    return movements.cost_change_drivers(Portfolio(spark, data_dir).claims)

@@ -1,8 +1,11 @@
 """The audit jobs in DuckDB SQL."""
 
 from claimtide.plans.portfolio_sql import (
+    CURRENT_POLICIES,
     DATED_CLAIMS,
+    TARGET_MEASURES,
     TOTAL,
+    TOTAL_SERIES,
     TYPED_CLAIMS,
     claim_date,
     policy_date,
@@ -88,7 +91,7 @@ WINDOW so_far AS (PARTITION BY month ORDER BY months_late)"""
 
 COMPLETED_MONTHLY_SERIES = f"""
 WITH cells AS (
-    SELECT *, date_diff('month', month, max(month + to_months(months_late::INT)) OVER ()) AS age
+    SELECT *, date_diff('month', month, (SELECT max(received_at) FROM claims)) AS age
     FROM ({LATE_CLAIM_DEVELOPMENT})),
 steps AS (
     SELECT delay,
@@ -100,4 +103,40 @@ SELECT month, known_frequency, known_amount,
     known_frequency * coalesce(product(count_growth), 1) AS expected_frequency,
     known_amount * coalesce(product(amount_growth), 1) AS expected_amount
 FROM (SELECT * FROM cells QUALIFY months_late = max(months_late) OVER (PARTITION BY month))
-LEFT JOIN steps ON delay > age GROUP BY month, known_frequency, known_amount"""
+LEFT JOIN steps ON delay > age AND age >= 0 GROUP BY month, known_frequency, known_amount"""
+
+UNPAID_CLAIMS_RESERVE = f"""
+WITH spells AS (
+    SELECT coalesce(plan_code, 'unknown') AS plan_code, coalesce(approved_amount, 0) AS amount,
+        date_trunc('month', received_at)::DATE AS opened,
+        if(paid_date IS NULL, NULL, greatest(date_trunc('month', paid_date)::DATE, opened))
+            AS closed
+    FROM {TYPED_CLAIMS} LEFT JOIN {CURRENT_POLICIES} USING (policy_id)),
+months AS (SELECT DISTINCT plan_code, unnest([opened, closed]) AS month FROM spells),
+stands AS (
+    SELECT *, closed IS NULL OR closed > month AS is_open
+    FROM months JOIN spells USING (plan_code) WHERE opened <= month)
+SELECT plan_code, month, sum(if(opened = month, amount, 0))::DOUBLE AS received_amount,
+    sum(if(closed = month, amount, 0))::DOUBLE AS paid_amount,
+    count(*) FILTER (is_open) AS open_rows, sum(if(is_open, amount, 0))::DOUBLE AS reserve,
+    sum(if(is_open AND date_diff('month', opened, month) >= 3, amount, 0))::DOUBLE AS aged_reserve
+FROM stands GROUP BY ALL"""
+
+COST_CHANGE_DRIVERS = f"""
+WITH cells AS (
+    SELECT month, is_inpatient, icd_category, {TARGET_MEASURES} FROM {DATED_CLAIMS} GROUP BY ALL),
+months AS (
+    SELECT now.month, now.frequency, now.total_amount, base.frequency AS base_frequency,
+        base.total_amount AS base_amount, base.severity AS base_severity
+    FROM {TOTAL_SERIES} now JOIN {TOTAL_SERIES} base ON now.month = base.month + INTERVAL 1 YEAR
+    WHERE base.frequency > 0),
+costs AS (
+    SELECT now.month, sum(now.frequency * coalesce(base.severity, base_severity)) AS repriced
+    FROM cells now JOIN months USING (month) LEFT JOIN cells base
+        ON now.month = base.month + INTERVAL 1 YEAR AND base.frequency > 0
+        AND (now.is_inpatient, now.icd_category) = (base.is_inpatient, base.icd_category)
+    GROUP BY ALL)
+SELECT month, total_amount, base_amount,
+    (frequency - base_frequency) * base_severity AS volume_effect,
+    repriced - frequency * base_severity AS mix_effect, total_amount - repriced AS price_effect
+FROM months JOIN costs USING (month)"""

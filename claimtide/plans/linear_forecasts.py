@@ -12,6 +12,7 @@ from claimtide.models.candidates import forecast_with
 from claimtide.models.linear import LinearModels, RidgeProblem, fit_ridge
 from claimtide.operators import smoothing
 from claimtide.operators.features import feature_table
+from claimtide.operators.forecasts import reconcile
 from claimtide.operators.reports import forecast_long
 from claimtide.periods import FORECAST_START, HOLDOUT_START, HORIZON
 from claimtide.plans.portfolio import BY_DOMICILE, BY_POLICY, Portfolio
@@ -81,16 +82,25 @@ def log_ridge_forecast(
     horizon: int = HORIZON,
 ) -> DataFrame:
     """Write the portfolio's ``forecast.csv`` by ridge regression on robustly scaled log values."""
-    logs = {target: log_scale(target) for target in TARGETS}
-    series = materialize(Portfolio(spark, data_dir).total_series.withColumns(logs))
-    features = feature_table(series, causal=True)
-    problem, scaling = in_parallel(
-        spark, lambda: RidgeProblem.of(features), lambda: linear.robust_scaling(features)
+    forecast = _log_ridge_forecast(spark, data_dir, alpha, start, horizon)
+    return write_forecast_file(forecast_long(forecast), output_folder(spark, output))
+
+
+def reconciled_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    alpha: float = 1.0,
+    start: date = FORECAST_START,
+    horizon: int = HORIZON,
+) -> DataFrame:
+    """Scale the domiciles' ridge forecasts so that they add up to the portfolio's log-ridge one."""
+    parts, whole = in_parallel(
+        spark,
+        lambda: ridge_forecast(spark, data_dir, alpha=alpha, start=start, horizon=horizon),
+        lambda: _log_ridge_forecast(spark, data_dir, alpha, start, horizon),
     )
-    models = problem and problem.solve(alpha, scaling)
-    forecast = forecast_with(models, series, (), start, horizon, causal=True)
-    restored = forecast.withColumns({target: F.expm1(target) for target in TARGETS})
-    return write_forecast_file(forecast_long(restored), output_folder(spark, output))
+    return reconcile(parts, whole, BY_DOMICILE)
 
 
 def ridge_penalty_search(
@@ -119,3 +129,17 @@ def smoothing_factor_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose each policy's smoothing factor by its one-step errors, and forecast its total."""
     series = Portfolio(spark, data_dir).policy_series
     return smoothing.best_smoothing_factor(series, BY_POLICY, "total_amount")
+
+
+def _log_ridge_forecast(
+    spark: SparkSession, data_dir: str, alpha: float, start: date, horizon: int
+) -> DataFrame:
+    logs = {target: log_scale(target) for target in TARGETS}
+    series = materialize(Portfolio(spark, data_dir).total_series.withColumns(logs))
+    features = feature_table(series, causal=True)
+    problem, scaling = in_parallel(
+        spark, lambda: RidgeProblem.of(features), lambda: linear.robust_scaling(features)
+    )
+    models = problem and problem.solve(alpha, scaling)
+    forecast = forecast_with(models, series, (), start, horizon, causal=True)
+    return forecast.withColumns({target: F.expm1(target) for target in TARGETS})

@@ -49,14 +49,22 @@ FROM usable JOIN weights USING (forecaster, policy_id)
 WHERE month >= DATE '2025-08-01' GROUP BY policy_id, month"""
 
 FORECAST_INTERVALS = f"""
-WITH positive AS (SELECT * FROM {_FLOORED} WHERE total_amount > 0),
+WITH sizes AS (
+    SELECT policy_id, sum(frequency) AS size FROM {POLICY_SERIES}
+    WHERE date_diff('month', month, (SELECT min(month) FROM outside_forecasts)) BETWEEN 1 AND 3
+    GROUP BY policy_id),
+positive AS (
+    SELECT *, CASE WHEN size >= 15 THEN 3 WHEN size >= 9 THEN 2 WHEN size >= 3 THEN 1 ELSE 0 END
+        AS size_class
+    FROM {_FLOORED} LEFT JOIN sizes USING (policy_id) WHERE total_amount > 0),
 record AS (
-    SELECT forecaster, quantile_cont(coalesce(s.total_amount, 0) / f.total_amount, [0.1, 0.9]) AS q
+    SELECT forecaster, size_class,
+        quantile_cont(coalesce(s.total_amount, 0) / f.total_amount, [0.1, 0.9]) AS q
     FROM positive f LEFT JOIN {POLICY_SERIES} s USING (policy_id, month)
-    WHERE month < DATE '2025-08-01' GROUP BY forecaster)
-SELECT forecaster, policy_id, month, total_amount,
+    WHERE month < DATE '2025-08-01' GROUP BY ALL)
+SELECT forecaster, policy_id, month, size_class, total_amount,
     total_amount * q[1] AS low, total_amount * q[2] AS high
-FROM positive LEFT JOIN record USING (forecaster) WHERE month >= DATE '2025-08-01'
+FROM positive LEFT JOIN record USING (forecaster, size_class) WHERE month >= DATE '2025-08-01'
 """
 
 FREQUENCY_SEVERITY_TOTAL = f"""

@@ -1,16 +1,19 @@
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from claimtide.models import candidates
 from claimtide.models.candidates import backtest
-from claimtide.plans import backtests, linear_forecasts, outlook
+from claimtide.models.trees import Boosting, fit_trees
+from claimtide.plans import backtests, boosted_forecasts, features, linear_forecasts, outlook
 from claimtide.plans.portfolio import Portfolio
 from claimtide.schema import TARGETS
 from claimtide.workspace import materialize
 from tests import by_hand
-from tests.support import assert_same_rows, data_folder
+from tests.support import assert_same_rows, claim, data_folder, month, write_tables
 
 MARCH = date(2025, 3, 1)
 
@@ -111,7 +114,13 @@ def test_forest_stays_in_range_and_beats_the_mean(spark, data_dir, history):
     assert by_hand.rmse(rows.actual, rows.predicted) < 0.9 * baseline
 
 
-def test_portfolio_backtest_reports_the_error_of_the_whole_series(spark, sample_data):
+def test_portfolio_backtest_reports_the_error_of_the_whole_series(spark, sample_data, monkeypatch):
+    def fit_and_note(rows, settings):
+        used.append(settings)
+        return fit_trees(rows, settings)
+
+    used = []
+    monkeypatch.setattr(candidates, "fit_trees", fit_and_note)
     (points,) = by_hand.collect_series(Portfolio(spark, sample_data).total_series).values()
     known = [point for point in points if point[0] < MARCH]
     actual = np.array([values for _, values in points[len(known) :]])
@@ -122,6 +131,41 @@ def test_portfolio_backtest_reports_the_error_of_the_whole_series(spark, sample_
     mape = errors.pivot(index="target", columns="model", values="mape")
     np.testing.assert_allclose(mape.ridge, expected)
     assert (mape.loc["frequency"] < 25).all()
+    assert Boosting(trees=200, learning_rate=0.05, max_depth=5, min_rows_per_leaf=3) in used
+
+
+def test_published_accuracy_scores_the_forecast_file_of_five_months_earlier(spark, tmp_path):
+    def claims(months):
+        return [claim(admit_date=month(n), amount=90 + n) for n in months for _ in range(2 + n % 3)]
+
+    options = {"settings": Boosting(trees=3)}
+    earlier = write_tables(tmp_path / "earlier", claims=claims(range(14)))
+    published = boosted_forecasts.portfolio_forecast(spark, earlier, start=MARCH, **options)
+    later = write_tables(tmp_path / "later", claims=claims([*range(16), 17, 18]))
+    scored = backtests.published_forecast_accuracy(spark, later, **options).toPandas()
+    scored = scored.sort_values(["month", "target"])
+    np.testing.assert_allclose(scored.predicted, published.toPandas().value, atol=0.0051)
+
+    counts = scored[scored.target == "frequency"]
+    misses = (counts.predicted - counts.actual).abs()
+    assert list(counts.actual) == [4, 2, 0, 4, 2]
+    np.testing.assert_allclose(counts.mae, misses.mean())
+    np.testing.assert_allclose(counts.rmse, by_hand.rmse(misses, 0))
+    shares = (misses / counts.actual)[counts.actual > 0]
+    np.testing.assert_allclose(counts.mape, 100 * shares.mean())
+
+
+def test_the_size_search_reports_the_errors_of_smaller_models(spark, data_dir):
+    largest = Boosting(trees=4, from_recent_mean=True)
+    scores = backtests.boosting_size_search(spark, data_dir, depths=(1, 2), settings=largest)
+    scores = scores.toPandas().set_index(["target", "max_depth", "trees"])
+    rows = materialize(features.causal_feature_table(spark, data_dir))
+    models = fit_trees(rows.where(F.col("month") < MARCH), replace(largest, trees=3, max_depth=2))
+    held_out = models.score(rows.where(F.col("month") >= MARCH)).toPandas()
+    for target, tried in scores.groupby("target"):
+        error = by_hand.rmse(held_out[target], held_out[f"predicted_{target}"])
+        assert tried.rmse[target, 2, 3] == pytest.approx(error)
+        assert (len(tried), list(tried.rmse[tried.is_best])) == (8, [tried.rmse.min()])
 
 
 def test_forecast_intervals_cover_most_held_out_months(spark, sample_data):
@@ -130,3 +174,14 @@ def test_forecast_intervals_cover_most_held_out_months(spark, sample_data):
     known = intervals.where("month < '2025-08-01'").join(actuals, ["policy_id", "month"], "left")
     (covered,) = known.selectExpr("avg(int(coalesce(paid, 0) BETWEEN low AND high))").first()
     assert 0.75 < covered < 0.95
+
+
+def test_forecast_intervals_suit_every_size_of_policy(spark):
+    data_dir = data_folder("sf0.1")
+    intervals = outlook.forecast_intervals(spark, data_dir, start=date(2025, 6, 1))
+    actuals = Portfolio(spark, data_dir).policy_months.withColumnRenamed("total_amount", "paid")
+    known = intervals.where("month < '2025-08-01'").join(actuals, ["policy_id", "month"], "left")
+    known = known.withColumn("covered", F.expr("coalesce(paid, 0) BETWEEN low AND high")).toPandas()
+    by_size = known.groupby("size_class")
+    assert list(by_size.covered.mean().between(0.72, 0.92)) == [True] * 4
+    assert by_size.low.max()[0] == 0 < by_size.low.min()[3]

@@ -9,8 +9,10 @@ from claimtide.plans import backtests, boosted_forecasts, exploration, linear_fo
     "job",
     [
         backtests.best_model_forecast,
+        backtests.boosting_size_search,
         backtests.model_backtest,
         backtests.portfolio_backtest,
+        backtests.published_forecast_accuracy,
         backtests.random_forest_holdout,
         boosted_forecasts.domicile_boosted_forecast,
         boosted_forecasts.feature_importance,
@@ -21,6 +23,7 @@ from claimtide.plans import backtests, boosted_forecasts, exploration, linear_fo
         exploration.approx_claimants,
         exploration.approx_frequent_claimants,
         linear_forecasts.log_ridge_forecast,
+        linear_forecasts.reconciled_forecast,
         linear_forecasts.ridge_coefficients,
         linear_forecasts.ridge_forecast,
         linear_forecasts.ridge_penalty_search,

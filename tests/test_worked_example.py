@@ -68,13 +68,26 @@ def test_a_stay_is_elapsed_days_rounded_down(spark, tmp_path):
     assert stays == {"forwards": 0, "reversed": -1}
 
 
-def test_young_months_are_expected_to_grow_as_older_ones_did(spark, tmp_path):
+def late_claims():
     arrivals = {(1, 1): 2, (1, 2): 1, (1, 3): 1, (2, 2): 4, (2, 3): 2, (3, 3): 3}
-    claims = [
+    return [
         claim(admit_date=f"2025-0{admitted}-01", received_at=datetime(2025, received, 20))
         for (admitted, received), count in arrivals.items()
         for _ in range(count)
     ]
+
+
+def test_an_admission_in_the_future_changes_no_other_month(spark, tmp_path):
+    mistyped = claim(admit_date="2052-06-10", received_at=datetime(2025, 3, 1))
+    data_dir = write_tables(tmp_path, claims=[*late_claims(), mistyped])
+    for valuation, expected in ((None, [4, 8, 6, 1]), (date(2025, 2, 1), [3, 6])):
+        completed = audits.completed_monthly_series(spark, data_dir, valuation=valuation)
+        counts = [row.expected_frequency for row in completed.orderBy("month").collect()]
+        assert counts == pytest.approx(expected)
+
+
+def test_young_months_are_expected_to_grow_as_older_ones_did(spark, tmp_path):
+    claims = late_claims()
     completed = audits.completed_monthly_series(spark, write_tables(tmp_path, claims=claims))
     rows = completed.orderBy("month").collect()
     assert [row.known_frequency for row in rows] == [4, 6, 3]
