@@ -71,7 +71,7 @@ def fit_domain_classifier(
     Training takes at most ``max_examples`` labelled ids, chosen by their hash, and keeps the
     ``vocabulary_size`` words that differ most between domains by the chi-squared statistic. Labels
     that are null, of other domains or of absent documents are ignored, and repeats count once.
-    Without any example all domains are equally likely.
+    A domain without examples is never predicted; without any at all, the first domain always is.
     """
     texts = texts_of(docs, id_col, text_col)
     usable = labels.where(F.col("domain").isin(*domains))
@@ -95,7 +95,11 @@ def fit_domain_classifier(
     vocabulary = materialize(telling.limit(vocabulary_size))
 
     absences = vocabulary.select(*(F.sum(F.log1p(-share)) for share in shares)).first()
-    biases = [math.log(size + 0.5) + (absent or 0) for size, absent in zip(sizes, absences)]
+    priors = sizes if any(sizes) else [1, *sizes[1:]]
+    biases = [
+        math.log(prior) + (absent or 0) if prior else -math.inf
+        for prior, absent in zip(priors, absences, strict=True)
+    ]
     log_odds = F.array(*(F.log(share / (1 - share)) for share in shares)).alias("log_odds")
     return DomainClassifier(tuple(domains), biases, vocabulary.select("word", log_odds))
 
