@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtide.llm.components import connected_components
@@ -64,7 +64,7 @@ def jaccard_join(
     )
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    members = _blocks(nodes.join(forest.matches(nodes), "node"), block_texts)
+    members = _blocks(nodes.join(forest.matches(nodes), "node"), forest, block_texts)
     links = materialize(_verified(texts, members, forest, shingle_words))
     classes = connected_components(links, "row_key", "root").withColumnRenamed("vertex", "row_key")
     counts = links.groupBy("row_key").agg(F.sum("links").alias("links"))
@@ -113,19 +113,32 @@ def _sign(
         )
 
 
-def _blocks(matched: DataFrame, block_texts: int) -> DataFrame:
-    """Give each node the ``block`` of its home. A crowded home is dealt into several."""
+def _visits(nodes: DataFrame, forest: Forest, group: str) -> DataFrame:
+    """Each ``subtree`` that some node of a ``group`` passes."""
+    subtree = F.explode(forest.subtrees(F.col("labels"), F.col("depth")))
+    return nodes.select(group, subtree.alias("subtree")).distinct()
+
+
+def _blocks(matched: DataFrame, forest: Forest, block_texts: int) -> DataFrame:
+    """Give each node a ``block``, which it shares with most of its candidates.
+
+    Each home joins the ``district`` of the least home that it meets; otherwise every few texts on
+    the fringe of a crowd would form tiles with all of it. A large district is dealt into blocks.
+    """
     matched = materialize(matched)
+    visits = _visits(matched, forest, "home")
+    met = visits.withColumn("least", F.min("home").over(Window.partitionBy("subtree")))
+    districts = met.groupBy("home").agg(F.min("least").alias("district"))
     share = F.greatest(F.col("words") / BLOCK_WORDS, F.lit(1 / block_texts))
-    crowded = matched.groupBy("home").agg(F.ceil(F.sum(share)).alias("blocks")).where("blocks > 1")
-    block = F.xxhash64("home", F.pmod(F.xxhash64("wording"), "blocks"))
-    return Lookup.of(crowded, ["home"]).attach(matched).withColumn("block", block)
+    homes = districts.join(matched.groupBy("home").agg(F.sum(share).alias("share")), "home")
+    blocks = F.ceil(F.sum("share").over(Window.partitionBy("district"))).alias("blocks")
+    placed = Lookup.of(homes.select("home", "district", blocks), ["home"]).attach(matched)
+    return placed.withColumn("block", F.expr("xxhash64(district, pmod(xxhash64(wording), blocks))"))
 
 
 def _tiles(members: DataFrame, forest: Forest) -> DataFrame:
     """Each ``block`` with every ``partner`` block that it meets in a subtree, itself included."""
-    subtree = F.explode(forest.subtrees(F.col("labels"), F.col("depth")))
-    visits = members.select("block", subtree.alias("subtree")).distinct()
+    visits = _visits(members, forest, "block")
     met = visits.join(visits.withColumnRenamed("block", "partner"), "subtree")
     return met.select("block", "partner").distinct()
 
