@@ -45,3 +45,18 @@ def keep_rows(docs: DataFrame, kept: DataFrame, id_col: str, text_col: str) -> D
     """One row of ``docs``, with all its columns, for each ``row_key`` in ``kept``."""
     wanted = keyed_rows(docs, id_col, text_col).join(kept.select("row_key"), "row_key", "semi")
     return wanted.dropDuplicates(["row_key"]).select("row.*")
+
+
+def uniform_draw(*columns: Column | str, seed: int) -> Column:
+    """A number from 0 to below 1 that looks random, but is the same for a retried task."""
+    return F.shiftrightunsigned(F.xxhash64(*columns, F.lit(seed)), 12) / 2.0**52
+
+
+def bounded_sample(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
+    """At most ``size`` distinct rows, chosen by their content and not by their order.
+
+    A filter comes first, or every task would pass on its own first ``size`` rows.
+    """
+    draw = uniform_draw(*rows.columns, seed=seed)
+    early = rows.where(draw < 1.5 * size / max(rows.count(), 1))
+    return early.distinct().orderBy(draw).limit(size)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimtide.llm.corpus import WHITE_SPACE, or_empty, row_key, texts_of
+from claimtide.llm.corpus import WHITE_SPACE, bounded_sample, or_empty, row_key, texts_of
 from claimtide.workspace import materialize
 
 # Longer words never enter the vocabulary, which bounds the size of its broadcast.
@@ -76,8 +76,8 @@ def fit_domain_classifier(
     texts = texts_of(docs, id_col, text_col)
     usable = labels.where(F.col("domain").isin(*domains))
     present = usable.select(F.col(id_col).alias("doc_id"), "domain").join(texts, "doc_id", "semi")
-    chosen = present.distinct().orderBy(F.xxhash64("doc_id"), "domain").limit(max_examples)
-    examples = texts.join(F.broadcast(materialize(chosen)), "doc_id").distinct()
+    chosen = materialize(bounded_sample(materialize(present), max_examples))
+    examples = texts.join(F.broadcast(chosen), "doc_id").distinct()
 
     word = F.explode(F.array_append(F.array_distinct(_words("text")), "")).alias("word")
     tally = F.array(*(F.count_if(F.col("domain") == name) for name in domains)).alias("holders")

@@ -9,10 +9,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimtide.llm.corpus import or_empty
+from claimtide.llm.corpus import bounded_sample, or_empty
 from claimtide.llm.crf import ChainCrf, Item, fit_chain_crf
 from claimtide.llm.html_blocks import Block, Element, leaf_blocks
 from claimtide.llm.page_layouts import PARTS
+from claimtide.workspace import materialize
 
 # How a block stands to the one before it. Each kind has its own transition scores.
 LINK_KINDS = ALIKE_SIBLINGS, UNLIKE_SIBLINGS, STRANGERS = range(3)
@@ -63,7 +64,7 @@ class MainTextModel:
 
 
 def fit_main_text_model(
-    labelled: DataFrame, html_col: str = "html", max_chains: int = 2000
+    labelled: DataFrame, html_col: str = "html", max_chains: int = 3000
 ) -> MainTextModel:
     """Train on pages whose main text lies in elements with the attribute ``data-main-text``.
 
@@ -72,8 +73,8 @@ def fit_main_text_model(
     that saw no page finds no text.
     """
     pages = labelled.select(or_empty(html_col).alias("html"))
-    chains = pages.mapInArrow(_training_chains, _TRAINING_CHAIN)
-    sample = chains.orderBy(F.xxhash64("features", "labels")).take(max_chains)
+    chains = materialize(pages.mapInArrow(_training_chains, _TRAINING_CHAIN))
+    sample = bounded_sample(chains, max_chains).collect()
     items = [
         [Item(names.split(), link) for names, link in zip(chain.features, chain.links, strict=True)]
         for chain in sample

@@ -13,7 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimtide.llm.corpus import bounded_sample
 from claimtide.llm.html_blocks import LABEL_ATTRIBUTE, leaf_blocks
+from claimtide.workspace import materialize
 
 # For each part of a page: its semantic tag, and the class names and ids that sites give it.
 PARTS = {
@@ -46,22 +48,21 @@ STOCK_PHRASES = {
 
 
 def typeset_pages(
-    pages: DataFrame, html_col: str = "html", count: int = 1200, seed: int = 0
+    pages: DataFrame, html_col: str = "html", count: int = 2000, seed: int = 0
 ) -> DataFrame:
     """About ``count`` labelled pages, as column ``html``, from the words of at most as many pages.
 
     The pages are chosen by a hash of their content. Those without any text give none.
     """
     sources = pages.select(F.col(html_col).alias("html")).where("html IS NOT NULL")
-    sources = sources.withColumn("draw", F.xxhash64("html", F.lit(seed)))
-    draws = [row.draw for row in sources.select("draw").distinct().orderBy("draw").take(count)]
-    chosen = sources.where(F.col("draw") <= max(draws, default=0)).dropDuplicates(["draw"])
-    layouts_per_page = count // max(len(draws), 1)
+    sample = bounded_sample(sources, count, seed)
+    chosen = materialize(sample.repartition(pages.sparkSession.sparkContext.defaultParallelism))
+    layouts_per_page = count // max(chosen.count(), 1)
 
     def typeset(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for page in (page for batch in batches for page in batch.to_pylist()):
-            if words := " ".join(block.text for block in leaf_blocks(page["html"])).split():
-                rng = random.Random(page["draw"])
+        for page in (page.as_py() for batch in batches for page in batch["html"]):
+            if words := " ".join(block.text for block in leaf_blocks(page)).split():
+                rng = random.Random(f"{seed}{page}")
                 made = [_Layout(words, rng).page() for _ in range(layouts_per_page)]
                 yield pa.record_batch({"html": made})
 
@@ -122,6 +123,12 @@ class _Layout:
         if kind < 0.18:
             quote = self.paragraph(3, 60) if self.chance(0.4) else self.prose(3, 60)
             return self.main(self.rng.choice(("blockquote", "pre")), quote)
+        if kind < 0.22:
+            tag = self.rng.choice(("section", "div"))
+            heading = self.main("h2", self.prose(1, 8)) if self.chance(0.5) else ""
+            return f"<{tag}>{heading}{self.several(self.passage, 3)}</{tag}>"
+        if kind < 0.24:
+            return self.main("figure", f"<img><figcaption>{self.prose(3, 20)}</figcaption>")
         text = self.prose(1, 200) + (f" {self.link()} {self.prose(3, 40)}" if kind > 0.85 else "")
         mention = self.stock(self.rng.choice(list(STOCK_PHRASES))) if self.chance(0.03) else ""
         return self.main(self.paragraph_tag, mention + text)
@@ -150,7 +157,7 @@ class _Layout:
         return self.box("share", self.prose(1, 4) + self.several(lambda: f" {self.link(2)}"))
 
     def sidebar(self) -> str:
-        heading = f"<h3>{self.stock('sidebar') or self.prose(1, 3)}</h3>" * self.chance(0.6)
+        heading = self.heading("sidebar")
         links = f"<ul>{self.several(lambda: f'<li>{self.link(10)}</li>')}</ul>"
         teasers = self.several(lambda: self.paragraph(4, 80), 3)
         return self.box("sidebar", heading + self.rng.choice((links, teasers, teasers + links)))
@@ -169,7 +176,7 @@ class _Layout:
             text = author + (self.paragraph(2, 150) if self.chance(0.8) else self.prose(2, 150))
             return f"<li>{text}</li>" if listed else self.box("comment", text)
 
-        heading = f"<h3>{self.stock('comments') or self.prose(1, 2)}</h3>" * self.chance(0.6)
+        heading = self.heading("comments")
         thread = self.several(comment if self.chance(0.85) else lambda: self.paragraph(2, 150))
         return self.box("comments", heading + (f"<ol>{thread}</ol>" if listed else thread))
 
@@ -184,6 +191,8 @@ class _Layout:
         needs_name = part in ("advert", "notice", "comments") and self.chance(0.8)
         if needs_name or self.chance(self.naming_rate):
             name = self.rng.choice(names.split())
+            if needs_name and self.chance(0.3):
+                tag = "p" if "<" not in content else self.rng.choice(("section", "aside"))
         else:
             name = self.rng.choice(("", "", "box", "block", "module", f"x{self.rng.randrange(99)}"))
         return f'<{tag} {self.rng.choice(("class", "class", "id"))}="{name}">{content}</{tag}>'
@@ -192,6 +201,10 @@ class _Layout:
         name = self.rng.choice(("lead", "para", "text", "x1")) if self.chance(0.08) else ""
         return f'<{tag} class="{name}" {LABEL_ATTRIBUTE}>{content}</{tag}>'
 
+    def heading(self, part: str) -> str:
+        tag = self.rng.choice(("h2", "h3", "h4"))
+        return f"<{tag}>{self.stock(part) or self.prose(1, 4)}</{tag}>" if self.chance(0.6) else ""
+
     def paragraph(self, least: int, most: int) -> str:
         return f"<{self.paragraph_tag}>{self.prose(least, most)}</{self.paragraph_tag}>"
 

@@ -34,6 +34,10 @@ HAND_WRITTEN = [
     f"""<div>{MENU}</div><div><h1>Harbour opens</h1>{FIRST}<br><br>{SECOND}</div>
     <div>&copy; Island Post. All rights reserved.</div>""",
     f"<h1>Harbour opens</h1><p>{FIRST}</p><p hidden>{OTHER}</p><p>{SECOND}</p>",
+    f"""<nav>{MENU}</nav><article><header><h1>Harbour opens</h1></header>
+    <section><p>{FIRST}</p><p class="advert">{OTHER}</p></section><section><p>{SECOND}</p></section>
+    <aside>{OTHER}</aside><footer>Filed under ferries</footer></article>
+    <section><h2>2 comments</h2><div><b>Ann</b><p>{OTHER}</p></div></section>""",
     ARTICLE,
 ]
 
