@@ -7,6 +7,7 @@ import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from claimtide.errors import DataQualityError
 from claimtide.operators.claims import DATE_FORMAT_SETTING
@@ -50,21 +51,21 @@ JOB_MODULES = (
 PARSERS = {str: str, int: int, float: float, date: date.fromisoformat}
 
 
-def jobs() -> dict[str, Callable]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable]:
     """The public functions of the job modules, by name."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """Derive the subcommands from the jobs' signatures and docstrings."""
-    parser = argparse.ArgumentParser(prog="claimtide", description="Run a claims analytics job.")
+    parser = argparse.ArgumentParser(prog="claimtide", description="Run a job.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         for parameter in _parameters(job):
@@ -83,11 +84,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run one job and print the first rows of its result."""
-    parser = build_parser()
+    parser = build_parser(modules)
     options = parser.parse_args(argv)
-    job = jobs()[options.job]
+    job = jobs(modules)[options.job]
     logging.basicConfig(format="%(message)s")
     logging.getLogger("claimtide").setLevel(logging.INFO)
 
