@@ -4,40 +4,22 @@ They return reports with digests in place of long texts. For the texts themselve
 operators.
 """
 
-import os
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimtide.llm.bpe import ByteBpe
 from claimtide.llm.corpus import or_empty, read_corpus
-from claimtide.llm.domains import fit_domain_classifier
 from claimtide.llm.exact_dedup import exact_duplicates
 from claimtide.llm.fingerprints import fingerprint
 from claimtide.llm.jaccard_join import jaccard_join
 from claimtide.llm.language_id import fit_language_model
 from claimtide.llm.main_text import fit_main_text_model
-from claimtide.llm.mixing import mixing_rates
 from claimtide.llm.page_layouts import typeset_pages
+from claimtide.llm.recipe import DOMAIN_WEIGHTS, URL_RULES, default_tokenizer, rates_by_labels
 from claimtide.llm.sharding import ShardTree, assign_shards
 from claimtide.llm.substring_dedup import remove_repeated_passages
 from claimtide.llm.url_filter import judge_urls
 from claimtide.sources.tables import small_table
 
-# Each domain's share of the tokens in the training mix.
-DOMAIN_WEIGHTS = {"clean": 0.90, "low_quality": 0.07, "toxic": 0.03}
-
-# The crawl's URL rules: verdict, host and path.
-URL_RULES = (
-    ("allow", "com", "/"),
-    ("block", "example.com", "/en/"),
-    ("allow", "www.example.com", "/en/"),
-    ("block", "net", "/es/"),
-    ("block", "net", "/fr/"),
-)
-
-RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 RECORD_HEADER_BYTES = 16
 
 
@@ -46,7 +28,7 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_corpus(spark, data_dir, "documents")).drop("row_key")
 
 
-def shard_manifest(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
+def shard_manifest(spark: SparkSession, data_dir: str, *, shards: int = 40) -> DataFrame:
     """Every document's size, checksum, shard and slot, and its shard once there is one more.
 
     Forty shards fill four regions, so the next opens a fifth and takes rows only into itself.
@@ -70,18 +52,6 @@ def domain_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.select("doc_id", "n_tokens", *posteriors, "rate", "copies")
 
 
-def rates_by_labels(
-    docs: DataFrame, labels: DataFrame, weights: Mapping[str, float] = DOMAIN_WEIGHTS
-) -> DataFrame:
-    """`mixing_rates` for the domains that the ``quality`` and ``toxic`` labels define."""
-    domain = F.expr(
-        "CASE WHEN toxic = 1 THEN 'toxic' WHEN quality = 0 THEN 'low_quality' "
-        "WHEN quality = 1 AND toxic = 0 THEN 'clean' END AS domain"
-    )
-    classifier = fit_domain_classifier(docs, labels.select("doc_id", domain), list(DOMAIN_WEIGHTS))
-    return mixing_rates(docs, classifier, weights)
-
-
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's host and path, and whether the URL rules allow or block it."""
     rules = small_table(spark, URL_RULES, "verdict string, host string, path string")
@@ -94,14 +64,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join(read_corpus(spark, data_dir, "documents")).drop("row_key")
 
 
-def default_tokenizer(tokenizer_dir: str | None = None) -> ByteBpe:
-    """The multilingual vocabulary in ``tokenizer_dir``, or in the folder ``$TOKENIZER_DIR``."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return ByteBpe.from_ranks(os.path.join(folder, RANKS_FILE))
-
-
 def token_digests(
-    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Every document's token count, with digests of its token ids and of their decoded bytes."""
     tokenizer = default_tokenizer(tokenizer_dir)

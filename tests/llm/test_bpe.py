@@ -6,7 +6,7 @@ import random
 import pytest
 import tiktoken
 
-from claimtide.llm import bpe, jobs
+from claimtide.llm import bpe, jobs, recipe
 from claimtide.llm.bpe import SPLIT_PATTERN, ByteBpe
 from claimtide.sources.tables import small_table
 from tests.llm.support import documents, with_clashing_columns
@@ -32,7 +32,7 @@ def write_ranks(path, tokens):
 
 @pytest.fixture(scope="module")
 def reference():
-    return reference_for(os.path.join(os.environ["TOKENIZER_DIR"], jobs.RANKS_FILE))
+    return reference_for(os.path.join(os.environ["TOKENIZER_DIR"], recipe.RANKS_FILE))
 
 
 def test_odd_and_random_texts_match_tiktoken_and_round_trip(spark, reference, monkeypatch):
@@ -40,7 +40,7 @@ def test_odd_and_random_texts_match_tiktoken_and_round_trip(spark, reference, mo
     rng = random.Random(5)
     alphabet = [*map(chr, range(0x500)), *"  \n'eeettaas" * 60, *"中文𝐊😀"]
     texts = ODD_TEXTS + ["".join(rng.choices(alphabet, k=200)) for _ in range(300)]
-    tokenizer = jobs.default_tokenizer()
+    tokenizer = recipe.default_tokenizer()
     docs = with_clashing_columns(documents(spark, enumerate(texts)))
     encoded = docs.withColumn("ids", tokenizer.encode("text"))
     rows = encoded.select("text", "ids", tokenizer.decode("ids")).collect()
@@ -70,7 +70,7 @@ def test_a_token_that_no_merges_reach_is_used_only_for_a_whole_pre_token(spark,
 
 def test_ids_outside_the_vocabulary_decode_to_null(spark):
     lists = small_table(spark, [([-1],), ([10**6],), ([5, None],), (None,)], "ids array<int>")
-    assert set(lists.select(jobs.default_tokenizer().decode("ids")).collect()) == {(None,)}
+    assert set(lists.select(recipe.default_tokenizer().decode("ids")).collect()) == {(None,)}
 
 
 def test_a_vocabulary_must_cover_every_byte(tmp_path):

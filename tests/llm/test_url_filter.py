@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from claimtide.llm.jobs import URL_RULES
+from claimtide.llm.recipe import URL_RULES
 from claimtide.llm.url_filter import judge_urls
 from claimtide.sources.tables import small_table
 from tests.llm.support import in_any_order, with_clashing_columns
