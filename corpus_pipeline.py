@@ -4,15 +4,18 @@ Each stage takes what the one before it kept. All but the last return the column
 whatever those are, and an empty table passes through every stage as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide.llm.corpus import read_corpus
 from claimtide.llm.exact_dedup import drop_exact_duplicates
 from claimtide.llm.jaccard_join import drop_near_duplicates
-from claimtide.llm.jobs import default_tokenizer, rates_by_labels
 from claimtide.llm.language_id import fit_language_model, keep_languages
 from claimtide.llm.mixing import mixed_rows
+from claimtide.llm.recipe import default_tokenizer, rates_by_labels
+from claimtide.session import build_session
 from claimtide.workspace import output_folder
 
 
@@ -77,3 +80,13 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the stages' tables")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    options = parser.parse_args()
+    tokens = run(build_session(options.local), options.data_dir, options.output)
+    tokens.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
