@@ -133,13 +133,14 @@ def _sample_excerpts(
     draw = F.shiftrightunsigned(F.xxhash64("text", F.lit(seed)), 1)
     start = draw % F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1)) + 1
     excerpts = rows.where(F.col("text").rlike(LETTER)).select(
-        # The rarer its language, the earlier a row's turn.
-        (draw.cast("double") * size).alias("turn"),
+        # About the row's place in a random order of its language.
+        (draw / 2.0**63 * size).alias("turn"),
         "lang",
         F.substring("text", start.cast("int"), EXCERPT_CHARS).alias("excerpt"),
     )
-    chosen = excerpts.orderBy("turn", "lang", "excerpt").limit(max_examples).collect()
-    return [(row.lang, row.excerpt) for row in chosen]
+    # Without this filter every task would send its own first `max_examples` rows.
+    early = excerpts.where(F.col("turn") < 1.5 * max_examples / len(sizes)).distinct()
+    return [(row.lang, row.excerpt) for row in early.orderBy(early.columns).take(max_examples)]
 
 
 def _windows(padded: Iterable[bytes]) -> np.ndarray:
