@@ -1,10 +1,8 @@
 """Typing raw claims, and deriving what every later step needs to know about each one."""
 
-from collections.abc import Callable
 from datetime import date
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from claimtide.functions.attributes import CASHLESS, INPATIENT, diagnosis_category, indicator_flag
 from claimtide.functions.dates import calendar_parts, elapsed_days, month_bucket, parse_timestamp
@@ -14,12 +12,9 @@ from claimtide.schema import CLAIM_DATES
 DATE_FORMAT_SETTING = "spark.claimtide.claimDateFormat"
 
 
-def claim_date_parser(
-    spark: SparkSession, date_format: str | None = None
-) -> Callable[[str], Column]:
-    """The reader of claim dates: by ``date_format``, or else by the session's setting."""
-    date_format = date_format or spark.conf.get(DATE_FORMAT_SETTING, None)
-    return partial(parse_timestamp, date_format=date_format)
+def claim_date_format(spark: SparkSession, given: str | None = None) -> str | None:
+    """The ``given`` pattern of claim dates, or else the session's."""
+    return given or spark.conf.get(DATE_FORMAT_SETTING, None)
 
 
 def prepare_claims(claims: DataFrame, date_format: str | None = None) -> DataFrame:
@@ -28,8 +23,9 @@ def prepare_claims(claims: DataFrame, date_format: str | None = None) -> DataFra
     Dates may be text or timestamps; unreadable text becomes null. Works on batches and streams,
     and Spark computes only the columns that a job goes on to use.
     """
-    types, parse = dict(claims.dtypes), claim_date_parser(claims.sparkSession, date_format)
-    parsed = {name: parse(name) for name in CLAIM_DATES if types[name] == "string"}
+    date_format = claim_date_format(claims.sparkSession, date_format)
+    texts = (name for name, kind in claims.dtypes if name in CLAIM_DATES and kind == "string")
+    parsed = {name: parse_timestamp(name, date_format) for name in texts}
     derived = {
         "month": month_bucket("admit_date"),
         **calendar_parts("admit_date"),
@@ -48,7 +44,7 @@ def admitted_between(
 
     ISO dates sort as text, so with them this filter reaches the scan and skips other months' files.
     """
-    if date_format := raw_claims.sparkSession.conf.get(DATE_FORMAT_SETTING, None):
+    if date_format := claim_date_format(raw_claims.sparkSession):
         day = parse_timestamp("admit_date", date_format).cast("date")
         return raw_claims.where((day >= str(first)) & (day < str(before)))
     return raw_claims.where(f"admit_date >= '{first}' AND admit_date < '{before}'")

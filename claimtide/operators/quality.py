@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtide.errors import DataQualityError
-from claimtide.functions.dates import month_bucket, parse_compact_date
+from claimtide.functions.dates import month_bucket, parse_compact_date, parse_timestamp
 from claimtide.functions.measures import claim_severity, ratio
-from claimtide.operators.claims import claim_date_parser
+from claimtide.operators.claims import claim_date_format
 from claimtide.schema import CLAIM_DATES, POLICY_DATES, STAY_DATES
 
 # An unreadable payment date usually means "not paid yet", so it never stops a run.
@@ -24,8 +24,8 @@ def unreadable_claim_dates(
     claims: DataFrame, columns: Sequence[str] = CLAIM_DATES, date_format: str | None = None
 ) -> DataFrame:
     """Count each unreadable text in the date columns of the raw claims."""
-    parse = claim_date_parser(claims.sparkSession, date_format)
-    return _unreadable(claims, "claims", columns, parse)
+    date_format = claim_date_format(claims.sparkSession, date_format)
+    return _unreadable(claims, "claims", columns, lambda name: parse_timestamp(name, date_format))
 
 
 def require_readable_dates(findings: DataFrame) -> None:

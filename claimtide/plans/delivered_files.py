@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from claimtide.models.trees import PORTFOLIO_BOOSTING, Boosting
-from claimtide.operators.claims import prepare_claims
+from claimtide.operators.claims import claim_date_format, prepare_claims
 from claimtide.operators.policies import prepare_policies
 from claimtide.operators.profiles import policy_profile
 from claimtide.operators.reports import dataset_summary, forecast_long
@@ -41,8 +41,8 @@ def load_claim_files(
     Rejected records are kept in it with their reason, or stop a ``strict`` run. An unreadable
     payment date rejects nothing and becomes null. Dates are ISO, or follow ``date_format``.
     """
-    folder = output_folder(spark, output)
-    return load_files(spark, claim_files, claim_layout(date_format), folder, strict).accepted
+    layout = claim_layout(claim_date_format(spark, date_format))
+    return load_files(spark, claim_files, layout, output_folder(spark, output), strict).accepted
 
 
 def forecast_from_files(

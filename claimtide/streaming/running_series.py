@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from claimtide.functions.attributes import UNKNOWN, coverage_region
 from claimtide.functions.measures import claim_severity, sum_or_zero
-from claimtide.operators.claims import prepare_claims
+from claimtide.operators.claims import claim_date_format, prepare_claims
 from claimtide.operators.joins import Lookup
 from claimtide.operators.policies import current_policies, prepare_policies
 from claimtide.operators.series import (
@@ -112,7 +112,7 @@ def stream_claim_files(
     rejected ones carry their reason. Files must appear whole, by a move or an atomic upload.
     """
     table = KeyedTable(spark, f"{output}/delivered_series", ["month"], RUNNING_TOTALS)
-    layout = claim_layout(date_format)
+    layout = claim_layout(claim_date_format(spark, date_format))
 
     def commit(landed: DataFrame, batch_id: int) -> None:
         # A batch has at most `pace.files_per_batch` names, which must not be taken for patterns.
