@@ -242,13 +242,16 @@ def _importances(ensemble: Ensemble, labelled: DataFrame, variance: float) -> li
     """Each feature's share of the fall in squared error, or all zeros if no tree splits.
 
     Boosted trees are weighted by the error that each really removes. MLlib's own figure ignores
-    that all but the first are shrunk, and so mostly ranks what they found in the noise.
+    that all but the first are shrunk, and so mostly ranks what they found in the noise. At a step
+    of ``s`` they remove only ``s * (1 - s)`` of their gain, so the first tree is given the rest.
     """
     if isinstance(ensemble, RandomForestRegressionModel):
         return ensemble.featureImportances.toArray().tolist()
-    errors = [variance, *ensemble.evaluateEachIteration(labelled, "squared")]
-    per_tree = np.array([tree.featureImportances.toArray() for tree in ensemble.trees])
-    removed = np.maximum(-np.diff(errors), 0) @ per_tree
+    errors = ensemble.evaluateEachIteration(labelled, "squared")
+    by_first, by_others = max(variance - errors[0], 0), max(errors[0] - errors[-1], 0)
+    realised = ensemble.getStepSize() * (1 - ensemble.getStepSize())
+    first, overall = (model.featureImportances.toArray() for model in (ensemble.trees[0], ensemble))
+    removed = (1 - realised) * by_first * first + (realised * by_first + by_others) * overall
     return (removed / (removed.sum() or 1)).tolist()
 
 

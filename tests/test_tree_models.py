@@ -1,6 +1,9 @@
 from dataclasses import replace
 
+import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from claimtide.errors import DataQualityError
 from claimtide.models import trees
@@ -72,6 +75,20 @@ def test_a_planted_signal_ranks_first(spark, domicile_rows):
     assert feature_importance(spark, models).where("rank = 1").first().feature == "trend"
 
 
+def test_importances_are_the_error_that_each_tree_removes(domicile_rows):
+    settings = Boosting(trees=6, learning_rate=0.4, max_depth=2)
+    models = fit_trees(domicile_rows, settings, targets=["frequency"], with_importances=True)
+    model = models.models["frequency"]
+    labelled = domicile_rows.select(
+        array_to_vector(F.array(*FEATURES)).alias(trees.VECTOR),
+        (F.col("frequency") - model.offset).alias("label"),
+    )
+    errors = model.ensemble.evaluateEachIteration(labelled, "squared")
+    falls = -np.diff([labelled.agg(F.var_pop("label")).first()[0], *errors])
+    removed = falls @ [tree.featureImportances.toArray() for tree in model.ensemble.trees]
+    np.testing.assert_allclose(model.importances, removed / removed.sum(), atol=1e-9)
+
+
 @pytest.mark.parametrize("months", [1, 2, 20])
 def test_a_constant_target_is_fitted_exactly(spark, tmp_path, months):
     claims = [claim(admit_date=month(index), amount="123456789.1") for index in range(months)]
