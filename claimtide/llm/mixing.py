@@ -6,17 +6,19 @@ the domains' totals and their targets. There is one rate per document, and all s
 an iteration is one aggregation, which returns one number per domain.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimtide.llm.corpus import keyed_rows
+from claimtide.llm.corpus import keyed_rows, uniform_draw
 from claimtide.llm.domains import DomainClassifier
 from claimtide.workspace import materialize
 
+# The rates are stored after this many steps. In between, each pass repeats the steps since then.
+STEPS_PER_CHECKPOINT = 10
+
 
 def mixing_rates(
     docs: DataFrame,
@@ -41,14 +43,13 @@ def mixing_rates(
     if weights.keys() - set(classifier.domains) or shares.min() < 0 or not shares.any():
         raise ValueError("Weights must be of known domains, not negative, and not all 0.")
     scored = materialize(classifier.posteriors(docs, id_col, text_col))
-    rate = fit_rate(scored, shares / shares.sum(), total_tokens, max_rate)
-    luck = F.shiftrightunsigned(F.xxhash64("row_key", F.lit(seed)), 12) / 2.0**52
-    return scored.withColumn("rate", rate).select(
+    rated = fit_rates(scored, shares / shares.sum(), total_tokens, max_rate)
+    return rated.select(
         "row_key.doc_id",
         "n_tokens",
         F.map_from_arrays(F.lit(list(classifier.domains)), "posteriors").alias("posteriors"),
         "rate",
-        F.floor(F.col("rate") + luck).alias("copies"),
+        F.floor(F.col("rate") + uniform_draw("row_key", seed=seed)).alias("copies"),
         F.explode(F.array_repeat("row_key", F.col("rows").cast("int"))).alias("row_key"),
     )
 
@@ -62,21 +63,19 @@ def mixed_rows(
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
-def fit_rate(
+def fit_rates(
     scored: DataFrame,
     shares: Sequence[float],
     total_tokens: float | None = None,
     max_rate: float = 1.0,
     tolerance: float = 1e-4,
     max_iterations: int = 100,
-) -> Column:
-    """Solve for the rates of a table of ``rows``, ``n_tokens`` and ``posteriors``.
-
-    Descent starts with all documents at one rate, and stops when no domain's total moves by more
-    than ``tolerance`` of the mix. Gaps are measured against the token-weighted Gram matrix of the
-    posteriors. In that metric the best step is 1 for small and large domains alike.
+) -> DataFrame:
+    """Add the fitted ``rate`` to a table of ``rows``, ``n_tokens`` and ``posteriors``.
 
-    The result is an expression that replays the steps, so no iteration has to write the rates.
+    Descent starts with all documents at one rate, gathers Nesterov momentum, and stops when no
+    domain's total moves by more than ``tolerance`` of the mix. Gaps are measured against the
+    token-weighted Gram matrix of the posteriors, so that a step of 1 suits domains of any size.
     """
     shares, domains = np.asarray(shares), range(len(shares))
     tokens = F.col("rows") * F.col("n_tokens")
@@ -93,22 +92,24 @@ def fit_rate(
     targets = np.minimum(shares * total_tokens, max_rate * supply)
     start = min(max_rate, total_tokens / max(supply.sum(), 1))
 
-    gradients, reached = [], start * supply
-    for _ in range(max_iterations):
-        gradients.append(whitening @ (reached - targets))
-        rated = scored.withColumn("rate", _descend(start, gradients, max_rate))
+    rated = scored.withColumns(dict.fromkeys(("rate", "last_rate"), F.lit(float(start))))
+    reached = before = start * supply
+    for step in range(1, max_iterations + 1):
+        momentum = (step - 1) / (step + 2)
+        gradient = whitening @ (reached + momentum * (reached - before) - targets)
+        rated = _projected_step(rated, gradient.tolist(), momentum, max_rate)
+        if step % STEPS_PER_CHECKPOINT == 0:
+            rated = materialize(rated)
         before, reached = reached, totals(rated, [amount * F.col("rate") for amount in amounts])
         if np.abs(reached - before).max() <= tolerance * total_tokens:
             break
-    return F.when(tokens > 0, _descend(start, gradients, max_rate)).otherwise(0.0)
+    return rated.withColumn("rate", F.expr("if(n_tokens > 0, rate, 0D)")).drop("last_rate")
 
 
-def _descend(start: float, gradients: Sequence[np.ndarray], max_rate: float) -> Column:
-    """A document's rate after a projected step against each of the domains' ``gradients``."""
-
-    def step(rate: Column, gradient: Column) -> Column:
-        slope = sum(F.col("posteriors")[n] * gradient[n] for n in range(len(gradients[0])))
-        return F.least(F.greatest(rate - slope, F.lit(0.0)), F.lit(float(max_rate)))
-
-    steps = F.from_json(F.lit(json.dumps(np.array(gradients).tolist())), "array<array<double>>")
-    return F.aggregate(steps, F.lit(float(start)), step)
+def _projected_step(
+    rated: DataFrame, gradient: Sequence[float], momentum: float, max_rate: float
+) -> DataFrame:
+    """Move each rate on by its momentum and against the domains' ``gradient``, within limits."""
+    slope = " + ".join(f"posteriors[{n}] * {value!r}D" for n, value in enumerate(gradient))
+    moved = F.expr(f"greatest(rate + {momentum!r}D * (rate - last_rate) - ({slope}), 0D)")
+    return rated.withColumns({"rate": F.least(moved, F.lit(max_rate)), "last_rate": F.col("rate")})

@@ -5,7 +5,8 @@ import pytest
 
 from claimtide.llm import jobs
 from claimtide.llm.domains import fit_domain_classifier
-from claimtide.llm.mixing import fit_rate, mixed_rows, mixing_rates
+from claimtide.llm.mixing import fit_rates, mixed_rows, mixing_rates
+from claimtide.llm.recipe import DOMAIN_WEIGHTS
 from claimtide.sources.tables import small_table
 from tests.llm.support import documents, prose, with_clashing_columns
 
@@ -20,7 +21,7 @@ def domain_of(number):
 @pytest.fixture(scope="module")
 def docs(spark):
     rng = random.Random(1)
-    texts = (prose(rng, rng.randint(20, 90), domain_of(number)) for number in range(900))
+    texts = (prose(rng, rng.randint(20, 90), domain_of(number)) for number in range(4500))
     return documents(spark, enumerate(texts))
 
 
@@ -34,17 +35,17 @@ def classifier(spark, docs):
 def solve(spark, tokens, posteriors, *arguments):
     rows = [(n, 1, int(size), list(own)) for n, (size, own) in enumerate(zip(tokens, posteriors))]
     scored = small_table(spark, rows, "n int, rows long, n_tokens long, posteriors array<double>")
-    rates = scored.orderBy("n").select(fit_rate(scored, *arguments)).collect()
+    rates = fit_rates(scored, *arguments).orderBy("n").select("rate").collect()
     return np.array(rates).ravel()
 
 
 def test_soft_memberships_meet_targets_that_need_both_limits(spark):
     rng = np.random.default_rng(1)
     tokens, posteriors = rng.integers(1, 500, 400), rng.dirichlet([0.6, 0.3, 0.2], 400)
-    shares, total = np.array([0.2, 0.3, 0.5]), 0.6 * tokens.sum()
-    rates = solve(spark, tokens, posteriors, shares, total, 2.0)
+    reachable = (np.clip(posteriors @ [-0.5, 1, 4], 0, 2) * tokens) @ posteriors
+    rates = solve(spark, tokens, posteriors, reachable / reachable.sum(), reachable.sum(), 2.0)
     assert (rates.min(), rates.max()) == (0, 2)
-    np.testing.assert_allclose((rates * tokens) @ posteriors, shares * total, rtol=3e-3)
+    np.testing.assert_allclose((rates * tokens) @ posteriors, reachable, rtol=3e-3)
 
 
 def test_a_scarce_domain_is_taken_whole_without_disturbing_the_others(spark):
@@ -54,14 +55,16 @@ def test_a_scarce_domain_is_taken_whole_without_disturbing_the_others(spark):
 
 def test_the_drawn_mix_has_the_target_weights_of_the_true_domains(docs, classifier):
     weights = {"aa": 2, "bb": 1, "cc": 1}
-    rates = mixing_rates(docs, classifier, weights, total_tokens=40_000, max_rate=4)
+    rates = mixing_rates(docs, classifier, weights, total_tokens=200_000, max_rate=4)
     assert "Python" not in rates._jdf.queryExecution().executedPlan().toString()
     for row in rates.where("doc_id >= 300").collect():
         assert max(row.posteriors, key=row.posteriors.get) == domain_of(row.doc_id)
+    expected = rates.selectExpr(*(f"sum(rate * n_tokens * posteriors.{d})" for d in DOMAINS))
+    assert tuple(expected.first()) == pytest.approx((100_000, 50_000, 50_000), rel=1e-3)
     drawn = dict.fromkeys(DOMAINS, 0)
     for row in mixed_rows(docs, rates).collect():
         drawn[domain_of(row.doc_id)] += len(row.text.split())
-    assert drawn == pytest.approx({"aa": 20_000, "bb": 10_000, "cc": 10_000}, rel=0.08)
+    assert drawn == pytest.approx({"aa": 100_000, "bb": 50_000, "cc": 50_000}, rel=0.08)
 
 
 def test_odd_rows(spark, classifier):
@@ -91,5 +94,5 @@ def test_weights_of_unknown_domains_are_refused(docs, classifier):
 def test_the_sample_corpus_is_mixed_to_its_weights(spark, sample_data):
     mix = jobs.domain_mix(spark, sample_data).toPandas()
     taken = mix.rate * mix.n_tokens
-    shares = {name: taken @ mix[f"p_{name}"] / taken.sum() for name in jobs.DOMAIN_WEIGHTS}
-    assert shares == pytest.approx(jobs.DOMAIN_WEIGHTS, abs=0.005)
+    shares = {name: taken @ mix[f"p_{name}"] / taken.sum() for name in DOMAIN_WEIGHTS}
+    assert shares == pytest.approx(DOMAIN_WEIGHTS, abs=0.005)
