@@ -36,8 +36,8 @@ def mixing_rates(
     ``copies`` drawn at that rate by a hash of the row, and ``row_key``.
 
     A domain without a weight has weight 0. By default the mix is as large as the most weighted
-    domain can fill. A target out of reach is approached as nearly as the limits allow. A text
-    without words has rate 0. Repeated rows all count, and get equal results.
+    domain present can fill. A target out of reach is approached as nearly as the limits allow. A
+    text without words has rate 0. Repeated rows all count, and get equal results.
     """
     shares = np.array([weights.get(domain, 0.0) for domain in classifier.domains], float)
     if weights.keys() - set(classifier.domains) or shares.min() < 0 or not shares.any():
@@ -88,7 +88,8 @@ def fit_rates(
     gram = totals(scored, products).reshape(len(shares), -1)
     supply, whitening = gram.sum(axis=1), np.linalg.pinv(gram, rcond=1e-9, hermitian=True)
     if total_tokens is None:
-        total_tokens = max_rate * supply[shares.argmax()] / shares.max()
+        lead = max(np.flatnonzero(shares), key=lambda n: (supply[n] > 0, shares[n]))
+        total_tokens = max_rate * supply[lead] / shares[lead]
     targets = np.minimum(shares * total_tokens, max_rate * supply)
     start = min(max_rate, total_tokens / max(supply.sum(), 1))
 

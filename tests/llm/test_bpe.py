@@ -19,7 +19,7 @@ ODD_TEXTS = [
 ]
 
 
-def reference_for(path):
+def tiktoken_for(path):
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
@@ -31,11 +31,11 @@ def write_ranks(path, tokens):
 
 
 @pytest.fixture(scope="module")
-def reference():
-    return reference_for(os.path.join(os.environ["TOKENIZER_DIR"], recipe.RANKS_FILE))
+def encoding():
+    return tiktoken_for(os.path.join(os.environ["TOKENIZER_DIR"], recipe.RANKS_FILE))
 
 
-def test_odd_and_random_texts_match_tiktoken_and_round_trip(spark, reference, monkeypatch):
+def test_odd_and_random_texts_match_tiktoken_and_round_trip(spark, encoding, monkeypatch):
     monkeypatch.setattr(bpe, "CACHE_ENTRIES", 10)
     rng = random.Random(5)
     alphabet = [*map(chr, range(0x500)), *"  \n'eeettaas" * 60, *"中文𝐊😀"]
@@ -46,13 +46,13 @@ def test_odd_and_random_texts_match_tiktoken_and_round_trip(spark, reference, mo
     rows = encoded.select("text", "ids", tokenizer.decode("ids")).collect()
     assert len(rows) == len(texts)
     for text, ids, decoded in rows:
-        assert ids == reference.encode_ordinary(text or "")
+        assert ids == encoding.encode_ordinary(text or "")
         assert decoded == (text or "").encode()
 
 
-def test_digests_of_the_sample_corpus(spark, sample_data, reference):
+def test_digests_of_the_sample_corpus(spark, sample_data, encoding):
     def digests(text):
-        ids = reference.encode_ordinary(text)
+        ids = encoding.encode_ordinary(text)
         contents = ",".join(map(str, ids)), text
         return len(ids), *(hashlib.sha256(content.encode()).hexdigest() for content in contents)
 
@@ -65,7 +65,7 @@ def test_a_token_that_no_merges_reach_is_used_only_for_a_whole_pre_token(spark,
     path = write_ranks(tmp_path / "ranks", [*(bytes([n]) for n in range(256)), b"bc", b"abcd"])
     docs = documents(spark, [(1, "abcd.abcde")])
     (ids,) = docs.select(ByteBpe.from_ranks(path).encode("text")).first()
-    assert ids == reference_for(path).encode_ordinary("abcd.abcde") == [257, 46, 97, 256, 100, 101]
+    assert ids == tiktoken_for(path).encode_ordinary("abcd.abcde") == [257, 46, 97, 256, 100, 101]
 
 
 def test_ids_outside_the_vocabulary_decode_to_null(spark):

@@ -10,6 +10,7 @@ from claimtide.sources.tables import small_table
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, run_sql
 
+OTHER_COLUMNS = "lang string, source string, n_chars bigint"
 DEFINITIONS = {
     jobs.duplicate_groups: jobs_sql.DUPLICATE_GROUPS,
     jobs.url_verdicts: jobs_sql.URL_VERDICTS,
@@ -48,6 +49,27 @@ def test_empty_tables_give_no_rows(spark, empty_corpus, job):
     assert job(spark, empty_corpus).collect() == []
 
 
+@pytest.mark.parametrize(
+    ("stage", "expected"),
+    [
+        (corpus_pipeline.identify_language, [None, -6, -5, -4, -3, -3]),
+        (corpus_pipeline.remove_exact_duplicates, [None, -6, -5, -3, -2]),
+        (corpus_pipeline.remove_near_duplicates, [None, -6, -5, -3, -2, -1]),
+        (corpus_pipeline.mix_domains, [None, -6, -5, -4, -3, -3]),
+        (corpus_pipeline.tokenize, [None, -6, -5, -4, -3, -3, -2, -1]),
+    ],
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, sample_data, stage, expected):
+    rows = [
+        *[(-1, None, "aa", "s", None), (-2, "", None, None, 0), (None, "no id", None, None, None)],
+        *[(-3, "twice", "aa", "s", 5)] * 2,
+        *[(-4, "tie", "aa", "s", 3), (-5, "tie", "aa", "t", 3), (-6, "ta " * 10**6, "aa", "s", 1)],
+    ]
+    docs = with_clashing_columns(documents(spark, rows, OTHER_COLUMNS))
+    kept = stage(spark, docs, sample_data).orderBy("doc_id").toArrow()
+    assert kept["doc_id"].to_pylist() == expected
+
+
 def test_every_stage_of_the_pipeline_drops_what_it_should(spark, tmp_path):
     rng = random.Random(15)
     clean = {n: prose(rng, 120) for n in range(100)}
@@ -57,12 +79,8 @@ def test_every_stage_of_the_pipeline_drops_what_it_should(spark, tmp_path):
     odd = [(None, prose(rng, 120)), (1, clean[1]), (203, prose(rng, 60_000))]
     copies = {300: clean[2], 301: clean[3].replace(" ", "", 5), 400: clean[4] + " ta ko"}
     rows = [*(clean | toxic | unreadable | copies).items(), *odd]
-    docs = documents(
-        spark,
-        [(n, text, None if n == 5 else "aa", None, None) for n, text in rows],
-        "lang string, source string, n_chars bigint",
-    )
-    docs = with_clashing_columns(docs)
+    rows = [(n, text, None if n == 5 else "aa", None, None) for n, text in rows]
+    docs = with_clashing_columns(documents(spark, rows, OTHER_COLUMNS))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     labels = [(n, 1, int(n in toxic)) for n in [*clean, *toxic, 203]] + [(0, None, None)]
     labels = small_table(spark, labels, "doc_id bigint, quality int, toxic int")

@@ -82,8 +82,8 @@ def test_odd_rows(spark, classifier):
 
 def test_without_labels_every_document_is_kept(spark, docs):
     untaught = fit_domain_classifier(docs, small_table(spark, [], LABELS), DOMAINS)
-    rates = mixing_rates(docs, untaught, {"aa": 0.9, "bb": 0.1})
-    assert {row.copies for row in rates.collect()} == {1}
+    for weights in ({"aa": 0.9, "bb": 0.1}, {"aa": 0.1, "bb": 0.9}):
+        assert {row.copies for row in mixing_rates(docs, untaught, weights).collect()} == {1}
 
 
 def test_weights_of_unknown_domains_are_refused(docs, classifier):
