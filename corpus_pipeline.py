@@ -28,7 +28,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the longest, then first, of the texts that are equal but for white space."""
+    """Keep one row of texts equal but for white space: the longest, then first. Null is empty."""
     return drop_exact_duplicates(docs)
 
 
@@ -40,13 +40,17 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out poor and toxic documents to their target weights, and drop texts without words.
 
-    No document is repeated, and the mix is as large as the clean documents can fill.
+    No row is taken twice, repeated rows share their fate, and the mix is as large as the clean
+    documents can fill.
     """
     return mixed_rows(docs, rates_by_labels(docs, read_corpus(spark, sf_dir, "labels")))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``token_ids``, their number, and whether they decode to its text again."""
+    """Each row's ``token_ids``, their number, and whether they decode to its text again.
+
+    A null text has no tokens, like an empty one.
+    """
     tokenizer = default_tokenizer()
     encoded = docs.select("doc_id", "lang", "source", "text", tokenizer.encode("text").alias("ids"))
     return encoded.select(
