@@ -114,6 +114,14 @@ def test_finding_headers_neither_reads_nor_sorts_the_records(spark, tmp_path, ca
     assert (plan.count("FileScan"), plan.count("Sort"), plan.count("hashpartitioning")) == (1, 0, 0)
 
 
+@pytest.mark.parametrize("names", [[], ["a.csv"], ["a.csv", "b.csv.gz", "c.csv.gz"]])
+def test_a_delivery_without_any_line_loads_no_rows(spark, tmp_path, names):
+    (tmp_path / "in").mkdir()
+    for name in names:
+        (tmp_path / "in" / name).write_bytes(gzip.compress(b"") if name.endswith("gz") else b"")
+    assert load_policy_files(spark, f"{tmp_path}/in", output=str(tmp_path)).collect() == []
+
+
 def test_a_rerun_replaces_the_table_unless_a_strict_run_stops(spark, tmp_path):
     def load(strict):
         return load_policy_files(spark, f"{tmp_path}/in", output=str(tmp_path), strict=strict)
