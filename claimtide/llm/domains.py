@@ -13,17 +13,25 @@ from claimtide.workspace import materialize
 # Longer words never enter the vocabulary, which bounds the size of its broadcast.
 MAX_WORD_CHARS = 100
 
+# A domain is taken to use a word like the largest domain does, unless they differ by this many
+# standard errors. Words come in correlated bunches, so smaller gaps would add up to false evidence.
+MIN_STANDARD_ERRORS = 5
+
+# That a word is absent counts in full from this length on, and less in a shorter text.
+TELLING_LENGTH = 200
+
 
 @dataclass(frozen=True)
 class DomainClassifier:
     """Bernoulli naive Bayes over a bounded vocabulary.
 
-    A domain's log score starts at its bias, which is that of a text without any known word. Each
-    known word that occurs adds its entry of ``evidence``, a table of ``word`` and ``log_odds``.
+    A domain's log score starts at its prior and at the ``absences`` of all known words. Each one
+    that does occur adds its entry of ``evidence``, a table of ``word`` and ``log_odds``.
     """
 
     domains: Sequence[str]
-    biases: Sequence[float]
+    log_priors: Sequence[float]
+    absences: Sequence[float]
     evidence: DataFrame
 
     def posteriors(self, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -41,9 +49,10 @@ class DomainClassifier:
             .where("word = '' OR log_odds IS NOT NULL")
         )
         rows = F.count_if(F.col("word") == "")
+        telling = F.least(F.col("n_tokens") / TELLING_LENGTH, F.lit(1))
         scores = [
-            bias + F.coalesce(F.sum(F.col("log_odds")[n]), F.lit(0.0)) / rows
-            for n, bias in enumerate(self.biases)
+            prior + telling * absent + F.zeroifnull(F.sum(F.col("log_odds")[n])) / rows
+            for n, (prior, absent) in enumerate(zip(self.log_priors, self.absences, strict=True))
         ]
         scored = known.groupBy("row_key", "n_tokens").agg(
             rows.alias("rows"), F.array(*scores).alias("scores")
@@ -68,9 +77,9 @@ def fit_domain_classifier(
 ) -> DomainClassifier:
     """Learn ``domains`` from the documents that ``labels``, a table of id and ``domain``, names.
 
-    Training takes at most ``max_examples`` labelled ids, chosen by their hash, and keeps the
-    ``vocabulary_size`` words that differ most between domains by the chi-squared statistic. Labels
-    that are null, of other domains or of absent documents are ignored, and repeats count once.
+    Training takes at most ``max_examples`` labelled ids, chosen by their hash, and keeps at most
+    the ``vocabulary_size`` words whose use differs most surely between domains. Labels that are
+    null, of other domains or of absent documents are ignored, and repeats count once.
     A domain without examples is never predicted; without any at all, the first domain always is.
     """
     texts = texts_of(docs, id_col, text_col)
@@ -85,23 +94,36 @@ def fit_domain_classifier(
     everyone = counts.where("word = ''").collect()
     sizes = everyone[0].holders if everyone else [0] * len(domains)
 
-    holders = [F.col("holders")[n] for n in range(len(domains))]
+    vocabulary = materialize(_telling_words(counts, sizes).limit(vocabulary_size))
+    lacking = (F.log1p(-F.col("shares")[n]) for n in range(len(domains)))
+    absences = vocabulary.select(*(F.zeroifnull(F.sum(one)) for one in lacking)).first()
+    priors = sizes if any(sizes) else [1, *sizes[1:]]
+    return DomainClassifier(
+        tuple(domains),
+        [math.log(prior) if prior else -math.inf for prior in priors],
+        list(absences),
+        vocabulary.selectExpr("word", "transform(shares, p -> ln(p / (1 - p))) AS log_odds"),
+    )
+
+
+def _telling_words(counts: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """The words that domains use differently, surest first, with the ``shares`` that hold them."""
+    holders = [F.col("holders")[n] for n in range(len(sizes))]
     overall = (sum(holders) + 0.5) / (sum(sizes) + 1)
     # Each domain gets one more example, which holds a word as often as all examples do.
-    shares = [(held + overall) / (size + 1) for held, size in zip(holders, sizes, strict=True)]
-    spread = sum(size * (share - overall) ** 2 for share, size in zip(shares, sizes, strict=True))
-    candidates = counts.where(F.length("word").between(1, MAX_WORD_CHARS))
-    telling = candidates.orderBy(F.desc(spread / (overall * (1 - overall))), "word")
-    vocabulary = materialize(telling.limit(vocabulary_size))
-
-    absences = vocabulary.select(*(F.sum(F.log1p(-share)) for share in shares)).first()
-    priors = sizes if any(sizes) else [1, *sizes[1:]]
-    biases = [
-        math.log(prior) + (absent or 0) if prior else -math.inf
-        for prior, absent in zip(priors, absences, strict=True)
-    ]
-    log_odds = F.array(*(F.log(share / (1 - share)) for share in shares)).alias("log_odds")
-    return DomainClassifier(tuple(domains), biases, vocabulary.select("word", log_odds))
+    smoothed = [(held + overall, size + 1) for held, size in zip(holders, sizes, strict=True)]
+    base_held, base_size = max(smoothed, key=lambda domain: domain[1])
+    usual, shares, gaps = base_held / base_size, [], []
+    for held, size in smoothed:
+        pooled = (held + base_held) / (size + base_size)
+        standard_error = F.sqrt(pooled * (1 - pooled) * (1 / size + 1 / base_size))
+        gap = F.abs(held / size - usual) / standard_error
+        shares.append(F.when(gap >= MIN_STANDARD_ERRORS, held / size).otherwise(usual))
+        gaps.append(gap)
+    words = counts.where(F.length("word").between(1, MAX_WORD_CHARS)).select(
+        "word", F.array(*shares).alias("shares"), F.array_max(F.array(*gaps)).alias("gap")
+    )
+    return words.where(F.col("gap") >= MIN_STANDARD_ERRORS).orderBy(F.desc("gap"), "word")
 
 
 def _words(text_col: str) -> Column:

@@ -2,13 +2,16 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from claimtide.llm import jobs
+from claimtide.llm.corpus import read_corpus
 from claimtide.llm.domains import fit_domain_classifier
 from claimtide.llm.mixing import fit_rates, mixed_rows, mixing_rates
-from claimtide.llm.recipe import DOMAIN_WEIGHTS
+from claimtide.llm.recipe import DOMAIN_WEIGHTS, rates_by_labels
 from claimtide.sources.tables import small_table
 from tests.llm.support import documents, prose, with_clashing_columns
+from tests.support import data_folder
 
 DOMAINS = ("aa", "bb", "cc")
 LABELS = "doc_id bigint, domain string"
@@ -68,14 +71,14 @@ def test_the_drawn_mix_has_the_target_weights_of_the_true_domains(docs, classifi
 
 
 def test_odd_rows(spark, classifier):
-    rows = [(1, None), (2, " "), (None, "ta ko"), (3, "ta"), (3, "ta"), (4, "ta " * 300_000)]
+    rows = [(1, None), (2, " "), (None, "ta"), (3, "ta"), (3, "ta"), (4, "ta " * 300_000)]
     odd = with_clashing_columns(documents(spark, rows))
     rates = mixing_rates(odd, classifier, {"aa": 1})
     found = rates.orderBy("doc_id").collect()
-    assert [row.n_tokens for row in found] == [2, 0, 0, 1, 1, 300_000]
+    assert [row.n_tokens for row in found] == [1, 0, 0, 1, 1, 300_000]
     assert [row.rate for row in found[1:3]] == [0, 0]
     assert found[3] == found[4]
-    assert found[3].posteriors == pytest.approx(found[5].posteriors)
+    assert found[3].posteriors == pytest.approx(found[0].posteriors)
     mixed = mixed_rows(odd, rates)
     assert (mixed.dtypes, mixed.count()) == (odd.dtypes, sum(row.copies for row in found))
 
@@ -86,6 +89,15 @@ def test_without_labels_every_document_is_kept(spark, docs):
         assert {row.copies for row in mixing_rates(docs, untaught, weights).collect()} == {1}
 
 
+def test_held_out_labels_of_the_sample_corpus_are_predicted(spark):
+    docs, labels = (read_corpus(spark, data_folder("sf0.1"), t) for t in ("documents", "labels"))
+    rates = rates_by_labels(docs, labels.where("doc_id % 4 > 0"))
+    held_out = rates.join(labels.where("doc_id % 4 = 0"), "doc_id").groupBy("quality", "toxic")
+    means = held_out.agg(*(F.avg(F.col("posteriors")[name]) for name in DOMAIN_WEIGHTS)).collect()
+    found = {row[:2]: row[2:] for row in means}
+    assert min(found[1, 0][0], found[0, 0][1], found[1, 1][2]) > 0.85
+
+
 def test_weights_of_unknown_domains_are_refused(docs, classifier):
     with pytest.raises(ValueError):
         mixing_rates(docs, classifier, {"zz": 1})
