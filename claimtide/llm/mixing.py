@@ -104,7 +104,8 @@ def fit_rates(
         before, reached = reached, totals(rated, [amount * F.col("rate") for amount in amounts])
         if np.abs(reached - before).max() <= tolerance * total_tokens:
             break
-    return rated.withColumn("rate", F.expr("if(n_tokens > 0, rate, 0D)")).drop("last_rate")
+    # Stored, because a filter on the rate would double in size with each step it is pushed through.
+    return materialize(rated.selectExpr(*scored.columns, "if(n_tokens > 0, rate, 0D) AS rate"))
 
 
 def _projected_step(
