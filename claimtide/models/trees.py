@@ -188,9 +188,6 @@ def fit_trees(
     training = training.coalesce(max(1, summary.rows // MIN_ROWS_PER_TASK))
 
     def fit(target: str) -> tuple[str, TargetModel]:
-        # A name for this thread's thousands of jobs also spares Spark a stack trace for each.
-        for setting in ("callSite.short", "callSite.long"):
-            rows.sparkSession.sparkContext.setLocalProperty(setting, f"trees for {target}")
         offset, variance = summary[target]
         labelled = training.select(VECTOR, (F.col(target) - offset).alias("label"))
         ensemble = settings.estimator().setFeaturesCol(VECTOR).fit(labelled)
