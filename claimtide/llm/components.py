@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimtide.operators.joins import Lookup
-from claimtide.workspace import materialize
+from claimtide.workspace import output_folder
 
 
 def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
@@ -35,6 +35,13 @@ def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
 
 
 def _oriented(edges: DataFrame, one: str, other: str) -> DataFrame:
-    """Each edge once, from its ``high`` end to its ``low`` end, without loops."""
+    """Each edge once, from its ``high`` end to its ``low`` end, without loops.
+
+    They are written as a table in the shared folder, so that Spark knows their true size. A
+    checkpoint keeps the estimated size, which every join multiplies: after a few steps that number
+    has millions of digits, and planning never ends.
+    """
     ends = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    return materialize(ends.where("high != low").distinct())
+    table = output_folder(edges.sparkSession)
+    ends.where("high != low").distinct().write.parquet(table)
+    return edges.sparkSession.read.schema(ends.schema).parquet(table)
