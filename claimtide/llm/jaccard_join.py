@@ -2,13 +2,15 @@
 
 1. Documents with the same words collapse into one node, so copies cost no comparisons.
 2. An LSH forest finds the nodes that may have partners.
-3. Those are packed into blocks of bounded size, neighbours together. Two blocks form a tile if any
-   of their members meet in the forest, and a task verifies a tile exactly, as a matrix product.
-4. A tile reports one row per member, never its pairs: how many links it has there, and one edge
+3. In a crowd of those, all that are close to its centre form a core, and are linked at once.
+4. Nodes are packed into blocks of bounded size, neighbours together. Two blocks form a tile if any
+   of their members meet in the forest, unless both are of one core. A task verifies a tile exactly,
+   as a matrix product.
+5. A tile reports one row per member, never its pairs: how many links it has there, and one edge
    that keeps the tile's classes connected. Components of those edges are the classes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from claimtide.llm.components import connected_components
 from claimtide.llm.corpus import keep_rows, row_key, texts_of
+from claimtide.llm.crowds import crowd_cores
 from claimtide.llm.lsh_forest import Forest
 from claimtide.llm.words import Words, small_batches
 from claimtide.operators.joins import Lookup
@@ -30,6 +33,8 @@ BLOCK_TEXTS = 256
 BLOCK_WORDS = 512 * 1024
 SHINGLES_PER_PRODUCT = 4096
 
+NO_CORE = -1
+
 
 def jaccard_join(
     docs: DataFrame,
@@ -38,12 +43,14 @@ def jaccard_join(
     id_col: str = "doc_id",
     text_col: str = "text",
     block_texts: int = BLOCK_TEXTS,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose shingle sets have a similarity of ``forest.threshold`` or more.
 
     Returns ``doc_id``; ``class_id``, the smallest id that links lead to, directly or not;
     ``n_links``, the number of other rows linked directly, copies included; ``kept``, which marks
-    the document that names the class; and ``row_key``.
+    the document that names the class; and ``row_key``. Without ``count_links`` there is no
+    ``n_links``, and the same classes cost less: a core then takes every text linked to its centre.
 
     Words are taken as written, and shingles compared by 64-bit hashes. A text shorter than a
     shingle is linked only to texts with the same words. A text without words has no links. Repeated
@@ -64,8 +71,12 @@ def jaccard_join(
     )
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    members = _blocks(nodes.join(forest.matches(nodes), "node"), forest, block_texts)
-    links = materialize(_verified(texts, members, forest, shingle_words))
+    members = _districts(nodes.join(forest.matches(nodes), "node"), forest)
+    crowds = _large_groups(members, ["district"], block_texts).attach(members, "semi")
+    closeness = (1 + forest.threshold) / 2 if count_links else forest.threshold
+    cores = crowd_cores(texts, crowds, closeness, shingle_words)
+    verified = _verified(texts, _blocks(members, cores, block_texts), forest, shingle_words)
+    links = materialize(verified.unionByName(cores.drop("core")))
     classes = connected_components(links, "row_key", "root").withColumnRenamed("vertex", "row_key")
     counts = links.groupBy("row_key").agg(F.sum("links").alias("links"))
     root = F.coalesce("root", "row_key")
@@ -76,13 +87,14 @@ def jaccard_join(
         .where("n_links > 0")
     )
     outcomes = Lookup.of(linked, ["wording"]).attach(signed)
-    return outcomes.select(
+    joined = outcomes.select(
         "row_key.doc_id",
         root["doc_id"].alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         (root == F.col("row_key")).alias("kept"),
         "row_key",
     )
+    return joined if count_links else joined.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -93,7 +105,7 @@ def drop_near_duplicates(
     text_col: str = "text",
 ) -> DataFrame:
     """One row of each class of `jaccard_join`, that with the smallest id, with all its columns."""
-    joined = jaccard_join(docs, forest, shingle_words, id_col, text_col)
+    joined = jaccard_join(docs, forest, shingle_words, id_col, text_col, count_links=False)
     return keep_rows(docs, joined.where("kept"), id_col, text_col)
 
 
@@ -113,34 +125,51 @@ def _sign(
         )
 
 
-def _visits(nodes: DataFrame, forest: Forest, group: str) -> DataFrame:
+def _visits(nodes: DataFrame, forest: Forest, *group: str) -> DataFrame:
     """Each ``subtree`` that some node of a ``group`` passes."""
     subtree = F.explode(forest.subtrees(F.col("labels"), F.col("depth")))
-    return nodes.select(group, subtree.alias("subtree")).distinct()
+    return nodes.select(*group, subtree.alias("subtree")).distinct()
 
 
-def _blocks(matched: DataFrame, forest: Forest, block_texts: int) -> DataFrame:
-    """Give each node a ``block``, which it shares with most of its candidates.
+def _districts(matched: DataFrame, forest: Forest) -> DataFrame:
+    """Give each node a ``district``, which it shares with most of its candidates.
 
-    Each home joins the ``district`` of the least home that it meets; otherwise every few texts on
-    the fringe of a crowd would form tiles with all of it. A large district is dealt into blocks.
+    Each home joins the district of the least home that it meets; otherwise every few texts on the
+    fringe of a crowd would form tiles with all of it.
     """
     matched = materialize(matched)
     visits = _visits(matched, forest, "home")
     met = visits.withColumn("least", F.min("home").over(Window.partitionBy("subtree")))
     districts = met.groupBy("home").agg(F.min("least").alias("district"))
+    return Lookup.of(districts, ["home"]).attach(matched)
+
+
+def _large_groups(members: DataFrame, keys: Sequence[str], block_texts: int) -> Lookup:
+    """The groups that do not fit into one block, with the number of ``blocks`` that they fill."""
     share = F.greatest(F.col("words") / BLOCK_WORDS, F.lit(1 / block_texts))
-    homes = districts.join(matched.groupBy("home").agg(F.sum(share).alias("share")), "home")
-    blocks = F.ceil(F.sum("share").over(Window.partitionBy("district"))).alias("blocks")
-    placed = Lookup.of(homes.select("home", "district", blocks), ["home"]).attach(matched)
-    return placed.withColumn("block", F.expr("xxhash64(district, pmod(xxhash64(wording), blocks))"))
+    sizes = members.groupBy(*keys).agg(F.ceil(F.sum(share)).alias("blocks"))
+    return Lookup.of(sizes.where("blocks > 1"), keys)
+
+
+def _blocks(members: DataFrame, cores: DataFrame, block_texts: int) -> DataFrame:
+    """Deal each district into blocks, its ``core`` apart from the rest."""
+    marked = members.join(cores.select("row_key", "core"), "row_key", "left")
+    marked = materialize(marked.fillna({"core": NO_CORE}))
+    sized = _large_groups(marked, ["district", "core"], block_texts).attach(marked)
+    block = F.expr("xxhash64(district, core, pmod(xxhash64(wording), coalesce(blocks, 1)))")
+    return sized.withColumn("block", block)
 
 
 def _tiles(members: DataFrame, forest: Forest) -> DataFrame:
-    """Each ``block`` with every ``partner`` block that it meets in a subtree, itself included."""
-    visits = _visits(members, forest, "block")
-    met = visits.join(visits.withColumnRenamed("block", "partner"), "subtree")
-    return met.select("block", "partner").distinct()
+    """Each ``block`` with every ``partner`` block that it meets in a subtree, itself included.
+
+    Pairs within a core are never formed: a block meets the cores first, and only then their blocks.
+    """
+    visits = _visits(members, forest, "block", "core")
+    partners = visits.selectExpr("subtree", "core AS side", "block AS partner")
+    sides = visits.join(partners.select("subtree", "side").distinct(), "subtree")
+    unsettled = sides.where(f"core != side OR core = {NO_CORE}")
+    return unsettled.join(partners, ["subtree", "side"]).select("block", "partner").distinct()
 
 
 def _verified(

@@ -72,7 +72,7 @@ class Forest:
         Every text starts at its full label and shortens the prefix, in all trees alike, until its
         recall is reached. One neighbour is one link to lose, and the full label is enough. A text
         in a crowd has many, and so climbs further. ``home`` is its least neighbour, which the texts
-        of a crowd mostly have in common.
+        of a crowd mostly have in common, and ``centrality`` counts its neighbours in all trees.
         """
         leaves = nodes.select(F.explode("labels").alias("label"), "node").orderBy("label", "node")
         runs = leaves.mapInArrow(_matched_leaves, "node long, neighbours long, first long")
@@ -81,7 +81,11 @@ class Forest:
         for longer in range(self.digits, 1, -1):
             falls_short = crowd * self.miss_rate(longer) > 1 - self.recall
             depth = F.when(falls_short, longer - 1).otherwise(depth)
-        return runs.groupBy("node").agg(depth.alias("depth"), F.min("first").alias("home"))
+        return runs.groupBy("node").agg(
+            depth.alias("depth"),
+            F.min("first").alias("home"),
+            F.sum("neighbours").alias("centrality"),
+        )
 
     def subtrees(self, labels: Column, depth: Column) -> Column:
         """The subtrees that a text passes on its way up to ``depth``, in all trees.

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from claimtide.llm import jaccard_join as join_module
 from claimtide.llm.components import connected_components
 from claimtide.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from claimtide.llm.lsh_forest import Forest
@@ -37,7 +38,8 @@ def all_pairs(rows):
     return [(n, classes[n], links[n]) for n in sets]
 
 
-def test_crowds_chains_and_shared_passages_agree_with_all_pairs(spark, configure):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_crowds_chains_and_shared_passages_agree_with_all_pairs(spark, configure, count_links):
     configure(BROADCAST_LIMIT_SETTING, 0)
     rng = random.Random(3)
     crowd = [unique_words("crowd", 150) for _ in range(120)]
@@ -50,12 +52,29 @@ def test_crowds_chains_and_shared_passages_agree_with_all_pairs(spark, configure
     rng.shuffle(texts)
     rows = list(enumerate(texts))
 
-    joined = jaccard_join(documents(spark, rows), block_texts=16)
-    assert sorted(joined.select("doc_id", "class_id", "n_links").collect()) == all_pairs(rows)
+    joined = jaccard_join(documents(spark, rows), block_texts=16, count_links=count_links)
+    expected = [row if count_links else row[:2] for row in all_pairs(rows)]
+    assert sorted(joined.drop("kept", "row_key").collect()) == expected
 
 
-def test_odd_rows(spark):
-    joined = jaccard_join(with_clashing_columns(documents(spark, ODD_ROWS)))
+@pytest.mark.parametrize(("length", "count_links"), [(150, True), (60, False)])
+def test_a_crowd_around_one_text_needs_no_tiles(spark, monkeypatch, length, count_links):
+    def refuse(*_):
+        raise AssertionError("Members of a core were compared with each other.")
+
+    monkeypatch.setattr(join_module, "_tile_links", refuse)
+    original = unique_words("crowd", length)
+    edited = ([*original[: n % length], f"x{n}", *original[n % length + 1 :]] for n in range(3000))
+    rows = enumerate(map(" ".join, [*edited, original, original]))
+    joined = jaccard_join(documents(spark, rows), count_links=count_links)
+    outcomes = joined.drop("doc_id", "kept", "row_key").collect()
+    assert outcomes == [(0, 3001) if count_links else (0,)] * 3002
+
+
+@pytest.mark.parametrize("block_texts", [256, 1])
+def test_odd_rows(spark, block_texts):
+    docs = with_clashing_columns(documents(spark, ODD_ROWS))
+    joined = jaccard_join(docs, block_texts=block_texts)
     assert in_any_order(joined.select("doc_id", "class_id", "n_links")) == in_any_order(
         [
             *[(1, 1, 0), (2, 2, 0), (3, 3, 0), (4, 4, 1), (5, 4, 1), (6, 6, 0)],
@@ -89,7 +108,7 @@ def test_texts_in_a_crowd_shorten_their_prefixes_further(spark):
     leaves = [(node, [label]) for node, label in enumerate([*crowds, 0, 50, 999])]
     nodes = small_table(spark, leaves, "node long, labels array<long>")
     found = {row.node: row[1:] for row in Forest().matches(nodes).collect()}
-    assert [found[node] for node in (1, 5, 50)] == [(6, 0), (5, 2), (4, 12)]
+    assert [found[node] for node in (1, 5, 50)] == [(6, 0, 1), (5, 2, 9), (4, 12, 99)]
     assert 113 not in found
 
 
