@@ -4,10 +4,12 @@ A window cannot read its own output. So Spark shuffles each series into one row,
 then steps its Arrow batches of series through the horizon, thousands of series at a time. That is
 a single stage for any horizon; unrolling the steps as column expressions is several times slower.
 MLlib models score only DataFrames, so `stepwise_forecast` takes one stage per month for them.
+Where nothing is fed back, as in `seed_features`, the features are plain column expressions.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import date
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,18 +17,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimtide.functions.dates import calendar_parts, cyclical_month
-from claimtide.operators.forecast_state import RECENT_POINTS, ForecastState
+from claimtide.operators.forecast_state import LONGEST_WAITING_LAG, RECENT_POINTS, ForecastState
 from claimtide.operators.forecasts import floor_forecasts
 from claimtide.operators.series import histories
 from claimtide.periods import HORIZON, MIN_POINTS
-from claimtide.schema import FEATURES, GROWTH_TARGETS, MONTHS_PER_YEAR, TARGETS
+from claimtide.schema import (
+    FEATURES,
+    GROWTH_FEATURES,
+    GROWTH_TARGETS,
+    LAGS,
+    MONTHS_PER_YEAR,
+    TARGETS,
+    WINDOWS,
+)
 from claimtide.workspace import materialize
 
 # Maps a matrix with a column per feature to a matrix with a column per target.
 Predictor = Callable[[np.ndarray], np.ndarray]
 
-WHOLE_NUMBER_FEATURES = ("year", "month_num", "trend")
-
 
 def future_calendar(series: DataFrame, keys: Sequence[str], horizon: int = HORIZON) -> DataFrame:
     """The months after each forecastable series' own end, with calendar and trend features."""
@@ -54,13 +62,20 @@ def recursive_forecast(
     month are predicted from the same features and floored at 0 before any of them is fed back.
     """
 
-    def steps(state: ForecastState, _: pa.RecordBatch) -> Iterator[np.ndarray]:
-        while state.step <= horizon:
-            predictions = np.maximum(predictor(state.features(causal)), 0)
-            yield predictions
-            state.append_predictions(predictions)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            state = ForecastState(batch)
+            while state.step <= horizon:
+                predictions = np.maximum(predictor(state.features(causal)), 0)
+                labels = [np.full(len(batch), state.step), state.month.astype("datetime64[D]")]
+                arrays = [*(batch[key] for key in keys), *labels, *predictions.T]
+                yield pa.record_batch(arrays, names=[*keys, "step", "month", *TARGETS])
+                state.append_predictions(predictions)
 
-    return _run_steps(_seeds(series, keys, start), keys, steps, TARGETS)
+    types = dict(series.dtypes)
+    fields = [*(f"{key} {types[key]}" for key in keys), "step bigint", "month date"]
+    schema = ", ".join([*fields, *(f"{target} double" for target in TARGETS)])
+    return _seeds(series, keys, start).mapInArrow(run, schema)
 
 
 def stepwise_forecast(
@@ -88,11 +103,15 @@ def stepwise_forecast(
 
 def seed_features(series: DataFrame, keys: Sequence[str], start: date | None = None) -> DataFrame:
     """The default features of the first forecast month, for each series of three points or more."""
-
-    def steps(state: ForecastState, _: pa.RecordBatch) -> Iterator[np.ndarray]:
-        yield state.features()
-
-    return _run_steps(_seeds(series, keys, start), keys, steps, FEATURES).drop("step", "month")
+    of_history = {}
+    for target in TARGETS:
+        for lag in LAGS:
+            of_history[f"{target}_lag_{lag}"] = f"coalesce(get({target}, {lag - 1}), {target}[0])"
+        for shorter, width in pairwise([WINDOWS[0], *WINDOWS]):
+            window = f"slice({target}, 1, if(points < {width}, {shorter}, {width}))"
+            of_history |= _window_features(target, width, window, is_sample=True)
+    seeds = _seeds(series, keys, start).withColumn("step", F.lit(1))
+    return _default_features(seeds, of_history).select(*keys, *FEATURES)
 
 
 def recursive_features(
@@ -108,23 +127,50 @@ def recursive_features(
     ``predictions`` has a row per ``source``, series and month. Values that are absent, missing or
     negative count as 0.
     """
-    given = [
-        F.expr(
-            f"coalesce(max({target}) FILTER (WHERE month = add_months(DATE '{start}', {step - 1})),"
-            f" 0D) AS {target}_{step}"
-        )
-        for step in range(1, horizon)
-        for target in TARGETS
-    ]
+    months = [f"add_months(DATE '{start}', {ahead})" for ahead in range(horizon)]
+    given, so_far, of_history = [], {}, {}
+    for target in TARGETS:
+        values = (f"coalesce(max({target}) FILTER (WHERE month = {month}), 0D)" for month in months)
+        predicted = f"predicted_{target}"
+        given.append(F.expr(f"array({', '.join(values)}) AS {predicted}"))
+        so_far[predicted] = F.expr(f"reverse(slice({predicted}, 1, step - 1))")
+        extended = f"concat({predicted}, {target})"
+        for lag in LAGS:
+            waiting = f"coalesce(get({predicted}, {lag - 1}), get({target}, {lag - 1}))"
+            moving = f"coalesce(get({extended}, {lag - 1}), element_at({target}, -1))"
+            of_history[f"{target}_lag_{lag}"] = waiting if lag <= LONGEST_WAITING_LAG else moving
+        for width in WINDOWS:
+            window = f"slice({extended}, 1, {width})"
+            of_history |= _window_features(target, width, window, is_sample=False)
+
     paths = floor_forecasts(predictions).groupBy(source, *keys).agg(*given)
+    steps = (
+        paths.join(_seeds(series, keys, start), list(keys))
+        .withColumn("step", F.expr(f"explode(sequence(1L, {horizon}L, 1L))"))
+        .where("step > 1")
+        .withColumns({**so_far, "month": F.expr("add_months(month, step - 1)")})
+    )
+    return _default_features(steps, of_history).select(source, *keys, "step", "month", *FEATURES)
+
 
-    def steps(state: ForecastState, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        while state.step < horizon:
-            _append_given(state, batch)
-            yield state.features()
+def _window_features(target: str, width: int, window: str, is_sample: bool) -> dict[str, str]:
+    """The mean and deviation of an array. Measured from one of them, equal values deviate by 0."""
+    add = "struct(s.base, s.total + (x - s.base) AS total, s.square + pow(x - s.base, 2) AS square)"
+    variance = f"(s.square - s.total * s.total / size({window})) / (size({window}) - {is_sample:d})"
+    return {
+        f"{target}_mean_{width}": f"aggregate({window}, 0D, (s, x) -> s + x) / size({window})",
+        f"{target}_std_{width}": (
+            f"aggregate({window}, struct({window}[0] AS base, 0D AS total, 0D AS square), "
+            f"(s, x) -> {add}, s -> sqrt(greatest({variance}, 0D)))"
+        ),
+    }
 
-    seeds = paths.join(_seeds(series, keys, start), list(keys))
-    return _run_steps(seeds, [source, *keys], steps, FEATURES)
+
+def _default_features(seeds: DataFrame, of_history: Mapping[str, str]) -> DataFrame:
+    """Add the features ``of_history``, and those that follow from ``month`` and ``step``."""
+    others = {"trend": "points + step - 1", **dict.fromkeys(GROWTH_FEATURES, "0D")}
+    columns = {name: F.expr(value) for name, value in {**of_history, **others}.items()}
+    return seeds.withColumns({**columns, **calendar_parts(), **cyclical_month()})
 
 
 def _seeds(series: DataFrame, keys: Sequence[str], start: date | None) -> DataFrame:
@@ -163,27 +209,3 @@ def _with_features(states: DataFrame, step: int, causal: bool) -> DataFrame:
 
     fields = [*states.dtypes, *((name, "double") for name in FEATURES)]
     return states.mapInArrow(run, ", ".join(f"{name} {kind}" for name, kind in fields))
-
-
-def _run_steps(
-    seeds: DataFrame,
-    ids: Sequence[str],
-    steps: Callable[[ForecastState, pa.RecordBatch], Iterator[np.ndarray]],
-    columns: Sequence[str],
-) -> DataFrame:
-    """Turn each matrix that ``steps`` yields into rows of the state's current step and month."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            state = ForecastState(batch)
-            for values in steps(state, batch):
-                labels = [np.full(len(batch), state.step), state.month.astype("datetime64[D]")]
-                arrays = [*(batch[name] for name in ids), *labels, *values.T]
-                yield pa.record_batch(arrays, names=[*ids, "step", "month", *columns])
-
-    types = dict(seeds.dtypes)
-    fields = [*(f"{name} {types[name]}" for name in ids), "step bigint", "month date"]
-    rows = seeds.mapInArrow(run, ", ".join([*fields, *(f"{name} double" for name in columns)]))
-    return rows.withColumns(
-        {name: F.expr(f"bigint({name})") for name in WHOLE_NUMBER_FEATURES if name in columns}
-    )

@@ -50,6 +50,11 @@ def test_a_recursive_forecast_is_one_stage_after_the_series(plan_of):
     assert [operators(plan, name) for name in ("Exchange", "MapInArrow")] == [2, 1]
 
 
+@pytest.mark.parametrize("job", [features.seed_features, features.recursive_features])
+def test_features_without_feedback_need_no_python(plan_of, job):
+    assert not re.search("Arrow|Python", plan_of(job))
+
+
 def test_claims_are_aggregated_before_they_meet_the_register(plan_of):
     below_join = plan_of(series.segment_monthly_series).split("Join", 1)[1]
     assert re.search(r"HashAggregate\(keys=\[policy_id#\d+, month#\d+\].*partial_", below_join)

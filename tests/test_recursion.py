@@ -1,10 +1,11 @@
 from datetime import date
 
+import numpy as np
 import pytest
 
 from claimtide.operators.features import BACKWARD, FORWARD, feature_table, fill_missing
-from claimtide.operators.recursion import recursive_forecast, seed_features
-from claimtide.schema import FEATURES
+from claimtide.operators.recursion import recursive_features, recursive_forecast, seed_features
+from claimtide.schema import FEATURES, TARGETS
 from tests.support import month
 
 SERIES = "name string, month date, frequency bigint, severity double, total_amount double"
@@ -70,10 +71,26 @@ def test_each_series_continues_after_its_own_end_for_any_horizon(spark):
 
 def test_arrow_batch_boundaries_do_not_mix_series(spark, configure):
     series = rising(spark, **{f"s{length}": length for length in range(1, 20)})
-    together = sorted(seed_features(series, ["name"], date(2026, 1, 1)).collect())
+
+    def forecast():
+        rows = recursive_forecast(series, ["name"], lambda rows: rows[:, 5:8], date(2026, 1, 1))
+        return sorted(rows.collect())
+
+    together = forecast()
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
     configure("spark.sql.execution.arrow.maxBytesPerBatch", 500)
-    assert sorted(seed_features(series, ["name"], date(2026, 1, 1)).collect()) == together
+    assert forecast() == together
+
+
+def test_listed_features_are_those_that_a_forecast_is_made_from(spark):
+    series, start = rising(spark, **{f"s{n}": n for n in range(1, 16)}), date(2025, 11, 1)
+    weights = np.random.default_rng(0).uniform(0.01, 0.04, (len(FEATURES), len(TARGETS)))
+    forecast = recursive_forecast(series, ["name"], lambda rows: rows @ weights, start)
+    own = forecast.selectExpr("*", "'own' AS source")
+    later = recursive_features(series, ["name"], own, "source", start).drop("source", "month")
+    listed = seed_features(series, ["name"], start).selectExpr("*", "1L AS step").unionByName(later)
+    features, made = (rows.orderBy("name", "step").toPandas() for rows in (listed, forecast))
+    np.testing.assert_allclose(features[list(FEATURES)] @ weights, made[list(TARGETS)], rtol=1e-12)
 
 
 def test_equal_values_deviate_by_exactly_zero(spark):
