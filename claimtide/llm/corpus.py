@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 # Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
+ROW_KEY_TYPE = "struct<anonymous: boolean, doc_id: bigint, text_hash: bigint>"
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the table ``<data_dir>/<name>.parquet``, a file or a folder."""
@@ -37,8 +39,13 @@ def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
 
 
 def keyed_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Each ``row`` packed into a struct, where no column name can clash, and its ``row_key``."""
-    return docs.select(F.struct("*").alias("row"), row_key(id_col, text_col))
+    """Each ``row`` packed into a struct, where no column name can clash, and its ``row_key``.
+
+    The key's fields are nullable, like those of any key read from Arrow or Parquet. Otherwise a
+    join would partition on a cast of it, and grouping afterwards would shuffle all texts again.
+    """
+    key = row_key(id_col, text_col).cast(ROW_KEY_TYPE).alias("row_key")
+    return docs.select(F.struct("*").alias("row"), key)
 
 
 def keep_rows(docs: DataFrame, kept: DataFrame, id_col: str, text_col: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtide.llm.components import connected_components
-from claimtide.llm.corpus import keep_rows, row_key, texts_of
+from claimtide.llm.corpus import ROW_KEY_TYPE, keep_rows, row_key, texts_of
 from claimtide.llm.crowds import crowd_cores
 from claimtide.llm.lsh_forest import Forest
 from claimtide.llm.words import Words, small_batches
@@ -59,8 +59,7 @@ def jaccard_join(
     """
     texts = texts_of(docs, id_col, text_col).select(row_key(), "text")
     sign = partial(_sign, forest=forest, shingle_words=shingle_words)
-    key_type = texts.schema["row_key"].dataType.simpleString()
-    schema = f"row_key {key_type}, wording string, words long, labels array<long>"
+    schema = f"row_key {ROW_KEY_TYPE}, wording string, words long, labels array<long>"
     signed = materialize(texts.mapInArrow(sign, schema))
     by_wording = signed.where("words > 0").groupBy("wording")
     distinct = by_wording.agg(

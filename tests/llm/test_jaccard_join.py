@@ -92,6 +92,13 @@ def test_one_whole_row_of_each_class_stays(spark):
     assert [row.doc_id for row in kept.collect()] == [None, 1, 2, 3, 4, 6, 7, 8, 10, 20, 22]
 
 
+def test_the_rows_that_stay_are_shuffled_once(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    drop_near_duplicates(documents(spark, ODD_ROWS[:-3])).explain()
+    after_the_join, _ = capsys.readouterr().out.split("LeftSemi")
+    assert "Exchange" not in after_the_join
+
+
 @pytest.mark.parametrize("forest", [Forest(), Forest(recall=0.9, trees=8)])
 def test_pairs_at_the_threshold_meet_as_often_as_promised(forest):
     pairs = [(words[:-5], words[5:]) for words in (unique_words(f"{n}-", 54) for n in range(4000))]
