@@ -15,6 +15,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimtide.models.binned_boosting import MAX_BINS, fit_binned
 from claimtide.schema import FEATURES, TARGETS
 from claimtide.sources import files
 from claimtide.sources.tables import small_table
@@ -34,6 +35,9 @@ MODEL_KINDS = {kind.__name__: kind for kind in get_args(Ensemble)}
 # Every level of every tree is a Spark job, so tasks smaller than this only add overhead.
 MIN_ROWS_PER_TASK = 20_000
 
+# MLlib's boosting caches every row once per target, so larger tables are boosted in binned blocks.
+MAX_CACHED_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -172,15 +176,33 @@ def fit_trees(
     features: Sequence[str] = FEATURES,
     targets: Sequence[str] = TARGETS,
     with_importances: bool = False,
+    keys: Sequence[str] = (),
 ) -> TreeModels | None:
     """Fit one ensemble per target on all rows of a feature table, or give None if it is empty.
 
     Each label is measured from its smallest value. That keeps the variances of large amounts
     accurate, and a constant target is fitted exactly. Importances cost one more pass per target.
+
+    Name the ``keys`` of the series if there may be very many. The rows are then counted, and more
+    than `MAX_CACHED_ROWS` are boosted by `fit_binned`: the same method with other random draws.
     """
     baselines = {name: f"{name}_mean_12" if settings.from_recent_mean else None for name in targets}
-    labels = (f"double({name} - {baseline or 0}) AS {name}" for name, baseline in baselines.items())
-    training = materialize(_assemble(rows, features).selectExpr(VECTOR, *labels))
+    labels = [f"double({name} - {baseline or 0}) AS {name}" for name, baseline in baselines.items()]
+    training = _assemble(rows, features).selectExpr(VECTOR, *labels)
+    can_bin = keys and isinstance(settings, Boosting) and settings.max_bins <= MAX_BINS
+    if can_bin and (count := rows.count()) > MAX_CACHED_ROWS:
+        estimator, models = settings.estimator().setFeaturesCol(VECTOR), {}
+        boosted = fit_binned(rows, count, keys, features, labels, estimator)
+        for target, (ensemble, offset) in zip(targets, boosted, strict=True):
+            importances = None
+            if with_importances:
+                labelled = training.select(VECTOR, (F.col(target) - offset).alias("label"))
+                (variance,) = labelled.selectExpr("var_pop(label)").first()
+                importances = _importances(ensemble, labelled, variance)
+            models[target] = TargetModel(ensemble, offset, baselines[target], importances)
+        return TreeModels(features, models)
+
+    training = materialize(training)
     spreads = (f"struct(min({target}), var_pop({target})) AS {target}" for target in targets)
     summary = training.selectExpr("count(*) AS rows", *spreads).first()
     if summary.rows == 0:
@@ -199,7 +221,11 @@ def fit_trees(
 
 
 def compare_sizes(
-    training: DataFrame, validation: DataFrame, settings: Boosting, depths: Sequence[int]
+    training: DataFrame,
+    validation: DataFrame,
+    settings: Boosting,
+    depths: Sequence[int],
+    keys: Sequence[str] = (),
 ) -> DataFrame:
     """The ``rmse`` on ``validation`` per target, depth and number of trees, with the best marked.
 
@@ -207,7 +233,7 @@ def compare_sizes(
     """
 
     def errors(depth: int) -> list[tuple]:
-        fitted, scores = fit_trees(training, replace(settings, max_depth=depth)), []
+        fitted, scores = fit_trees(training, replace(settings, max_depth=depth), keys=keys), []
         for target, model in fitted.models.items() if fitted else ():
             label = f"double({target} - {model.baseline or 0}) - {model.offset!r}D AS label"
             labelled = _assemble(validation, fitted.features).selectExpr(VECTOR, label)

@@ -177,8 +177,9 @@ def _seeds(series: DataFrame, keys: Sequence[str], start: date | None) -> DataFr
     """Each forecastable series' recent values, newest first, and its last defined growth, or 0."""
 
     def latest_growth(values: str) -> str:
-        change = f"try_divide(value, get({values}, n - {MONTHS_PER_YEAR})) - 1"
-        defined = f"array_compact(transform({values}, (value, n) -> {change}))"
+        later = f"slice({values}, {MONTHS_PER_YEAR + 1}, size({values}))"
+        change = "(value, base) -> try_divide(value, base) - 1"
+        defined = f"array_compact(zip_with({later}, {values}, {change}))"
         return f"coalesce(try_element_at({defined}, -1), 0D) AS {values}_growth"
 
     forecastable = histories(series, keys, TARGETS).where(f"points >= {MIN_POINTS}")

@@ -123,7 +123,7 @@ def boosting_size_search(
     series = portfolio.filled_policy_series if by_policy else portfolio.domicile_series
     rows = materialize(feature_table(series, keys, causal=True))
     is_training = F.col("month") < holdout_start
-    return compare_sizes(rows.where(is_training), rows.where(~is_training), settings, depths)
+    return compare_sizes(rows.where(is_training), rows.where(~is_training), settings, depths, keys)
 
 
 def best_model_forecast(

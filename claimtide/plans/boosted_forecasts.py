@@ -167,7 +167,7 @@ def _train_policy_models(
     filled: DataFrame, folder: str, before: date, settings: Boosting
 ) -> TreeModels | None:
     rows = feature_table(filled.where(F.col("month") < before), BY_POLICY, causal=True)
-    models = trees.fit_trees(rows, settings)
+    models = trees.fit_trees(rows, settings, keys=BY_POLICY)
     if models:
         models.save(filled.sparkSession, f"{folder}/{POLICY_MODELS}")
     return models
