@@ -5,16 +5,21 @@ so on. Readable dates span 200 years, so a series has at most 2,400 points howev
 behind it. That bound is what makes windows and arrays over one series safe.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from claimtide.functions.dates import elapsed_months
 from claimtide.functions.measures import claim_severity, sum_or_zero
 from claimtide.schema import TARGETS
 
 ADDITIVE_MEASURES = ("frequency", "total_amount", "total_hospital_cost")
 
+# A task sorts all its points for their windows, so this bounds its memory.
+POINTS_PER_TASK = 1_000_000
+
 
 def by_month(keys: Sequence[str]) -> WindowSpec:
     """The window over one series, oldest point first."""
@@ -75,15 +80,27 @@ def segment_series(claims: DataFrame, current: DataFrame, keys: Sequence[str]) -
     return as_series(roll_up(policy_month_totals(claims).join(segments, "policy_id"), keys))
 
 
-def spread_series(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+def spread_series(series: DataFrame, keys: Sequence[str], points: int = 0) -> DataFrame:
     """Shuffle whole series over all tasks, which later windows and groupings then reuse.
 
     Left to itself, Spark would size the tasks by these narrow rows, although gap filling and
-    features make them some forty times larger.
+    features make them some forty times larger. ``points`` is how many the series will have at
+    most, filled gaps included; there is at least one task for every `POINTS_PER_TASK` of them.
     """
     spark = series.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
-    return series.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    needed = math.ceil(points / POINTS_PER_TASK)
+    return series.repartition(max(configured, spark.sparkContext.defaultParallelism, needed), *keys)
+
+
+def filled_extent(series: DataFrame, keys: Sequence[str]) -> tuple[Column, int]:
+    """The latest month of any series, and the points of all series when filled up to that month."""
+    spans = series.groupBy(*keys).agg(F.min("month").alias("first"), F.max("month").alias("last"))
+    epoch = "DATE '1970-01-01'"
+    ends = F.count("*") * (elapsed_months(epoch, "max(last)") + 1)
+    starts = sum_or_zero(elapsed_months(epoch, "first"))
+    latest, points = spans.agg(F.expr("unix_date(max(last))"), ends - starts).first()
+    return F.date_from_unix_date(F.lit(latest)), points or 0
 
 
 def fill_gaps(series: DataFrame, keys: Sequence[str], through: Column) -> DataFrame:

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimtide.models.trees import Boosting
 from claimtide.operators.joins import BROADCAST_LIMIT_SETTING
@@ -16,7 +17,7 @@ from claimtide.plans import (
     series,
 )
 from claimtide.plans.portfolio import Portfolio
-from tests.support import counted
+from tests.support import claim, counted, write_tables
 
 
 @pytest.fixture
@@ -82,3 +83,23 @@ def test_the_policy_forecast_scans_the_claims_once(spark, odd_data, monkeypatch)
     job = boosted_forecasts.policy_forecast_from_saved_models
     assert job(spark, odd_data, horizon=1, settings=Boosting(trees=1)).count() > 0
     assert rows_read.value == raw.count()
+
+
+def rows_by_task(rows):
+    return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_tasks_are_sized_by_the_months_that_gap_filling_adds(spark, tmp_path):
+    claims = [claim(policy_id=f"P{number}", admit_date="1900-01-15") for number in range(3000)]
+    data_dir = write_tables(tmp_path, claims=[*claims, claim(admit_date="2099-12-15")])
+    sizes = rows_by_task(Portfolio(spark, data_dir).filled_policy_series)
+    assert sum(sizes) == 3000 * 2400 + 1
+    assert max(sizes) < 1_200_000
+
+
+def test_more_claims_give_the_policy_series_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("claimtide.operators.series.POINTS_PER_TASK", 100)
+    claims = [claim(policy_id=f"P{number}") for number in range(2000)]
+    sizes = rows_by_task(Portfolio(spark, write_tables(tmp_path, claims=claims)).policy_series)
+    assert sum(sizes) == 2000
+    assert max(sizes) < 150
